@@ -1,0 +1,16 @@
+"""Logging the small tables that a job reports."""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame
+
+log = logging.getLogger("prodrome.report")
+
+
+def report(title: str, table: DataFrame) -> DataFrame:
+    """Compute a table of a few lines per disease once, log it, and return it as a finished DataFrame."""
+    lines = table.toArrow().sort_by([(name, "ascending") for name in table.columns[:2]])
+    log.info("%s\n%s", title, lines.to_pandas().to_string(index=False))
+    return table.sparkSession.createDataFrame(lines, table.schema)
