@@ -1,5 +1,6 @@
 """Cohorts and labelled training sets from dated patient records, on Spark."""
 
+from prodrome.errors import InputError
 from prodrome.spec import FIBROSIS_STUDY, Disease, StudySpec
 
-__all__ = ["FIBROSIS_STUDY", "Disease", "StudySpec"]
+__all__ = ["FIBROSIS_STUDY", "Disease", "InputError", "StudySpec"]

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
+from prodrome.errors import InputError
 from prodrome.functions.codes import CodeColumns
 from prodrome.spec import FIBROSIS_STUDY, Disease, StudySpec
 
@@ -68,18 +69,18 @@ class VisitLayout:
 
 
 def require_columns(columns: Iterable[str], required: Iterable[str], table: str) -> None:
-    """Raise a ValueError that names every required column which a table lacks."""
+    """Raise an `InputError` that names every required column which a table lacks."""
     missing = sorted(set(required) - set(columns))
     if missing:
-        raise ValueError(f"{table} lacks required columns: {', '.join(missing)}")
+        raise InputError(f"{table} lacks required columns: {', '.join(missing)}")
 
 
 def require_distinct(columns: Iterable[str], table: str) -> None:
-    """Raise a ValueError that names the columns which Spark could not tell apart."""
+    """Raise an `InputError` that names the columns which Spark could not tell apart."""
     counts = Counter(name.lower() for name in columns)
     repeated = sorted(name for name, count in counts.items() if count > 1)
     if repeated:
-        raise ValueError(f"{table} has these column names more than once: {', '.join(repeated)}")
+        raise InputError(f"{table} has these column names more than once: {', '.join(repeated)}")
 
 
 def flag_sources(columns: Sequence[str], spec: StudySpec, table: str = "the outcome table") -> list[str]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.errors import InputError
 from prodrome.functions.parsing import patient_id
 from prodrome.functions.wide import finite_sql, quoted, select_named, text_literal
 from prodrome.layout import PROVENANCE, VisitLayout, require_columns, require_distinct
@@ -30,7 +31,7 @@ def static_lookup(static: DataFrame) -> Lookup:
     repeated = static.where(F.col("eid").isNotNull()).groupBy("eid").count().where(F.col("count") > 1)
     n_repeated = repeated.count()
     if n_repeated:
-        raise ValueError(f"the population has {n_repeated} keys that occur more than once")
+        raise InputError(f"the population has {n_repeated} keys that occur more than once")
     return Lookup.of_stored(static)
 
 

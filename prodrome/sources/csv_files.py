@@ -6,11 +6,14 @@ import csv
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from prodrome.errors import InputError
 from prodrome.functions.wide import select_named
 from prodrome.layout import require_columns, require_distinct
 from prodrome.operators.cleaning import trim_column_names
+from prodrome.operators.ordering import number_rows
 from prodrome.session import setting
 from prodrome.storage import exists, join_path
 
@@ -35,26 +38,40 @@ def scan_csv(
     required: Iterable[str] = (),
     columns: Sequence[str] | None = None,
     multi_line: bool = False,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Scan CSV files that share a header, or only the named columns of them, as text.
 
-    Only the header is read ahead: a missing or repeated name raises a ValueError before any work.
+    Only the header is read ahead: a missing or repeated name raises an `InputError` before any work.
     Names are trimmed, and empty and ``NA`` cells are null. A file with another header fails the
     scan; files whose headers differ or whose lines may be ragged are read as a `Delivery`.
     ``multi_line`` allows line breaks within quotes, at the price of one task per file.
+    ``keep_order`` adds a ``row_seq``, unless there is one, that rises by file name and then by line.
     """
     names = header_names(spark, path)
     trimmed = [name.strip() for name in names]
     require_distinct(trimmed, path)
     require_columns(trimmed, [*required, *(columns or ())], path)
     if "" in trimmed:
-        raise ValueError(f"{path} has a column without a name")
+        raise InputError(f"{path} has a column without a name")
     schema = StructType([StructField(name, StringType()) for name in names])
     options = {**_DIALECT, "nullValue": "NA", "emptyValue": "NA", "enforceSchema": False, "multiLine": multi_line}
-    rows = trim_column_names(spark.read.csv(path, schema, **options))
+    rows = spark.read.csv(path, schema, **options)
+    if keep_order and "row_seq" not in trimmed:
+        rows = _with_row_seq(rows)
+    rows = trim_column_names(rows)
     return rows if columns is None else select_named(rows, columns)
 
 
+def _with_row_seq(scan: DataFrame) -> DataFrame:
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+    return number_rows(scan.withColumns(place), list(place)).drop(*place).withColumnRenamed("row_no", "row_seq")
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     rows_per_file = _CELLS_PER_FILE // len(rows.columns)
     options = {**_DIALECT, "maxRecordsPerFile": rows_per_file, "partitionOverwriteMode": "static"}

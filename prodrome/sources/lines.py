@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodrome.operators.joins import Lookup
-from prodrome.storage import exists, join_path, materialize, write_text
-
-_VOLUMES_MARKER = "_VOLUMES"
+from prodrome.storage import exists, join_path, materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -22,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     read a fraction of the bytes, and do not depend on the files being cut into the same blocks
     again after the cluster has grown or shrunk.
     """
-    parts = _volumes(spark, path) if exists(spark, join_path(path, _VOLUMES_MARKER)) else _whole_files(spark, path)
+    parts = _volumes(spark, path) if exists(spark, join_path(path, "file_name=*")) else _whole_files(spark, path)
     landed = materialize(parts.withColumn("serial", F.monotonically_increasing_id()), "lines")
     block = ["file_name", "first_line", "block_start"]
     blocks = landed.groupBy(*block).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
@@ -46,7 +44,6 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_volume: int = 25_000)
     text = F.concat(F.repeat(F.lit("\n"), (line_no - previous - 1).cast("int")), F.coalesce("line_text", F.lit("")))
     ordered = placed.withColumn("value", text).sortWithinPartitions(*volume, "line_no").select(*volume, "value")
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*volume).text(folder)
-    write_text(lines.sparkSession, join_path(folder, _VOLUMES_MARKER), "")
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from prodrome.storage import join_path, scratch_folder
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Open a file or folder of Parquet, or else of CSV. A ValueError names missing required columns."""
+    """Open a file or folder of Parquet, or else of CSV. An `InputError` names missing required columns."""
     if not _is_parquet(spark, path):
         return scan_csv(spark, path, required)
     rows = trim_column_names(spark.read.parquet(path))
@@ -31,8 +31,11 @@ def read_visits(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_outcomes(spark: SparkSession, path: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """Open an outcome table, which needs ``eid``, ``event_dt`` and a flag per disease."""
-    rows = read_table(spark, path)
+    """Open an outcome table, which needs ``eid``, ``event_dt`` and a flag per disease.
+
+    Date ties go by ``row_seq``. CSV files without one are numbered in the order of their lines.
+    """
+    rows = read_table(spark, path) if _is_parquet(spark, path) else scan_csv(spark, path, keep_order=True)
     flag_sources(rows.columns, spec, path)
     return rows
 

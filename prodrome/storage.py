@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prodrome.errors import InputError
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -58,9 +60,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path exists, or any path that matches a Hadoop glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -109,4 +112,4 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
     for path in inputs:
         source = as_folder(path)
         if source.startswith(target) or target.startswith(source):
-            raise ValueError(f"output {output} overlaps input {path}")
+            raise InputError(f"output {output} overlaps input {path}")
