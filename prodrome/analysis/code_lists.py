@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.functions.codes import CodeColumns, code_ids
+from prodrome.functions.codes import CodeColumns, code_ids, each_id
 from prodrome.functions.parsing import icd_column_form
 from prodrome.functions.wide import text_array
 from prodrome.operators.joins import Lookup
@@ -31,7 +31,7 @@ def compare_code_lists(code_lists: DataFrame, timelines: Timelines) -> DataFrame
     visits = timelines.history(indicators.packed()).select("eid", code_ids("code_bits").alias("code_ids"))
     # A visit meets a list once per shared code, and is counted only at the lowest of them.
     changed = (
-        by_code.attach(visits.withColumn("code_id", F.explode("code_ids")))
+        by_code.attach(visits.withColumn("code_id", each_id("code_ids")))
         .withColumn("removed", F.array_intersect("code_ids", "listed"))
         .where(F.col("code_id") == F.array_min("removed"))
         .groupBy("list_name")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodrome.analysis.histories import DAYS_PER_YEAR
-from prodrome.functions.codes import code_ids
+from prodrome.functions.codes import code_ids, each_id
+from prodrome.functions.wide import each_item
 from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import valid_rows, with_numeric_features
 from prodrome.operators.datasets import before_diagnosis
@@ -91,7 +92,7 @@ def code_transitions(timelines: Timelines) -> DataFrame:
         .repartition("eid", F.year("event_dt"))
         .select("disease", "eid", code_ids("code_bits").alias("from_ids"), code_ids("next_bits").alias("to_ids"))
     )
-    pairs = steps.withColumn("from_id", F.explode("from_ids")).withColumn("to_id", F.explode("to_ids"))
+    pairs = steps.withColumn("from_id", each_id("from_ids")).withColumn("to_id", each_id("to_ids"))
     counts = pairs.groupBy("disease", "from_id", "to_id").agg(
         F.count("*").alias("n_steps"), F.count_distinct("eid").alias("n_patients")
     )
@@ -107,7 +108,8 @@ def approx_patients_per_code(visits: DataFrame, spec: StudySpec = FIBROSIS_STUDY
     """
     indicators = VisitLayout(visits.columns, spec).indicators
     valid = valid_rows(with_numeric_features(visits), spec)
-    years = valid.select("eid", F.year("event_dt").alias("year"), indicators.each_set()).groupBy("code", "year")
+    listed = valid.select("eid", F.year("event_dt").alias("year"), indicators.listed().alias("codes"))
+    years = listed.withColumn("code", each_item("codes")).groupBy("code", "year")
     sketches = years.agg(F.count("*").alias("n_visits"), F.hll_sketch_agg("eid", precision).alias("patients"))
     periods = sketches.withColumn("period", F.explode(F.array(F.format_string("%04d", "year"), F.lit("all"))))
     return periods.groupBy("code", "period").agg(

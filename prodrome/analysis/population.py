@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prodrome.functions.labels import disease_name, each_disease
-from prodrome.functions.wide import each_feature, finite_sql
+from prodrome.functions.parsing import is_finite
+from prodrome.functions.wide import each_feature, quoted
 from prodrome.layout import VisitLayout, field_slot
 from prodrome.operators.datasets import before_diagnosis, is_own_disease
 from prodrome.operators.enrichment import POPULATION_KEY
+from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import report_grid
 from prodrome.operators.timelines import Timelines
 
@@ -21,29 +23,27 @@ ANSWER_CODES = (-1, -3, -7, -10)
 
 def first_field_values(population: DataFrame, key: str = POPULATION_KEY) -> DataFrame:
     """Reduce repeated measurements to each patient's first recorded value per field. Needs no shuffle."""
-    columns = sorted((field_slot(name), name) for name in VisitLayout(population.columns).static)
-    fields = []
-    for field_id, members in groupby(columns, key=lambda column: column[0].field_id):
-        readings = ", ".join(
-            f"struct({slot.instance_no} AS instance_no, {slot.slot_no} AS slot_no, {finite_sql(name)} AS first_value)"
-            for slot, name in members
-        )
-        fields.append(f"struct({field_id} AS field_id, array({readings}) AS readings)")
-    return (
-        population.select(key, F.expr(f"inline(array({', '.join(fields)}))"))
-        .withColumn("readings", F.filter("readings", lambda reading: reading["first_value"].isNotNull()))
-        .select(key, "field_id", F.inline(F.slice("readings", 1, 1)), F.size("readings").alias("n_values"))
+    by_field = defaultdict(list)
+    for name in sorted(VisitLayout(population.columns).static, key=field_slot):
+        field_id, instance_no, slot_no = field_slot(name)
+        by_field[field_id].append(f"struct({field_id}, {instance_no}, {slot_no}, double({quoted(name)}))")
+    fields = F.expr(f"array({', '.join('array(' + ', '.join(readings) + ')' for readings in by_field.values())})")
+    recorded = F.transform(
+        fields.cast("array<array<struct<field_id: int, instance_no: int, slot_no: int, first_value: double>>>"),
+        lambda readings: F.filter(readings, lambda reading: is_finite(reading["first_value"])),
     )
+    per_field = population.select(key, F.explode(recorded).alias("readings"))
+    return per_field.select(key, F.inline(F.slice("readings", 1, 1)), F.size("readings").alias("n_values"))
 
 
 def feature_profile(population: DataFrame) -> DataFrame:
     """Completeness, answer codes, range and spread of every static feature; answer codes count as values."""
     static = VisitLayout(population.columns).static
-    cells = population.select(each_feature(static), F.lit(1).alias("cell"))
+    cells = population.select(each_feature(static))
     features = cells.unionByName(report_grid(population.sparkSession, feature=static), allowMissingColumns=True)
     return features.groupBy("feature").agg(
         F.count("value").alias("n_values"),
-        (F.count("cell") - F.count("value")).alias("n_missing"),
+        (population.count() - F.count("value")).alias("n_missing"),
         F.count_if(F.col("value").isin(*ANSWER_CODES)).alias("n_answer_codes"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -62,10 +62,9 @@ def feature_balance(timelines: Timelines, static: DataFrame) -> DataFrame:
     patients = timelines.visits().groupBy("eid").agg(
         F.max("class_id").alias("class_id"), F.bool_or(before_diagnosis()).alias("eligible")
     )
-    cells = patients.join(static, "eid").select("class_id", "eligible", each_feature(features))
+    cells = Lookup.build(patients).attach(static).select("class_id", "eligible", each_feature(features))
     strata = (
-        cells.where(F.col("value").isNotNull())
-        .groupBy(disease_name(F.col("class_id"), timelines.spec).alias("disease"), "eligible", "feature")
+        cells.groupBy(disease_name(F.col("class_id"), timelines.spec).alias("disease"), "eligible", "feature")
         .agg(
             F.count("*").alias("n"),
             F.avg("value").alias("mean"),

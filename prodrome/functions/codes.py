@@ -37,14 +37,11 @@ class CodeColumns:
         """The codes set on a row, comma-joined; empty if there are none."""
         return self._joined("if({cell} = 1, {code}, NULL)")
 
-    def each_set(self) -> Column:
-        """A generator with one ``code`` per code set on a row."""
-        return F.explode(F.array_remove(F.split(self.listed(), ","), "")).alias("code")
-
     def cells_other_than(self, *usual: int) -> Column:
         """The cells that hold none of the usual values, comma-joined as ``A064=2`` or ``A064=null``."""
         values = ", ".join(map(str, usual))
-        return self._joined(f"if({{cell}} IN ({values}), NULL, concat({{code}}, '=', coalesce(string({{cell}}), 'null')))")
+        described = "concat({code}, '=', coalesce(string({cell}), 'null'))"
+        return self._joined(f"if({{cell}} IN ({values}), NULL, {described})")
 
     def any_set(self) -> Column:
         """Whether a row has at least one of these codes."""
@@ -77,21 +74,31 @@ class CodeColumns:
 
 
 def code_ids(bits: Column | str) -> Column:
-    """Unpack bit words into ascending code ids, in time proportional to the number of codes set."""
+    """Unpack bit words into ascending code ids. Only the bits that are set cost any time."""
+
+    def clear_lowest(word: Column, _: Column) -> Column:
+        return word.bitwiseAND(word - 1)
 
-    def ids_in_word(word: Column, place: Column) -> Column:
-        def take_lowest_bit(state: Column, _: Column) -> Column:
-            rest = state["rest"]
-            lowest = F.bit_count(rest.bitwiseXOR(rest - 1)) - 1
-            found = F.array_append(state["found"], place * _BITS_PER_WORD + lowest)
-            return F.struct(rest.bitwiseAND(rest - 1).alias("rest"), found.alias("found"))
+    def lowest(word: Column) -> Column:
+        return F.bit_count(word.bitwiseXOR(word - 1)) - 1
 
-        start = F.struct(word.alias("rest"), F.array().cast("array<int>").alias("found"))
-        return F.aggregate(F.array_repeat(F.lit(0), F.bit_count(word)), start, take_lowest_bit)["found"]
+    def ids_in_word(word: Column, word_no: Column) -> Column:
+        def nth_id(_: Column, n: Column) -> Column:
+            return word_no * _BITS_PER_WORD + F.aggregate(F.array_repeat(F.lit(0), n), word, clear_lowest, lowest)
+
+        return F.transform(F.array_repeat(F.lit(0), F.bit_count(word)), nth_id)
 
     return F.flatten(F.transform(bits, ids_in_word))
 
 
+def each_id(ids: str) -> Column:
+    """A generator of the ids in a column that `code_ids` has just computed.
+
+    From a bare column Spark would infer a filter on its size, and unpack every row twice more for that.
+    """
+    return F.explode(F.coalesce(ids, F.array()))
+
+
 def code_count(bits: Column | str) -> Column:
     """The number of codes in packed bit words."""
     return F.aggregate(bits, F.lit(0), lambda total, word: total + F.bit_count(word))

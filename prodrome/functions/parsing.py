@@ -24,9 +24,14 @@ def patient_id(value: Column) -> Column:
     return value.cast("string")
 
 
+def is_year_month_day(text: Column) -> Column:
+    """Whether a text is spelled year-month-day, padded or not. It may still name no real day."""
+    return text.rlike(_ISO_DATE)
+
+
 def iso_date(text: Column) -> Column:
-    """The real day that a year-month-day text names, padded or not; otherwise null."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    """The real day that a year-month-day text names; otherwise null."""
+    return F.when(is_year_month_day(text), text.try_cast("date"))
 
 
 def date_in_form(text: Column, form: str) -> Column:
@@ -40,6 +45,12 @@ def parse_date(text: Column, extra_forms: Iterable[str] = ()) -> Column:
     return F.coalesce(iso_date(text), *(date_in_form(text, form) for form in extra_forms))
 
 
+def parse_moment(text: Column, extra_forms: Iterable[str] = ()) -> Column:
+    """A timestamp with its time of day, or else the midnight of what `parse_date` reads. No time zone applies."""
+    moment = F.when(date_in_form(text, "timestamp").isNotNull(), text.try_cast("timestamp_ntz"))
+    return F.coalesce(moment, parse_date(text, extra_forms).cast("timestamp_ntz"))
+
+
 def number(text: Column) -> Column:
     """The value of decimal text with optional sign, point and exponent; otherwise null."""
     # Nearly every cell is one of two digits, which need no pattern matching.
@@ -56,6 +67,11 @@ def icd_column_form(code: Column) -> Column:
     return F.translate(code, ".", "")
 
 
+def is_finite(value: Column) -> Column:
+    """Whether a measurement is there. It counts as missing if it is null, NaN or infinite."""
+    return F.abs(value) < float("inf")
+
+
 def finite(value: Column) -> Column:
-    """A measurement, or null where it is missing: null, NaN or infinite."""
-    return F.when(F.abs(value) < float("inf"), value)
+    """A measurement, or null where it is missing."""
+    return F.when(is_finite(value), value)

@@ -10,6 +10,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.functions.parsing import finite, is_finite
+
 _TERMS_PER_BRACKET = 100
 
 
@@ -57,10 +59,26 @@ def finite_sql(name: str) -> str:
     return f"if(abs({quoted(name)}) < double('inf'), double({quoted(name)}), NULL)"
 
 
-def each_feature(names: Sequence[str]) -> Column:
-    """A generator of ``(feature, value)`` for the named columns; missing values come out as null."""
-    pairs = ", ".join(f"struct({text_literal(name)} AS feature, {finite_sql(name)} AS value)" for name in names)
-    return F.expr(f"inline(cast(array({pairs}) AS array<struct<feature: string, value: double>>))")
+def array_of(names: Iterable[str], element_type: str = "double") -> Column:
+    """The named columns as one array."""
+    return F.expr(f"cast(array({', '.join(map(quoted, names))}) AS array<{element_type}>)")
+
+
+def each_feature(names: Sequence[str], with_missing: bool = False) -> Column:
+    """A generator of ``(feature, value)`` for the named columns. Missing values are skipped, or else null."""
+    if with_missing:
+        values = F.transform(array_of(names), finite)
+        return F.inline(F.arrays_zip(text_array(names).alias("feature"), values.alias("value")))
+    cells = F.arrays_zip(text_array(names).alias("feature"), array_of(names).alias("value"))
+    return F.inline(F.filter(cells, lambda cell: is_finite(cell["value"])))
+
+
+def each_item(joined: str) -> Column:
+    """A generator of the items in a column of comma-joined text.
+
+    Make that column in an earlier ``select``: within a generator, a wide expression is not compiled.
+    """
+    return F.explode(F.array_remove(F.split(joined, ","), ""))
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:

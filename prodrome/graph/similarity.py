@@ -59,7 +59,7 @@ def similar_patients(
         if reached >= quality * ideal:
             break
     else:
-        log.warning("After %d passes the neighbours reach only %.2f of the best similarity", max_passes, reached / ideal)
+        log.warning("After %d passes the search reaches only %.2f of the best similarity", max_passes, reached / ideal)
     return _topped_up(found, patients, n_neighbours)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.analysis.ranks import compare_groups
-from prodrome.plans.reporting import report
+from prodrome.reporting import report
 from prodrome.storage import join_path, write_table
 
 _SCORE_DIGITS = 5

@@ -99,7 +99,8 @@ class Han:
             d_sum = d_view * (1 - view**2)
             d_affinity = slope * attention * (d_sum @ nodes.mT - (d_sum * messages).sum(axis=2, keepdims=True))
             d_own_score, d_node_score = d_affinity.sum(axis=2)[..., None], d_affinity.sum(axis=1)[..., None]
-            d_own, d_nodes = d_sum + d_own_score @ own_attention.mT, attention.mT @ d_sum + d_node_score @ node_attention.mT
+            d_own = d_sum + d_own_score @ own_attention.mT
+            d_nodes = attention.mT @ d_sum + d_node_score @ node_attention.mT
             return {
                 f"{path}/projection": static.T @ d_own + neighbours.mT @ d_nodes,
                 f"{path}/nodes": d_nodes,

@@ -31,7 +31,7 @@ _HESSIAN_BYTES_PER_TASK = 192 * 2**20
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """The fitted model of one disease. Its objective was the mean log loss plus ``penalty`` times the squared weights."""
+    """One disease's model: it minimises the mean log loss plus ``penalty`` times the squared weights."""
 
     class_id: int
     penalty: float

@@ -15,7 +15,7 @@ from prodrome.models.evaluation import ModelRun
 from prodrome.models.examples import ModelInputs, code_indicators, history_examples
 from prodrome.operators.shaping import report_grid
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines
-from prodrome.plans.reporting import report
+from prodrome.reporting import report
 from prodrome.storage import join_path, materialize, read_text, write_table, write_text
 
 

@@ -21,7 +21,7 @@ def node_means(training: DataFrame, links: str, shape: tuple[int, int, int]) ->
     sums = (
         training.withColumn("node", F.explode(links))
         .groupBy("node", "labels")
-        .agg(F.count("*").alias("n"), *(F.expr(f"sum(static[{place}]) AS {name}") for place, name in enumerate(features)))
+        .agg(F.count("*").alias("n"), *(F.expr(f"sum(static[{at}]) AS {name}") for at, name in enumerate(features)))
         .select("*", F.posexplode("labels").alias("class_id", "label"))
         .where(F.col("label") != NO_LABEL)
         .groupBy("class_id", "node")

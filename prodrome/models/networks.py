@@ -87,7 +87,8 @@ class TrainedNetworks:
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, batch_size):
                 logits = network.forward(tensors.value, batch)[0] + tensors.value["intercept"]
-                yield batch.select(["eid", "held_out", "labels"]).append_column("scores", as_lists(sigmoid(logits[..., 0].T)))
+                scores = as_lists(sigmoid(logits[..., 0].T))
+                yield batch.select(["eid", "held_out", "labels"]).append_column("scores", scores)
 
         schema = "eid string, held_out boolean, labels array<int>, scores array<double>"
         return self.inputs.scale(examples).mapInArrow(predict, schema)
@@ -112,7 +113,8 @@ def _train(network: Network, training: DataFrame, n_diseases: int, schedule: Sch
     start = {name: random.normal(0, sum(shape) ** -0.5, (n_diseases, *shape)) for name, shape in shapes.items()}
     counts = label_counts(training)
     for count in counts:
-        start["intercept"][count.class_id] = math.log((count.n_positive + 1) / (count.n_examples - count.n_positive + 1))
+        prior_odds = (count.n_positive + 1) / (count.n_examples - count.n_positive + 1)
+        start["intercept"][count.class_id] = math.log(prior_odds)
     context = network.context(training)
     if not counts:
         return {**start, **context}

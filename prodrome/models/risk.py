@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.functions.codes import code_ids
@@ -81,7 +81,7 @@ def compare_penalties(
         if factor == model.penalty
     ]
     # "error" is the logit of the wrong label, and is null for a training patient.
-    errors = examples.select(F.inline(F.array(*trials).cast("array<struct<disease:string,penalty:string,error:double>>")))
+    errors = examples.select(_each_of(trials, "disease string, penalty string, error double"))
     error = F.col("error")
     return errors.groupBy("disease", "penalty").agg(
         F.count_if(error.isNull()).alias("n_train"),
@@ -102,7 +102,7 @@ def score_undiagnosed(timelines: Timelines, models: RiskModels) -> DataFrame:
         F.struct(F.lit(disease), F.size("code_ids"), probability(model.logit()))
         for disease, model in models.by_disease.items()
     )
-    return patients.select("eid", F.inline(F.array(*scores).cast("array<struct<disease:string,n_codes:int,score:double>>")))
+    return patients.select("eid", _each_of(scores, "disease string, n_codes int, score double"))
 
 
 def screen_undiagnosed(timelines: Timelines, output: str) -> DataFrame:
@@ -131,6 +131,11 @@ def train_case_control_models(
     return publish_scores(scores_per_target(scored, spec), output, "Case/control models")
 
 
+def _each_of(structs: Iterable[Column], fields: str) -> Column:
+    """A generator of one row per struct; the fields are known even where there is no model and so no struct."""
+    return F.inline(F.array(*structs).cast(f"array<struct<{fields}>>"))
+
+
 def _code_examples(timelines: Timelines) -> DataFrame:
     histories = materialize(timelines.history_codes(), "histories")
     return histories.select("*", number_array([]).alias("static"), one_vs_rest_labels(timelines.spec))

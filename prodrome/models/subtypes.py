@@ -30,7 +30,8 @@ def patient_subtypes(timelines: Timelines, n_subtypes: int = 4, seed: int = 0) -
         members = patients.where(F.col("disease") == disease)
         if members.isEmpty():
             return members.withColumn("subtype", F.lit(0))
-        return KMeans(k=n_subtypes, seed=seed, predictionCol="subtype").fit(members).transform(members)
+        # The block solver fails on fewer distinct patients than subtypes.
+        return KMeans(k=n_subtypes, seed=seed, solver="row", predictionCol="subtype").fit(members).transform(members)
 
     clustered = run_concurrently(timelines.spark, cluster, timelines.spec.names)
     return reduce(DataFrame.union, (part.select("eid", "disease", "subtype") for part in clustered))

@@ -26,13 +26,14 @@ def trim_column_names(rows: DataFrame) -> DataFrame:
 
 
 def with_typed_keys(rows: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """Make ``eid`` text and ``event_dt`` a date, which is null where it cannot be read."""
+    """Make ``eid`` text and ``event_dt`` a date, or a timestamp if the study says so; null if it cannot be read."""
     require_columns(rows.columns, KEYS, "the table")
-    if rows.schema["event_dt"].dataType.typeName() in ("date", "timestamp", "timestamp_ntz"):
-        day = F.col("event_dt").cast("date")
+    if dict(rows.dtypes)["event_dt"] in ("date", "timestamp", "timestamp_ntz"):
+        when = F.col("event_dt").cast("timestamp_ntz" if spec.keep_time_of_day else "date")
     else:
-        day = parsing.parse_date(F.col("event_dt").cast("string"), spec.extra_date_forms)
-    return rows.withColumns({"eid": parsing.patient_id(F.col("eid")), "event_dt": day})
+        parse = parsing.parse_moment if spec.keep_time_of_day else parsing.parse_date
+        when = parse(F.col("event_dt").cast("string"), spec.extra_date_forms)
+    return rows.withColumns({"eid": parsing.patient_id(F.col("eid")), "event_dt": when})
 
 
 def has_id() -> Column:
@@ -47,6 +48,10 @@ def is_valid() -> Column:
 
 def valid_rows(rows: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     """The rows that have a patient and a valid date, with typed keys. Repeated rows all stay."""
+    if ("event_dt", "string") in rows.dtypes and not (spec.extra_date_forms or spec.keep_time_of_day):
+        # A filter on the parsed date would repeat its pattern match, which is most of the work of a narrow scan.
+        text = F.col("event_dt")
+        rows = rows.where(parsing.is_year_month_day(text)).withColumn("event_dt", text.try_cast("date"))
     return with_typed_keys(rows, spec).where(is_valid())
 
 

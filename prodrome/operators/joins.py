@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from prodrome.functions.wide import quoted, select_named, sum_of
+from prodrome.functions.wide import quoted, sum_of
 from prodrome.storage import materialize
 
 BROADCAST_LIMIT = "spark.prodrome.broadcastLimitBytes"
 ROWS_PER_SLICE = "spark.prodrome.hotKeyRowsPerSlice"
 
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
-_DEFAULT_ROWS_PER_SLICE = 250_000
+_DEFAULT_ROWS_PER_SLICE = 25_000
+_MAX_SLICES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,10 @@ class Lookup:
 
     def _shuffle_strategy(self) -> str:
         """Hashing spares the wide side a sort, but needs a task's share of this table to fit in memory."""
-        n_partitions = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return "shuffle_hash" if self._fits(n_partitions) else "merge"
+        return "shuffle_hash" if self._fits(self._n_tasks()) else "merge"
+
+    def _n_tasks(self) -> int:
+        return int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def _attach_in_slices(self, rows: DataFrame, how: str) -> DataFrame:
         """A shuffle join in which a hot key gets as many slices as its number of rows calls for.
@@ -85,7 +88,7 @@ class Lookup:
             counted = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot.table), "_key_hash", "left")
             return counted.withColumn("_slice", slice_no).drop("_key_hash", "_n_slices")
 
-        n_slices = F.coalesce("_n_slices", F.lit(1))
+        n_slices = F.least(F.coalesce("_n_slices", F.lit(1)), F.lit(_MAX_SLICES_PER_TASK * self._n_tasks()))
         one_slice = sliced(rows, F.pmod(F.spark_partition_id(), n_slices))
         every_slice = sliced(self.table, F.explode(F.sequence(F.lit(0), n_slices - 1)))
         return one_slice.join(every_slice.hint(self._shuffle_strategy()), [*self.keys, "_slice"], how).drop("_slice")

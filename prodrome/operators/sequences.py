@@ -7,39 +7,41 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.codes import code_ids
 from prodrome.functions.labels import each_disease
-from prodrome.operators.datasets import before_diagnosis, is_own_disease
+from prodrome.operators.datasets import is_own_disease
 from prodrome.operators.joins import Lookup
 from prodrome.operators.ordering import number_rows
-from prodrome.operators.timelines import Timelines
+from prodrome.operators.timelines import Timelines, lead_days
 from prodrome.storage import materialize
 
 
-def visit_sequences(timelines: Timelines) -> DataFrame:
+def visit_sequences(timelines: Timelines, with_diagnosis_day: bool = False) -> DataFrame:
     """Number each patient's model input within each case/control study, one row per visit.
 
-    A case gives their history and a control all their visits. The history is a prefix of the
-    whole record, so the visits are numbered once and only then copied to the studies. They are
-    numbered across the whole table, which lets one patient's visits span many tasks.
+    A case gives their history, on request with the diagnosis day, and a control all their visits.
+    The history opens the whole record, so the visits are numbered once and only then copied to the
+    studies. They are numbered across the whole table, which lets one patient's visits span many tasks.
     """
     visits = timelines.visits(timelines.codes.listed().alias("codes"))
-    narrow = visits.select("eid", "event_dt", "codes", "disease", before_diagnosis().alias("in_history"))
+    narrow = visits.select("eid", "event_dt", "codes", "disease", lead_days().alias("lead_days"))
+    is_case_row = F.col("lead_days") >= (0 if with_diagnosis_day else 1)
     numbered = number_rows(materialize(narrow, "visit-codes"), ["eid", "event_dt", "codes"])
     extents = Lookup.build(
         numbered.groupBy("eid").agg(
             F.min("row_no").alias("first_row_no"),
             F.count("*").alias("n_visits"),
-            F.count_if("in_history").alias("n_history"),
+            F.count_if(is_case_row).alias("n_case_rows"),
+            (F.max("lead_days") > 0).alias("eligible"),
         )
     )
     routed = extents.attach(numbered).withColumn("target", each_disease(timelines.spec))
-    return routed.where(~is_own_disease() | F.col("in_history")).select(
+    return routed.where(~is_own_disease() | (F.col("eligible") & is_case_row)).select(
         "target",
         "eid",
         (F.col("row_no") - F.col("first_row_no") + 1).alias("seq_no"),
         is_own_disease().cast("int").alias("y_label"),
         "event_dt",
         "codes",
-        F.when(is_own_disease(), F.col("n_history")).otherwise(F.col("n_visits")).alias("seq_length"),
+        F.when(is_own_disease(), F.col("n_case_rows")).otherwise(F.col("n_visits")).alias("seq_length"),
     )
 
 

@@ -35,8 +35,12 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     already has partitions enough and is left as it is, without a shuffle.
     """
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = (rows if source is None else source).select().rdd.getNumPartitions()
-    return rows.repartition(n_cores) if 2 * n_partitions <= n_cores else rows
+    return rows.repartition(n_cores) if 2 * count_partitions(rows if source is None else source) <= n_cores else rows
+
+
+def count_partitions(scan: DataFrame) -> int:
+    """The number of tasks that a scan would take. No data is read."""
+    return scan.select().rdd.getNumPartitions()
 
 
 def short_form(rows: DataFrame, *leading: str, with_static: bool = True) -> DataFrame:

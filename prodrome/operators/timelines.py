@@ -34,7 +34,7 @@ def lead_days() -> Column:
 
 
 class Timelines:
-    """Visits joined with their patient's assignment.
+    """Visits joined with their patient's assignment, always in whole days.
 
     A patient's *history* is their valid visits strictly before diagnosis. Exactly the eligible
     patients have one, so jobs on histories need no separate pass to find first visits.
@@ -42,9 +42,9 @@ class Timelines:
 
     def __init__(self, outcomes: DataFrame, visits: DataFrame, spec: StudySpec = FIBROSIS_STUDY):
         self.spark = visits.sparkSession
-        self.spec = spec
+        self.spec = spec.in_whole_days()
         self.outcomes = outcomes
-        self.valid_visits = valid_rows(with_numeric_features(visits), spec)
+        self.valid_visits = valid_rows(with_numeric_features(visits), self.spec)
         self.layout = VisitLayout(visits.columns, spec)
         self.codes = self.layout.kept
 

@@ -12,9 +12,9 @@ from prodrome.operators import datasets
 from prodrome.operators.cohort import ASSIGNMENT_COLUMNS, assign_disease
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import spread
-from prodrome.plans.reporting import report
 from prodrome.quality.datasets import validate_case_control
 from prodrome.quality.labels import ambiguous_patients
+from prodrome.reporting import report
 from prodrome.session import run_concurrently
 from prodrome.sources import csv_files
 from prodrome.sources.tables import read_outcomes, read_visits
@@ -51,7 +51,7 @@ def write_case_control(
     warn_of_ambiguous_patients(outcomes, spec)
     roles = Lookup.build(datasets.patient_roles(outcomes, visits, spec))
     assigned_visits = spread(datasets.visits_with_roles(visits, roles, spec), visits)
-    written = csv_files.write_csv_per_target(datasets.route_to_targets(assigned_visits, spec), output, spec.names)
+    written = csv_files.write_csv(datasets.route_to_targets(assigned_visits, spec), output, spec.names)
 
     def written_header(target: str) -> list[str]:
         return csv_files.header_names(spark, csv_files.target_folder(output, target))

@@ -6,14 +6,14 @@ which readers of the output skip.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.functions.parsing import number
-from prodrome.functions.wide import quoted, text_array
+from prodrome.functions.wide import array_of, quoted, text_array
 from prodrome.layout import KEYS, PROVENANCE
 from prodrome.operators import datasets
 from prodrome.operators.cleaning import clean_outcomes, with_typed_keys
@@ -22,25 +22,24 @@ from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import spread
 from prodrome.plans.case_control import warn_of_ambiguous_patients
 from prodrome.plans.multiclass import report_multiclass
-from prodrome.plans.reporting import report
 from prodrome.quality.datasets import case_control_summary
-from prodrome.sources.csv_files import write_csv, write_csv_per_target
-from prodrome.sources.deliveries import Delivery, cells_as_columns, is_static_name, storable_names
+from prodrome.reporting import report
+from prodrome.session import run_concurrently
+from prodrome.sources.csv_files import write_joined_csv
+from prodrome.sources.deliveries import ROW_COLUMNS, Delivery, is_static_name, storable_names
 from prodrome.sources.lines import read_lines
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import join_path, materialize, require_apart, write_table
 
 QUARANTINE = "_quarantine"
 
-_ROW_COLUMNS = ("file_name", "line_no", *KEYS)
-
 
 def load_outcome_files(spark: SparkSession, outcomes: str, output: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     """Load outcome files into one clean Parquet table that remembers each row's file and line."""
     require_apart(spark, output, outcomes)
     delivery = Delivery.of_outcomes(read_lines(spark, outcomes), spec)
     written = write_table(clean_outcomes(delivery.table(spec.names), spec).drop("positive_count"), output)
-    delivery.quarantine(join_path(output, QUARANTINE, "outcomes"))
+    _quarantine(spark, output, outcomes=delivery)
     return written
 
 
@@ -53,14 +52,19 @@ class LoadedVisits:
     static: dict[str, str]
 
     def short_form(self) -> DataFrame:
-        """Each stored row's keys, its set codes, its null indicators and the count and maximum of its static values."""
-        static = F.array_compact(_array_of(self.static.values(), "double"))
-        return self.table.withColumn("_static", static).select(
-            *_ROW_COLUMNS,
-            _set_codes(_array_of(self.indicators.values(), "tinyint"), list(self.indicators)).alias("codes"),
+        """Each stored row's keys, set codes and null indicators, and the count and maximum of its static values."""
+        arrays = self.table.select(
+            *ROW_COLUMNS,
+            "load_audit",
+            array_of(self.indicators.values(), "tinyint").alias("indicators"),
+            array_of(self.static.values()).alias("static"),
+        )
+        return arrays.select(
+            *ROW_COLUMNS,
+            _names_where("indicators", lambda value: value == 1, list(self.indicators)).alias("codes"),
             "load_audit.n_null_indicators",
-            F.size("_static").alias("n_static"),
-            F.array_max("_static").alias("static_max"),
+            F.size(F.array_compact("static")).alias("n_static"),
+            F.array_max("static").alias("static_max"),
         )
 
 
@@ -77,32 +81,31 @@ def load_visit_files(spark: SparkSession, visits: str, output: str, spec: StudyS
     indicators = {name: column for name, column in stored.items() if not is_static_name(name)}
     static = {name: column for name, column in stored.items() if is_static_name(name)}
 
-    def whole(value: Column) -> Column:
-        return F.when(value == F.rint(value), value.try_cast("tinyint"))
-
-    def text_if_lost(cell: Column, place: Column) -> Column:
-        kept = F.coalesce(F.get("indicators", place), F.get("static", place - len(indicators)))
-        return F.when(kept.isNull(), F.concat(F.get(text_array(names), place), F.lit("="), cell))
-
-    indicator_cells = F.slice("cells", 1, len(indicators))
-    audit = F.struct(
-        (len(indicators) - F.size(F.array_compact(indicator_cells)) - _n_absent(len(indicators))).alias("n_null_indicators"),
-        F.array_compact(F.transform("cells", text_if_lost)).alias("unparsed_cells"),
+    lines = spread(with_typed_keys(delivery.accepted(), spec), delivery.lines)
+    texts = delivery.with_cells(lines, names).select(
+        *ROW_COLUMNS,
+        F.slice("cells", 1, len(indicators)).alias("indicators"),
+        F.slice("cells", len(indicators) + 1, len(static)).alias("static"),
+        F.size(F.filter("absent", lambda place: place < len(indicators))).alias("n_absent"),
     )
-    typed = (
-        delivery.with_cells(spread(with_typed_keys(delivery.accepted(), spec), delivery.lines), names)
-        .withColumn("indicators", F.transform(F.transform(indicator_cells, number), whole))
-        .withColumn("static", F.transform(F.slice("cells", len(indicators) + 1, len(static)), number))
-        .withColumn("load_audit", audit)
-        .selectExpr(
-            *_ROW_COLUMNS,
-            *(f"indicators[{place}] AS {quoted(column)}" for place, column in enumerate(indicators.values())),
-            *(f"static[{place}] AS {quoted(column)}" for place, column in enumerate(static.values())),
-            "load_audit",
-        )
+    unparsed = F.concat(_unparsed("indicators", _indicator_value, indicators), _unparsed("static", number, static))
+    typed = texts.select(
+        *ROW_COLUMNS,
+        F.transform("indicators", _indicator_value).alias("indicators"),
+        F.transform("static", number).alias("static"),
+        F.struct(
+            (len(indicators) - F.col("n_absent") - _n_filled("indicators")).alias("n_null_indicators"),
+            unparsed.alias("unparsed_cells"),
+        ).alias("load_audit"),
+    )
+    table = typed.selectExpr(
+        *ROW_COLUMNS,
+        *(f"indicators[{place}] AS {quoted(column)}" for place, column in enumerate(indicators.values())),
+        *(f"static[{place}] AS {quoted(column)}" for place, column in enumerate(static.values())),
+        "load_audit",
     )
-    written = write_table(typed, output)
-    delivery.quarantine(join_path(output, QUARANTINE, "visits"))
+    written = write_table(table, output)
+    _quarantine(spark, output, visits=delivery)
     return LoadedVisits(written, indicators, static)
 
 
@@ -113,75 +116,109 @@ def build_multiclass_from_files(
 
     Returns the written rows in short form: the set codes, and how many features the row's file has and fills.
     """
-    inputs = _DeliveredInputs.open(spark, outcomes, visits, output, spec)
-    lines, features = inputs.visits.accepted(), inputs.visits.feature_names(spec)
-    cohort = Lookup.build(eligible_cohort(inputs.outcome_rows, lines, spec))
-    labelled = materialize(spread(datasets.multiclass_rows(lines, cohort, spec), inputs.visits.lines), "labelled")
-    rows = inputs.visits.with_cells(labelled, features)
-    write_csv(cells_as_columns(rows, [*datasets.MULTICLASS_COLUMNS, *spec.names], features), output)
-    inputs.quarantine(output)
-    report_multiclass(cohort.table, labelled)
-    indicator_names = [None if is_static_name(name) else name for name in features]
+    require_apart(spark, output, outcomes, visits)
+    inputs = _DeliveredStudy(spark, outcomes, visits, spec)
+    cohort = Lookup.build(eligible_cohort(inputs.outcomes, inputs.visit_lines, spec))
+    rows = inputs.with_features(datasets.multiclass_rows(inputs.visit_lines, cohort, spec))
+    leading = [*datasets.MULTICLASS_COLUMNS, *spec.names]
+    write_joined_csv(rows.select(*leading, "joined"), storable_names(inputs.features, leading), output)
+    _quarantine(spark, output, **inputs.deliveries)
+    report_multiclass(cohort.table, rows)
+
+    indicator_names = [None if is_static_name(name) else name for name in inputs.features]
     return rows.select(
         *datasets.MULTICLASS_COLUMNS,
-        _set_codes(F.transform("cells", number), indicator_names).alias("codes"),
-        (len(features) - _n_absent(len(features))).alias("n_features"),
-        F.size(F.array_compact("cells")).alias("n_filled"),
+        _names_where("cells", _is_one, indicator_names).alias("codes"),
+        (len(inputs.features) - F.size("absent")).alias("n_features"),
+        _n_filled("cells").alias("n_filled"),
     )
 
 
 def build_case_control_from_files(
     spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY
 ) -> DataFrame:
-    """Build the case/control datasets from folders of delivered files. Returns the summary of what was written."""
-    inputs = _DeliveredInputs.open(spark, outcomes, visits, output, spec)
-    lines, features = inputs.visits.accepted(), inputs.visits.feature_names(spec)
-    warn_of_ambiguous_patients(inputs.outcome_rows, spec)
-    roles = Lookup.build(datasets.patient_roles(inputs.outcome_rows, lines, spec))
-    assigned = spread(datasets.visits_with_roles(lines, roles, spec), inputs.visits.lines)
-    rows = datasets.route_to_targets(inputs.visits.with_cells(assigned, features).drop("places"), spec)
-    written = write_csv_per_target(cells_as_columns(rows, datasets.CASE_CONTROL_COLUMNS, features), output, spec.names)
-    inputs.quarantine(output)
-
-    columns = storable_names(features, datasets.CASE_CONTROL_COLUMNS)
-    indicators = _array_of((column for column in columns if not is_static_name(column)), "string")
-    static = _array_of(filter(is_static_name, columns), "string")
-    cells = written.select(*datasets.CASE_CONTROL_COLUMNS, indicators.alias("indicators"), static.alias("static"))
-    totals = {
-        "n_codes_set": F.size(F.filter("indicators", lambda cell: number(cell) == 1)),
-        "n_static_cells": F.size(F.array_compact("static")),
+    """Build the case/control datasets from folders of delivered files, and summarise what was written."""
+    require_apart(spark, output, outcomes, visits)
+    inputs = _DeliveredStudy(spark, outcomes, visits, spec)
+    warn_of_ambiguous_patients(inputs.outcomes, spec)
+    roles = Lookup.build(datasets.patient_roles(inputs.outcomes, inputs.visit_lines, spec))
+    assigned = inputs.with_features(datasets.visits_with_roles(inputs.visit_lines, roles, spec))
+    rows = datasets.route_to_targets(assigned.drop("cells", "absent"), spec)
+    written = write_joined_csv(rows, storable_names(inputs.features, datasets.CASE_CONTROL_COLUMNS), output, spec.names)
+    _quarantine(spark, output, **inputs.deliveries)
+
+    n_static = sum(map(is_static_name, inputs.features))
+    indicators = F.substring_index("joined", ",", len(inputs.features) - n_static)
+    cell_counts = {
+        "n_codes_set": F.size(F.filter(_cells_but_zeros(indicators), _is_one)),
+        "n_static_cells": _n_filled(F.split(F.substring_index("joined", ",", -n_static), ",")),
     }
-    summary = case_control_summary(cells, spec, **totals)
-    return report("Case/control datasets", summary).select("disease", "n_cases", "n_controls", "n_total_rows", *totals)
+    summary = report("Case/control datasets", case_control_summary(written.withColumns(cell_counts), spec, cell_counts))
+    return summary.select("disease", "n_cases", "n_controls", "n_total_rows", *cell_counts)
 
 
-@dataclass(frozen=True)
-class _DeliveredInputs:
-    outcomes: Delivery
-    visits: Delivery
-    outcome_rows: DataFrame
+class _DeliveredStudy:
+    """Outcome files and visit files, opened side by side.
+
+    Attributes:
+        outcomes: the accepted outcome lines as a stored table.
+        visit_lines: the accepted lines, still unsplit, of the patients who have an outcome; also stored.
+        features: the delivered names that a dataset keeps, indicators first.
+    """
+
+    def __init__(self, spark: SparkSession, outcomes: str, visits: str, spec: StudySpec):
+        def open_outcomes() -> tuple[Delivery, DataFrame]:
+            files = Delivery.of_outcomes(read_lines(spark, outcomes), spec)
+            return files, materialize(files.table(spec.names), "outcomes")
+
+        def open_visits() -> tuple[Delivery, DataFrame, list[str]]:
+            files = Delivery.of_visits(read_lines(spark, visits))
+            return files, files.accepted(), sorted(files.feature_names(spec), key=is_static_name)
+
+        opened = run_concurrently(spark, lambda step: step(), [open_outcomes, open_visits])
+        (outcome_files, self.outcomes), (visit_files, lines, self.features) = opened
+        self.deliveries = {"outcomes": outcome_files, "visits": visit_files}
+        patients = Lookup.build(self.outcomes.select("eid").distinct())
+        self.visit_lines = materialize(spread(patients.attach(lines, "left_semi"), visit_files.lines), "visit-lines")
+
+    def with_features(self, lines: DataFrame) -> DataFrame:
+        return self.deliveries["visits"].with_cells(lines, self.features)
+
+
+def _quarantine(spark: SparkSession, output: str, **deliveries: Delivery) -> None:
+    run_concurrently(spark, lambda kind: deliveries[kind].quarantine(join_path(output, QUARANTINE, kind)), deliveries)
+
+
+def _indicator_value(cell: Column) -> Column:
+    value = number(cell)
+    return F.when(cell == "0", F.lit(0).cast("tinyint")).when(value == F.rint(value), value.try_cast("tinyint"))
+
+
+def _is_one(cell: Column) -> Column:
+    return (cell != "0") & (number(cell) == 1)
+
+
+def _cells_but_zeros(joined: Column) -> Column:
+    """The cells other than 0. Long stretches of zeros are dropped from the text before it is split."""
+    return F.array_remove(F.split(F.replace(joined, F.lit(",0" * 32 + ","), F.lit(",")), ","), "0")
 
-    @classmethod
-    def open(cls, spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec) -> _DeliveredInputs:
-        require_apart(spark, output, outcomes, visits)
-        outcome_files = Delivery.of_outcomes(read_lines(spark, outcomes), spec)
-        return cls(outcome_files, Delivery.of_visits(read_lines(spark, visits)), outcome_files.table(spec.names))
 
-    def quarantine(self, output: str) -> None:
-        self.outcomes.quarantine(join_path(output, QUARANTINE, "outcomes"))
-        self.visits.quarantine(join_path(output, QUARANTINE, "visits"))
+def _n_filled(cells: Column | str) -> Column:
+    return F.size(F.array_remove(cells, ""))
 
 
-def _array_of(columns: Sequence[str], element_type: str) -> Column:
-    return F.expr(f"cast(array({', '.join(map(quoted, columns))}) AS array<{element_type}>)")
+def _names_where(values: str, test: Callable[[Column], Column], names: Sequence[str | None]) -> Column:
+    """The names of the values that pass a test, ascending and comma-joined; places named None are skipped."""
+    constant = text_array(names)
+    passed = F.array_join(F.transform(values, lambda value, place: F.when(test(value), constant[place])), ",")
+    return F.array_join(F.sort_array(F.split(passed, ",")), ",")
 
 
-def _set_codes(values: Column, names: Sequence[str | None]) -> Column:
-    """The names whose value equals 1, ascending and comma-joined; places named None are skipped."""
-    named = F.zip_with(values, text_array(names), lambda value, name: F.when(value == 1, name))
-    return F.array_join(F.sort_array(F.array_compact(named)), ",")
+def _unparsed(cells: str, parse: Callable[[Column], Column], names: Sequence[str]) -> Column:
+    """``name=text`` for each filled cell that cannot be parsed. Only a line that has one is walked in full."""
 
+    def is_lost(cell: Column) -> Column:
+        return (cell != "") & parse(cell).isNull()
 
-def _n_absent(n_names: int) -> Column:
-    """How many of the first names given to `Delivery.with_cells` the row's own file lacks."""
-    return n_names - F.size(F.array_remove(F.slice("places", 1, n_names), -1))
+    named = F.zip_with(cells, text_array(names), lambda cell, name: F.when(is_lost(cell), F.concat_ws("=", name, cell)))
+    return F.when(F.exists(F.array_remove(cells, "0"), is_lost), F.array_compact(named)).otherwise(text_array([]))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from prodrome.operators.cleaning import with_numeric_features
 from prodrome.operators.enrichment import POPULATION_KEY, StaticRefresh, enrich, static_features, static_lookup
 from prodrome.operators.shaping import spread
-from prodrome.plans.reporting import report
 from prodrome.quality.inputs import patient_coverage
+from prodrome.reporting import report
 from prodrome.sources.csv_files import write_csv
 from prodrome.sources.tables import read_table, read_visits
-from prodrome.storage import require_apart
+from prodrome.storage import require_apart, write_table
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ def enrich_visits(
     rows = read_visits(spark, visits)
     static = static_lookup(static_features(read_table(spark, population), population_key, features))
     written = write_csv(enrich(spread(rows), static), output)
-    return EnrichmentRun(written, report("Patients written and in the population", patient_coverage(written, static.table)))
+    return EnrichmentRun(written, report("Patient coverage", patient_coverage(written, static.table)))
 
 
 def refresh_static_features(
@@ -51,5 +51,5 @@ def refresh_static_features(
     require_apart(spark, output, visits, population)
     stored = with_numeric_features(spread(read_visits(spark, visits)))
     refresh = StaticRefresh(stored, with_numeric_features(read_table(spark, population)), population_key)
-    refresh.refreshed().write.mode("overwrite").parquet(output)
+    write_table(refresh.refreshed(), output)
     return refresh.changes()

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.layout import KEYS
 from prodrome.operators import cohort
 from prodrome.operators.cleaning import ranked_delivery, valid_rows
 from prodrome.operators.datasets import multiclass_rows, up_to_diagnosis
@@ -108,7 +107,7 @@ class CohortStore:
 
     def _refresh_dataset(self, change: CohortChange, earlier_visits: DataFrame, visits: DataFrame) -> None:
         """Rebuild the rows of the patients whose label or dates moved, or who have a new visit up to diagnosis."""
-        earliest_new = valid_rows(visits.select(*KEYS), self.spec).groupBy("eid").agg(F.min("event_dt").alias("event_dt"))
+        earliest_new = cohort.first_visits(visits, self.spec).selectExpr("eid", "first_raw_event_dt AS event_dt")
         steady = self.cohort.read().join(change.cohort, "eid", "left_anti")
         grown = steady.join(earliest_new, "eid").where(up_to_diagnosis()).drop("event_dt")
         affected = Lookup.build(change.cohort.where(F.col(REMOVED).isNull()).drop(REMOVED).unionByName(grown))

@@ -12,7 +12,7 @@ from prodrome.operators.datasets import multiclass_rows
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import spread
 from prodrome.operators.summaries import record_type_summary
-from prodrome.plans.reporting import report
+from prodrome.reporting import report
 from prodrome.sources.csv_files import write_csv
 from prodrome.sources.tables import read_outcomes, read_visits
 from prodrome.spec import FIBROSIS_STUDY, StudySpec

@@ -78,7 +78,8 @@ def csv_visits_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiclass_dataset_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the multiclass job from delivered files to a full-width CSV dataset."""
-    return deliveries.build_multiclass_from_files(spark, *_files_and_output(spark, data_dir, "outcome_csv", "visit_csv"))
+    paths = _files_and_output(spark, data_dir, "outcome_csv", "visit_csv")
+    return deliveries.build_multiclass_from_files(spark, *paths)
 
 
 def case_control_datasets_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from prodrome.operators.enrichment import POPULATION_KEY, append_visits, in_layo
 from prodrome.operators.shaping import report_grid, spread
 from prodrome.plans.case_control import read_label_tables, write_case_control, write_label_tables
 from prodrome.plans.multiclass import write_multiclass
-from prodrome.plans.reporting import report
+from prodrome.reporting import report
 from prodrome.sources.csv_files import read_written_csv
 from prodrome.sources.tables import read_outcomes, read_table, read_visits
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
@@ -47,12 +47,12 @@ def rebuild_study(
     all_outcomes = append_outcomes(read_outcomes(spark, outcomes, spec), read_outcomes(spark, new_outcomes, spec), spec)
     earlier, later = read_visits(spark, visits), read_visits(spark, new_visits)
     people = read_table(spark, population, [population_key, *VisitLayout(earlier.columns).static])
-    stages = _Stages(spark, output, [repr(spec), population_key, *(storage.fingerprint(spark, path) for path in inputs)])
+    fingerprints = [storage.fingerprint(spark, path) for path in inputs]
+    stages = _Stages(spark, output, [repr(spec), population_key, *fingerprints])
 
     def merge_visits(folder: str) -> DataFrame:
         merged = append_visits(spread(earlier), in_layout_of(earlier, later, people, population_key))
-        merged.write.mode("overwrite").parquet(folder)
-        return merged
+        return storage.write_table(merged, folder)
 
     folder, schema = stages.run("ehr", merge_visits)
     ehr = spark.read.schema(schema).parquet(folder)

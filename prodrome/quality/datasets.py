@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.functions.wide import text_array
+from prodrome.functions.wide import each_item, text_array
 from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import has_id
 from prodrome.operators.datasets import X_ROW, Y_ROW, is_record
@@ -18,7 +18,8 @@ from prodrome.spec import FIBROSIS_STUDY, StudySpec
 def leaked_codes(dataset: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     """Each target code that has a column, the disease that it reveals, and the rows and patients it is set on."""
     leaking = VisitLayout(dataset.columns, spec).leaking
-    hits = dataset.select(F.when(has_id(), F.col("eid")).alias("eid"), leaking.each_set(), F.lit(1).alias("hit"))
+    listed = dataset.select(F.when(has_id(), F.col("eid")).alias("eid"), leaking.listed().alias("codes"))
+    hits = listed.select("eid", each_item("codes").alias("code"), F.lit(1).alias("hit"))
     columns = report_grid(dataset.sparkSession, code=leaking.codes)
     revealed = F.map_from_arrays(text_array(spec.target_codes), text_array(spec.target_codes.values()))
     return (
@@ -56,16 +57,18 @@ def incomplete_cases(dataset: DataFrame, cohort: DataFrame) -> DataFrame:
     return patients.withColumn("status", status).where(F.col("status").isNotNull())
 
 
-def case_control_summary(datasets: DataFrame, spec: StudySpec = FIBROSIS_STUDY, **totals: Column) -> DataFrame:
+def case_control_summary(
+    datasets: DataFrame, spec: StudySpec = FIBROSIS_STUDY, totals: Collection[str] = ()
+) -> DataFrame:
     """Per disease, the cases, controls and rows of its dataset and the patients who break a rule.
 
-    Each further keyword names a per-row value to add up in the same pass.
+    ``totals`` names further columns to add up in the same pass.
     """
     patients = datasets.groupBy(F.col("target").alias("disease"), "eid").agg(
         F.count("*").alias("n_total_rows"),
         *_rows_by_label(),
         *_rows_by_record_type(),
-        *(F.sum(value).alias(name) for name, value in totals.items()),
+        *(F.sum(name).alias(name) for name in totals),
     )
     is_case, is_control = F.col("n_case_rows") > 0, F.col("n_control_rows") > 0
     diseases = report_grid(datasets.sparkSession, disease=spec.names)

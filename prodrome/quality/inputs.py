@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.functions.parsing import OTHER_DATE_FORMS, date_in_form, iso_date
-from prodrome.functions.wide import each_feature, finite_sql, quoted
+from prodrome.functions.wide import each_feature, each_item, finite_sql, quoted
 from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import has_id, is_valid, valid_rows, with_numeric_features, with_typed_keys
 from prodrome.operators.joins import Lookup
@@ -63,8 +63,8 @@ def indicator_values(visits: DataFrame) -> DataFrame:
     Only the rare cells that are not 0 are listed and counted; the zeros follow from the row count.
     """
     indicators = VisitLayout(visits.columns).indicators
-    listed = with_numeric_features(visits).select(F.explode(F.split(indicators.cells_other_than(0), ",")).alias("cell"))
-    tallies = listed.where(F.col("cell") != "").groupBy("cell").count()
+    listed = with_numeric_features(visits).select(indicators.cells_other_than(0).alias("cells"))
+    tallies = listed.select(each_item("cells").alias("cell")).groupBy("cell").count()
     cells = tallies.select(
         F.substring_index("cell", "=", 1).alias("code"),
         F.substring_index("cell", "=", -1).try_cast("double").alias("value"),
@@ -92,8 +92,8 @@ def varying_static_features(visits: DataFrame, spec: StudySpec = FIBROSIS_STUDY)
     valid = valid_rows(with_numeric_features(visits), spec)
     variants = materialize(valid.selectExpr("eid", *values).distinct(), "static-variants")
     unsteady = variants.groupBy("eid").count().where(F.col("count") > 1).select("eid")
-    cells = Lookup.build(unsteady).attach(variants, "left_semi").select("eid", each_feature(static)).distinct()
-    features = cells.groupBy("eid", "feature").agg(
+    cells = Lookup.build(unsteady).attach(variants, "left_semi").select("eid", each_feature(static, with_missing=True))
+    features = cells.distinct().groupBy("eid", "feature").agg(
         F.count("*").alias("n_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value")
     )
     return features.where(F.col("n_values") > 1)

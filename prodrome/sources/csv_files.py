@@ -5,17 +5,17 @@ from __future__ import annotations
 import csv
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from prodrome.errors import InputError
-from prodrome.functions.wide import select_named
+from prodrome.functions.wide import quoted, select_named
 from prodrome.layout import require_columns, require_distinct
 from prodrome.operators.cleaning import trim_column_names
 from prodrome.operators.ordering import number_rows
 from prodrome.session import setting
-from prodrome.storage import exists, join_path
+from prodrome.storage import exists, join_path, replacing
 
 # Spark trims text by default when it writes, which would merge " 7" and "7" into one patient.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -23,7 +23,11 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # With a null token that no cell holds, the reader can tell an empty text ("") from a null (nothing).
 _UNUSED_NULL_TOKEN = "\x00null\x00"
 
-_CELLS_PER_FILE = 100_000_000
+# No line holds this separator or comment mark, so the writer copies a column of lines without quoting any.
+_VERBATIM = {**_DIALECT, "sep": "\n\n", "comment": "\n", "quote": "", "escapeQuotes": False}
+
+# About 100 MB, so that a part can be read back by one task.
+_CELLS_PER_FILE = 40_000_000
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
@@ -72,31 +76,58 @@ def _with_row_seq(scan: DataFrame) -> DataFrame:
     return number_rows(scan.withColumns(place), list(place)).drop(*place).withColumnRenamed("row_no", "row_seq")
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    rows_per_file = _CELLS_PER_FILE // len(rows.columns)
-    options = {**_DIALECT, "maxRecordsPerFile": rows_per_file, "partitionOverwriteMode": "static"}
-    return rows.write.mode("overwrite").options(**options)
-
+def write_csv(rows: DataFrame, path: str, targets: Sequence[str] = ()) -> DataFrame:
+    """Write the rows as CSV parts, each with a header, in place of earlier output. Returns what was written.
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a folder with the rows as CSV parts, each with a header. Returns what was written."""
-    _writer(rows).csv(path)
-    return read_written_csv(rows.sparkSession, path, rows.schema)
+    With ``targets``, the ``target`` column sends each row to that disease's own dataset, all in
+    one pass. A target without rows gets a dataset with a header only.
+    """
+    _write(rows, path, targets, {**_DIALECT, "maxRecordsPerFile": _CELLS_PER_FILE // len(rows.columns)})
+    return select_named(read_written_csv(rows.sparkSession, path, rows.schema), rows.columns)
 
 
-def write_csv_per_target(rows: DataFrame, path: str, targets: Sequence[str]) -> DataFrame:
-    """Replace a folder with one CSV dataset per ``target``, all in one pass. Returns what was written.
+def write_joined_csv(rows: DataFrame, names: Sequence[str], path: str, targets: Sequence[str] = ()) -> DataFrame:
+    """`write_csv` for rows whose last column, ``joined``, is the comma-joined text of the named columns.
 
-    A target without rows gets a dataset with a header only.
+    It is for values that came from a split line and so hold no comma or line break. Copying their
+    text is several times cheaper than making thousands of columns of it. Returns what was
+    written, in the same form; a value that had to be quoted keeps its quotes there.
     """
+    partition = ["target"] if targets else []
+    leading = rows.drop(*partition, "joined").schema
+    header = ",".join(_quoted_if_needed(name) for name in [*leading.names, *names])
+    line = F.concat_ws(",", *map(quoted, leading.names), *(["joined"] if names else []))
+    with_quotes = F.regexp_replace(F.replace("line", F.lit('"'), F.lit('""')), '(?<![^,])[^,"]*+"[^,]*+', '"$0"')
+    lines = rows.select(*partition, line.alias("line")).select(
+        *partition, F.when(F.col("line").contains('"'), with_quotes).otherwise(F.col("line")).alias(header)
+    )
+    # The one column is named after the whole header, which the writer then puts at the top of every part.
+    _write(lines, path, targets, {**_VERBATIM, "maxRecordsPerFile": _CELLS_PER_FILE // (len(leading) + len(names))})
+
+    written = rows.sparkSession.read.text(path).where(F.col("value") != header)
+    return written.select(*partition, F.split("value", ",", len(leading) + 1).alias("values")).select(
+        *partition,
+        *(F.col("values")[place].cast(field.dataType).alias(field.name) for place, field in enumerate(leading)),
+        F.coalesce(F.get("values", len(leading)), F.lit("")).alias("joined"),
+    )
+
+
+def _quoted_if_needed(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if '"' in name else name
+
+
+def _write(rows: DataFrame, path: str, targets: Sequence[str], options: dict[str, object]) -> None:
     spark = rows.sparkSession
+    writer = replacing(rows, path).options(**options)
+    if not targets:
+        writer.csv(path)
+        return
     # With a file open for every target, Spark need not sort the wide rows by target first.
     with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", len(targets) + 1):
-        _writer(rows).partitionBy("target").csv(path)
+        writer.partitionBy("target").csv(path)
     for target in targets:
         if not exists(spark, target_folder(path, target)):
-            _writer(rows.drop("target").limit(0)).csv(target_folder(path, target))
-    return select_named(read_written_csv(spark, path, rows.schema), rows.columns)
+            _write(rows.drop("target").limit(0), target_folder(path, target), (), options)
 
 
 def target_folder(path: str, target: str) -> str:

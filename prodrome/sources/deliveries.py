@@ -4,8 +4,8 @@ A line splits into cells at every comma; quotes mean nothing. Cells go by the na
 file's header, and an empty or ``NA`` cell is null. A file is *admitted* if its header has every
 required name and none twice. A line of it is *accepted* if it has as many cells as the header.
 
-A line stays one text until it is known to be needed, and then becomes one array. It turns into
-thousands of columns only in the step that writes it.
+Splitting a line of thousands of cells costs far more than reading it, so a line stays one text for
+as long as possible.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from prodrome.storage import join_path, materialize, write_table
 
 log = logging.getLogger(__name__)
 
-_NULL_CELLS = ("", "NA")
+ROW_COLUMNS = ("file_name", "line_no", *KEYS)
+
 _REFUSALS_TO_LOG = 20
+_FEW_RUNS = 24
 
 
 def is_static_name(name: str) -> bool:
@@ -48,14 +50,10 @@ def storable_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return stored
 
 
-def cells_as_columns(rows: DataFrame, leading: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """The leading columns, then one text column per element of ``cells``."""
-    cells = (f"cells[{place}] AS {quoted(name)}" for place, name in enumerate(storable_names(names, leading)))
-    return rows.selectExpr(*map(quoted, leading), *cells)
-
-
-def _unless_null(cell: Column) -> Column:
-    return F.when(~cell.isin(*_NULL_CELLS), cell)
+def _cut(line: Column, end: Column, length: Column) -> Column:
+    """The text of some neighbouring cells, the last of which is the line's ``end``-th."""
+    up_to_end = F.call_function("substring_index", line, F.lit(","), end)
+    return F.call_function("substring_index", up_to_end, F.lit(","), -length)
 
 
 class Delivery:
@@ -134,10 +132,8 @@ class Delivery:
 
     def accepted(self) -> DataFrame:
         """The accepted lines with their two key cells, which are cut out without splitting the line."""
-        keys = (
-            _unless_null(F.expr(f"substring_index(substring_index(line_text, ',', {key}_place), ',', -1)")).alias(key)
-            for key in KEYS
-        )
+        cells = {key: _cut(F.col("line_text"), F.col(f"{key}_place"), F.lit(1)) for key in KEYS}
+        keys = (F.when(~cell.isin("", "NA"), cell).alias(key) for key, cell in cells.items())
         return self.judged.where("accepted").select("file_name", "line_no", *keys, "layout", "line_text")
 
     @cached_property
@@ -154,26 +150,29 @@ class Delivery:
         return [name for name in self.value_names if name not in target_codes]
 
     def with_cells(self, accepted: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Split accepted lines into ``cells``, an array in the order of the names whatever the file's order.
+        """Replace the text of accepted lines by the named cells, in the order of the names whatever the file's.
 
-        ``places`` says where each cell stood in its line; a name that the file lacks has -1 and a null cell.
+        They come both ``joined`` by commas and as an array of ``cells``. A null cell is empty there.
+        So is that of a name which the file lacks; ``absent`` lists the places of those.
         """
-        places = F.transform(text_array(names), lambda name: F.array_position("names", name).cast("int") - 1)
-        layouts = Lookup.build(self._layouts().select("layout", places.alias("places")), ["layout"])
-        cells = evaluated_once(
-            F.split("line_text", ","),
-            lambda raw: F.transform("places", lambda place: _unless_null(F.get(raw, place))),
-        )
-        return layouts.attach(accepted).withColumn("cells", cells).drop("layout", "line_text")
+        # The leading comma makes an empty cell 0, the place of an absent name. Adjacent NAs need two passes.
+        padded = F.expr("replace(replace(concat(',', line_text, ','), ',NA,', ',,'), ',NA,', ',,')")
+        by_runs = evaluated_once(padded, lambda line: F.transform("runs", lambda run: _cut(line, run.end, run.length)))
+        by_cells = evaluated_once(F.split(padded, ","), lambda cells: F.transform("places", lambda at: cells[at]))
+        joined = F.array_join(F.when(F.col("places").isNull(), by_runs).otherwise(by_cells), ",")
+        aligned = self._alignment(names).attach(accepted).withColumn("joined", joined)
+        return aligned.withColumn("cells", F.split("joined", ",")).drop("layout", "line_text", "places", "runs")
 
     def table(self, names: Sequence[str]) -> DataFrame:
         """The accepted lines as rows of text: where each stood, its keys and the named cells."""
-        return cells_as_columns(self.with_cells(self.accepted(), names), ["file_name", "line_no", *KEYS], names)
+        columns = enumerate(storable_names(names, ROW_COLUMNS))
+        cells = (f"nullif(cells[{place}], '') AS {quoted(column)}" for place, column in columns)
+        return self.with_cells(self.accepted(), names).selectExpr(*ROW_COLUMNS, *cells)
 
     def quarantine(self, folder: str) -> DataFrame:
         """Write the refused files and the rejected lines to a folder and log them. Returns the lines as written."""
         refused = self.headers.where(~F.col("admitted")).select("file_name", "missing_columns", "repeated_columns")
-        refused.write.mode("overwrite").parquet(join_path(folder, "refused_files"))
+        write_table(refused, join_path(folder, "refused_files"))
         for file in refused.orderBy("file_name").take(_REFUSALS_TO_LOG):
             log.warning("Refused %s: missing columns [%s], repeated columns [%s]", *file)
         tally = Observation()
@@ -182,6 +181,33 @@ class Delivery:
         log.info("Set %d lines aside; they and all refused files are listed in %s", tally.get["n_lines"], folder)
         return rejected
 
+    def _alignment(self, names: Sequence[str]) -> Lookup:
+        """Where the names stand in each layout.
+
+        Usually they form a few ``runs`` of neighbours, which are cut out of a line without splitting
+        it. Only a layout in a very different order is given the ``places`` of the single cells.
+        """
+        places = F.transform(text_array(names), lambda name: F.array_position("names", name).cast("int"))
+        absent = F.transform("places", lambda at, i: F.when(at == 0, i))
+        last_of_run = F.transform("places", lambda at, i: F.when(~F.get("places", i + 1).eqNullSafe(at + 1), i))
+
+        def run(last: Column, run_no: Column) -> Column:
+            length = last - F.coalesce(F.get("last_of_run", run_no - 1), F.lit(-1))
+            return F.struct((F.get("places", last) + 1).alias("end"), length.alias("length"))
+
+        layouts = (
+            self._layouts()
+            .select("layout", places.alias("places"))
+            .withColumn("last_of_run", F.array_compact(last_of_run))
+            .select(
+                "layout",
+                F.array_compact(absent).alias("absent"),
+                F.transform("last_of_run", run).alias("runs"),
+                F.when(F.size("last_of_run") > _FEW_RUNS, F.col("places")).alias("places"),
+            )
+        )
+        return Lookup.build(layouts, ["layout"])
+
     def _layouts(self) -> DataFrame:
         admitted = self.headers.where("admitted").groupBy("layout")
         return admitted.agg(F.min("file_name").alias("file_name"), F.any_value("names").alias("names"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodrome.operators.joins import Lookup
-from prodrome.storage import exists, join_path, materialize
+from prodrome.storage import exists, join_path, materialize, replacing
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def unpack_lines(lines: DataFrame, folder: str, lines_per_volume: int = 25_000)
     previous = F.coalesce(F.lag(line_no).over(Window.partitionBy(*volume).orderBy(line_no)), F.col("first_line") - 1)
     text = F.concat(F.repeat(F.lit("\n"), (line_no - previous - 1).cast("int")), F.coalesce("line_text", F.lit("")))
     ordered = placed.withColumn("value", text).sortWithinPartitions(*volume, "line_no").select(*volume, "value")
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*volume).text(folder)
+    replacing(ordered, folder).partitionBy(*volume).text(folder)
 
 
 def _whole_files(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from prodrome.layout import KEYS
 from prodrome.operators import cohort, summaries
 from prodrome.operators.shaping import stacked
 from prodrome.session import run_concurrently
-from prodrome.sources.csv_files import scan_csv, write_csv, write_csv_per_target
+from prodrome.sources.csv_files import scan_csv, write_csv
 from prodrome.sources.deliveries import Delivery
 from prodrome.sources.lines import read_lines
 from prodrome.sources.tables import StudyTables
@@ -79,7 +79,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_sink_per_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each study's list of patients and roles as its own CSV dataset, and return them as read back."""
     roles = summaries.one_vs_rest_roles(StudyTables(spark, data_dir).timelines)
-    return write_csv_per_target(roles, scratch_folder(spark, "roles"), FIBROSIS_STUDY.names)
+    return write_csv(roles, scratch_folder(spark, "roles"), FIBROSIS_STUDY.names)
 
 
 def _for_both_deliveries(tables: StudyTables, inspect: Callable[[Delivery], DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.wide import select_named
 from prodrome.operators.joins import Lookup
-from prodrome.storage import glob, join_path, write_text
+from prodrome.storage import glob, join_path, replacing, write_text
 
 REMOVED = "_removed"
 
@@ -77,8 +77,9 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, marker: str) -> None:
         last = self.version
         version = 0 if last is None else last + 1
-        rows.withColumn("_version", F.lit(version)).write.mode("overwrite").parquet(self._folder(version))
-        write_text(self.spark, join_path(self._folder(version), marker), "")
+        folder = self._folder(version)
+        replacing(rows.withColumn("_version", F.lit(version)), folder).parquet(folder)
+        write_text(self.spark, join_path(folder, marker), "")
 
     def _folder(self, version: int) -> str:
         return join_path(self.path, f"v{version:09d}")

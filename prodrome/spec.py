@@ -33,11 +33,13 @@ class StudySpec:
     """The diseases of a study and the date formats that it accepts.
 
     A disease's place in ``diseases`` is its class id and breaks ties between flags.
-    ``extra_date_forms`` names formats to accept besides year-month-day.
+    ``extra_date_forms`` names formats to accept besides year-month-day. With ``keep_time_of_day``,
+    cohorts and datasets compare timestamps, so a visit earlier on the diagnosis day is history.
     """
 
     diseases: tuple[Disease, ...]
     extra_date_forms: tuple[str, ...] = ()
+    keep_time_of_day: bool = False
 
     def __post_init__(self) -> None:
         if not self.diseases or len(set(self.flags)) < len(self.diseases):
@@ -48,13 +50,19 @@ class StudySpec:
 
     @classmethod
     def from_json(cls, text: str) -> StudySpec:
-        """Read ``{"diseases": {name: [code, ...]}, "extra_date_forms": [...]}``; codes may be dotted."""
+        """Read ``{"diseases": {name: [code, ...]}}`` and any other field of this class; codes may be dotted."""
         settings = json.loads(text)
         diseases = tuple(
             Disease(name, tuple(code.replace(".", "").upper() for code in codes))
             for name, codes in settings["diseases"].items()
         )
-        return cls(diseases, tuple(settings.get("extra_date_forms", ())))
+        return cls(diseases, tuple(settings.get("extra_date_forms", ())), settings.get("keep_time_of_day", False))
+
+    def in_whole_days(self) -> StudySpec:
+        """This study with any time of day still accepted, but dropped."""
+        if not self.keep_time_of_day:
+            return self
+        return StudySpec(self.diseases, ("timestamp", *self.extra_date_forms))
 
     @property
     def names(self) -> list[str]:

@@ -8,10 +8,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from prodrome.errors import InputError
 
+_WRITTEN_BY_SPARK = "{part-*,.*.crc,_SUCCESS,_temporary,_quarantine,target=*,file_name=*}"
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -49,21 +51,37 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output at a path. A path that holds anything else is refused."""
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    n_entries, n_written = (_count(spark, join_path(path, pattern)) for pattern in ("*", _WRITTEN_BY_SPARK))
+    if file_system.isFile(location) or n_entries > n_written:
+        raise InputError(f"{path} holds something other than earlier output; choose a new or empty folder")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a folder with the rows as Parquet. Returns what was written."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write the rows as Parquet, in place of earlier output. Returns what was written."""
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a scratch table. Unlike a cache, it outlives any executor."""
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or any path that matches a Hadoop glob pattern."""
+    return _count(spark, pattern) > 0
+
+
+def _count(spark: SparkSession, pattern: str) -> int:
     file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+    return len(file_system.globStatus(location) or ())
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -7,8 +7,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from prodrome.operators.shaping import spread
-from prodrome.storage import scratch_folder
+from prodrome.operators.shaping import count_partitions
+from prodrome.storage import scratch_folder, write_table
+
+_SMALLEST_FILE = 8_000
 
 
 def read_inbox(
@@ -25,6 +27,9 @@ def replay(table: DataFrame, n_deliveries: int = 3) -> DataFrame:
     """All rows of a table as a stream of several deliveries, to backfill a streaming job from stored data."""
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    spread(table).write.mode("append").parquet(inbox)
-    n_files = len(spark.read.schema(table.schema).parquet(inbox).inputFiles())
+    # Each delivery should have a file for every core, unless that makes the files tiny.
+    per_delivery = min(spark.sparkContext.defaultParallelism, table.count() // (n_deliveries * _SMALLEST_FILE) + 1)
+    if count_partitions(table) < n_deliveries * per_delivery:
+        table = table.repartition(n_deliveries * per_delivery)
+    n_files = len(write_table(table, inbox).inputFiles())
     return read_inbox(spark, inbox, table.schema, math.ceil(n_files / n_deliveries))

@@ -30,7 +30,8 @@ def select(data_dir: str, statement: str) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns, types and bag of rows; doubles may differ by rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: field.type == pa.float64())]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,18 +16,25 @@ TARGET_COLUMNS = "i420 j841 j849 k501 k509 k746 k758 l905 l910 m349 n182 n183 n1
 # Out of order, of several lengths, and more than fit in one word of bits.
 KEPT_COLUMNS = ["z9", "n19", "n180", "i421", "k050", *(f"{letter}{n:03d}" for letter in "dcba" for n in range(1, 17))]
 INDICATORS = KEPT_COLUMNS[:30] + TARGET_COLUMNS + KEPT_COLUMNS[30:]
-POPULATION_COLUMNS = ["f_31_0_0", "f_48_0_0", "f_48_10_0", "f_48_2_0", "f_6142_0_1", "f_6142_0_10", "f_6142_0_2", "f_7_0_0"]
+POPULATION_COLUMNS = "f_31_0_0 f_48_0_0 f_48_10_0 f_48_2_0 f_6142_0_1 f_6142_0_10 f_6142_0_2 f_7_0_0".split()
 STATIC_COLUMNS = ["f_31_0_0", "f_48_0_0", "f_6142_0_1", "f_7_0_0"]
 
 HOT_PATIENT = "100"
-ODD_IDS = [" 7", "7 ", "07", "7.0", "7", "NA", "null", " ", "a,b", 'say "x"', "two\nlines", "cr\rlf\r\n", "#1", "back\\"]
-ODD_IDS += ["é", "é", "￮", "\U0001f600", "P", "p", "\t", '"', "﻿mark"]
-ODD_DATES = [None, "", "NA", "2015", "2015-3", " 2015-3-4 ", "\t2015-03-04", "2015-03-04\n", "2015-02-29", "2016-2-29"]
-ODD_DATES += ["0000-01-01", "0001-01-01", "0999-1-1", "1582-10-10", "9999-12-31", "02015-03-04", "+2015-03-04"]
-ODD_DATES += ["2015-03-04 10:11:12", "2015-03-04T23:59:59", "2015-03-04T24:00:00", "2015-03-04T10:11", " 04/03/2015 "]
-ODD_DATES += ["31/04/2015", "4/3/2015", "20150304", "00000101", "２０１５-03-04", "2015–03–04", 'illegible, see "card"\n2']
-ODD_FLAGS = [None, "", "NA", "yes", "inf", "nan", "1.0", " 1 ", "+1", "1.", ".9", "1.9", "-0.9", "-1", "2", "1e0", "10E-1"]
-ODD_FLAGS += ["1f", "1d", "0x1", "\t1", "1e400", "2147483647", "2147483648", "-2147483648", "１"]
+ODD_IDS = [
+    *(" 7", "7 ", "07", "7.0", "7", "NA", "#1", " ", "a,b", 'say "x"', "two\nlines", "cr\rlf\r\n", "null", "back\\"),
+    *("P", "p", "\t", '"', "\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"),
+    *("\N{HALFWIDTH WHITE CIRCLE}", "\N{GRINNING FACE}", "\N{BYTE ORDER MARK}7"),
+]
+ODD_DATES = [
+    *(None, "", "NA", "2015", "2015-3", " 2015-3-4 ", "\t2015-03-04", "2015-03-04\n", "2015-02-29", "2016-2-29"),
+    *("0000-01-01", "0001-01-01", "0999-1-1", "1582-10-10", "9999-12-31", "02015-03-04", "12015-3-04", "+2015-03-04"),
+    *("2015-03-04 10:11:12", "2015-03-04T23:59:59", "2015-03-04T24:00:00", "2015-03-04T10:11", " 04/03/2015 "),
+    *("31/04/2015", "4/3/2015", "20150304", "00000101", "２０１５-03-04", "2015–03–04", 'illegible, see "card"\n2'),
+]
+ODD_FLAGS = [
+    *(None, "", "NA", "yes", "inf", "nan", "1.0", " 1 ", "+1", "1.", ".9", "1.9", "-0.9", "-1", "2", "1e0", "10E-1"),
+    *("1f", "1d", "0x1", "\t1", "1e400", "2147483647", "2147483648", "-2147483648", "\N{FULLWIDTH DIGIT ONE}"),
+]
 ODD_NUMBERS = [None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0, -1.0, -7.0, 0.1, 1e-7, 12345678.9]
 
 _KEYS = [("eid", pa.string()), ("event_dt", pa.string())]
@@ -110,7 +118,7 @@ class _AwkwardRows:
             "blank header": "",
             "null header": None,
         }
-        return self._files(headers, lambda name: self._rarely(ODD_FLAGS, self.random.choice("001"), 0.2))
+        return self._files(headers, lambda: self._rarely(ODD_FLAGS, self.random.choice("001"), 0.2))
 
     def outcome_files(self) -> list[tuple]:
         usual = ",".join(["eid", "event_dt", *FIBROSIS_STUDY.names])
@@ -121,15 +129,16 @@ class _AwkwardRows:
             "lower": usual.lower(),
             "short": "eid,event_dt,MASH,MASH",
         }
-        return self._files(headers, lambda name: self._rarely(ODD_FLAGS, self.random.choice("0000001"), 0.05))
+        return self._files(headers, lambda: self._rarely(ODD_FLAGS, self.random.choice("0000001"), 0.05))
 
-    def _files(self, headers: dict[str, str | None], value_of) -> list[tuple]:
+    def _files(self, headers: dict[str, str | None], value: Callable[[], str | None]) -> list[tuple]:
         lines = [("no header", 2, "eid,event_dt"), ("no header", 3, "8,2015-01-01")]
         for file_name, header in headers.items():
             lines.append((file_name, 1, header))
             for line_no in (*range(2, 60), 64, 25_000, 25_001, 25_003):
-                keys = {"eid": self.random.choice([*self.ids[:25], *ODD_IDS[:10], ""]), "event_dt": self._date(self.days[:5])}
-                cells = [keys[name] if name in keys else value_of(name) for name in map(str.strip, (header or "").split(","))]
+                eid = self.random.choice([*self.ids[:25], *ODD_IDS[:10], ""])
+                keys = {"eid": eid, "event_dt": self._date(self.days[:5])}
+                cells = [keys.get(name.strip(), value()) for name in (header or "").split(",")]
                 text = ",".join(cell or "" for cell in cells).replace("\n", "")
                 lines.append((file_name, line_no, self._rarely([None, "", " ", text[:-4], text + ",", header], text, 0.1)))
         return self.random.sample(lines, len(lines))

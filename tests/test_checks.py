@@ -24,7 +24,7 @@ SCHEMA = "target string, eid string, y_label int, record_type string"
 def test_a_kept_target_code_is_found_and_removal_cures_it(spark):
     rows = [("1", "2001-01-01", 1, 1, 0), ("1", "2001-01-02", 1, 0, 0), ("", "2001-01-01", 1, 0, 2)]
     visits = spark.createDataFrame(rows, "eid string, event_dt string, N182 int, I421 int, K50 int")
-    assert sorted(map(tuple, leaked_codes(visits).collect())) == [("K50", "Crohns_Disease", 0, 0), ("N182", "CKD", 3, 1)]
+    assert sorted(leaked_codes(visits).collect()) == [("K50", "Crohns_Disease", 0, 0), ("N182", "CKD", 3, 1)]
     assert leaked_codes(drop_leakage_columns(visits)).isEmpty()
 
 
@@ -64,4 +64,4 @@ def test_a_static_value_varies_if_it_changes_or_is_sometimes_missing(spark):
     values = {"changes": [1.0, 2.0], "lapses": [1.0, None], "zero": [0.0, -0.0], "unknown": [None, float("nan")]}
     rows = [(eid, "2001-01-01", value) for eid, pair in values.items() for value in pair]
     findings = varying_static_features(spark.createDataFrame(rows, "eid string, event_dt string, `31.0.0` double"))
-    assert sorted(map(tuple, findings.collect())) == [("changes", "31.0.0", 2, 1.0, 2.0), ("lapses", "31.0.0", 2, 1.0, 1.0)]
+    assert sorted(findings.collect()) == [("changes", "31.0.0", 2, 1.0, 2.0), ("lapses", "31.0.0", 2, 1.0, 1.0)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
 
@@ -9,11 +10,13 @@ import pytest
 
 from prodrome import FIBROSIS_STUDY, InputError, cli
 from prodrome.operators.datasets import feature_columns
+from prodrome.operators.sequences import visit_sequences
+from prodrome.operators.timelines import Timelines
 from prodrome.plans import deliveries
 from prodrome.plans.case_control import build_case_control, build_label_tables
 from prodrome.plans.enrichment import enrich_visits, refresh_static_features
 from prodrome.plans.multiclass import build_multiclass
-from prodrome.sources.tables import StudyTables
+from prodrome.sources.tables import StudyTables, read_outcomes, read_visits
 from tests.worked_example import (
     CASE_CONTROL_SUMMARY,
     MULTICLASS_HEADER,
@@ -77,6 +80,33 @@ def test_a_job_refuses_to_replace_the_folder_of_its_inputs(spark, tmp_path):
     assert (tmp_path / "visits.csv").read_text() == VISITS
 
 
+def test_a_job_refuses_to_replace_a_folder_that_is_not_earlier_output(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "thesis.txt").write_text("years of work")
+    with pytest.raises(InputError, match="other than earlier output"):
+        build_multiclass(spark, *write_inputs(tmp_path), str(tmp_path / "out"))
+    assert (tmp_path / "out" / "thesis.txt").exists()
+
+
+def test_times_of_day_count_only_on_request(spark, tmp_path):
+    outcomes = OUTCOMES.splitlines()[0] + "\np01,2010-05-01 12:00:00,1,0,0,0,0,0,0\n"
+    visits = "eid,event_dt\np01,2010-5-1\np01,2010-05-01T12:00:00\np01,2010-05-01 12:00:01\n"
+    paths = *write_inputs(tmp_path, outcomes, visits), str(tmp_path / "out")
+    assert build_multiclass(spark, *paths).dataset.isEmpty()
+
+    dataset = build_multiclass(spark, *paths, dataclasses.replace(FIBROSIS_STUDY, keep_time_of_day=True)).dataset
+
+    record_types = dict(dataset.selectExpr("string(event_dt)", "record_type").collect())
+    assert record_types == {"2010-05-01 00:00:00": "x_row", "2010-05-01 12:00:00": "y_row"}
+
+
+def test_sequences_include_the_diagnosis_day_on_request(spark, tmp_path):
+    outcomes, visits = write_inputs(tmp_path)
+    timelines = Timelines(read_outcomes(spark, outcomes), read_visits(spark, visits))
+    n_rows = dict(visit_sequences(timelines, with_diagnosis_day=True).groupBy("target").count().collect())
+    assert n_rows == {target: counts[2] for target, counts in CASE_CONTROL_SUMMARY.items()}
+
+
 def test_case_control_job_writes_validates_and_warns(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         run = build_case_control(spark, *write_inputs(tmp_path), str(tmp_path / "out"))
@@ -116,7 +146,8 @@ def test_each_label_table_names_its_disease(spark, tmp_path):
 
 def test_delivery_jobs_agree_with_the_worked_example_despite_padding_and_bad_lines(spark, tmp_path):
     # The cut-off and overlong lines are made up for the test.
-    visits = VISITS.replace("eid,event_dt,A010", " eid ,\tevent_dt, A010") + "p01,1990-01-01,1\n\np01,1990-01-01,1,0,0,0,0,1,9\n"
+    bad_lines = "p01,1990-01-01,1\n\np01,1990-01-01,1,0,0,0,0,1,9\n"
+    visits = VISITS.replace("eid,event_dt,A010", " eid ,\tevent_dt, A010") + bad_lines
     inputs = write_inputs(tmp_path, OUTCOMES.replace("\n", "\r\n"), visits)
 
     deliveries.build_multiclass_from_files(spark, *inputs, str(tmp_path / "multiclass"))

@@ -34,7 +34,8 @@ def test_estimated_patients_per_code(spark, study):
 
 
 def test_estimated_lead_quantiles(spark, study):
-    leads = {name: np.array(days) for name, days in select(study, "SELECT disease, list(lead_days) FROM history GROUP BY 1")}
+    exact = select(study, "SELECT disease, list(lead_days) FROM history GROUP BY disease")
+    leads = {disease: np.array(days) for disease, days in exact}
     estimated = QUERIES["approx_history_quantiles"](spark, study).collect()
 
     assert sorted(row[:2] for row in estimated) == [(name, p) for name in sorted(leads) for p in (5, 25, 50, 75, 95)]

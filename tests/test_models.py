@@ -20,8 +20,9 @@ from prodrome.operators.timelines import Timelines
 from prodrome.sources.tables import StudyTables
 from tests.comparison import select
 
-CASE_CONTROL_MEMBERS = "SELECT DISTINCT target, eid, y_label, diagnosis_event_dt >= '2019-01-01' FROM case_control"
-LABEL_TABLE_MEMBERS = "SELECT target, eid, (target = disease)::INT, diagnosis_event_dt >= '2019-01-01' FROM assigned, targets"
+HELD_OUT = "diagnosis_event_dt >= '2019-01-01'"
+CASE_CONTROL_MEMBERS = f"SELECT DISTINCT target, eid, y_label, {HELD_OUT} FROM case_control"
+LABEL_TABLE_MEMBERS = f"SELECT target, eid, (target = disease)::INT, {HELD_OUT} FROM assigned, targets"
 
 TRAINERS = {
     "logistic": (risk.train_case_control_models, CASE_CONTROL_MEMBERS, 0.85),
@@ -36,7 +37,7 @@ class Histories:
     """The eligible patients of a study as plain arrays, taken from SQL."""
 
     def __init__(self, study: str):
-        self.codes = [row[0] for row in select(study, "SELECT code FROM indicator_columns, study WHERE code NOT IN leaking")]
+        [(self.codes,)] = select(study, "SELECT list(code) FROM indicator_columns, study WHERE code NOT IN leaking")
         patients = select(
             study,
             """SELECT eid, disease, diagnosis_event_dt >= '2019-01-01', list_distinct(flatten(list(kept_codes)))
@@ -87,7 +88,8 @@ def test_penalties_are_compared_on_later_patients(spark, study):
     for disease in set(data.diseases[earlier]):
         labels = data.diseases == disease
         for name, penalty in {"weak": 0.0005, "medium": 0.005, "strong": 0.05}.items():
-            miss = np.abs(labels[later] - chance(data.inputs[later], descend(data.inputs[earlier], labels[earlier], penalty)))
+            weights = descend(data.inputs[earlier], labels[earlier], penalty)
+            miss = np.abs(labels[later] - chance(data.inputs[later], weights))
             expected[disease, name] = pytest.approx(
                 (earlier.sum(), later.sum(), -np.log1p(-miss).mean(), np.mean(miss**2)), rel=1e-8
             )
@@ -96,9 +98,8 @@ def test_penalties_are_compared_on_later_patients(spark, study):
 
 def test_undiagnosed_patients_are_scored_by_all_their_codes(spark, study):
     data, expected = Histories(study), {}
-    records = dict(
-        select(study, "SELECT eid, flatten(list(kept_codes)) FROM valid_visits ANTI JOIN index_rows USING (eid) GROUP BY eid")
-    )
+    undiagnosed = "valid_visits ANTI JOIN index_rows USING (eid)"
+    records = dict(select(study, f"SELECT eid, flatten(list(kept_codes)) FROM {undiagnosed} GROUP BY eid"))
     inputs = data.encode(list(records.values()))
     for disease in set(data.diseases):
         scores = chance(inputs, descend(data.inputs, data.diseases == disease, 0.005))
@@ -146,7 +147,7 @@ def test_per_disease_models_rank_held_out_cases_above_controls(spark, large_stud
 def relabelled_study(awkward_study, tmp_path_factory) -> str:
     """The awkward study with the flags of every held-out patient moved on to the next disease."""
     folder = Path(shutil.copytree(awkward_study, tmp_path_factory.mktemp("relabelled"), dirs_exist_ok=True))
-    held_out = [row[0] for row in select(awkward_study, "SELECT eid FROM assigned WHERE diagnosis_event_dt >= '2019-01-01'")]
+    held_out = [row[0] for row in select(awkward_study, f"SELECT eid FROM assigned WHERE {HELD_OUT}")]
     outcomes = pd.read_parquet(folder / "outcomes.parquet")
     cells = outcomes.eid.isin(held_out), FIBROSIS_STUDY.flags
     outcomes.loc[cells] = np.roll(outcomes.loc[cells].to_numpy(), 1, axis=1)
@@ -164,7 +165,7 @@ def relabelled_study(awkward_study, tmp_path_factory) -> str:
         ("visit_sequence_models", ["target", "eid", "y_label"], "score"),
     ],
 )
-def test_odd_rows_get_probabilities_that_ignore_held_out_labels(spark, awkward_study, relabelled_study, name, keys, output):
+def test_scores_ignore_held_out_labels(spark, awkward_study, relabelled_study, name, keys, output):
     original, relabelled = (QUERIES[name](spark, study).toPandas() for study in (awkward_study, relabelled_study))
     assert original[output].between(0, 1).all()
     both = original.merge(relabelled, on=[*keys, "held_out"])
@@ -172,7 +173,7 @@ def test_odd_rows_get_probabilities_that_ignore_held_out_labels(spark, awkward_s
     np.testing.assert_allclose(both[f"{output}_x"], both[f"{output}_y"], atol=1e-6)
 
 
-@pytest.mark.parametrize("study_name", ["awkward_study", "large_study"])
+@pytest.mark.parametrize("study_name", ["awkward_study", "small_study", "large_study"])
 def test_subtypes_group_nearby_histories(spark, request, study_name):
     study = request.getfixturevalue(study_name)
     data = Histories(study)
@@ -214,7 +215,7 @@ class TestNetworkArithmetic:
 
     @pytest.mark.parametrize(
         "network",
-        [GraphSage(N_DISEASES, N_CODES, N_STATIC, 4), Han(N_DISEASES, N_CODES, N_STATIC, 4), MinimalGru(N_CODES, N_STATIC, 4)],
+        [GraphSage(N_DISEASES, N_CODES, N_STATIC), Han(N_DISEASES, N_CODES, N_STATIC), MinimalGru(N_CODES, N_STATIC)],
         ids=["graphsage", "han", "sequence"],
     )
     def test_gradients_match_finite_differences_and_patients_are_independent(self, network):

@@ -35,7 +35,11 @@ def expected_rows(outcomes: list, visits: list) -> Counter:
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(keys, flags), min_size=6, max_size=14), st.lists(keys, min_size=15, max_size=40), st.integers(1, 5))
+@given(
+    outcomes=st.lists(st.tuples(keys, flags), min_size=6, max_size=14),
+    visits=st.lists(keys, min_size=15, max_size=40),
+    n_partitions=st.integers(1, 5),
+)
 def test_datasets_follow_the_rules_under_any_partitioning(spark, outcomes, visits, n_partitions):
     outcome_rows = [(row_seq, *key, *marks) for row_seq, (key, marks) in enumerate(outcomes)]
     outcome_schema = "row_seq long, eid string, event_dt string, Ash int, Birch int, Cedar int"

@@ -11,12 +11,14 @@ from prodrome import FIBROSIS_STUDY
 from prodrome.operators.cohort import assign_disease
 from prodrome.plans.deliveries import QUARANTINE, load_visit_files
 from prodrome.session import setting
-from prodrome.sources.csv_files import scan_csv, write_csv
+from prodrome.sources.csv_files import scan_csv, write_csv, write_joined_csv
+from prodrome.sources.deliveries import Delivery
 from prodrome.sources.lines import read_lines, unpack_lines
 from prodrome.sources.tables import read_outcomes
 from prodrome.sources.versioned import REMOVED, VersionedTable
 from tests.comparison import assert_same_rows
 from tests.studies import ODD_IDS, ODD_NUMBERS
+from tests.worked_example import read_output
 
 
 def rows_of(frame) -> list[tuple]:
@@ -47,7 +49,8 @@ def test_written_csv_reads_back_exactly(spark, tmp_path):
 
 def test_the_first_line_wins_a_tie_across_the_blocks_of_a_file(spark, tmp_path):
     def lines(shift: int) -> list[str]:
-        return [f"{eid},2001-01-01," + ",".join(str(int(n == (eid + shift) % 7)) for n in range(7)) for eid in range(200)]
+        flags = [",".join(str(int(place == marked)) for place in range(7)) for marked in range(7)]
+        return [f"{eid},2001-01-01,{flags[(eid + shift) % 7]}" for eid in range(200)]
 
     header = ",".join(["eid", "event_dt", *FIBROSIS_STUDY.names])
     (tmp_path / "outcomes.csv").write_text("\n".join([header, *lines(0), *lines(1), *lines(2)]))
@@ -73,7 +76,8 @@ def test_files_of_the_same_name_in_different_folders_stay_apart(spark, tmp_path)
     for month in ("january", "february"):
         (tmp_path / month).mkdir()
         (tmp_path / month / "visits.csv").write_text(f"eid\n{month}\n")
-    assert rows_of(read_lines(spark, str(tmp_path)).groupBy("file_name").max("line_no").drop("file_name")) == [(2,), (2,)]
+    files = read_lines(spark, str(tmp_path)).groupBy("file_name").max("line_no")
+    assert [n_lines for _, n_lines in files.collect()] == [2, 2]
 
 
 def test_an_archive_survives_being_unpacked_in_volumes(spark, tmp_path):
@@ -85,6 +89,30 @@ def test_an_archive_survives_being_unpacked_in_volumes(spark, tmp_path):
     assert_same_rows(read_lines(spark, str(tmp_path)), lines)
 
 
+def test_cells_go_by_name_in_any_column_order(spark):
+    names = [f"A{n}" for n in range(60)]
+    orders = {"same": names, "with a gap": names[:20] + names[25:], "reversed": names[:0:-1]}
+    lines = [
+        (file_name, line_no, ",".join(cells))
+        for file_name, order in orders.items()
+        for line_no, cells in enumerate([[*order, "eid", "event_dt"], [*order, "NA", "NA"]], start=1)
+    ]
+    delivery = Delivery.of_visits(spark.createDataFrame(lines, "file_name string, line_no long, line_text string"))
+
+    aligned = delivery.with_cells(delivery.accepted(), names).select("file_name", "cells", "absent").collect()
+
+    assert len(aligned) == len(orders)
+    for file_name, cells, absent in aligned:
+        assert cells == [name if name in orders[file_name] else "" for name in names]
+        assert absent == [place for place, cell in enumerate(cells) if not cell]
+
+
+def test_joined_text_is_written_as_standard_csv(spark, tmp_path):
+    rows = spark.createDataFrame([('"7', ' 1,,say "x",#'), ("#8", ",,,")], "eid string, joined string")
+    write_joined_csv(rows, ["A1", "31.0.0", 'the "note"', "`"], str(tmp_path))
+    assert read_output(tmp_path) == ('eid,A1,31.0.0,the "note",`', ['"7, 1,,say "x",#', "#8,,,,"])
+
+
 def test_loading_types_every_column_loses_no_text_and_names_refused_files(spark, tmp_path, caplog):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()
@@ -118,7 +146,8 @@ class TestVersionedTable:
         return table
 
     def test_a_change_inserts_replaces_and_deletes_whole_keys(self, spark, table):
-        change = spark.createDataFrame([("a", 5, False), ("b", None, True), ("d", 6, None), ("d", 6, None)], self.SCHEMA)
+        rows = [("a", 5, False), ("b", None, True), ("d", 6, None), ("d", 6, None)]
+        change = spark.createDataFrame(rows, self.SCHEMA)
         for _ in range(2):
             table.replace(change)
             assert rows_of(table.read()) == [("a", 5), ("c", 4), ("d", 6), ("d", 6)]
