@@ -20,9 +20,9 @@ from prodrome.models import graphsage, han, risk, sequence
 from prodrome.models.multiclass import train_disease_classifier
 from prodrome.operators.enrichment import POPULATION_KEY, static_features
 from prodrome.operators.timelines import Timelines
-from prodrome.plans import case_control, deliveries, enrichment, incremental, multiclass, study
+from prodrome.plans import case_control, deliveries, enrichment, incremental, loading, multiclass, study
 from prodrome.session import build_session
-from prodrome.sources.tables import read_outcomes, read_table, read_visits
+from prodrome.sources.tables import read_inputs, read_table
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import require_apart, write_table
 from prodrome.streaming import jobs
@@ -135,7 +135,7 @@ def stream_frozen(
     spec: StudySpec = FIBROSIS_STUDY,
 ) -> None:
     """Label or count arriving visits against a cohort that is frozen on the first run."""
-    known = read_outcomes(spark, outcomes, spec), read_visits(spark, visits)
+    known = read_inputs(spark, outcomes, visits, spec)
     arriving = _arrivals(spark, visit_inbox, visit_schema)
     _FROZEN_STREAMS[result](arriving, *known, StreamStore(spark, store, interval), spec)
 
@@ -172,8 +172,8 @@ _COMMANDS: dict[str, Callable[..., object]] = {
     "label-tables": case_control.build_label_tables,
     "enrich": enrichment.enrich_visits,
     "study": study.rebuild_study,
-    "load-outcomes": deliveries.load_outcome_files,
-    "load-visits": deliveries.load_visit_files,
+    "load-outcomes": loading.load_outcome_files,
+    "load-visits": loading.load_visit_files,
     "multiclass-from-deliveries": deliveries.build_multiclass_from_files,
     "case-control-from-deliveries": deliveries.build_case_control_from_files,
     "upsert-cohort": incremental.upsert_cohort,
@@ -222,7 +222,7 @@ def _summary(function: Callable) -> str:
 
 def _timelines(spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec) -> Timelines:
     require_apart(spark, output, outcomes, visits)
-    return Timelines(read_outcomes(spark, outcomes, spec), read_visits(spark, visits), spec)
+    return Timelines(*read_inputs(spark, outcomes, visits, spec), spec)
 
 
 def _arrivals(spark: SparkSession, inbox: str, example: str) -> DataFrame:

@@ -52,6 +52,7 @@ class VisitLayout:
         kept: the other indicators.
         static: the static features, in table order.
         features: all that a model may see, in table order.
+        other: the features that are neither indicators nor static, and are only passed through.
     """
 
     def __init__(self, columns: Sequence[str], spec: StudySpec = FIBROSIS_STUDY):
@@ -62,6 +63,7 @@ class VisitLayout:
         self.kept = CodeColumns(name for name in self.indicators.columns if name.upper() not in targets)
         self.static = [name for name in values if field_slot(name)]
         self.features = [name for name in values if name.upper() not in targets]
+        self.other = [name for name in self.features if not (_INDICATOR.fullmatch(name) or field_slot(name))]
 
     def revealing(self, disease: Disease) -> CodeColumns:
         """The indicators that give one disease away."""

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.batches import dense, multi_hot, send_with_tasks, sigmoid
+from prodrome.batches import dense, multi_hot, send_with_tasks
 from prodrome.functions.codes import code_ids
 from prodrome.functions.wide import mean_by_place
 from prodrome.models.evaluation import ModelRun
@@ -19,6 +19,8 @@ from prodrome.models.networks import Backward, Schedule, Tensors, train_and_scor
 from prodrome.operators.datasets import before_diagnosis
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines
 
+_WIDE_OPEN = 30
+
 
 @dataclass(frozen=True)
 class MinimalGru:
@@ -51,26 +53,30 @@ class MinimalGru:
         lengths = batch["days"].value_lengths().to_numpy()
         patient, last_day = np.repeat(np.arange(batch.num_rows), lengths), np.cumsum(lengths) - 1
         first_day = last_day - lengths + 1
-        days_before = np.roll(days, 1, axis=0)
-        days_before[first_day] = 0
 
+        # Values per day are shaped (day, disease, unit), so that one product serves all diseases.
+        openness, today, carried = (np.tensordot(days, tensors[n], (1, 1)) for n in ("gate", "today", "day_before"))
+        carried[last_day] = 0
         # The fixed offsets give the units memories from about fifty days down to two.
-        openness = days @ tensors["gate"] + np.linspace(-4, 0, self.n_hidden)
-        gates = sigmoid(openness)
-        candidates = np.tanh(days @ tensors["today"] + days_before @ tensors["day_before"])
-        forgetting = np.cumsum(np.logaddexp(0, openness), axis=1)
-        shares = gates * np.exp(forgetting - forgetting[:, last_day[patient]])
-        states = np.add.reduceat(shares * candidates, first_day, axis=1)
+        odds = np.exp(np.minimum(openness + np.linspace(-4, 0, self.n_hidden), _WIDE_OPEN))
+        gates, candidates = odds / (1 + odds), np.tanh(today + np.roll(carried, 1, axis=0))
+        forgetting = np.cumsum(np.log1p(odds), axis=0)
+        shares = gates * np.exp(forgetting - forgetting[last_day[patient]])
+        states = np.add.reduceat(shares * candidates, first_day).swapaxes(0, 1)
+
+        def by_code(per_day: np.ndarray) -> np.ndarray:
+            return np.tensordot(days, per_day, (0, 0)).swapaxes(0, 1)
 
         def backward(d_logits: np.ndarray) -> Tensors:
-            d_candidates = (d_logits @ tensors["output"].mT)[:, patient] * shares
-            d_inputs, d_log_shares = d_candidates * (1 - candidates**2), d_candidates * candidates
-            earlier = np.cumsum(d_log_shares, axis=1) - d_log_shares
-            d_openness = d_log_shares * (1 - gates) - gates * (earlier - earlier[:, first_day[patient]])
+            d_candidates = (d_logits @ tensors["output"].mT).swapaxes(0, 1)[patient] * shares
+            d_today, d_log_shares = d_candidates * (1 - candidates**2), d_candidates * candidates
+            d_carried = np.roll(d_today, -1, axis=0)
+            d_carried[last_day] = 0
+            earlier = np.cumsum(d_log_shares, axis=0) - d_log_shares
             return {
-                "gate": days.T @ d_openness,
-                "today": days.T @ d_inputs,
-                "day_before": days_before.T @ d_inputs,
+                "gate": by_code(d_log_shares * (1 - gates) - gates * (earlier - earlier[first_day[patient]])),
+                "today": by_code(d_today),
+                "day_before": by_code(d_carried),
                 "output": states.mT @ d_logits,
                 "static": static.T @ d_logits,
             }

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodrome.layout import KEYS, VisitLayout
 from prodrome.operators import datasets
 from prodrome.operators.cohort import ASSIGNMENT_COLUMNS, assign_disease
 from prodrome.operators.joins import Lookup
@@ -15,9 +17,9 @@ from prodrome.operators.shaping import spread
 from prodrome.quality.datasets import validate_case_control
 from prodrome.quality.labels import ambiguous_patients
 from prodrome.reporting import report
-from prodrome.session import run_concurrently
+from prodrome.session import run_concurrently, run_together
 from prodrome.sources import csv_files
-from prodrome.sources.tables import read_outcomes, read_visits
+from prodrome.sources.tables import read_inputs, read_outcomes
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import materialize, require_apart
 
@@ -40,24 +42,38 @@ def build_case_control(
     The checks run on the files as they are read back. A failed check is reported, not raised.
     """
     require_apart(spark, output, outcomes, visits)
-    return write_case_control(read_outcomes(spark, outcomes, spec), read_visits(spark, visits), output, spec)
+    written = write_case_control(*read_inputs(spark, outcomes, visits, spec), output, spec)
+    return CaseControlRun(written, validate_written(written, output, spec))
 
 
-def write_case_control(
-    outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec = FIBROSIS_STUDY
-) -> CaseControlRun:
-    """`build_case_control` for tables that are already open."""
+def write_case_control(outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec) -> DataFrame:
+    """Write all case/control datasets in one scan of the visits. Returns what was written."""
     spark = visits.sparkSession
-    warn_of_ambiguous_patients(outcomes, spec)
-    roles = Lookup.build(datasets.patient_roles(outcomes, visits, spec))
-    assigned_visits = spread(datasets.visits_with_roles(visits, roles, spec), visits)
-    written = csv_files.write_csv(datasets.route_to_targets(assigned_visits, spec), output, spec.names)
-
-    def written_header(target: str) -> list[str]:
+    roles, _ = run_together(
+        spark,
+        lambda: Lookup.build(datasets.patient_roles(outcomes, visits, spec)),
+        lambda: warn_of_ambiguous_patients(outcomes, spec),
+    )
+    assigned = spread(datasets.visits_with_roles(visits, roles, spec), visits)
+    rows, layout = datasets.route_to_targets(assigned, spec), VisitLayout(visits.columns, spec)
+    if layout.other or not roles.table.where(F.col("eid").contains("\n")).isEmpty():
+        return csv_files.write_csv(rows, output, spec.names)
+
+    # Without free text no value has a line break, so a visit's features can be spelled once for all its copies.
+    spelled = assigned.select(*KEYS, *datasets.ROLE_COLUMNS, csv_files.csv_text(layout.features))
+    csv_files.write_joined_csv(datasets.route_to_targets(spelled, spec), layout.features, output, spec.names)
+    return csv_files.read_written_csv(spark, output, rows.schema)
+
+
+def validate_written(written: DataFrame, output: str, spec: StudySpec, totals: Sequence[str] = ()) -> DataFrame:
+    """Check the rows and headers of written datasets and report the verdicts; ``totals`` are columns to add up."""
+    spark = written.sparkSession
+
+    def header_of(target: str) -> list[str]:
         return csv_files.header_names(spark, csv_files.target_folder(output, target))
 
-    headers = dict(zip(spec.names, run_concurrently(spark, written_header, spec.names)))
-    return CaseControlRun(written, report("Case/control datasets", validate_case_control(written, headers, spec)))
+    headers = dict(zip(spec.names, run_concurrently(spark, header_of, spec.names)))
+    return report("Case/control datasets", validate_case_control(written, headers, spec, totals))
 
 
 def warn_of_ambiguous_patients(outcomes: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> None:
@@ -81,11 +97,6 @@ def write_label_tables(outcomes: DataFrame, output: str, spec: StudySpec = FIBRO
         table = labels.where(F.col("target") == target).select("eid", "event_dt", F.col("y_label").alias(target))
         csv_files.write_csv(table, csv_files.target_folder(output, target))
 
-    run_concurrently(outcomes.sparkSession, write_table, spec.names)
-    return read_label_tables(outcomes.sparkSession, output, spec)
-
-
-def read_label_tables(spark: SparkSession, folder: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """The written label tables as one DataFrame of ``(target, eid, event_dt, y_label)``."""
-    tables = csv_files.read_written_csv(spark, folder, "eid string, event_dt date, y_label int, target string")
-    return tables.where(F.col("target").isin(spec.names)).select("target", "eid", "event_dt", "y_label")
+    spark = outcomes.sparkSession
+    run_concurrently(spark, write_table, spec.names)
+    return csv_files.read_written_csv(spark, output, labels.schema).where(F.col("target").isin(spec.names))

@@ -1,22 +1,16 @@
-"""Jobs on folders of raw CSV deliveries: loading them, and building the datasets straight from them.
+"""Building the datasets straight from folders of raw CSV deliveries.
 
-Each job names the files that it refuses and sets malformed lines aside in ``<output>/_quarantine``,
-which readers of the output skip.
+The rules are the same operators as for tables. To them a visit is its two keys and one feature,
+the text of its line, from which the real features are cut out just before they are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.functions.parsing import number
-from prodrome.functions.wide import array_of, quoted, text_array
-from prodrome.layout import KEYS, PROVENANCE
+from prodrome.functions.cells import as_standard_csv, count_filled, count_ones, is_one, names_where
 from prodrome.operators import datasets
-from prodrome.operators.cleaning import clean_outcomes, with_typed_keys
 from prodrome.operators.cohort import eligible_cohort
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import spread
@@ -24,89 +18,12 @@ from prodrome.plans.case_control import warn_of_ambiguous_patients
 from prodrome.plans.multiclass import report_multiclass
 from prodrome.quality.datasets import case_control_summary
 from prodrome.reporting import report
-from prodrome.session import run_concurrently
+from prodrome.session import run_together
 from prodrome.sources.csv_files import write_joined_csv
-from prodrome.sources.deliveries import ROW_COLUMNS, Delivery, is_static_name, storable_names
+from prodrome.sources.deliveries import Delivery, is_static_name, quarantine_beside, storable_names
 from prodrome.sources.lines import read_lines
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
-from prodrome.storage import join_path, materialize, require_apart, write_table
-
-QUARANTINE = "_quarantine"
-
-
-def load_outcome_files(spark: SparkSession, outcomes: str, output: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """Load outcome files into one clean Parquet table that remembers each row's file and line."""
-    require_apart(spark, output, outcomes)
-    delivery = Delivery.of_outcomes(read_lines(spark, outcomes), spec)
-    written = write_table(clean_outcomes(delivery.table(spec.names), spec).drop("positive_count"), output)
-    _quarantine(spark, output, outcomes=delivery)
-    return written
-
-
-@dataclass(frozen=True)
-class LoadedVisits:
-    """A typed visit table as it was written, and the column of each delivered name."""
-
-    table: DataFrame
-    indicators: dict[str, str]
-    static: dict[str, str]
-
-    def short_form(self) -> DataFrame:
-        """Each stored row's keys, set codes and null indicators, and the count and maximum of its static values."""
-        arrays = self.table.select(
-            *ROW_COLUMNS,
-            "load_audit",
-            array_of(self.indicators.values(), "tinyint").alias("indicators"),
-            array_of(self.static.values()).alias("static"),
-        )
-        return arrays.select(
-            *ROW_COLUMNS,
-            _names_where("indicators", lambda value: value == 1, list(self.indicators)).alias("codes"),
-            "load_audit.n_null_indicators",
-            F.size(F.array_compact("static")).alias("n_static"),
-            F.array_max("static").alias("static_max"),
-        )
-
-
-def load_visit_files(spark: SparkSession, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY) -> LoadedVisits:
-    """Load visit files, valid rows or not, into one Parquet table with a typed column per delivered name.
-
-    Indicators become tinyint and static features double. ``load_audit`` keeps what the types
-    cannot say: how many indicator cells were delivered as null, and the text of cells that did not fit.
-    """
-    require_apart(spark, output, visits)
-    delivery = Delivery.of_visits(read_lines(spark, visits))
-    names = sorted(delivery.value_names, key=is_static_name)
-    stored = dict(zip(names, storable_names(names, [*KEYS, *PROVENANCE])))
-    indicators = {name: column for name, column in stored.items() if not is_static_name(name)}
-    static = {name: column for name, column in stored.items() if is_static_name(name)}
-
-    lines = spread(with_typed_keys(delivery.accepted(), spec), delivery.lines)
-    texts = delivery.with_cells(lines, names).select(
-        *ROW_COLUMNS,
-        F.slice("cells", 1, len(indicators)).alias("indicators"),
-        F.slice("cells", len(indicators) + 1, len(static)).alias("static"),
-        F.size(F.filter("absent", lambda place: place < len(indicators))).alias("n_absent"),
-    )
-    unparsed = F.concat(_unparsed("indicators", _indicator_value, indicators), _unparsed("static", number, static))
-    typed = texts.select(
-        *ROW_COLUMNS,
-        F.transform("indicators", _indicator_value).alias("indicators"),
-        F.transform("static", number).alias("static"),
-        F.struct(
-            (len(indicators) - F.col("n_absent") - _n_filled("indicators")).alias("n_null_indicators"),
-            unparsed.alias("unparsed_cells"),
-        ).alias("load_audit"),
-    )
-    table = typed.selectExpr(
-        *ROW_COLUMNS,
-        *(f"indicators[{place}] AS {quoted(column)}" for place, column in enumerate(indicators.values())),
-        *(f"static[{place}] AS {quoted(column)}" for place, column in enumerate(static.values())),
-        "load_audit",
-    )
-    written = write_table(table, output)
-    _quarantine(spark, output, visits=delivery)
-    return LoadedVisits(written, indicators, static)
+from prodrome.storage import materialize, require_apart
 
 
 def build_multiclass_from_files(
@@ -117,20 +34,19 @@ def build_multiclass_from_files(
     Returns the written rows in short form: the set codes, and how many features the row's file has and fills.
     """
     require_apart(spark, output, outcomes, visits)
-    inputs = _DeliveredStudy(spark, outcomes, visits, spec)
-    cohort = Lookup.build(eligible_cohort(inputs.outcomes, inputs.visit_lines, spec))
-    rows = inputs.with_features(datasets.multiclass_rows(inputs.visit_lines, cohort, spec))
+    study = _DeliveredStudy(spark, outcomes, visits, spec)
+    cohort = Lookup.build(eligible_cohort(study.outcomes, study.visit_lines, spec))
+    rows = study.with_features(datasets.multiclass_rows(study.visit_lines, cohort, spec))
     leading = [*datasets.MULTICLASS_COLUMNS, *spec.names]
-    write_joined_csv(rows.select(*leading, "joined"), storable_names(inputs.features, leading), output)
-    _quarantine(spark, output, **inputs.deliveries)
-    report_multiclass(cohort.table, rows)
+    write_joined_csv(rows.select(*leading, "joined"), storable_names(study.features, leading), output)
+    run_together(spark, lambda: study.quarantine(output), lambda: report_multiclass(cohort.table, rows))
 
-    indicator_names = [None if is_static_name(name) else name for name in inputs.features]
+    indicator_names = [None if is_static_name(name) else name for name in study.features]
     return rows.select(
         *datasets.MULTICLASS_COLUMNS,
-        _names_where("cells", _is_one, indicator_names).alias("codes"),
-        (len(inputs.features) - F.size("absent")).alias("n_features"),
-        _n_filled("cells").alias("n_filled"),
+        names_where("cells", is_one, indicator_names).alias("codes"),
+        (len(study.features) - F.size("absent")).alias("n_features"),
+        count_filled("cells").alias("n_filled"),
     )
 
 
@@ -139,22 +55,32 @@ def build_case_control_from_files(
 ) -> DataFrame:
     """Build the case/control datasets from folders of delivered files, and summarise what was written."""
     require_apart(spark, output, outcomes, visits)
-    inputs = _DeliveredStudy(spark, outcomes, visits, spec)
-    warn_of_ambiguous_patients(inputs.outcomes, spec)
-    roles = Lookup.build(datasets.patient_roles(inputs.outcomes, inputs.visit_lines, spec))
-    assigned = inputs.with_features(datasets.visits_with_roles(inputs.visit_lines, roles, spec))
+    study = _DeliveredStudy(spark, outcomes, visits, spec)
+    warn_of_ambiguous_patients(study.outcomes, spec)
+    roles = Lookup.build(datasets.patient_roles(study.outcomes, study.visit_lines, spec))
+    assigned = study.with_features(datasets.visits_with_roles(study.visit_lines, roles, spec))
     rows = datasets.route_to_targets(assigned.drop("cells", "absent"), spec)
-    written = write_joined_csv(rows, storable_names(inputs.features, datasets.CASE_CONTROL_COLUMNS), output, spec.names)
-    _quarantine(spark, output, **inputs.deliveries)
-
-    n_static = sum(map(is_static_name, inputs.features))
-    indicators = F.substring_index("joined", ",", len(inputs.features) - n_static)
-    cell_counts = {
-        "n_codes_set": F.size(F.filter(_cells_but_zeros(indicators), _is_one)),
-        "n_static_cells": _n_filled(F.split(F.substring_index("joined", ",", -n_static), ",")),
-    }
-    summary = report("Case/control datasets", case_control_summary(written.withColumns(cell_counts), spec, cell_counts))
-    return summary.select("disease", "n_cases", "n_controls", "n_total_rows", *cell_counts)
+    write_joined_csv(rows, storable_names(study.features, datasets.CASE_CONTROL_COLUMNS), output, spec.names)
+    study.quarantine(output)
+
+    totals = ["n_codes_set", "n_static_cells"]
+    summary = case_control_summary(_written_cell_counts(spark, output, study.features), spec, totals)
+    return report("Case/control datasets", summary).select("disease", "n_cases", "n_controls", "n_total_rows", *totals)
+
+
+def _written_cell_counts(spark: SparkSession, output: str, features: list[str]) -> DataFrame:
+    """Read case/control datasets back as text, which is exact since no delivered cell holds a comma."""
+    n_static = sum(map(is_static_name, features))
+    values = spark.read.text(output).select("target", F.split("value", ",", 5).alias("values"))
+    eid, _, y_label, record_type, joined = (F.get("values", place) for place in range(5))
+    return values.where(y_label != "y_label").select(
+        "target",
+        eid.alias("eid"),
+        y_label.cast("int").alias("y_label"),
+        record_type.alias("record_type"),
+        count_ones(F.substring_index(joined, ",", len(features) - n_static)).alias("n_codes_set"),
+        count_filled(F.split(F.substring_index(joined, ",", -n_static), ",")).alias("n_static_cells"),
+    )
 
 
 class _DeliveredStudy:
@@ -167,58 +93,22 @@ class _DeliveredStudy:
     """
 
     def __init__(self, spark: SparkSession, outcomes: str, visits: str, spec: StudySpec):
-        def open_outcomes() -> tuple[Delivery, DataFrame]:
-            files = Delivery.of_outcomes(read_lines(spark, outcomes), spec)
-            return files, materialize(files.table(spec.names), "outcomes")
+        def open_outcomes() -> Lookup:
+            self._outcome_files = Delivery.of_outcomes(read_lines(spark, outcomes), spec)
+            self.outcomes = materialize(self._outcome_files.table(spec.names), "outcomes")
+            return Lookup.build(self.outcomes.select("eid").distinct())
 
-        def open_visits() -> tuple[Delivery, DataFrame, list[str]]:
-            files = Delivery.of_visits(read_lines(spark, visits))
-            return files, files.accepted(), sorted(files.feature_names(spec), key=is_static_name)
+        def open_visits() -> DataFrame:
+            self._visit_files = Delivery.of_visits(read_lines(spark, visits))
+            self.features = sorted(self._visit_files.feature_names(spec), key=is_static_name)
+            return self._visit_files.accepted()
 
-        opened = run_concurrently(spark, lambda step: step(), [open_outcomes, open_visits])
-        (outcome_files, self.outcomes), (visit_files, lines, self.features) = opened
-        self.deliveries = {"outcomes": outcome_files, "visits": visit_files}
-        patients = Lookup.build(self.outcomes.select("eid").distinct())
-        self.visit_lines = materialize(spread(patients.attach(lines, "left_semi"), visit_files.lines), "visit-lines")
+        patients, lines = run_together(spark, open_outcomes, open_visits)
+        needed = spread(patients.attach(lines, "left_semi"), self._visit_files.lines)
+        self.visit_lines = materialize(needed, "visit-lines")
 
     def with_features(self, lines: DataFrame) -> DataFrame:
-        return self.deliveries["visits"].with_cells(lines, self.features)
-
-
-def _quarantine(spark: SparkSession, output: str, **deliveries: Delivery) -> None:
-    run_concurrently(spark, lambda kind: deliveries[kind].quarantine(join_path(output, QUARANTINE, kind)), deliveries)
-
-
-def _indicator_value(cell: Column) -> Column:
-    value = number(cell)
-    return F.when(cell == "0", F.lit(0).cast("tinyint")).when(value == F.rint(value), value.try_cast("tinyint"))
-
-
-def _is_one(cell: Column) -> Column:
-    return (cell != "0") & (number(cell) == 1)
-
-
-def _cells_but_zeros(joined: Column) -> Column:
-    """The cells other than 0. Long stretches of zeros are dropped from the text before it is split."""
-    return F.array_remove(F.split(F.replace(joined, F.lit(",0" * 32 + ","), F.lit(",")), ","), "0")
-
-
-def _n_filled(cells: Column | str) -> Column:
-    return F.size(F.array_remove(cells, ""))
-
-
-def _names_where(values: str, test: Callable[[Column], Column], names: Sequence[str | None]) -> Column:
-    """The names of the values that pass a test, ascending and comma-joined; places named None are skipped."""
-    constant = text_array(names)
-    passed = F.array_join(F.transform(values, lambda value, place: F.when(test(value), constant[place])), ",")
-    return F.array_join(F.sort_array(F.split(passed, ",")), ",")
-
-
-def _unparsed(cells: str, parse: Callable[[Column], Column], names: Sequence[str]) -> Column:
-    """``name=text`` for each filled cell that cannot be parsed. Only a line that has one is walked in full."""
-
-    def is_lost(cell: Column) -> Column:
-        return (cell != "") & parse(cell).isNull()
+        return self._visit_files.with_cells(lines, self.features).withColumn("joined", as_standard_csv(F.col("joined")))
 
-    named = F.zip_with(cells, text_array(names), lambda cell, name: F.when(is_lost(cell), F.concat_ws("=", name, cell)))
-    return F.when(F.exists(F.array_remove(cells, "0"), is_lost), F.array_compact(named)).otherwise(text_array([]))
+    def quarantine(self, output: str) -> None:
+        quarantine_beside(self.outcomes.sparkSession, output, outcomes=self._outcome_files, visits=self._visit_files)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.operators import cohort
-from prodrome.operators.cleaning import ranked_delivery, valid_rows
+from prodrome.operators.cleaning import ranked_delivery
 from prodrome.operators.datasets import multiclass_rows, up_to_diagnosis
 from prodrome.operators.enrichment import POPULATION_KEY, append_visits, in_layout_of
 from prodrome.operators.joins import Lookup

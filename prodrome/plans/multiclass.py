@@ -13,8 +13,9 @@ from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import spread
 from prodrome.operators.summaries import record_type_summary
 from prodrome.reporting import report
+from prodrome.session import run_together
 from prodrome.sources.csv_files import write_csv
-from prodrome.sources.tables import read_outcomes, read_visits
+from prodrome.sources.tables import read_inputs
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import require_apart
 
@@ -36,7 +37,7 @@ def build_multiclass(
     The visits are read twice: their two key columns to find the cohort, then in full.
     """
     require_apart(spark, output, outcomes, visits)
-    return write_multiclass(read_outcomes(spark, outcomes, spec), read_visits(spark, visits), output, spec)
+    return write_multiclass(*read_inputs(spark, outcomes, visits, spec), output, spec)
 
 
 def write_multiclass(
@@ -48,7 +49,11 @@ def write_multiclass(
     return MulticlassRun(dataset, *report_multiclass(cohort.table, dataset))
 
 
-def report_multiclass(cohort: DataFrame, dataset: DataFrame) -> tuple[DataFrame, DataFrame]:
+def report_multiclass(cohort: DataFrame, dataset: DataFrame) -> list[DataFrame]:
     """Report the eligible patients per disease, and the dataset's rows and patients per record type."""
     per_disease = cohort.groupBy("disease").agg(F.count("*").alias("n_patients"))
-    return report("Eligible patients", per_disease), report("Multiclass dataset", record_type_summary(dataset))
+    return run_together(
+        cohort.sparkSession,
+        lambda: report("Eligible patients", per_disease),
+        lambda: report("Multiclass dataset", record_type_summary(dataset)),
+    )

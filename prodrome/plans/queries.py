@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.operators.datasets import CASE_CONTROL_COLUMNS, multiclass_short_form
 from prodrome.operators.shaping import short_form
-from prodrome.plans import case_control, deliveries, enrichment, incremental, multiclass, study
+from prodrome.plans import case_control, deliveries, enrichment, incremental, loading, multiclass, study
 from prodrome.session import run_concurrently
 from prodrome.sources.tables import StudyTables
 from prodrome.storage import scratch_folder
@@ -68,12 +68,12 @@ def multiclass_dataset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_outcomes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered outcome files into one clean, typed table."""
-    return deliveries.load_outcome_files(spark, *_files_and_output(spark, data_dir, "outcome_csv"))
+    return loading.load_outcome_files(spark, *_files_and_output(spark, data_dir, "outcome_csv"))
 
 
 def csv_visits_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the full-width visit files into one typed table."""
-    return deliveries.load_visit_files(spark, *_files_and_output(spark, data_dir, "visit_csv")).short_form()
+    return loading.load_visit_files(spark, *_files_and_output(spark, data_dir, "visit_csv")).short_form()
 
 
 def multiclass_dataset_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

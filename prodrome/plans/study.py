@@ -6,9 +6,9 @@ import json
 import logging
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from prodrome import storage
 from prodrome.functions.wide import quoted, sum_of
@@ -16,15 +16,17 @@ from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import append_outcomes, has_id
 from prodrome.operators.enrichment import POPULATION_KEY, append_visits, in_layout_of
 from prodrome.operators.shaping import report_grid, spread
-from prodrome.plans.case_control import read_label_tables, write_case_control, write_label_tables
+from prodrome.plans.case_control import validate_written, write_case_control, write_label_tables
 from prodrome.plans.multiclass import write_multiclass
 from prodrome.reporting import report
-from prodrome.sources.csv_files import read_written_csv
+from prodrome.session import run_concurrently
 from prodrome.sources.tables import read_outcomes, read_table, read_visits
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
 log = logging.getLogger(__name__)
 
+_INVENTORY_COLUMNS = ("dataset", "n_rows", "n_patients", "n_static_cells")
+
 
 def rebuild_study(
     spark: SparkSession,
@@ -44,64 +46,76 @@ def rebuild_study(
     """
     inputs = (outcomes, new_outcomes, visits, new_visits, population)
     storage.require_apart(spark, output, *inputs)
-    all_outcomes = append_outcomes(read_outcomes(spark, outcomes, spec), read_outcomes(spark, new_outcomes, spec), spec)
     earlier, later = read_visits(spark, visits), read_visits(spark, new_visits)
     people = read_table(spark, population, [population_key, *VisitLayout(earlier.columns).static])
+    all_outcomes = append_outcomes(read_outcomes(spark, outcomes, spec), read_outcomes(spark, new_outcomes, spec), spec)
+
+    def merged_visits() -> DataFrame:
+        return spark.read.parquet(storage.join_path(output, "ehr"))
+
+    def ehr(folder: str) -> DataFrame:
+        merged = append_visits(spread(earlier), in_layout_of(earlier, later, people, population_key))
+        return _inventory(storage.write_table(merged, folder), F.lit("ehr"), ["ehr"])
+
+    def multiclass(folder: str) -> DataFrame:
+        written = write_multiclass(all_outcomes, merged_visits(), folder, spec).dataset
+        return _inventory(written, F.lit("multiclass"), ["multiclass"])
+
+    def case_control(folder: str) -> DataFrame:
+        # These are by far the largest outputs, so one pass over them both validates and counts.
+        written = write_case_control(all_outcomes, merged_visits(), folder, spec)
+        return validate_written(_with_static_count(written), folder, spec, ["n_static_cells"]).selectExpr(
+            "concat('dataset_', disease)", "n_total_rows", "n_cases + n_controls - n_both_labels", "n_static_cells"
+        )
+
+    def labels(folder: str) -> DataFrame:
+        written = write_label_tables(all_outcomes, folder, spec)
+        return _inventory(written, F.concat(F.lit("labels_"), "target"), [f"labels_{name}" for name in spec.names])
+
     fingerprints = [storage.fingerprint(spark, path) for path in inputs]
     stages = _Stages(spark, output, [repr(spec), population_key, *fingerprints])
+    counts = [stages.run(ehr), *run_concurrently(spark, stages.run, [multiclass, case_control, labels])]
+    inventory = pa.Table.from_pylist([line for lines in counts for line in lines])
+    return report("Outputs of the study", spark.createDataFrame(inventory))
 
-    def merge_visits(folder: str) -> DataFrame:
-        merged = append_visits(spread(earlier), in_layout_of(earlier, later, people, population_key))
-        return storage.write_table(merged, folder)
-
-    folder, schema = stages.run("ehr", merge_visits)
-    ehr = spark.read.schema(schema).parquet(folder)
-    multiclass = stages.run("multiclass", lambda path: write_multiclass(all_outcomes, ehr, path, spec).dataset)
-    case_control = stages.run("case_control", lambda path: write_case_control(all_outcomes, ehr, path, spec).datasets)
-    labels, _ = stages.run("labels", lambda path: write_label_tables(all_outcomes, path, spec))
-
-    names = ["ehr", "multiclass", *(f"{kind}_{name}" for kind in ("dataset", "labels") for name in spec.names)]
-    patients = (
-        _per_patient(ehr, F.lit("ehr"))
-        .union(_per_patient(read_written_csv(spark, *multiclass), F.lit("multiclass")))
-        .union(_per_patient(read_written_csv(spark, *case_control), F.concat(F.lit("dataset_"), "target")))
-        .union(_per_patient(read_label_tables(spark, labels, spec), F.concat(F.lit("labels_"), "target")))
-        .unionByName(report_grid(spark, dataset=names), allowMissingColumns=True)
-    )
-    inventory = patients.groupBy("dataset").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count_if(has_id()).alias("n_patients"),
-        F.sum("n_static_cells").alias("n_static_cells"),
-    )
-    return report("Outputs of the study", inventory.fillna(0))
+
+def _with_static_count(rows: DataFrame) -> DataFrame:
+    filled = [f"int({quoted(name)} IS NOT NULL)" for name in VisitLayout(rows.columns).static]
+    return rows.withColumn("n_static_cells", sum_of(filled))
 
 
-def _per_patient(rows: DataFrame, dataset: Column) -> DataFrame:
-    filled = sum_of([f"int({quoted(name)} IS NOT NULL)" for name in VisitLayout(rows.columns).static])
-    patients = rows.groupBy(dataset.alias("dataset"), "eid")
-    return patients.agg(F.count("*").alias("n_rows"), F.sum(filled).alias("n_static_cells"))
+def _inventory(written: DataFrame, dataset: Column, names: list[str]) -> DataFrame:
+    """The rows, patients and static cells of each named output; ``dataset`` says which one a row is in."""
+    patients = _with_static_count(written).groupBy(dataset.alias("dataset"), "eid")
+    return (
+        patients.agg(F.count("*").alias("n_rows"), F.sum("n_static_cells").alias("n_static_cells"))
+        .unionByName(report_grid(written.sparkSession, dataset=names), allowMissingColumns=True)
+        .groupBy("dataset")
+        .agg(F.sum("n_rows"), F.count_if(has_id()), F.sum("n_static_cells"))
+        .fillna(0)
+    )
 
 
 class _Stages:
-    """Remembers, in ``<output>/_stages``, which folders are complete and from which inputs they were built."""
+    """Remembers, in ``<output>/_stages``, which stages are complete, for which inputs, and what they wrote."""
 
     def __init__(self, spark: SparkSession, output: str, inputs: list[str]):
         self._spark = spark
         self._output = output
         self._inputs = inputs
 
-    def run(self, name: str, write: Callable[[str], DataFrame]) -> tuple[str, StructType]:
-        """Call ``write`` with the stage's folder unless that is up to date. Returns the folder and its schema."""
-        folder = storage.join_path(self._output, name)
-        marker = storage.join_path(self._output, "_stages", f"{name}.json")
+    def run(self, stage: Callable[[str], DataFrame]) -> list[dict]:
+        """Have a stage write and count the folder that is named after it, unless that is up to date."""
+        folder = storage.join_path(self._output, stage.__name__)
+        marker = storage.join_path(self._output, "_stages", f"{stage.__name__}.json")
         finished = self._read_marker(marker)
         if finished.get("inputs") == self._inputs and storage.exists(self._spark, folder):
-            log.info("Stage %s is already finished", name)
-            return folder, StructType.fromJson(finished["schema"])
+            log.info("Stage %s is already finished", stage.__name__)
+            return finished["inventory"]
         storage.write_text(self._spark, marker, "{}")
-        schema = write(folder).schema
-        storage.write_text(self._spark, marker, json.dumps({"inputs": self._inputs, "schema": schema.jsonValue()}))
-        return folder, schema
+        inventory = stage(folder).toDF(*_INVENTORY_COLUMNS).toArrow().to_pylist()
+        storage.write_text(self._spark, marker, json.dumps({"inputs": self._inputs, "inventory": inventory}))
+        return inventory
 
     def _read_marker(self, marker: str) -> dict:
         if not storage.exists(self._spark, marker):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -83,34 +83,29 @@ def write_csv(rows: DataFrame, path: str, targets: Sequence[str] = ()) -> DataFr
     one pass. A target without rows gets a dataset with a header only.
     """
     _write(rows, path, targets, {**_DIALECT, "maxRecordsPerFile": _CELLS_PER_FILE // len(rows.columns)})
-    return select_named(read_written_csv(rows.sparkSession, path, rows.schema), rows.columns)
+    return read_written_csv(rows.sparkSession, path, rows.schema)
 
 
-def write_joined_csv(rows: DataFrame, names: Sequence[str], path: str, targets: Sequence[str] = ()) -> DataFrame:
-    """`write_csv` for rows whose last column, ``joined``, is the comma-joined text of the named columns.
+def csv_text(names: Sequence[str]) -> Column:
+    """The named columns as one text named ``joined``, exactly as `write_csv` would spell them."""
+    options = {key: str(value).lower() for key, value in _DIALECT.items()}
+    return F.to_csv(F.expr(f"struct({', '.join(map(quoted, names))})"), options).alias("joined")
 
-    It is for values that came from a split line and so hold no comma or line break. Copying their
-    text is several times cheaper than making thousands of columns of it. Returns what was
-    written, in the same form; a value that had to be quoted keeps its quotes there.
+
+def write_joined_csv(rows: DataFrame, names: Sequence[str], path: str, targets: Sequence[str] = ()) -> None:
+    """`write_csv` for rows whose last column, ``joined``, already is the CSV text of the named columns.
+
+    Copying a text is several times cheaper than spelling out its values. A line break in a value is an error.
     """
     partition = ["target"] if targets else []
-    leading = rows.drop(*partition, "joined").schema
-    header = ",".join(_quoted_if_needed(name) for name in [*leading.names, *names])
-    line = F.concat_ws(",", *map(quoted, leading.names), *(["joined"] if names else []))
-    with_quotes = F.regexp_replace(F.replace("line", F.lit('"'), F.lit('""')), '(?<![^,])[^,"]*+"[^,]*+', '"$0"')
-    lines = rows.select(*partition, line.alias("line")).select(
-        *partition, F.when(F.col("line").contains('"'), with_quotes).otherwise(F.col("line")).alias(header)
-    )
+    leading = rows.drop(*partition, "joined").columns
+    line = F.concat_ws(",", csv_text(leading), *(["joined"] if names else []))
+    unbroken = F.expr("if(contains(line, '\\n'), raise_error('a value holds a line break'), line)")
     # The one column is named after the whole header, which the writer then puts at the top of every part.
+    header = ",".join(_quoted_if_needed(name) for name in [*leading, *names])
+    lines = rows.select(*partition, line.alias("line")).select(*partition, unbroken.alias(header))
     _write(lines, path, targets, {**_VERBATIM, "maxRecordsPerFile": _CELLS_PER_FILE // (len(leading) + len(names))})
 
-    written = rows.sparkSession.read.text(path).where(F.col("value") != header)
-    return written.select(*partition, F.split("value", ",", len(leading) + 1).alias("values")).select(
-        *partition,
-        *(F.col("values")[place].cast(field.dataType).alias(field.name) for place, field in enumerate(leading)),
-        F.coalesce(F.get("values", len(leading)), F.lit("")).alias("joined"),
-    )
-
 
 def _quoted_if_needed(name: str) -> str:
     return '"' + name.replace('"', '""') + '"' if '"' in name else name
@@ -135,6 +130,7 @@ def target_folder(path: str, target: str) -> str:
     return join_path(path, f"target={target}")
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back this module's output with its types. Line breaks, padding and nulls come back unchanged."""
-    return spark.read.csv(path, schema, nullValue=_UNUSED_NULL_TOKEN, multiLine=True, lineSep="\n", **_DIALECT)
+    rows = spark.read.csv(path, schema, nullValue=_UNUSED_NULL_TOKEN, multiLine=True, lineSep="\n", **_DIALECT)
+    return rows if rows.columns == schema.names else select_named(rows, schema.names)

@@ -14,17 +14,19 @@ import logging
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.functions.wide import evaluated_once, quoted, text_array
 from prodrome.layout import KEYS
 from prodrome.operators.joins import Lookup
+from prodrome.session import run_concurrently
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import join_path, materialize, write_table
 
 log = logging.getLogger(__name__)
 
+QUARANTINE = "_quarantine"
 ROW_COLUMNS = ("file_name", "line_no", *KEYS)
 
 _REFUSALS_TO_LOG = 20
@@ -211,3 +213,8 @@ class Delivery:
     def _layouts(self) -> DataFrame:
         admitted = self.headers.where("admitted").groupBy("layout")
         return admitted.agg(F.min("file_name").alias("file_name"), F.any_value("names").alias("names"))
+
+
+def quarantine_beside(spark: SparkSession, output: str, **deliveries: Delivery) -> None:
+    """Quarantine each named delivery in ``<output>/_quarantine/<name>``, which readers of the output skip."""
+    run_concurrently(spark, lambda name: deliveries[name].quarantine(join_path(output, QUARANTINE, name)), deliveries)

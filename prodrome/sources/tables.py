@@ -35,16 +35,23 @@ def read_outcomes(spark: SparkSession, path: str, spec: StudySpec = FIBROSIS_STU
 
     Date ties go by ``row_seq``. CSV files without one are numbered in the order of their lines.
     """
-    rows = read_table(spark, path) if _is_parquet(spark, path) else scan_csv(spark, path, keep_order=True)
+    rows = read_table(spark, path)
     flag_sources(rows.columns, spec, path)
-    return rows
+    return rows if _is_parquet(spark, path) else scan_csv(spark, path, keep_order=True)
+
+
+def read_inputs(spark: SparkSession, outcomes: str, visits: str, spec: StudySpec) -> tuple[DataFrame, DataFrame]:
+    """Open an outcome and a visit table, checking the columns of both before any of their rows is read."""
+    visit_table = read_visits(spark, visits)
+    return read_outcomes(spark, outcomes, spec), visit_table
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     name = path.rstrip("/")
     if name.endswith((".parquet", ".csv")):
         return name.endswith(".parquet")
-    return any(file.endswith(".parquet") for file in spark.read.text(path).inputFiles())
+    any_file = spark.read.format("binaryFile").load(path).select("path").first()
+    return any_file is not None and any_file["path"].endswith(".parquet")
 
 
 class StudyTables:

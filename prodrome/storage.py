@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from prodrome.errors import InputError
 
-_WRITTEN_BY_SPARK = "{part-*,.*.crc,_SUCCESS,_temporary,_quarantine,target=*,file_name=*}"
+# All that a job, finished or stopped, leaves at the top of an output folder.
+_EARLIER_OUTPUT = "{part-*,target=*,file_name=*,_*,.*.crc}"
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -55,7 +56,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at a path. A path that holds anything else is refused."""
     spark = rows.sparkSession
     file_system, location = _locate(spark, path)
-    n_entries, n_written = (_count(spark, join_path(path, pattern)) for pattern in ("*", _WRITTEN_BY_SPARK))
+    n_entries, n_written = (_count(spark, join_path(path, pattern)) for pattern in ("*", _EARLIER_OUTPUT))
     if file_system.isFile(location) or n_entries > n_written:
         raise InputError(f"{path} holds something other than earlier output; choose a new or empty folder")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

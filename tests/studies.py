@@ -140,7 +140,8 @@ class _AwkwardRows:
                 keys = {"eid": eid, "event_dt": self._date(self.days[:5])}
                 cells = [keys.get(name.strip(), value()) for name in (header or "").split(",")]
                 text = ",".join(cell or "" for cell in cells).replace("\n", "")
-                lines.append((file_name, line_no, self._rarely([None, "", " ", text[:-4], text + ",", header], text, 0.1)))
+                spoiled = [None, "", " ", text[:-4], text + ",", header]
+                lines.append((file_name, line_no, self._rarely(spoiled, text, 0.1)))
         return self.random.sample(lines, len(lines))
 
     def _id(self) -> str | None:

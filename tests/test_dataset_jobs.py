@@ -12,7 +12,7 @@ from prodrome import FIBROSIS_STUDY, InputError, cli
 from prodrome.operators.datasets import feature_columns
 from prodrome.operators.sequences import visit_sequences
 from prodrome.operators.timelines import Timelines
-from prodrome.plans import deliveries
+from prodrome.plans import deliveries, loading
 from prodrome.plans.case_control import build_case_control, build_label_tables
 from prodrome.plans.enrichment import enrich_visits, refresh_static_features
 from prodrome.plans.multiclass import build_multiclass
@@ -156,7 +156,7 @@ def test_delivery_jobs_agree_with_the_worked_example_despite_padding_and_bad_lin
     assert read_output(tmp_path / "multiclass") == (MULTICLASS_HEADER, MULTICLASS_LINES)
     assert {row["disease"]: tuple(row[1:4]) for row in summary.collect()} == CASE_CONTROL_SUMMARY
     assert read_output(tmp_path / "case_control" / "target=MASH")[0] == CASE_CONTROL_HEADER
-    rejected = spark.read.parquet(str(tmp_path / "multiclass" / deliveries.QUARANTINE / "visits" / "rejected_lines"))
+    rejected = spark.read.parquet(str(tmp_path / "multiclass" / "_quarantine" / "visits" / "rejected_lines"))
     assert sorted(map(tuple, rejected.select("line_no", "reason", "line_text").collect())) == [
         (20, "short", "p01,1990-01-01,1"),
         (21, "blank", ""),
@@ -166,8 +166,8 @@ def test_delivery_jobs_agree_with_the_worked_example_despite_padding_and_bad_lin
 
 def test_loaded_tables_feed_the_dataset_jobs(spark, tmp_path):
     outcomes, visits = write_inputs(tmp_path)
-    deliveries.load_outcome_files(spark, outcomes, str(tmp_path / "outcomes"))
-    deliveries.load_visit_files(spark, visits, str(tmp_path / "visits"))
+    loading.load_outcome_files(spark, outcomes, str(tmp_path / "outcomes"))
+    loading.load_visit_files(spark, visits, str(tmp_path / "visits"))
 
     build_multiclass(spark, str(tmp_path / "outcomes"), str(tmp_path / "visits"), str(tmp_path / "out"))
 

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from prodrome import FIBROSIS_STUDY
+from prodrome.functions.cells import as_standard_csv
 from prodrome.operators.cohort import assign_disease
-from prodrome.plans.deliveries import QUARANTINE, load_visit_files
+from prodrome.plans.loading import load_visit_files
 from prodrome.session import setting
 from prodrome.sources.csv_files import scan_csv, write_csv, write_joined_csv
-from prodrome.sources.deliveries import Delivery
+from prodrome.sources.deliveries import QUARANTINE, Delivery
 from prodrome.sources.lines import read_lines, unpack_lines
 from prodrome.sources.tables import read_outcomes
 from prodrome.sources.versioned import REMOVED, VersionedTable
@@ -109,7 +110,8 @@ def test_cells_go_by_name_in_any_column_order(spark):
 
 def test_joined_text_is_written_as_standard_csv(spark, tmp_path):
     rows = spark.createDataFrame([('"7', ' 1,,say "x",#'), ("#8", ",,,")], "eid string, joined string")
-    write_joined_csv(rows, ["A1", "31.0.0", 'the "note"', "`"], str(tmp_path))
+    standard = rows.withColumn("joined", as_standard_csv(F.col("joined")))
+    write_joined_csv(standard, ["A1", "31.0.0", 'the "note"', "`"], str(tmp_path))
     assert read_output(tmp_path) == ('eid,A1,31.0.0,the "note",`', ['"7, 1,,say "x",#', "#8,,,,"])
 
 
