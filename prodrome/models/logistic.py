@@ -89,8 +89,10 @@ class _Objective:
             labels = dense(batch["labels"], self.n_labels).T[self.class_ids]
             counted, logits = labels != NO_LABEL, weights @ inputs.T
             chances = sigmoid(logits)
-            for model, spread in enumerate(np.sqrt(counted * chances * (1 - chances))):
-                scaled = inputs * spread[:, None]
+            # The Hessian only steers the steps, so single precision does not move the optimum.
+            coarse = inputs.astype(np.float32)
+            for model, spread in enumerate(np.sqrt(counted * chances * (1 - chances), dtype=np.float32)):
+                scaled = coarse * spread[:, None]
                 total[model, :width] += scaled.T @ scaled
             total[:, width] += (counted * (chances - labels)) @ inputs
             total[:, width + 1, 0] += (counted * (np.logaddexp(0, logits) - labels * logits)).sum(axis=1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -16,7 +15,7 @@ from prodrome.models.examples import ModelInputs, code_indicators, history_examp
 from prodrome.operators.shaping import report_grid
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines
 from prodrome.reporting import report
-from prodrome.storage import join_path, materialize, read_text, write_table, write_text
+from prodrome.storage import join_path, materialize, read_json, write_json, write_table
 
 
 @dataclass(frozen=True)
@@ -39,11 +38,11 @@ class DiseaseClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.model.write().overwrite().save(join_path(folder, "model"))
-        write_text(spark, join_path(folder, "inputs.json"), json.dumps(asdict(self.inputs)))
+        write_json(spark, join_path(folder, "inputs.json"), asdict(self.inputs))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DiseaseClassifier:
-        inputs = ModelInputs(**json.loads(read_text(spark, join_path(folder, "inputs.json"))))
+        inputs = ModelInputs(**read_json(spark, join_path(folder, "inputs.json")))
         return cls(inputs, LogisticRegressionModel.load(join_path(folder, "model")))
 
     def predict(self, examples: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ stacked along a leading axis and share nothing else.
 
 from __future__ import annotations
 
-import json
+import io
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
@@ -26,14 +26,14 @@ from prodrome.models.evaluation import ModelRun, publish_scores
 from prodrome.models.examples import NO_LABEL, ModelInputs, label_counts, scores_per_target
 from prodrome.models.shards import Shards
 from prodrome.operators.timelines import Timelines
-from prodrome.storage import join_path, materialize, read_text, write_text
+from prodrome.storage import join_path, materialize, read_file, read_json, write_file, write_json
 
 Tensors = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray], Tensors]
 
 
 class Network(Protocol):
-    """The shape and the arithmetic of one kind of network."""
+    """One kind of network: a dataclass of its dimensions, with its arithmetic."""
 
     def context(self, training: DataFrame) -> Tensors:
         """What Spark aggregates from the training examples for the network to read; it is not trained."""
@@ -59,30 +59,33 @@ class Schedule:
 
 @dataclass(frozen=True)
 class TrainedNetworks:
-    """The weights and context of every disease's network, with their feature list."""
+    """The weights and context of every disease's network, with their shape and their feature list."""
 
+    network: Network
     inputs: ModelInputs
     diseases: list[str]
     tensors: Tensors
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        by_disease = {
-            disease: {name: tensor[class_id].tolist() for name, tensor in self.tensors.items()}
-            for class_id, disease in enumerate(self.diseases)
-        }
-        saved = {"inputs": asdict(self.inputs), "by_disease": by_disease}
-        write_text(spark, join_path(folder, "models.json"), json.dumps(saved))
+        """Write one NumPy archive per disease, and ``models.json``, which describes them."""
+        for class_id, disease in enumerate(self.diseases):
+            archive = io.BytesIO()
+            np.savez(archive, **{name: tensor[class_id] for name, tensor in self.tensors.items()})
+            write_file(spark, join_path(folder, f"{disease}.npz"), archive.getvalue())
+        description = {"network": asdict(self.network), "inputs": asdict(self.inputs), "diseases": self.diseases}
+        write_json(spark, join_path(folder, "models.json"), description)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> TrainedNetworks:
-        saved = json.loads(read_text(spark, join_path(folder, "models.json")))
-        models = list(saved["by_disease"].values())
-        tensors = {name: np.array([model[name] for model in models]) for name in models[0]}
-        return cls(ModelInputs(**saved["inputs"]), list(saved["by_disease"]), tensors)
-
-    def score(self, network: Network, examples: DataFrame, batch_size: int = 256) -> DataFrame:
+    def load(cls, spark: SparkSession, folder: str, kind: type[Network]) -> TrainedNetworks:
+        saved = read_json(spark, join_path(folder, "models.json"))
+        files = (read_file(spark, join_path(folder, f"{disease}.npz")) for disease in saved["diseases"])
+        models = [np.load(io.BytesIO(content)) for content in files]
+        tensors = {name: np.stack([model[name] for model in models]) for name in models[0]}
+        return cls(kind(**saved["network"]), ModelInputs(**saved["inputs"]), saved["diseases"], tensors)
+
+    def score(self, examples: DataFrame, batch_size: int = 256) -> DataFrame:
         """Give each unscaled example an array of ``scores``, one per disease."""
-        tensors = examples.sparkSession.sparkContext.broadcast(self.tensors)
+        network, tensors = self.network, examples.sparkSession.sparkContext.broadcast(self.tensors)
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, batch_size):
@@ -102,8 +105,8 @@ def train_and_score(
     training = examples.where(~F.col("held_out"))
     inputs = ModelInputs.learn(training, timelines.codes.codes, timelines.layout.static)
     tensors = _train(network, inputs.scale(training), len(timelines.spec.diseases), schedule)
-    TrainedNetworks(inputs, timelines.spec.names, tensors).save(timelines.spark, output)
-    scored = TrainedNetworks.load(timelines.spark, output).score(network, examples)
+    TrainedNetworks(network, inputs, timelines.spec.names, tensors).save(timelines.spark, output)
+    scored = TrainedNetworks.load(timelines.spark, output, type(network)).score(examples)
     return publish_scores(scores_per_target(scored, timelines.spec), output, type(network).__name__)
 
 
@@ -120,7 +123,7 @@ def _train(network: Network, training: DataFrame, n_diseases: int, schedule: Sch
         return {**start, **context}
 
     with Shards(training, counts[0].n_rows) as shards:
-        repeats = math.ceil(schedule.min_steps * schedule.batch_size / shards.mean_size)
+        repeats = math.ceil(schedule.min_steps / math.ceil(shards.mean_size / schedule.batch_size))
         trainer = _ShardTrainer(network, shapes, schedule, repeats)
         weights = trainer.flatten(start)
         for epoch in range(schedule.n_epochs):

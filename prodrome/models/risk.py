@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
@@ -19,7 +18,7 @@ from prodrome.models.examples import ModelInputs, case_control_examples, one_vs_
 from prodrome.models.logistic import LogisticModel, fit_logistic, probability
 from prodrome.operators.cleaning import valid_rows
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines, is_held_out
-from prodrome.storage import join_path, materialize, read_text, write_table, write_text
+from prodrome.storage import join_path, materialize, read_json, write_json, write_table
 
 # Factors on the sum of squared coefficients, which is added to the mean log loss.
 PENALTIES = {"weak": 0.0005, "medium": 0.005, "strong": 0.05}
@@ -38,11 +37,11 @@ class RiskModels:
         return cls(inputs, {diseases[model.class_id]: model for model in models})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        write_text(spark, join_path(folder, "models.json"), json.dumps(asdict(self)))
+        write_json(spark, join_path(folder, "models.json"), asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RiskModels:
-        saved = json.loads(read_text(spark, join_path(folder, "models.json")))
+        saved = read_json(spark, join_path(folder, "models.json"))
         models = {disease: LogisticModel(**model) for disease, model in saved["by_disease"].items()}
         return cls(ModelInputs(**saved["inputs"]), models)
 

@@ -1,7 +1,7 @@
 """Labelling visits: the multiclass dataset, the case/control datasets and the label tables.
 
-Each dataset takes one scan of the visits and one join with a per-patient table. The visits may
-be a stream. Rows are never deduplicated or invented, and features pass through unchanged.
+Each dataset takes one scan of the visits and one join with a per-patient table. Rows are never
+deduplicated or invented, and features pass through unchanged.
 """
 
 from __future__ import annotations

@@ -17,16 +17,20 @@ ROWS_PER_SLICE = "spark.prodrome.hotKeyRowsPerSlice"
 
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 _DEFAULT_ROWS_PER_SLICE = 25_000
-_MAX_SLICES_PER_TASK = 8
+_SLICES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A stored table of measured size, with few rows per key, to be joined onto many rows.
 
-    It is broadcast while it fits ``spark.prodrome.broadcastLimitBytes``, so that wide visits are
-    never shuffled. Beyond that, or where the session forbids broadcasts, both sides are shuffled
-    and every hot key is split over several tasks.
+    The join takes the first of three ways that is open:
+
+    1. The table fits ``spark.prodrome.broadcastLimitBytes`` and is broadcast, so the rows stay put.
+    2. The part of it that the rows ask for fits, as with one delivery and a whole population.
+    3. Both sides are shuffled, and every hot key is split over several tasks.
+
+    A session that switches automatic broadcasts off always gets the third.
     """
 
     table: DataFrame
@@ -49,49 +53,43 @@ class Lookup:
         """Join this table onto the rows; ``how`` is inner, left, left_semi or left_anti."""
         if self._fits():
             return rows.join(F.broadcast(self.table), list(self.keys), how)
-        if rows.isStreaming:
-            # A stream's hot keys cannot be counted ahead; adaptive execution splits them per batch.
-            return rows.join(self.table.hint(self._shuffle_strategy()), list(self.keys), how)
-        return self._attach_in_slices(rows, how)
+        demand = Lookup.build(rows.groupBy(*self.keys).agg(F.count("*").alias("_n_rows")), self.keys)
+        needed = Lookup.build(demand.attach(self.table, "left_semi"), self.keys) if demand._fits() else self
+        return needed.attach(rows, how) if needed._fits() else needed._attach_in_slices(rows, demand.table, how)
 
     def _fits(self, n_parts: int = 1) -> bool:
         return self.n_bytes < _broadcast_limit(self.table.sparkSession) * n_parts
 
-    def _shuffle_strategy(self) -> str:
-        """Hashing spares the wide side a sort, but needs a task's share of this table to fit in memory."""
-        return "shuffle_hash" if self._fits(self._n_tasks()) else "merge"
-
-    def _n_tasks(self) -> int:
-        return int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def _attach_in_slices(self, rows: DataFrame, how: str) -> DataFrame:
+    def _attach_in_slices(self, rows: DataFrame, demand: DataFrame, how: str) -> DataFrame:
         """A shuffle join in which a hot key gets as many slices as its number of rows calls for.
 
         A row's slice follows from its input partition. That spreads even identical rows and,
         unlike a random salt, comes out the same when a lost task is run again.
         """
-        rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-        # Keys are counted by hash, so that a flood of null keys is found and spread as well.
-        key_hash = F.xxhash64(*self.keys)
-        hot = Lookup.build(
-            rows.groupBy(key_hash.alias("_key_hash"))
-            .agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_n_slices"))
-            .where(F.col("_n_slices") > 1),
-            ["_key_hash"],
-        )
-        if hot.n_bytes == 0:
-            return rows.join(self.table.hint(self._shuffle_strategy()), list(self.keys), how)
-        if hot.n_bytes >= _DEFAULT_BROADCAST_LIMIT:
-            raise ValueError(f"too many keys count as hot; raise {ROWS_PER_SLICE} above {rows_per_slice}")
+        settings = rows.sparkSession.conf
+        n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
+        # Hashing spares the wide side a sort, but a task's share of this table must then fit in memory.
+        strategy = "shuffle_hash" if self._fits(n_tasks) else "merge"
+        n_rows, hottest = demand.agg(F.sum("_n_rows"), F.max("_n_rows")).fillna(0).first()
+        smallest_slice = int(settings.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
+        slice_size = max(smallest_slice, n_rows // (n_tasks * _SLICES_PER_TASK))
+        if hottest <= slice_size:
+            return rows.join(self.table.hint(strategy), list(self.keys), how)
+
+        # Fewer than _SLICES_PER_TASK keys per task can exceed the slice size, which bounds this broadcast.
+        # They are matched by hash, so that a flood of null keys is spread as well.
+        key_hash = F.xxhash64(*self.keys).alias("_key_hash")
+        hot_keys = demand.where(F.col("_n_rows") > slice_size).groupBy(key_hash)
+        hot = F.broadcast(hot_keys.agg(F.ceil(F.sum("_n_rows") / slice_size).alias("_n_slices")))
 
         def sliced(side: DataFrame, slice_no: Column) -> DataFrame:
-            counted = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot.table), "_key_hash", "left")
+            counted = side.select("*", key_hash).join(hot, "_key_hash", "left")
             return counted.withColumn("_slice", slice_no).drop("_key_hash", "_n_slices")
 
-        n_slices = F.least(F.coalesce("_n_slices", F.lit(1)), F.lit(_MAX_SLICES_PER_TASK * self._n_tasks()))
+        n_slices = F.coalesce("_n_slices", F.lit(1))
         one_slice = sliced(rows, F.pmod(F.spark_partition_id(), n_slices))
         every_slice = sliced(self.table, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        return one_slice.join(every_slice.hint(self._shuffle_strategy()), [*self.keys, "_slice"], how).drop("_slice")
+        return one_slice.join(every_slice.hint(strategy), [*self.keys, "_slice"], how).drop("_slice")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -107,5 +105,5 @@ def _bytes_in_memory(table: DataFrame) -> Column:
         if isinstance(field.dataType, StringType):
             terms.append(f"coalesce(8 + octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType):
-            terms.append(f"coalesce(24 + 16 * array_size({quoted(field.name)}), 0)")
+            terms.append(f"coalesce(16 + 32 * array_size({quoted(field.name)}), 0)")
     return F.coalesce(F.sum(sum_of(terms)), F.lit(0)).alias("n_bytes")

@@ -112,16 +112,16 @@ class _Stages:
         if finished.get("inputs") == self._inputs and storage.exists(self._spark, folder):
             log.info("Stage %s is already finished", stage.__name__)
             return finished["inventory"]
-        storage.write_text(self._spark, marker, "{}")
+        storage.write_json(self._spark, marker, {})
         inventory = stage(folder).toDF(*_INVENTORY_COLUMNS).toArrow().to_pylist()
-        storage.write_text(self._spark, marker, json.dumps({"inputs": self._inputs, "inventory": inventory}))
+        storage.write_json(self._spark, marker, {"inputs": self._inputs, "inventory": inventory})
         return inventory
 
     def _read_marker(self, marker: str) -> dict:
         if not storage.exists(self._spark, marker):
             return {}
         try:
-            return json.loads(storage.read_text(self._spark, marker))
+            return storage.read_json(self._spark, marker)
         except json.JSONDecodeError:
             log.warning("%s was cut off; its stage is run again", marker)
             return {}

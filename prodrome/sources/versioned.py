@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.wide import select_named
 from prodrome.operators.joins import Lookup
-from prodrome.storage import glob, join_path, replacing, write_text
+from prodrome.storage import glob, join_path, replacing, write_file
 
 REMOVED = "_removed"
 
@@ -79,7 +79,7 @@ class VersionedTable:
         version = 0 if last is None else last + 1
         folder = self._folder(version)
         replacing(rows.withColumn("_version", F.lit(version)), folder).parquet(folder)
-        write_text(self.spark, join_path(folder, marker), "")
+        write_file(self.spark, join_path(folder, marker))
 
     def _folder(self, version: int) -> str:
         return join_path(self.path, f"v{version:09d}")

@@ -5,8 +5,10 @@ Everything goes through the cluster's own file system, so a path may be local, H
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -91,24 +93,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file, such as a marker or a model's description."""
+def write_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file, such as a marker or a model."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small file that `write_text` wrote."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read a small file that `write_file` wrote."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    write_file(spark, path, json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_file(spark, path))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -52,8 +52,8 @@ def append_multiclass_rows(
     spec: StudySpec = FIBROSIS_STUDY,
 ) -> DataFrame:
     """Label arriving visits against a frozen cohort and append them to the multiclass dataset."""
-    frozen = store.frozen(lambda: cohort.eligible_cohort(outcomes, visits, spec))
-    return store.append(datasets.multiclass_rows(arriving_visits, frozen, spec))
+    frozen = store.frozen(cohort.eligible_cohort(outcomes, visits, spec))
+    return store.append(arriving_visits, lambda batch: datasets.multiclass_rows(batch, frozen, spec))
 
 
 def append_case_control_rows(
@@ -64,15 +64,16 @@ def append_case_control_rows(
     spec: StudySpec = FIBROSIS_STUDY,
 ) -> DataFrame:
     """Route arriving visits into the case/control datasets, with every patient's role frozen."""
-    frozen = store.frozen(lambda: datasets.patient_roles(outcomes, visits, spec))
-    return store.append(datasets.case_control_rows(arriving_visits, frozen, spec), partition_by=("target",))
+    frozen = store.frozen(datasets.patient_roles(outcomes, visits, spec))
+    return store.append(arriving_visits, lambda batch: datasets.case_control_rows(batch, frozen, spec), ["target"])
 
 
 def append_enriched_visits(
     arriving_visits: DataFrame, static: DataFrame, store: StreamStore, spec: StudySpec = FIBROSIS_STUDY
 ) -> DataFrame:
     """Clean arriving visits, merge `static_features` onto them and append them to the merged visit store."""
-    return store.append(enrich(valid_rows(arriving_visits.drop(*PROVENANCE), spec), static_lookup(static)))
+    features = static_lookup(static)
+    return store.append(valid_rows(arriving_visits.drop(*PROVENANCE), spec), lambda batch: enrich(batch, features))
 
 
 def track_deliveries(
@@ -87,15 +88,18 @@ def track_deliveries(
     A stale row precedes both the diagnosis and the frozen first visit: it would move that date, or admit the patient.
     """
     assigned = cohort.assigned_with_first_visit(outcomes, visits, spec)
-    frozen = store.frozen(lambda: assigned.select("eid", "diagnosis_event_dt", "first_raw_event_dt", "eligible"))
-    rows = frozen.attach(with_typed_keys(arriving_visits.select("batch_no", *KEYS), spec), "left")
+    frozen = store.frozen(assigned.select("eid", "diagnosis_event_dt", "first_raw_event_dt", "eligible"))
     first_visit = F.col("first_raw_event_dt")
     is_earliest = first_visit.isNull() | (F.col("event_dt") < first_visit)
-    counts = rows.groupBy("batch_no").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_valid()).alias("n_valid"),
-        F.count_if(F.col("eligible") & datasets.before_diagnosis()).alias("n_x_rows"),
-        F.count_if(F.col("eligible") & datasets.on_diagnosis_day()).alias("n_y_rows"),
-        F.count_if(is_earliest & datasets.before_diagnosis()).alias("n_stale_rows"),
-    )
-    return store.upsert(counts, key="batch_no")
+
+    def count(batch: DataFrame) -> DataFrame:
+        deliveries = frozen.attach(batch, "left").groupBy("batch_no")
+        return deliveries.agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_valid()).alias("n_valid"),
+            F.count_if(F.col("eligible") & datasets.before_diagnosis()).alias("n_x_rows"),
+            F.count_if(F.col("eligible") & datasets.on_diagnosis_day()).alias("n_y_rows"),
+            F.count_if(is_earliest & datasets.before_diagnosis()).alias("n_stale_rows"),
+        )
+
+    return store.add_up(with_typed_keys(arriving_visits.select("batch_no", *KEYS), spec), count, "batch_no")

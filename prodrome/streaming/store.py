@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
-from prodrome.functions.wide import select_named
+from prodrome.functions.wide import quoted, select_named
 from prodrome.operators.joins import Lookup
 from prodrome.sources.versioned import VersionedTable
-from prodrome.storage import join_path
+from prodrome.storage import exists, join_path, replacing
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class StreamStore:
     """The folder of one streaming job. Run again on the same folder, the job resumes where it stopped.
 
+    After a stop Spark repeats the last batch, with the same files and the same number. Each way of
+    storing a result is built so that this changes nothing, and so every row counts exactly once.
+
     By default a run takes in all files that have arrived and returns the stored result. With an
     ``interval`` such as ``"10 minutes"`` it keeps looking for files until it is stopped.
     """
@@ -26,33 +31,61 @@ class StreamStore:
         self.result_path = join_path(path, "result")
         self._trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
 
-    def frozen(self, build: Callable[[], DataFrame]) -> Lookup:
-        """A per-patient table that is built on the first run and is the same on every later one."""
+    def frozen(self, rows: DataFrame) -> Lookup:
+        """A per-patient table that is computed on the first run and is the same on every later one."""
         table = VersionedTable(self.spark, join_path(self.path, "frozen"))
         if table.version is None:
-            table.overwrite(build())
+            table.overwrite(rows)
         return Lookup.of_stored(table.read())
 
-    def append(self, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Append a stream to a Parquet table. Spark's log of the sink makes each row count exactly once."""
-        self._run(rows.writeStream.format("parquet").option("path", self.result_path).partitionBy(*partition_by))
-        return select_named(self.spark.read.schema(rows.schema).parquet(self.result_path), rows.columns)
+    def append(self, arriving: DataFrame, step: Step, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Append what a step makes of each batch to a Parquet table, in which every batch has a partition.
+
+        The step sees a finished batch, so its joins can count that batch's patients and hot keys.
+        """
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            folder = join_path(self.result_path, f"micro_batch={batch_id}")
+            replacing(step(batch), folder).partitionBy(*partition_by).parquet(folder)
+
+        nothing = step(self._no_rows(arriving))
+        self._run(arriving, "append", write)
+        if not exists(self.spark, self.result_path):
+            return nothing
+        return select_named(self.spark.read.schema(nothing.schema).parquet(self.result_path), nothing.columns)
 
-    def upsert(self, rows: DataFrame, key: str = "eid") -> DataFrame:
-        """Keep the current row of each key of a streaming aggregate in a `VersionedTable`.
+    def upsert(self, aggregate: DataFrame) -> DataFrame:
+        """Keep each patient's current row of a streaming aggregate in a `VersionedTable`.
 
-        Each batch writes only the keys that it touched. A batch that is repeated after a stop
-        writes the same rows again, which changes nothing.
+        A batch writes only the patients whom it touched.
         """
-        table = VersionedTable(self.spark, self.result_path, key)
-        self._run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.replace(batch)))
+        table = VersionedTable(self.spark, self.result_path)
+        self._run(aggregate, "update", lambda batch, _: table.replace(batch))
         if table.version is None:
-            table.replace(self.spark.createDataFrame([], rows.schema))
+            table.replace(self._no_rows(aggregate))
         return table.read()
 
-    def _run(self, writer: DataStreamWriter) -> None:
-        query = writer.option("checkpointLocation", join_path(self.path, "checkpoint")).trigger(**self._trigger).start()
+    def add_up(self, arriving: DataFrame, count: Step, key: str) -> DataFrame:
+        """Keep, in a `VersionedTable`, the totals per key of a few counts taken on each batch."""
+        table = VersionedTable(self.spark, self.result_path, key)
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            # Every batch commits one version, so a batch whose version exists has been counted.
+            if table.version != batch_id:
+                counts = count(batch) if batch_id == 0 else count(batch).union(table.read())
+                totals = (F.sum(name).alias(name) for name in counts.columns if name != key)
+                table.overwrite(counts.groupBy(key).agg(*totals))
+
+        self._run(arriving, "append", add)
+        return count(self._no_rows(arriving)) if table.version is None else table.read()
+
+    def _run(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> None:
+        writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(**self._trigger)
+        query = writer.option("checkpointLocation", join_path(self.path, "checkpoint")).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _no_rows(self, stream: DataFrame) -> DataFrame:
+        return self.spark.range(0).selectExpr(*(f"NULL::{kind} AS {quoted(name)}" for name, kind in stream.dtypes))

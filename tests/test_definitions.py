@@ -6,6 +6,8 @@ import pytest
 
 from prodrome.catalog import QUERIES
 from prodrome.definitions import sql_definition
+from prodrome.operators.joins import BROADCAST_LIMIT
+from prodrome.session import setting
 from tests.comparison import assert_same_rows, run_sql
 
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
@@ -86,3 +88,8 @@ def test_on_empty_tables(spark, empty_study, name):
 @pytest.mark.parametrize("name", WITH_SHUFFLE_JOINS)
 def test_when_nothing_can_be_broadcast(spark, awkward_study, without_broadcasts, name):
     assert_matches_definition(spark, name, awkward_study)
+
+
+def test_when_only_part_of_the_population_can_be_broadcast(spark, awkward_study):
+    with setting(spark, BROADCAST_LIMIT, 8_000):
+        assert_matches_definition(spark, "stream_enrich_visits", awkward_study)

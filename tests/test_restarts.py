@@ -129,7 +129,7 @@ def test_late_rows_admit_and_remove_patients_of_the_streamed_cohort(spark, table
 
     assert members_after() == set()
     at_first = members_after(outcomes, visits)
-    with stopped_at(versioned, "write_text"):
+    with stopped_at(versioned, "write_file"):
         members_after(outcomes)
     with_earlier_outcomes = members_after()
     with_earlier_visits = members_after(visits)
@@ -157,7 +157,7 @@ def test_a_refresh_stopped_between_its_commits_leaves_no_old_or_doubled_rows(spa
 
     # Creating the store takes three commits and a refresh three more: dataset, cohort and facts.
     for commit_no in (5, 3):
-        with stopped_at(versioned, "write_text", commit_no):
+        with stopped_at(versioned, "write_file", commit_no):
             refresh_multiclass(spark, *paths)
 
     for _ in range(2):

@@ -70,6 +70,14 @@ def test_a_lookup_is_broadcast_only_while_it_fits(spark, skewed_visits, patients
         assert "Broadcast" not in plan_of(patients.attach(skewed_visits))
 
 
+def test_of_a_large_lookup_the_part_that_a_delivery_needs_is_broadcast(spark, skewed_visits, patients, plan_of):
+    delivery = skewed_visits.where("eid IS NULL OR eid IN ('7', '8', '999')")
+    with setting(spark, BROADCAST_LIMIT, patients.n_bytes // 10):
+        joined = patients.attach(delivery, "left")
+    assert re.findall(r"\w*Exchange", plan_of(joined)) == ["BroadcastExchange"]
+    assert_same_rows(joined, delivery.join(patients.table, "eid", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_slicing_hot_keys_changes_no_row(skewed_visits, patients, without_broadcasts, how):
     assert_same_rows(patients.attach(skewed_visits, how), skewed_visits.join(patients.table, "eid", how))
