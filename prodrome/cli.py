@@ -22,7 +22,7 @@ from prodrome.operators.enrichment import POPULATION_KEY, static_features
 from prodrome.operators.timelines import Timelines
 from prodrome.plans import case_control, deliveries, enrichment, incremental, loading, multiclass, study
 from prodrome.session import build_session
-from prodrome.sources.tables import read_inputs, read_table
+from prodrome.sources.tables import is_parquet, read_inputs, read_table
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import require_apart, write_table
 from prodrome.streaming import jobs
@@ -62,10 +62,10 @@ _OPTIONS = {
     "spec": {"help": "a JSON file with the study's diseases (default: seven fibrotic ones)", "type": _read_spec},
     "model": {"help": "the kind of model", "choices": list(_MODELS)},
     "result": {"help": "what to keep current", "choices": list(_FROZEN_STREAMS)},
-    "visit_inbox": {"help": "the folder in which Parquet files of visits arrive"},
-    "visit_schema": {"help": "a Parquet table with the schema of the arriving visits"},
-    "outcome_inbox": {"help": "the folder in which Parquet files of outcomes arrive"},
-    "outcome_schema": {"help": "a Parquet table with the schema of the arriving outcomes"},
+    "visit_inbox": {"help": "the folder in which files of visits arrive"},
+    "visit_schema": {"help": "a Parquet or CSV table with the format and columns of the arriving visits"},
+    "outcome_inbox": {"help": "the folder in which files of outcomes arrive"},
+    "outcome_schema": {"help": "a Parquet or CSV table with the format and columns of the arriving outcomes"},
     "interval": {"help": "keep running and look for files this often, as in '10 minutes' (default: once)"},
     "name": {"help": "the query; the command 'list' shows them all", "choices": list(QUERIES), "metavar": "NAME"},
     "data_dir": {"help": "a folder with one <name>.parquet per study table"},
@@ -226,4 +226,5 @@ def _timelines(spark: SparkSession, outcomes: str, visits: str, output: str, spe
 
 
 def _arrivals(spark: SparkSession, inbox: str, example: str) -> DataFrame:
-    return read_inbox(spark, inbox, spark.read.parquet(example).schema)
+    file_format = "parquet" if is_parquet(spark, example) else "csv"
+    return read_inbox(spark, inbox, read_table(spark, example).schema, file_format=file_format)

@@ -2,7 +2,7 @@
 
 Both pass values from codes to patients and back, which is a linear map on the codes alone. Spark
 builds that map in one pass over the patients. Its size is set by the table's indicator columns,
-so each further round is a small matrix product instead of two shuffles of every edge.
+so each further step is a small matrix product instead of two shuffles of every edge.
 """
 
 from __future__ import annotations

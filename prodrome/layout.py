@@ -14,7 +14,7 @@ from prodrome.spec import FIBROSIS_STUDY, Disease, StudySpec
 KEYS = ("eid", "event_dt")
 
 # Columns that say where a row came from. They are never features.
-PROVENANCE = ("batch_no", "file_name", "line_no", "load_audit")
+PROVENANCE = ("batch_no", "micro_batch", "file_name", "line_no", "load_audit")
 
 _INDICATOR = re.compile(r"[A-Za-z][0-9][0-9A-Za-z]*")
 _STATIC_FEATURE = re.compile(r"(?:f[._])?([0-9]+)[._]([0-9]+)[._]([0-9]+)")

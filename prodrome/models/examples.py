@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,14 +34,20 @@ class ModelInputs:
     deviations: list[float]
 
     @classmethod
-    def learn(cls, training: DataFrame, codes: Sequence[str], static: Sequence[str]) -> ModelInputs:
+    def learn(cls, training: DataFrame, timelines: Timelines) -> ModelInputs:
         """Take each static feature's mean and standard deviation from the training examples."""
+        static = timelines.layout.static
         values = training.select(F.posexplode("static").alias("place", "value")).groupBy("place")
         means, deviations = [0.0] * len(static), [1.0] * len(static)
         for place, mean, deviation in values.agg(F.avg("value"), F.stddev_pop("value")).collect():
             if mean is not None and math.isfinite(mean + deviation):
                 means[place], deviations[place] = mean, deviation or 1.0
-        return cls(list(codes), list(static), means, deviations)
+        return cls(timelines.codes.codes, static, means, deviations)
+
+    @classmethod
+    def learn_from_histories(cls, training: DataFrame, timelines: Timelines) -> ModelInputs:
+        """`learn` from the patients as cases, since only history rows are input to every disease's model."""
+        return cls.learn(training.where(F.array_contains("labels", 1)), timelines)
 
     def scale(self, examples: DataFrame) -> DataFrame:
         """Replace ``static`` by z-scores, with outliers pulled in and missing values at the mean."""
@@ -72,12 +77,6 @@ def one_vs_rest_labels(spec: StudySpec, own: int = 1, other: int = 0) -> Column:
     return F.array(*labels).alias("labels")
 
 
-def code_indicators(n_codes: int) -> Column:
-    """``code_ids`` as an array with a 0.0 or 1.0 per code, for MLlib."""
-    zeros = F.array_repeat(F.lit(0.0), n_codes)
-    return F.transform(zeros, lambda _, code_id: F.array_contains("code_ids", code_id).cast("double"))
-
-
 def history_examples(timelines: Timelines, held_out_from: datetime.date) -> DataFrame:
     """One example per eligible patient: the codes and the mean static values of their history."""
     visits = timelines.history(timelines.codes.packed(), static_values(timelines))

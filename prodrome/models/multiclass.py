@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.models.evaluation import ModelRun
-from prodrome.models.examples import ModelInputs, code_indicators, history_examples
+from prodrome.models.examples import ModelInputs, history_examples
 from prodrome.operators.shaping import report_grid
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines
 from prodrome.reporting import report
@@ -62,7 +62,7 @@ def train_disease_classifier(
     """Train on the earlier patients, save the model, and predict every eligible patient with the saved one."""
     examples = materialize(history_examples(timelines, held_out_from), "examples")
     training = examples.where(~F.col("held_out"))
-    inputs = ModelInputs.learn(training, timelines.codes.codes, timelines.layout.static)
+    inputs = ModelInputs.learn(training, timelines)
     DiseaseClassifier.fit(training, inputs, len(timelines.spec.diseases), penalty).save(timelines.spark, output)
 
     saved = DiseaseClassifier.load(timelines.spark, output)
@@ -73,5 +73,6 @@ def train_disease_classifier(
 
 
 def _with_features(examples: DataFrame, inputs: ModelInputs) -> DataFrame:
-    values = F.concat(code_indicators(len(inputs.codes)), "static")
-    return inputs.scale(examples).withColumn("features", array_to_vector(values))
+    zeros = F.array_repeat(F.lit(0.0), len(inputs.codes))
+    has_code = F.transform(zeros, lambda _, code_id: F.array_contains("code_ids", code_id).cast("double"))
+    return inputs.scale(examples).withColumn("features", array_to_vector(F.concat(has_code, "static")))

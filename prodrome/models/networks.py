@@ -103,7 +103,7 @@ def train_and_score(
     """Train on the examples that are not held out, save the networks, and score all examples with the saved ones."""
     examples = materialize(examples, "examples")
     training = examples.where(~F.col("held_out"))
-    inputs = ModelInputs.learn(training, timelines.codes.codes, timelines.layout.static)
+    inputs = ModelInputs.learn_from_histories(training, timelines)
     tensors = _train(network, inputs.scale(training), len(timelines.spec.diseases), schedule)
     TrainedNetworks(network, inputs, timelines.spec.names, tensors).save(timelines.spark, output)
     scored = TrainedNetworks.load(timelines.spark, output, type(network)).score(examples)

@@ -121,7 +121,7 @@ def train_case_control_models(
     spec = timelines.spec
     examples = materialize(case_control_examples(timelines, held_out_from), "examples")
     training = examples.where(~F.col("held_out"))
-    inputs = ModelInputs.learn(training, timelines.codes.codes, timelines.layout.static)
+    inputs = ModelInputs.learn_from_histories(training, timelines)
     RiskModels.fit(inputs.scale(training), inputs, spec.names, penalty).save(timelines.spark, output)
 
     saved = RiskModels.load(timelines.spark, output)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
@@ -24,14 +24,15 @@ _MAX_COLLECTED_BYTES = 256 * 2**20
 class Shards:
     """Stored examples, dealt out by a hash of ``eid`` and cached for the length of a ``with`` block.
 
-    A shard and its order follow from the data alone, so a lost one is rebuilt as it was.
+    Within a shard they are shuffled by a hash of ``identity``, the columns that tell them apart.
+    A shard and its order thus follow from the data alone, so a lost one is rebuilt as it was.
     """
 
-    def __init__(self, examples: DataFrame, n_examples: int):
+    def __init__(self, examples: DataFrame, n_examples: int, identity: Sequence[str] = ("eid", "labels")):
         n_cores = examples.sparkSession.sparkContext.defaultParallelism
         self.n_shards = max(1, min(n_cores, n_examples // _SMALLEST_SHARD), math.ceil(n_examples / _LARGEST_SHARD))
         self.mean_size = n_examples / self.n_shards
-        shuffled = examples.repartition(self.n_shards, "eid").sortWithinPartitions(F.xxhash64("eid", "labels"))
+        shuffled = examples.repartition(self.n_shards, "eid").sortWithinPartitions(F.xxhash64(*identity))
         self._rows = shuffled.drop("eid")
 
     def __enter__(self) -> Shards:

@@ -1,37 +1,80 @@
-"""Subtypes of each disease: groups of patients whose histories have similar codes."""
+"""Subtypes of each disease: groups of patients whose histories have similar codes.
+
+This is Lloyd's k-means, with one pass per iteration for all diseases and several starts at once.
+It starts from random splits of the patients. Seeding from distant points, as MLlib does, picks
+patients with one rare code here and leaves subtypes of one or two members.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.models.examples import code_indicators
+from prodrome.batches import multi_hot, send_with_tasks, slices
+from prodrome.functions.codes import sum_of_weights
+from prodrome.models.shards import Shards
 from prodrome.operators.timelines import Timelines
-from prodrome.session import run_concurrently
 from prodrome.storage import materialize
 
+_ROWS_PER_PRODUCT = 4096
+_SETTLED = 1e-3
+
 
-def patient_subtypes(timelines: Timelines, n_subtypes: int = 4, seed: int = 0) -> DataFrame:
-    """Cluster each disease's eligible patients by k-means on their history codes, scaled to length 1.
+def patient_subtypes(
+    timelines: Timelines, n_subtypes: int = 4, n_starts: int = 8, max_iterations: int = 20, seed: int = 0
+) -> DataFrame:
+    """Cluster each disease's eligible patients by their history codes, scaled to length 1.
 
     Scaling keeps a long record from forming a subtype by its length alone. Patients without codes are left out.
     """
-    histories = materialize(timelines.history_codes().select("eid", "disease", "code_ids"), "histories")
-    coded = histories.where(F.size("code_ids") > 0)
-    vectors = coded.withColumn("codes", array_to_vector(code_indicators(len(timelines.codes))))
-    patients = Normalizer(inputCol="codes", outputCol="features").transform(vectors)
-
-    def cluster(disease: str) -> DataFrame:
-        members = patients.where(F.col("disease") == disease)
-        if members.isEmpty():
-            return members.withColumn("subtype", F.lit(0))
-        # The block solver fails on fewer distinct patients than subtypes.
-        return KMeans(k=n_subtypes, seed=seed, solver="row", predictionCol="subtype").fit(members).transform(members)
-
-    clustered = run_concurrently(timelines.spark, cluster, timelines.spec.names)
-    return reduce(DataFrame.union, (part.select("eid", "disease", "subtype") for part in clustered))
+    histories = materialize(timelines.history_codes().drop("diagnosis_event_dt"), "histories")
+    patients = histories.where(F.size("code_ids") > 0)
+    shape = (len(timelines.spec.diseases), n_starts, n_subtypes, len(timelines.codes))
+    centres, explained = np.random.default_rng(seed).normal(0, 1e-6, shape), np.zeros(shape[:2])
+
+    with Shards(patients.drop("disease"), patients.count(), identity=["eid"]) as shards:
+        for _ in range(max_iterations):
+            sums = shards.sum(_members_by_centre, centres, (*shape[:3], shape[3] + 1))
+            sizes, best_before = sums[..., -1:], explained.max(axis=1)
+            centres = np.where(sizes > 0, sums[..., :-1] / np.maximum(sizes, 1), centres)
+            # All vectors have length 1, so the squared distances fall by as much as this rises.
+            explained = (sizes * centres**2).sum(axis=(2, 3))
+            if np.all(explained.max(axis=1) <= best_before * (1 + _SETTLED)):
+                break
+
+    subtype = F.coalesce(
+        *(
+            F.when(F.col("class_id") == class_id, _nearest(centres[class_id, start]))
+            for class_id, start in enumerate(explained.argmax(axis=1))
+        )
+    )
+    return patients.select("eid", "disease", subtype.alias("subtype"))
+
+
+def _members_by_centre(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> np.ndarray:
+    """Per disease, start and centre, the sum of the vectors that are nearest to it, followed by their number."""
+    *_, n_subtypes, n_codes = centres.shape
+    sums = np.zeros((*centres.shape[:3], n_codes + 1))
+    for batch in slices(batches, _ROWS_PER_PRODUCT):
+        codes, class_ids = multi_hot(batch["code_ids"], n_codes), batch["class_id"].to_numpy()
+        vectors = codes / np.linalg.norm(codes, axis=1, keepdims=True)
+        for class_id, own in enumerate(centres):
+            members = vectors[class_ids == class_id]
+            nearest = ((own**2).sum(axis=2, keepdims=True) - 2 * own @ members.T).argmin(axis=1)
+            sums[class_id] += np.eye(n_subtypes)[nearest].mT @ np.hstack([members, np.ones((len(members), 1))])
+    return sums
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that is nearest to a row's ``code_ids``."""
+    scale = 2 / F.sqrt(F.size("code_ids"))
+    distances = (float(centre @ centre) - scale * sum_of_weights("code_ids", centre) for centre in centres)
+    ranked = (F.struct(distance.alias("distance"), F.lit(n).alias("subtype")) for n, distance in enumerate(distances))
+    return F.array_min(F.array(*ranked))["subtype"]
+
+
+send_with_tasks(__name__)

@@ -15,7 +15,7 @@ from prodrome.layout import KEYS, VisitLayout, flag_sources, require_columns, re
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
 # Columns that give an outcome row's place in what was delivered, the most significant first.
-FILE_ORDER = ("delivery_rank", "row_seq", "file_name", "line_no")
+FILE_ORDER = {"delivery_rank": "int", "row_seq": "bigint", "file_name": "string", "line_no": "bigint"}
 
 
 def trim_column_names(rows: DataFrame) -> DataFrame:
@@ -64,7 +64,8 @@ def with_flag_values(outcomes: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> D
     """Keep the file order and the keys, and turn each disease flag into an integer."""
     sources = flag_sources(outcomes.columns, spec)
     values = (parsing.flag_value(F.col(source)).alias(flag) for source, flag in zip(sources, spec.flags))
-    return outcomes.select(*file_order(outcomes), *KEYS, *values)
+    order = (F.col(name).cast(FILE_ORDER[name]) for name in file_order(outcomes))
+    return outcomes.select(*order, *KEYS, *values)
 
 
 def clean_outcomes(outcomes: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
@@ -73,13 +74,17 @@ def clean_outcomes(outcomes: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> Dat
 
 
 def ranked_delivery(outcomes: DataFrame, rank: int, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """Mark outcomes with their place among several tables; on a date tie the lower rank wins."""
-    return with_flag_values(outcomes.withColumn("delivery_rank", F.lit(rank)), spec)
+    """Mark outcomes with their place among several tables; on a date tie the lower rank wins.
+
+    The result has the same columns however the table recorded its own order.
+    """
+    unrecorded = {name: F.lit(None) for name in FILE_ORDER if name not in outcomes.columns}
+    return with_flag_values(outcomes.withColumns({**unrecorded, "delivery_rank": F.lit(rank)}), spec)
 
 
 def append_outcomes(earlier: DataFrame, later: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     """Two outcome tables as one, in which every earlier row precedes every later one."""
-    return ranked_delivery(earlier, 0, spec).unionByName(ranked_delivery(later, 1, spec), allowMissingColumns=True)
+    return ranked_delivery(earlier, 0, spec).union(ranked_delivery(later, 1, spec))
 
 
 def drop_leakage_columns(visits: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:

@@ -94,7 +94,7 @@ def merge_facts(known: DataFrame, further: DataFrame) -> DataFrame:
 
 
 def dispositions(facts: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """Judge patient facts. ``status`` is ``eligible``, or else the first rule that the patient fails."""
+    """Apply the rules to patient facts. ``status`` is ``eligible``, or else the first rule that the patient fails."""
     diagnosed = with_diagnosis(facts.select("eid", "index_row.*", "first_raw_event_dt"), spec)
     diagnosis, first_visit = F.col("diagnosis_event_dt"), F.col("first_raw_event_dt")
     n_diseases = labels.positive_count(spec)

@@ -17,9 +17,14 @@ from prodrome.operators.ordering import number_rows
 from prodrome.session import setting
 from prodrome.storage import exists, join_path, replacing
 
+COMPRESSION = "spark.prodrome.csvCompression"
+
 # Spark trims text by default when it writes, which would merge " 7" and "7" into one patient.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Empty and NA cells are null, and a file whose header is not the schema's is an error.
+READ_OPTIONS = {**_DIALECT, "nullValue": "NA", "emptyValue": "NA", "enforceSchema": False}
+
 # With a null token that no cell holds, the reader can tell an empty text ("") from a null (nothing).
 _UNUSED_NULL_TOKEN = "\x00null\x00"
 
@@ -59,8 +64,7 @@ def scan_csv(
     if "" in trimmed:
         raise InputError(f"{path} has a column without a name")
     schema = StructType([StructField(name, StringType()) for name in names])
-    options = {**_DIALECT, "nullValue": "NA", "emptyValue": "NA", "enforceSchema": False, "multiLine": multi_line}
-    rows = spark.read.csv(path, schema, **options)
+    rows = spark.read.csv(path, schema, multiLine=multi_line, **READ_OPTIONS)
     if keep_order and "row_seq" not in trimmed:
         rows = _with_row_seq(rows)
     rows = trim_column_names(rows)
@@ -113,7 +117,7 @@ def _quoted_if_needed(name: str) -> str:
 
 def _write(rows: DataFrame, path: str, targets: Sequence[str], options: dict[str, object]) -> None:
     spark = rows.sparkSession
-    writer = replacing(rows, path).options(**options)
+    writer = replacing(rows, path).options(**options, compression=spark.conf.get(COMPRESSION, "none"))
     if not targets:
         writer.csv(path)
         return

@@ -18,7 +18,7 @@ from prodrome.storage import join_path, scratch_folder
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Open a file or folder of Parquet, or else of CSV. An `InputError` names missing required columns."""
-    if not _is_parquet(spark, path):
+    if not is_parquet(spark, path):
         return scan_csv(spark, path, required)
     rows = trim_column_names(spark.read.parquet(path))
     require_columns(rows.columns, required, path)
@@ -37,7 +37,7 @@ def read_outcomes(spark: SparkSession, path: str, spec: StudySpec = FIBROSIS_STU
     """
     rows = read_table(spark, path)
     flag_sources(rows.columns, spec, path)
-    return rows if _is_parquet(spark, path) else scan_csv(spark, path, keep_order=True)
+    return rows if is_parquet(spark, path) else scan_csv(spark, path, keep_order=True)
 
 
 def read_inputs(spark: SparkSession, outcomes: str, visits: str, spec: StudySpec) -> tuple[DataFrame, DataFrame]:
@@ -46,7 +46,8 @@ def read_inputs(spark: SparkSession, outcomes: str, visits: str, spec: StudySpec
     return read_outcomes(spark, outcomes, spec), visit_table
 
 
-def _is_parquet(spark: SparkSession, path: str) -> bool:
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder holds Parquet, going by its name or else by that of a file in it."""
     name = path.rstrip("/")
     if name.endswith((".parquet", ".csv")):
         return name.endswith(".parquet")

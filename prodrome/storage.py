@@ -8,7 +8,9 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -17,6 +19,8 @@ from prodrome.errors import InputError
 # All that a job, finished or stopped, leaves at the top of an output folder.
 _EARLIER_OUTPUT = "{part-*,target=*,file_name=*,_*,.*.crc}"
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -51,9 +55,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _short_lived.get()) is not None:
+        made.append(path)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, for applications that never do."""
+    made: list[str] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at a path. A path that holds anything else is refused."""
     spark = rows.sparkSession

@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from prodrome.operators.shaping import count_partitions
+from prodrome.sources.csv_files import READ_OPTIONS
 from prodrome.storage import scratch_folder, write_table
 
 _SMALLEST_FILE = 8_000
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = 10_000,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, read with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """A stream of the Parquet or well-formed CSV files that arrive in a folder, read with a declared schema."""
+    options = READ_OPTIONS if file_format == "csv" else {}
+    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
 
 
 def replay(table: DataFrame, n_deliveries: int = 3) -> DataFrame:

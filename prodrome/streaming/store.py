@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.wide import quoted, select_named
 from prodrome.operators.joins import Lookup
 from prodrome.sources.versioned import VersionedTable
-from prodrome.storage import exists, join_path, replacing
+from prodrome.storage import exists, join_path, replacing, short_lived_scratch
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -80,7 +80,11 @@ class StreamStore:
         return count(self._no_rows(arriving)) if table.version is None else table.read()
 
     def _run(self, stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> None:
-        writer = stream.writeStream.outputMode(mode).foreachBatch(write).trigger(**self._trigger)
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                write(batch, batch_id)
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(write_and_tidy).trigger(**self._trigger)
         query = writer.option("checkpointLocation", join_path(self.path, "checkpoint")).start()
         try:
             query.awaitTermination()

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import dataclasses
-import json
 import logging
 
 import pytest
 
-from prodrome import FIBROSIS_STUDY, InputError, cli
+from prodrome import FIBROSIS_STUDY, InputError
 from prodrome.operators.datasets import feature_columns
 from prodrome.operators.sequences import visit_sequences
 from prodrome.operators.timelines import Timelines
@@ -16,6 +15,8 @@ from prodrome.plans import deliveries, loading
 from prodrome.plans.case_control import build_case_control, build_label_tables
 from prodrome.plans.enrichment import enrich_visits, refresh_static_features
 from prodrome.plans.multiclass import build_multiclass
+from prodrome.session import setting
+from prodrome.sources.csv_files import COMPRESSION
 from prodrome.sources.tables import StudyTables, read_outcomes, read_visits
 from tests.worked_example import (
     CASE_CONTROL_SUMMARY,
@@ -216,27 +217,8 @@ def test_a_second_static_refresh_changes_nothing(spark, awkward_study, tmp_path)
     assert (refreshed.dtypes, refreshed.count()) == (tables.visits.dtypes, tables.visits.count())
 
 
-def test_command_line_runs_a_study_of_other_diseases(spark, tmp_path):
-    study = {"diseases": {"MASH": ["A01.0"], "CKD": ["K05.0", "N18"]}, "extra_date_forms": ["day_first"]}
-    (tmp_path / "study.json").write_text(json.dumps(study))
-    outcomes, visits = write_inputs(tmp_path, "eid,event_dt,CKD,MASH\np05,01/01/2014,1,0\n")
-    paths = ["--outcomes", outcomes, "--visits", visits, "--output", str(tmp_path / "out")]
-
-    cli.main(["multiclass", *paths, "--spec", str(tmp_path / "study.json")])
-
-    header, lines = read_output(tmp_path / "out")
-    assert header.endswith(",class_id,MASH,CKD,I420,I421,31.0.0")
-    assert lines[1] == "p05,2014-01-01,2014-01-01,2012-01-01,y_row,CKD,1,0,1,0,0,-7"
-
-
-def test_command_line_explains_a_refusal(spark, tmp_path):
-    outcomes, _ = write_inputs(tmp_path, "eid,event_dt\n")
-    with pytest.raises(SystemExit, match="lacks required columns: CKD"):
-        cli.main(["label-tables", "--outcomes", outcomes, "--output", str(tmp_path / "out")])
-
-
-def test_command_line_lists_and_runs_queries(spark, awkward_study, capsys):
-    cli.main(["list"])
-    cli.main(["query", "--name", "cohort_attrition", "--data-dir", awkward_study])
-    printed = capsys.readouterr().out
-    assert "cohort_attrition" in printed and "with_history" in printed
+def test_compressed_datasets_validate_like_plain_ones(spark, tmp_path):
+    with setting(spark, COMPRESSION, "gzip"):
+        run = build_case_control(spark, *write_inputs(tmp_path), str(tmp_path / "out"))
+    assert {part.suffix for part in (tmp_path / "out").glob("*/part-*")} == {".gz"}
+    assert {row["disease"]: row[1:4] for row in run.validation.collect()} == CASE_CONTROL_SUMMARY

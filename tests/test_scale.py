@@ -132,6 +132,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(storage.shared_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_its_own_folders(spark):
+    earlier = storage.scratch_folder(spark, "earlier")
+    with storage.short_lived_scratch(spark):
+        inner = storage.scratch_folder(spark, "inner")
+        assert storage.exists(spark, inner)
+    assert storage.exists(spark, earlier) and not storage.exists(spark, inner)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
