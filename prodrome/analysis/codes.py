@@ -11,7 +11,7 @@ from prodrome.functions.wide import each_item
 from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import valid_rows, with_numeric_features
 from prodrome.operators.datasets import before_diagnosis
-from prodrome.operators.shaping import report_grid
+from prodrome.operators.shaping import with_every
 from prodrome.operators.timelines import Timelines, lead_days
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
@@ -37,11 +37,10 @@ def code_disease_association(timelines: Timelines) -> DataFrame:
     )
     is_everyone = F.col("code_id") == _EVERYONE
     as_case = F.when(is_everyone, F.col("eligible")).otherwise(F.array_contains("in_history", F.col("code_id")))
-    grid = report_grid(timelines.spark, target=timelines.spec.names, code_id=range(_EVERYONE, len(codes)))
     counts = (
         patients.withColumn("code_id", F.explode(F.array_append("ever", _EVERYONE)))
         .select("target", "code_id", as_case.alias("as_case"))
-        .unionByName(grid, allowMissingColumns=True)
+        .transform(with_every, target=timelines.spec.names, code_id=range(_EVERYONE, len(codes)))
         .groupBy("target", "code_id")
         .agg(F.count_if("as_case").alias("cases_with"), F.count("as_case").alias("own_patients_with"))
         .withColumn("controls_with", F.expr("sum(own_patients_with) OVER (PARTITION BY code_id) - own_patients_with"))

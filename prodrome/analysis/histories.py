@@ -11,7 +11,7 @@ from prodrome.analysis.ranks import compare_groups
 from prodrome.functions.codes import code_count
 from prodrome.functions.labels import each_disease
 from prodrome.operators.datasets import before_diagnosis, is_own_disease
-from prodrome.operators.shaping import report_grid
+from prodrome.operators.shaping import with_every
 from prodrome.operators.timelines import Timelines, lead_days
 
 DAYS_PER_YEAR = 365
@@ -38,7 +38,7 @@ def gap_sensitivity(timelines: Timelines, gaps: Sequence[int] = (0, 30, 180, 365
     patients = timelines.history().groupBy("disease", "eid").agg(F.array(*remaining).alias("remaining"))
     return (
         patients.select("disease", F.inline("remaining"))
-        .unionByName(report_grid(timelines.spark, disease=timelines.spec.names, gap_days=gaps), True)
+        .transform(with_every, disease=timelines.spec.names, gap_days=gaps)
         .groupBy("disease", "gap_days")
         .agg(
             F.count_if(F.col("n_rows") > 0).alias("n_patients"),
@@ -74,6 +74,6 @@ def sequence_length_bias(timelines: Timelines) -> DataFrame:
             F.when(is_own_disease(), F.col("n_history")).otherwise(F.col("n_visits")).alias("length"),
         )
         .where(F.col("length") > 0)
-        .unionByName(report_grid(timelines.spark, target=timelines.spec.names), True)
+        .transform(with_every, target=timelines.spec.names)
     )
     return compare_groups(members, F.col("length")).withColumnRenamed("lower_share", "shorter_share")

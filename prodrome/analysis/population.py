@@ -14,7 +14,7 @@ from prodrome.layout import VisitLayout, field_slot
 from prodrome.operators.datasets import before_diagnosis, is_own_disease
 from prodrome.operators.enrichment import POPULATION_KEY
 from prodrome.operators.joins import Lookup
-from prodrome.operators.shaping import report_grid
+from prodrome.operators.shaping import with_every
 from prodrome.operators.timelines import Timelines
 
 # Questionnaire answers such as "do not know" and "prefer not to answer".
@@ -39,9 +39,8 @@ def first_field_values(population: DataFrame, key: str = POPULATION_KEY) -> Data
 def feature_profile(population: DataFrame) -> DataFrame:
     """Completeness, answer codes, range and spread of every static feature; answer codes count as values."""
     static = VisitLayout(population.columns).static
-    cells = population.select(each_feature(static))
-    features = cells.unionByName(report_grid(population.sparkSession, feature=static), allowMissingColumns=True)
-    return features.groupBy("feature").agg(
+    cells = with_every(population.select(each_feature(static)), feature=static)
+    return cells.groupBy("feature").agg(
         F.count("value").alias("n_values"),
         (population.count() - F.count("value")).alias("n_missing"),
         F.count_if(F.col("value").isin(*ANSWER_CODES)).alias("n_answer_codes"),
@@ -88,7 +87,7 @@ def feature_balance(timelines: Timelines, static: DataFrame) -> DataFrame:
         strata.withColumn("squares", n * (F.col("variance") + deviation * deviation))
         .groupBy("target", "feature", "is_case")
         .agg(pooled.alias("pooled"))
-        .unionByName(report_grid(timelines.spark, target=timelines.spec.names, feature=features), True)
+        .transform(with_every, target=timelines.spec.names, feature=features)
         .groupBy("target", "feature")
         .agg(
             F.max(F.when(F.col("is_case"), F.col("pooled"))).alias("cases"),

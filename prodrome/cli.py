@@ -60,6 +60,8 @@ _OPTIONS = {
     "output": {"help": "the folder to write; earlier output in it is replaced"},
     "store": {"help": "the folder that keeps the result between runs"},
     "spec": {"help": "a JSON file with the study's diseases (default: seven fibrotic ones)", "type": _read_spec},
+    "rank": {"help": "the delivery's place among all; on a date tie the lower one wins (default: 1)", "type": int},
+    "models": {"help": "the output folder of 'train --model screening'"},
     "model": {"help": "the kind of model", "choices": list(_MODELS)},
     "result": {"help": "what to keep current", "choices": list(_FROZEN_STREAMS)},
     "visit_inbox": {"help": "the folder in which files of visits arrive"},
@@ -79,6 +81,14 @@ def train(
     _MODELS[model](_timelines(spark, outcomes, visits, output, spec), output)
 
 
+def screen(
+    spark: SparkSession, models: str, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY
+) -> None:
+    """Score the undiagnosed patients with screening models that were trained earlier."""
+    saved = risk.RiskModels.load(spark, models)
+    write_table(risk.score_undiagnosed(_timelines(spark, outcomes, visits, output, spec), saved), output)
+
+
 def graph(spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY) -> None:
     """Write the graph of eligible patients and their history codes."""
     write_graph(_timelines(spark, outcomes, visits, output, spec), output)
@@ -186,6 +196,7 @@ _COMMANDS: dict[str, Callable[..., object]] = {
     "stream-enrich": stream_enrich,
     "graph": graph,
     "train": train,
+    "screen": screen,
     "query": query,
 }
 

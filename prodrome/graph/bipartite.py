@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from prodrome.functions.codes import code_ids
 from prodrome.functions.wide import finite_sql, mean_by_place, text_array
 from prodrome.operators.joins import Lookup
-from prodrome.operators.shaping import report_grid
+from prodrome.operators.shaping import with_every
 from prodrome.operators.timelines import Timelines
 from prodrome.storage import join_path, materialize, write_table
 
@@ -36,7 +36,7 @@ def write_graph(timelines: Timelines, output: str) -> PatientCodeGraph:
     )
     code = codes.name(F.col("code_id")).alias("code")
     edges = links.where(F.col("code_id").isNotNull())
-    code_nodes = edges.unionByName(report_grid(timelines.spark, code_id=range(len(codes))), allowMissingColumns=True)
+    code_nodes = with_every(edges, code_id=range(len(codes)))
     tables = {
         "edges": edges.select("eid", code, "n_visits", "first_dt", "last_dt"),
         "patients": links.groupBy("eid", "disease", "class_id").agg(F.count("code_id").alias("n_codes")),

@@ -10,7 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.errors import InputError
 from prodrome.functions.codes import code_ids
 from prodrome.functions.labels import disease_name
 from prodrome.functions.parsing import finite
@@ -59,11 +58,6 @@ class ModelInputs:
 
         return examples.withColumn("static", F.transform("static", z_score))
 
-    def require_layout(self, timelines: Timelines) -> None:
-        """Refuse visits whose feature columns are not those that the model was trained on."""
-        if timelines.codes.codes != self.codes or (self.static and timelines.layout.static != self.static):
-            raise InputError("the visits' feature columns differ from those that the model was trained on")
-
 
 def static_values(timelines: Timelines) -> Column:
     """A visit's static features as one array named ``static``; missing values are null."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from prodrome.models.evaluation import ModelRun
 from prodrome.models.examples import ModelInputs, history_examples
-from prodrome.operators.shaping import report_grid
+from prodrome.operators.shaping import combinations
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines
 from prodrome.reporting import report
 from prodrome.storage import join_path, materialize, read_json, write_json, write_table
@@ -28,7 +28,7 @@ class DiseaseClassifier:
     @classmethod
     def fit(cls, training: DataFrame, inputs: ModelInputs, n_classes: int, penalty: float) -> DiseaseClassifier:
         # One featureless example per class smooths the priors, and keeps a class that training lacks.
-        smoothing = report_grid(training.sparkSession, class_id=range(n_classes)).withColumn(
+        smoothing = combinations(training.sparkSession, class_id=range(n_classes)).withColumn(
             "features", array_to_vector(F.array_repeat(F.lit(0.0), len(inputs.codes) + len(inputs.static)))
         )
         learner = LogisticRegression(

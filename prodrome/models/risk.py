@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodrome.errors import InputError
 from prodrome.functions.codes import code_ids
 from prodrome.functions.wide import number_array
 from prodrome.models.evaluation import ModelRun, publish_scores
@@ -92,8 +93,9 @@ def compare_penalties(
 
 def score_undiagnosed(timelines: Timelines, models: RiskModels) -> DataFrame:
     """Score, by all their codes, everyone who has a valid visit but no valid outcome row."""
-    models.inputs.require_layout(timelines)
     codes = timelines.codes
+    if models.inputs.codes != codes.codes or models.inputs.static:
+        raise InputError("the models were trained on other feature columns than these visits' codes")
     records = timelines.valid_visits.select("eid", codes.packed()).groupBy("eid").agg(codes.merged().alias("code_bits"))
     diagnosed = valid_rows(timelines.outcomes, timelines.spec).select("eid").distinct()
     patients = records.join(diagnosed, "eid", "left_anti").select("eid", code_ids("code_bits").alias("code_ids"))

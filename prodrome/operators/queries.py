@@ -45,8 +45,8 @@ def one_vs_rest_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each patient is in the cohort or out of it."""
-    judged = _dispositions(StudyTables(spark, data_dir)).withColumnRenamed("diagnosis_event_dt", "index_dt")
-    return judged.select("eid", "status", "index_dt", "positive_count", "disease", "first_raw_event_dt")
+    patients = _dispositions(StudyTables(spark, data_dir)).withColumnRenamed("diagnosis_event_dt", "index_dt")
+    return patients.select("eid", "status", "index_dt", "positive_count", "disease", "first_raw_event_dt")
 
 
 def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

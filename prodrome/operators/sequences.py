@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.functions.codes import code_ids
 from prodrome.functions.labels import each_disease
+from prodrome.functions.wide import quoted
 from prodrome.operators.datasets import is_own_disease
 from prodrome.operators.joins import Lookup
 from prodrome.operators.ordering import number_rows
@@ -14,15 +17,17 @@ from prodrome.operators.timelines import Timelines, lead_days
 from prodrome.storage import materialize
 
 
-def visit_sequences(timelines: Timelines, with_diagnosis_day: bool = False) -> DataFrame:
+def visit_sequences(timelines: Timelines, features: Sequence[str] = (), with_diagnosis_day: bool = False) -> DataFrame:
     """Number each patient's model input within each case/control study, one row per visit.
 
+    A row lists its set codes, and carries any ``features`` that are named as columns.
     A case gives their history, on request with the diagnosis day, and a control all their visits.
     The history opens the whole record, so the visits are numbered once and only then copied to the
     studies. They are numbered across the whole table, which lets one patient's visits span many tasks.
     """
-    visits = timelines.visits(timelines.codes.listed().alias("codes"))
-    narrow = visits.select("eid", "event_dt", "codes", "disease", lead_days().alias("lead_days"))
+    carried = [F.col(quoted(name)) for name in features]
+    visits = timelines.visits(timelines.codes.listed().alias("codes"), *carried)
+    narrow = visits.select("eid", "event_dt", "codes", "disease", lead_days().alias("lead_days"), *carried)
     is_case_row = F.col("lead_days") >= (0 if with_diagnosis_day else 1)
     numbered = number_rows(materialize(narrow, "visit-codes"), ["eid", "event_dt", "codes"])
     extents = Lookup.build(
@@ -42,6 +47,7 @@ def visit_sequences(timelines: Timelines, with_diagnosis_day: bool = False) -> D
         "event_dt",
         "codes",
         F.when(is_own_disease(), F.col("n_case_rows")).otherwise(F.col("n_visits")).alias("seq_length"),
+        *carried,
     )
 
 

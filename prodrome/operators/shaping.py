@@ -11,8 +11,8 @@ from prodrome.functions.wide import finite_sql, sum_of, text_array
 from prodrome.layout import VisitLayout
 
 
-def report_grid(spark: SparkSession, **axes: Sequence[str] | Sequence[int]) -> DataFrame:
-    """The lines that a report shows even when the data has nothing for them: one per combination."""
+def combinations(spark: SparkSession, **axes: Sequence[str] | Sequence[int]) -> DataFrame:
+    """A small constant table with one row per combination of the given values."""
     grid = spark.range(1, numPartitions=1)
     for name, values in axes.items():
         kind = "int" if isinstance(values, range) or any(isinstance(value, int) for value in values) else "string"
@@ -20,6 +20,11 @@ def report_grid(spark: SparkSession, **axes: Sequence[str] | Sequence[int]) -> D
     return grid.drop("id")
 
 
+def with_every(rows: DataFrame, **axes: Sequence[str] | Sequence[int]) -> DataFrame:
+    """Add an otherwise null row per combination of values, so that each forms a group even without data."""
+    return rows.unionByName(combinations(rows.sparkSession, **axes), allowMissingColumns=True)
+
+
 def stacked(parts: dict[str, DataFrame], label: str = "source_table") -> DataFrame:
     """The same report on several tables, one below the other, with a leading column that tells them apart."""
     first, *others = (part.select(F.lit(name).alias(label), "*") for name, part in parts.items())

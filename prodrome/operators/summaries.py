@@ -14,7 +14,7 @@ from prodrome.operators import datasets
 from prodrome.operators.cleaning import has_id, valid_rows
 from prodrome.operators.datasets import X_ROW, Y_ROW, is_own_disease, is_record
 from prodrome.operators.ordering import first_rows
-from prodrome.operators.shaping import report_grid
+from prodrome.operators.shaping import with_every
 from prodrome.operators.timelines import Timelines
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
@@ -78,9 +78,8 @@ def record_type_summary(dataset: DataFrame) -> DataFrame:
         .where(F.col("n_rows") > 0)
         .withColumn("disease", F.explode(F.array("disease", F.lit(ALL))))
     )
-    grand_total = report_grid(dataset.sparkSession, disease=[ALL], record_type=[ALL], n_rows=[0])
     return (
-        shares.unionByName(grand_total)
+        with_every(shares, disease=[ALL], record_type=[ALL], n_rows=[0])
         .groupBy("disease", "record_type")
         .agg(F.sum("n_rows").alias("n_rows"), F.count_if(F.col("n_rows") > 0).alias("n_patients"))
     )

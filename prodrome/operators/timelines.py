@@ -20,7 +20,7 @@ from prodrome.operators.datasets import before_diagnosis
 from prodrome.operators.joins import Lookup
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
-# Models are judged on the patients diagnosed from this day on, and learn only from earlier ones.
+# Models are measured on the patients diagnosed from this day on, and learn only from earlier ones.
 HELD_OUT_FROM = datetime.date(2019, 1, 1)
 
 

@@ -1,7 +1,7 @@
 """Keeping a stored cohort and a stored multiclass dataset up to date as late records arrive.
 
 A late visit can admit a patient and a late outcome can relabel or remove one. The store keeps the
-two facts that decide this for everyone, so that only the patients in a delivery are judged again.
+two facts that decide this for everyone, so that only the patients in a delivery are looked at again.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodrome.errors import InputError
 from prodrome.operators import cohort
 from prodrome.operators.cleaning import ranked_delivery
 from prodrome.operators.datasets import multiclass_rows, up_to_diagnosis
@@ -67,7 +68,7 @@ class CohortStore:
         """
         has_dataset = self.dataset.version is not None
         if has_dataset and earlier_visits is None:
-            raise ValueError("this store holds a dataset, which cannot be refreshed without the earlier visits")
+            raise InputError("this store holds a dataset, which cannot be refreshed without the earlier visits")
         change = self._change(ranked_delivery(outcomes, rank, self.spec), visits)
         if has_dataset:
             self._refresh_dataset(change, earlier_visits, visits)
@@ -90,8 +91,9 @@ class CohortStore:
         )
 
     def _change(self, outcomes: DataFrame, visits: DataFrame) -> CohortChange:
-        delivered = cohort.patient_facts(outcomes, visits, self.spec)
-        known = self.facts.read().toDF("eid", "known_index_row", "known_first_visit")
+        delivered = materialize(cohort.patient_facts(outcomes, visits, self.spec), "delivered-facts")
+        stored = self.facts.read().toDF("eid", "known_index_row", "known_first_visit")
+        known = Lookup.of_stored(delivered.select("eid")).attach(stored, "left_semi")
         merged = delivered.join(known, "eid", "left").withColumns(
             {
                 "index_row": F.least("index_row", "known_index_row"),
@@ -127,6 +129,7 @@ def upsert_cohort(
     new_outcomes: str,
     new_visits: str,
     store: str,
+    rank: int = 1,
     spec: StudySpec = FIBROSIS_STUDY,
 ) -> DataFrame:
     """Merge later outcomes and visits into a stored cohort, and report what this run changed for each patient.
@@ -139,7 +142,7 @@ def upsert_cohort(
     if not stored.exists():
         stored.create(read_outcomes(spark, outcomes, spec), read_visits(spark, visits))
     before = stored.cohort.version
-    stored.apply(*delivery)
+    stored.apply(*delivery, rank=rank)
     return stored.changes_since(before)
 
 
@@ -152,6 +155,7 @@ def refresh_multiclass(
     population: str,
     store: str,
     population_key: str = POPULATION_KEY,
+    rank: int = 1,
     spec: StudySpec = FIBROSIS_STUDY,
 ) -> DataFrame:
     """Bring a stored multiclass dataset up to date by replacing the affected patients' rows, and return it.
@@ -166,6 +170,6 @@ def refresh_multiclass(
     if not stored.exists():
         stored.create(read_outcomes(spark, outcomes, spec), earlier, with_dataset=True)
     elif stored.dataset.version is None:
-        raise ValueError(f"{store} holds a cohort without a dataset; choose a new folder")
-    stored.apply(later_outcomes, later, earlier)
+        raise InputError(f"{store} holds a cohort without a dataset; choose a new folder")
+    stored.apply(later_outcomes, later, earlier, rank)
     return stored.dataset.read()

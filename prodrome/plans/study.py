@@ -15,7 +15,7 @@ from prodrome.functions.wide import quoted, sum_of
 from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import append_outcomes, has_id
 from prodrome.operators.enrichment import POPULATION_KEY, append_visits, in_layout_of
-from prodrome.operators.shaping import report_grid, spread
+from prodrome.operators.shaping import spread, with_every
 from prodrome.plans.case_control import validate_written, write_case_control, write_label_tables
 from prodrome.plans.multiclass import write_multiclass
 from prodrome.reporting import report
@@ -89,7 +89,7 @@ def _inventory(written: DataFrame, dataset: Column, names: list[str]) -> DataFra
     patients = _with_static_count(written).groupBy(dataset.alias("dataset"), "eid")
     return (
         patients.agg(F.count("*").alias("n_rows"), F.sum("n_static_cells").alias("n_static_cells"))
-        .unionByName(report_grid(written.sparkSession, dataset=names), allowMissingColumns=True)
+        .transform(with_every, dataset=names)
         .groupBy("dataset")
         .agg(F.sum("n_rows"), F.count_if(has_id()), F.sum("n_static_cells"))
         .fillna(0)

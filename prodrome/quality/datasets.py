@@ -11,7 +11,7 @@ from prodrome.functions.wide import each_item, text_array
 from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import has_id
 from prodrome.operators.datasets import X_ROW, Y_ROW, is_record
-from prodrome.operators.shaping import report_grid
+from prodrome.operators.shaping import with_every
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
 
@@ -20,10 +20,9 @@ def leaked_codes(dataset: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFr
     leaking = VisitLayout(dataset.columns, spec).leaking
     listed = dataset.select(F.when(has_id(), F.col("eid")).alias("eid"), leaking.listed().alias("codes"))
     hits = listed.select("eid", each_item("codes").alias("code"), F.lit(1).alias("hit"))
-    columns = report_grid(dataset.sparkSession, code=leaking.codes)
     revealed = F.map_from_arrays(text_array(spec.target_codes), text_array(spec.target_codes.values()))
     return (
-        hits.unionByName(columns, allowMissingColumns=True)
+        with_every(hits, code=leaking.codes)
         .groupBy("code")
         .agg(F.count("hit").alias("n_rows"), F.count_distinct("eid").alias("n_patients"))
         .select("code", revealed[F.col("code")].alias("disease"), "n_rows", "n_patients")
@@ -71,9 +70,8 @@ def case_control_summary(
         *(F.sum(name).alias(name) for name in totals),
     )
     is_case, is_control = F.col("n_case_rows") > 0, F.col("n_control_rows") > 0
-    diseases = report_grid(datasets.sparkSession, disease=spec.names)
     return (
-        patients.unionByName(diseases, allowMissingColumns=True)
+        with_every(patients, disease=spec.names)
         .groupBy("disease")
         .agg(
             F.count_if(is_case).alias("n_cases"),

@@ -10,7 +10,7 @@ from prodrome.functions.wide import each_feature, each_item, finite_sql, quoted
 from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import has_id, is_valid, valid_rows, with_numeric_features, with_typed_keys
 from prodrome.operators.joins import Lookup
-from prodrome.operators.shaping import report_grid
+from prodrome.operators.shaping import with_every
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import materialize
 
@@ -73,7 +73,7 @@ def indicator_values(visits: DataFrame) -> DataFrame:
     value = F.col("value")
     kinds = {"n_one": value == 1, "n_null": value.isNull(), "n_other": value != 1}
     counts = (
-        cells.unionByName(report_grid(visits.sparkSession, code=indicators.codes, count=[0]), allowMissingColumns=True)
+        with_every(cells, code=indicators.codes, count=[0])
         .groupBy("code")
         .agg(*(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in kinds.items()))
     )

@@ -20,7 +20,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a larger method, so a stage over many columns is far faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -59,7 +59,7 @@ def _cut(line: Column, end: Column, length: Column) -> Column:
 
 
 class Delivery:
-    """The numbered lines of some CSV files, judged against the names that their headers must have."""
+    """The numbered lines of some CSV files, checked against the names that their headers must have."""
 
     def __init__(self, lines: DataFrame, required: Sequence[str]):
         self.lines = lines
@@ -90,7 +90,7 @@ class Delivery:
             F.sort_array("names"),
             lambda ordered: F.array_distinct(F.filter(ordered, lambda name, i: name == F.get(ordered, i - 1))),
         )
-        judged = named.withColumns(
+        checked = named.withColumns(
             {
                 "layout": F.md5(F.array_join("names", ",")),
                 "n_columns": F.size("names"),
@@ -100,7 +100,7 @@ class Delivery:
                 **{f"{key}_place": F.array_position("names", key).cast("int") for key in KEYS},
             }
         )
-        return materialize(judged, "headers")
+        return materialize(checked, "headers")
 
     def header_report(self, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
         """The verdict on each file, and how many target codes its header has."""
@@ -110,7 +110,7 @@ class Delivery:
         )
 
     @cached_property
-    def judged(self) -> DataFrame:
+    def checked(self) -> DataFrame:
         """Every line but the headers, with ``n_cells`` and the ``reason`` to reject it, null if there is none."""
         files = self.headers.select("file_name", "layout", "n_columns", "admitted", "eid_place", "event_dt_place")
         text = F.col("line_text")
@@ -130,13 +130,13 @@ class Delivery:
 
     def rejected(self) -> DataFrame:
         """The lines that cannot be loaded, in full, each with its reason."""
-        return self.judged.where(~F.col("accepted")).select("file_name", "line_no", "reason", "n_cells", "line_text")
+        return self.checked.where(~F.col("accepted")).select("file_name", "line_no", "reason", "n_cells", "line_text")
 
     def accepted(self) -> DataFrame:
         """The accepted lines with their two key cells, which are cut out without splitting the line."""
         cells = {key: _cut(F.col("line_text"), F.col(f"{key}_place"), F.lit(1)) for key in KEYS}
         keys = (F.when(~cell.isin("", "NA"), cell).alias(key) for key, cell in cells.items())
-        return self.judged.where("accepted").select("file_name", "line_no", *keys, "layout", "line_text")
+        return self.checked.where("accepted").select("file_name", "line_no", *keys, "layout", "line_text")
 
     @cached_property
     def value_names(self) -> list[str]:

@@ -1,6 +1,6 @@
 """Text files as a table of numbered lines, ``(file_name, line_no, line_text)``, and back.
 
-Deliveries are archived in this form, and everything that judges or parses them starts from it.
+Deliveries are archived in this form, and everything that checks or parses them starts from it.
 """
 
 from __future__ import annotations

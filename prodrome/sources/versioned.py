@@ -44,11 +44,12 @@ class VersionedTable:
         return commits[-1].version if commits else None
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or the rows as of an earlier version."""
+        """The current rows, or the rows as of an earlier version, with the columns of that version."""
         commits = self._since_snapshot(version)
         if not commits:
             raise FileNotFoundError(f"{self.path} holds no committed version")
-        stored = self.spark.read.parquet(*(self._folder(commit.version) for commit in commits))
+        folders = [self._folder(commit.version) for commit in commits]
+        stored = self.spark.read.schema(self.spark.read.parquet(folders[-1]).schema).parquet(*folders)
         live = stored.where(~F.col(REMOVED))
         if len(commits) > 1:
             changed = stored.where(F.col("_version") > commits[0].version).groupBy(self.key)

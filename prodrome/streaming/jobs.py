@@ -25,9 +25,9 @@ def track_first_visits(arriving_visits: DataFrame, store: StreamStore, spec: Stu
 
 def track_assignments(arriving_outcomes: DataFrame, store: StreamStore, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     """Keep the disease assignments current. An earlier row may relabel a patient, remove them or bring them back."""
-    judged = cohort.with_diagnosis(cohort.index_rows(arriving_outcomes, spec), spec)
+    patients = cohort.with_diagnosis(cohort.index_rows(arriving_outcomes, spec), spec)
     withdrawn = (~cohort.marks_one_disease()).alias(REMOVED)
-    return store.upsert(judged.select(*cohort.ASSIGNMENT_COLUMNS, *file_order(judged), withdrawn))
+    return store.upsert(patients.select(*cohort.ASSIGNMENT_COLUMNS, *file_order(patients), withdrawn))
 
 
 def track_cohort(
@@ -40,8 +40,8 @@ def track_cohort(
     visit_dates = valid_rows(arriving_visits, spec).select("eid", F.col("event_dt").alias("first_raw_event_dt"))
     facts = cohort.merge_facts(cohort.index_candidates(arriving_outcomes, spec), visit_dates)
     # A patient without an outcome was never in the cohort, so there is nothing to remove.
-    judged = cohort.dispositions(facts, spec).where(F.col("status") != "no_outcome")
-    return store.upsert(judged.select(*cohort.COHORT_COLUMNS, (F.col("status") != "eligible").alias(REMOVED)))
+    patients = cohort.dispositions(facts, spec).where(F.col("status") != "no_outcome")
+    return store.upsert(patients.select(*cohort.COHORT_COLUMNS, (F.col("status") != "eligible").alias(REMOVED)))
 
 
 def append_multiclass_rows(

@@ -78,3 +78,14 @@ def test_it_writes_the_graph_and_trains_from_csv(spark, tmp_path):
     assert sorted(codes.collect()) == [(0, "A010", 2), (1, "I421", 1), (2, "K050", 1)]
     saved = json.loads((tmp_path / "models" / "models.json").read_text())
     assert (saved["inputs"]["codes"], saved["inputs"]["static"]) == (["A010", "I421", "K050"], ["31.0.0"])
+
+
+def test_it_screens_later_patients_with_saved_models(spark, tmp_path):
+    outcomes, visits = write_inputs(tmp_path)
+    run("train", model="screening", outcomes=outcomes, visits=visits, output=tmp_path / "models")
+    write_inputs(tmp_path, visits=VISITS.replace("p11", "p12"))
+
+    run("screen", models=tmp_path / "models", outcomes=outcomes, visits=visits, output=tmp_path / "later")
+
+    at_training = spark.read.parquet(str(tmp_path / "models" / "scores")).replace("p11", "p12").collect()
+    assert sorted(spark.read.parquet(str(tmp_path / "later")).collect()) == sorted(at_training) != []

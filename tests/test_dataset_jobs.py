@@ -101,10 +101,14 @@ def test_times_of_day_count_only_on_request(spark, tmp_path):
     assert record_types == {"2010-05-01 00:00:00": "x_row", "2010-05-01 12:00:00": "y_row"}
 
 
-def test_sequences_include_the_diagnosis_day_on_request(spark, tmp_path):
+def test_sequences_include_features_and_the_diagnosis_day_on_request(spark, tmp_path):
     outcomes, visits = write_inputs(tmp_path)
     timelines = Timelines(read_outcomes(spark, outcomes), read_visits(spark, visits))
-    n_rows = dict(visit_sequences(timelines, with_diagnosis_day=True).groupBy("target").count().collect())
+    sequences = visit_sequences(timelines, ["31.0.0"], with_diagnosis_day=True)
+
+    case = sequences.where("target = 'CKD' AND eid = 'p01'").select("seq_no", "codes", "`31.0.0`")
+    assert sorted(case.collect()) == [(1, "A010", 1), (2, "I421", 1), (3, "I421", 1), (4, "", 1)]
+    n_rows = dict(sequences.groupBy("target").count().collect())
     assert n_rows == {target: counts[2] for target, counts in CASE_CONTROL_SUMMARY.items()}
 
 

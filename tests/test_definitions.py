@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from prodrome.catalog import QUERIES
@@ -63,6 +66,12 @@ WITH_SHUFFLE_JOINS = [
     "stream_delivery_report",
 ]
 
+CASES = [
+    *((name, "awkward_study") for name in DEFINED),
+    *((name, "small_study") for name in AT_FULL_WIDTH),
+    *((name, "empty_study") for name in WITHOUT_DATA),
+]
+
 
 def assert_matches_definition(spark, name: str, study: str) -> int:
     expected = run_sql(study, sql_definition(QUERIES[name]))
@@ -70,19 +79,22 @@ def assert_matches_definition(spark, name: str, study: str) -> int:
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_study, name):
-    assert assert_matches_definition(spark, name, awkward_study) > 0
-
-
-@pytest.mark.parametrize("name", AT_FULL_WIDTH)
-def test_at_full_width(spark, small_study, name):
-    assert assert_matches_definition(spark, name, small_study) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, under way. Each is too small to keep the cores busy, so several run at once."""
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, study): pool.submit(assert_matches_definition, spark, name, request.getfixturevalue(study))
+            for name, study in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITHOUT_DATA)
-def test_on_empty_tables(spark, empty_study, name):
-    assert_matches_definition(spark, name, empty_study)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_definition(comparisons, case):
+    n_rows = comparisons[case].result()
+    assert n_rows > 0 or "empty_study" in case
 
 
 @pytest.mark.parametrize("name", WITH_SHUFFLE_JOINS)
