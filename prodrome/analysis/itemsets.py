@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.functions.codes import each_id
 from prodrome.functions.labels import disease_name
 from prodrome.operators.joins import Lookup
 from prodrome.operators.timelines import Timelines
@@ -59,7 +60,7 @@ def frequent_code_sets(
 def _extend_prefixes(holders: DataFrame) -> DataFrame:
     """Move each code that frequently extends a prefix onto it; only the later such codes can follow it."""
     usable = holders.withColumn("rest", F.array_intersect("rest", "extensions.code_id"))
-    return usable.select("*", F.posexplode("rest").alias("place", "code_id")).select(
+    return usable.select("*", each_id("rest", with_place=True).alias("place", "code_id")).select(
         "class_id",
         "n_patients",
         F.array_append("prefix", F.col("code_id")).alias("prefix"),

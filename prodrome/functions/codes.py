@@ -91,12 +91,13 @@ def code_ids(bits: Column | str) -> Column:
     return F.flatten(F.transform(bits, ids_in_word))
 
 
-def each_id(ids: str) -> Column:
-    """A generator of the ids in a column that `code_ids` has just computed.
+def each_id(ids: str, with_place: bool = False) -> Column:
+    """``explode`` or ``posexplode`` for a column of ids that has just been computed.
 
-    From a bare column Spark would infer a filter on its size, and unpack every row twice more for that.
+    From a bare column Spark would infer a filter on its size, and compute the column again for that.
     """
-    return F.explode(F.coalesce(ids, F.array()))
+    every_id = F.slice(ids, 1, F.size(ids))
+    return F.posexplode(every_id) if with_place else F.explode(every_id)
 
 
 def code_count(bits: Column | str) -> Column:

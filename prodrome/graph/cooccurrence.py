@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prodrome.functions.codes import code_ids
+from prodrome.functions.codes import code_ids, each_id
 from prodrome.operators.timelines import Timelines
 from prodrome.storage import materialize
 
@@ -20,7 +20,7 @@ def with_code_pairs(code_sets: DataFrame) -> DataFrame:
     A set cannot outgrow the table's indicator columns, whatever the number of visits behind it,
     and callers add the pairs up within each task, so no more than one row per pair leaves a task.
     """
-    firsts = code_sets.select("*", F.posexplode("code_ids").alias("place", "id_a"))
+    firsts = code_sets.select("*", each_id("code_ids", with_place=True).alias("place", "id_a"))
     return firsts.withColumn("id_b", F.explode(F.slice("code_ids", F.col("place") + 1, F.size("code_ids"))))
 
 

@@ -71,9 +71,10 @@ def build_case_control_from_files(
 def _written_cell_counts(spark: SparkSession, output: str, features: list[str]) -> DataFrame:
     """Read case/control datasets back as text, which is exact since no delivered cell holds a comma."""
     n_static = sum(map(is_static_name, features))
-    values = spark.read.text(output).select("target", F.split("value", ",", 5).alias("values"))
+    lines = spark.read.text(output).where(~F.col("value").startswith("eid,event_dt,"))
+    values = lines.select("target", F.split("value", ",", 5).alias("values"))
     eid, _, y_label, record_type, joined = (F.get("values", place) for place in range(5))
-    return values.where(y_label != "y_label").select(
+    return values.select(
         "target",
         eid.alias("eid"),
         y_label.cast("int").alias("y_label"),

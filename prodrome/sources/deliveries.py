@@ -134,9 +134,11 @@ class Delivery:
 
     def accepted(self) -> DataFrame:
         """The accepted lines with their two key cells, which are cut out without splitting the line."""
-        cells = {key: _cut(F.col("line_text"), F.col(f"{key}_place"), F.lit(1)) for key in KEYS}
-        keys = (F.when(~cell.isin("", "NA"), cell).alias(key) for key, cell in cells.items())
-        return self.checked.where("accepted").select("file_name", "line_no", *keys, "layout", "line_text")
+        cells = F.struct(*(_cut(F.col("line_text"), F.col(f"{key}_place"), F.lit(1)).alias(key) for key in KEYS))
+        # Coming from a generator, the cells are not cut out again by every later filter on them.
+        keyed = self.checked.where("accepted").select("*", F.inline(F.array(cells)))
+        keys = (F.when(~F.col(key).isin("", "NA"), F.col(key)).alias(key) for key in KEYS)
+        return keyed.select("file_name", "line_no", *keys, "layout", "line_text")
 
     @cached_property
     def value_names(self) -> list[str]:

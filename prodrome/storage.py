@@ -79,7 +79,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces earlier output at a path. A path that holds anything else is refused."""
     spark = rows.sparkSession
     file_system, location = _locate(spark, path)
-    n_entries, n_written = (_count(spark, join_path(path, pattern)) for pattern in ("*", _EARLIER_OUTPUT))
+    n_entries, n_written = (count_paths(spark, join_path(path, pattern)) for pattern in ("*", _EARLIER_OUTPUT))
     if file_system.isFile(location) or n_entries > n_written:
         raise InputError(f"{path} holds something other than earlier output; choose a new or empty folder")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -100,10 +100,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or any path that matches a Hadoop glob pattern."""
-    return _count(spark, pattern) > 0
+    return count_paths(spark, pattern) > 0
 
 
-def _count(spark: SparkSession, pattern: str) -> int:
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a Hadoop glob pattern."""
     file_system, location = _locate(spark, pattern)
     return len(file_system.globStatus(location) or ())
 

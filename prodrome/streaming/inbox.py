@@ -7,11 +7,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from prodrome.operators.shaping import count_partitions
+from prodrome.operators.shaping import spread
 from prodrome.sources.csv_files import READ_OPTIONS
-from prodrome.storage import scratch_folder, write_table
+from prodrome.storage import count_paths, join_path, scratch_folder
 
-_SMALLEST_FILE = 8_000
+_SMALL_FILE = 8_000
 
 
 def read_inbox(
@@ -31,8 +31,9 @@ def replay(table: DataFrame, n_deliveries: int = 3) -> DataFrame:
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
     # Each delivery should have a file for every core, unless that makes the files tiny.
-    per_delivery = min(spark.sparkContext.defaultParallelism, table.count() // (n_deliveries * _SMALLEST_FILE) + 1)
-    if count_partitions(table) < n_deliveries * per_delivery:
-        table = table.repartition(n_deliveries * per_delivery)
-    n_files = len(write_table(table, inbox).inputFiles())
+    rows_per_delivery = table.count() // n_deliveries + 1
+    files_per_delivery = min(spark.sparkContext.defaultParallelism, math.ceil(rows_per_delivery / _SMALL_FILE))
+    writer = (spread(table) if files_per_delivery > 1 else table).write.mode("append")
+    writer.option("maxRecordsPerFile", math.ceil(rows_per_delivery / files_per_delivery)).parquet(inbox)
+    n_files = count_paths(spark, join_path(inbox, "part-*"))
     return read_inbox(spark, inbox, table.schema, math.ceil(n_files / n_deliveries))

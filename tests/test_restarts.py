@@ -22,7 +22,7 @@ from prodrome.plans.incremental import CohortStore, refresh_multiclass
 from prodrome.sources import versioned
 from prodrome.sources.tables import StudyTables
 from prodrome.streaming import jobs
-from prodrome.streaming.inbox import read_inbox
+from prodrome.streaming.inbox import read_inbox, replay
 from prodrome.streaming.store import StreamStore
 from tests.comparison import assert_same_rows, run_sql
 from tests.studies import STATIC_COLUMNS, write_awkward_study
@@ -105,6 +105,12 @@ def test_a_stream_repeats_an_unconfirmed_batch_and_keeps_what_it_froze(spark, ta
     assert_same_rows(result, defined_result(tables, name))
 
 
+def test_a_replayed_table_arrives_whole_in_several_deliveries(spark, tables, tmp_path):
+    store = StreamStore(spark, str(tmp_path))
+    assert_same_rows(store.append(replay(tables.outcomes, n_deliveries=4), lambda batch: batch), tables.outcomes)
+    assert len(list(Path(store.result_path).iterdir())) == 4
+
+
 def test_the_enrichment_stream_starts_empty_and_doubles_nothing(spark, tables, tmp_path):
     inbox, store = Inbox(tables, "new_visits", tmp_path), StreamStore(spark, str(tmp_path / "store"))
     static = static_features(tables.population, features=STATIC_COLUMNS)

@@ -30,8 +30,8 @@ N_ROWS = 24_000
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows: DataFrame) -> str:
-        rows.explain()
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -63,6 +63,12 @@ def test_wide_rows_are_scanned_once_and_never_shuffled_or_sent_to_python(spark,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["code_transitions", "code_list_comparison", "code_cooccurrence_edges"])
+def test_no_filter_unpacks_the_codes_again(spark, awkward_study, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, awkward_study), "formatted")
+    assert "bit_count" in plan and not re.search("(?i)condition ?: .*bit_count", plan)
+
+
 def test_a_lookup_is_broadcast_only_while_it_fits(spark, skewed_visits, patients, plan_of):
     with setting(spark, BROADCAST_LIMIT, patients.n_bytes + 1):
         assert "BroadcastHashJoin" in plan_of(patients.attach(skewed_visits))
