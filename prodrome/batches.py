@@ -31,9 +31,10 @@ def multi_hot(ids: pa.ListArray, width: int, dtype: type = np.float64) -> np.nda
     return matrix
 
 
-def dense(values: pa.ListArray, width: int) -> np.ndarray:
-    """Lists of ``width`` numbers as a matrix with one row per list."""
-    return values.flatten().to_numpy().reshape(len(values), width)
+def dense(lists: pa.ListArray) -> np.ndarray:
+    """One or more equally long lists of numbers as a matrix with one row per list."""
+    values = lists.flatten().to_numpy()
+    return values.reshape(len(lists), len(values) // len(lists))
 
 
 def as_lists(matrix: np.ndarray) -> pa.ListArray:

@@ -70,7 +70,7 @@ _OPTIONS = {
     "outcome_schema": {"help": "a Parquet or CSV table with the format and columns of the arriving outcomes"},
     "interval": {"help": "keep running and look for files this often, as in '10 minutes' (default: once)"},
     "name": {"help": "the query; the command 'list' shows them all", "choices": list(QUERIES), "metavar": "NAME"},
-    "data_dir": {"help": "a folder with one <name>.parquet per study table"},
+    "data_dir": {"help": "a folder with one <name>.parquet or <name>.csv per study table"},
 }
 
 

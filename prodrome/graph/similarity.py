@@ -122,13 +122,17 @@ def _topped_up(found: DataFrame, patients: DataFrame, n_neighbours: int) -> Data
     all their codes are compared, and the list is exact.
     """
     complete = found.where(F.size("neighbours") == n_neighbours)
+    short = patients.join(complete, "eid", "left_anti")
+    if short.isEmpty():
+        return _pairs(found)
+
     edges = patients.withColumn("code_id", F.explode("code_ids"))
     rank = F.row_number().over(Window.partitionBy("code_id").orderBy(F.size("code_ids"), "eid"))
     holders = edges.withColumn("rank", rank).where(F.col("rank") <= n_neighbours + 1)
     holders = holders.select("code_id", F.col("eid").alias("neighbour_eid"), F.col("code_ids").alias("their_ids"))
     jaccard = F.size(F.array_intersect("code_ids", "their_ids")) / F.size(F.array_union("code_ids", "their_ids"))
-    short = patients.join(complete, "eid", "left_anti").withColumn("code_id", F.explode("code_ids"))
-    direct = Lookup.build(holders, ["code_id"]).attach(short).select("eid", "neighbour_eid", jaccard.alias("jaccard"))
+    met = Lookup.build(holders, ["code_id"]).attach(short.withColumn("code_id", F.explode("code_ids")))
+    direct = met.select("eid", "neighbour_eid", jaccard.alias("jaccard"))
     partial = _pairs(found.where(F.size("neighbours") < n_neighbours))
     return _pairs(complete.union(_best(direct.union(partial), n_neighbours)))
 

@@ -47,7 +47,7 @@ class GraphSage:
     def forward(self, tensors: Tensors, batch: pa.RecordBatch) -> tuple[np.ndarray, Backward]:
         edges = multi_hot(batch["code_ids"], self.n_codes)
         mean_of_codes = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        inputs = np.hstack([dense(batch["static"], self.n_static), mean_of_codes, np.ones((batch.num_rows, 1))])
+        inputs = np.hstack([dense(batch["static"]), mean_of_codes, np.ones((batch.num_rows, 1))])
 
         codes = np.tanh(tensors["code_self"] + tensors["code_neighbours"] @ tensors["code_from_patients"])
         patients = np.tanh(inputs @ tensors["first_layer"])

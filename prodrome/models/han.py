@@ -84,7 +84,7 @@ class Han:
         """Each patient's embedding along one meta-path. A patient without links keeps their own features."""
         names = ("neighbours", "projection", "nodes", "own_attention", "node_attention")
         neighbours, projection, identities, own_attention, node_attention = (tensors[f"{path}/{n}"] for n in names)
-        static, linked = dense(batch["static"], self.n_static), multi_hot(batch[path], self.meta_paths[path])
+        static, linked = dense(batch["static"]), multi_hot(batch[path], self.meta_paths[path])
 
         own, nodes = static @ projection, identities + neighbours @ projection
         affinity = own @ own_attention + (nodes @ node_attention).mT

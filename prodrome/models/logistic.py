@@ -1,7 +1,4 @@
-"""Many penalised logistic regressions on the same examples, fitted together by Newton's method.
-
-One pass over the examples serves every model, and about seven passes reach the optimum to machine
-precision. MLlib would fit the models one after another, with some hundred passes each.
+"""Penalised logistic regressions, one per disease.
 
 An example has ``code_ids``, ``static`` values and one of ``labels`` per disease: 1, 0, or
 `NO_LABEL` where it is no example for that disease.
@@ -9,24 +6,20 @@ An example has ``code_ids``, ``static`` values and one of ``labels`` per disease
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.batches import dense, multi_hot, send_with_tasks, sigmoid, slices
 from prodrome.functions.codes import sum_of_weights
 from prodrome.functions.wide import number_array
-from prodrome.models.examples import NO_LABEL, label_counts
-from prodrome.models.shards import Shards
+from prodrome.models.examples import NO_LABEL, LabelCount, feature_vector, label_counts
+from prodrome.models.newton import fit_together
+from prodrome.session import run_concurrently
 
-_MAX_PASSES = 100
-_STEP_TOLERANCE = 1e-6
-_ROWS_PER_PRODUCT = 4096
-_HESSIAN_BYTES_PER_TASK = 192 * 2**20
+MAX_HESSIAN_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -54,72 +47,28 @@ def probability(logit: Column) -> Column:
 
 
 def fit_logistic(examples: DataFrame, n_codes: int, n_static: int, penalties: Sequence[float]) -> list[LogisticModel]:
-    """One model per penalty and per disease that has both labels among the stored examples."""
-    counts = label_counts(examples)
-    tasks = [(count, penalty) for count in counts if 0 < count.n_positive < count.n_examples for penalty in penalties]
-    width = n_codes + n_static + 1
-    models_per_fit = max(1, _HESSIAN_BYTES_PER_TASK // (8 * width * width))
-    models = []
-    with Shards(examples.select("eid", "code_ids", "static", "labels"), counts[0].n_rows if counts else 0) as shards:
-        for start in range(0, len(tasks), models_per_fit):
-            group, factors = zip(*tasks[start : start + models_per_fit])
-            objective = _Objective(n_codes, n_static, len(counts), np.array([count.class_id for count in group]))
-            sizes, positives = np.array([(count.n_examples, count.n_positive) for count in group], float).T
-            optima = _minimise(shards, objective, sizes, positives, np.array(factors))
-            for count, penalty, weights in zip(group, factors, optima.tolist()):
-                parts = weights[:n_codes], weights[n_codes:-1], weights[-1]
-                models.append(LogisticModel(count.class_id, penalty, count.n_examples, *parts))
-    return models
-
-
-@dataclass(frozen=True)
-class _Objective:
-    n_codes: int
-    n_static: int
-    n_labels: int
-    class_ids: np.ndarray
-
-    def sums(self, batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
-        """Per model, a shard's Hessian, then its gradient as one more row, then its loss in a last row."""
-        n_models, width = weights.shape
-        total = np.zeros((n_models, width + 2, width))
-        for batch in slices(batches, _ROWS_PER_PRODUCT):
-            codes, static = multi_hot(batch["code_ids"], self.n_codes), dense(batch["static"], self.n_static)
-            inputs = np.hstack([codes, static, np.ones((batch.num_rows, 1))])
-            labels = dense(batch["labels"], self.n_labels).T[self.class_ids]
-            counted, logits = labels != NO_LABEL, weights @ inputs.T
-            chances = sigmoid(logits)
-            # The Hessian only steers the steps, so single precision does not move the optimum.
-            coarse = inputs.astype(np.float32)
-            for model, spread in enumerate(np.sqrt(counted * chances * (1 - chances), dtype=np.float32)):
-                scaled = coarse * spread[:, None]
-                total[model, :width] += scaled.T @ scaled
-            total[:, width] += (counted * (chances - labels)) @ inputs
-            total[:, width + 1, 0] += (counted * (np.logaddexp(0, logits) - labels * logits)).sum(axis=1)
-        return total
-
-
-def _minimise(
-    shards: Shards, objective: _Objective, sizes: np.ndarray, positives: np.ndarray, penalties: np.ndarray
-) -> np.ndarray:
-    """Newton steps from the best constant model. A step that raises a model's objective is halved instead."""
-    width = objective.n_codes + objective.n_static + 1
-    ridge = np.outer(penalties, np.arange(width) < width - 1)
-    best, step = np.zeros_like(ridge), np.zeros_like(ridge)
-    best[:, -1] = np.log(positives / (sizes - positives))
-    lowest_loss = np.full(len(sizes), np.inf)
-    for _ in range(_MAX_PASSES):
-        trial = best - step
-        means = shards.sum(objective.sums, trial, (len(sizes), width + 2, width)) / sizes[:, None, None]
-        loss = means[:, width + 1, 0] + (ridge * trial**2).sum(axis=1)
-        step /= 2
-        for model in np.flatnonzero(loss <= lowest_loss + 1e-12):
-            best[model], lowest_loss[model] = trial[model], loss[model]
-            hessian = means[model, :width] + np.diag(2 * ridge[model])
-            step[model] = np.linalg.solve(hessian, means[model, width] + 2 * ridge[model] * trial[model])
-        if np.abs(step).max() < _STEP_TOLERANCE:
-            return best - step
-    raise RuntimeError(f"logistic regression did not converge in {_MAX_PASSES} passes")
-
-
-send_with_tasks(__name__)
+    """One model per penalty and per disease that has both labels among the stored examples.
+
+    With a few hundred features, Newton's method fits them all in a handful of shared passes. Its
+    cost grows with the square of the width, so wider examples go to MLlib, which needs some hundred
+    cheap passes per model to reach the same optimum.
+    """
+    counts = [count for count in label_counts(examples) if 0 < count.n_positive < count.n_examples]
+    tasks = [(count, penalty) for count in counts for penalty in penalties]
+    if not tasks:
+        return []
+    if 8 * len(tasks) * (n_codes + n_static) ** 2 <= MAX_HESSIAN_BYTES:
+        optima = fit_together(examples, n_codes, n_static, tasks).tolist()
+    else:
+        optima = run_concurrently(examples.sparkSession, lambda task: _fit_alone(examples, n_codes, *task), tasks)
+    return [
+        LogisticModel(count.class_id, penalty, count.n_examples, weights[:n_codes], weights[n_codes:-1], weights[-1])
+        for (count, penalty), weights in zip(tasks, optima)
+    ]
+
+
+def _fit_alone(examples: DataFrame, n_codes: int, count: LabelCount, penalty: float) -> list[float]:
+    label = F.col("labels")[count.class_id]
+    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000)
+    model = learner.fit(examples.where(label != NO_LABEL).select(label.alias("label"), feature_vector(n_codes)))
+    return [*model.coefficients.toArray().tolist(), model.intercept]

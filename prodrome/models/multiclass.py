@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.models.evaluation import ModelRun
-from prodrome.models.examples import ModelInputs, history_examples
+from prodrome.models.examples import ModelInputs, feature_vector, history_examples
 from prodrome.operators.shaping import combinations
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines
 from prodrome.reporting import report
@@ -73,6 +73,4 @@ def train_disease_classifier(
 
 
 def _with_features(examples: DataFrame, inputs: ModelInputs) -> DataFrame:
-    zeros = F.array_repeat(F.lit(0.0), len(inputs.codes))
-    has_code = F.transform(zeros, lambda _, code_id: F.array_contains("code_ids", code_id).cast("double"))
-    return inputs.scale(examples).withColumn("features", array_to_vector(F.concat(has_code, "static")))
+    return inputs.scale(examples).select("*", feature_vector(len(inputs.codes)))

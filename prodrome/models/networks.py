@@ -53,9 +53,14 @@ class Schedule:
     batch_size: int = 128
     min_steps: int = 24
     learning_rate: float = 0.02
-    weight_decay: float = 0.1
+    weight_decay: float = 0.5
     seed: int = 0
 
+    def rates(self, n_batches: int) -> list[float]:
+        """Each epoch's learning rate. Longer shards take smaller steps, so as not to drift too far apart to average."""
+        first = self.learning_rate * min(1.0, math.sqrt(self.min_steps / n_batches))
+        return [first * (1 - epoch / self.n_epochs) for epoch in range(self.n_epochs)]
+
 
 @dataclass(frozen=True)
 class TrainedNetworks:
@@ -123,11 +128,10 @@ def _train(network: Network, training: DataFrame, n_diseases: int, schedule: Sch
         return {**start, **context}
 
     with Shards(training, counts[0].n_rows) as shards:
-        repeats = math.ceil(schedule.min_steps / math.ceil(shards.mean_size / schedule.batch_size))
-        trainer = _ShardTrainer(network, shapes, schedule, repeats)
+        n_batches = math.ceil(shards.mean_size / schedule.batch_size)
+        trainer = _ShardTrainer(network, shapes, schedule, repeats=math.ceil(schedule.min_steps / n_batches))
         weights = trainer.flatten(start)
-        for epoch in range(schedule.n_epochs):
-            rate = schedule.learning_rate * (1 - epoch / schedule.n_epochs)
+        for rate in schedule.rates(n_batches):
             sums = shards.sum(trainer.run_epoch, (weights, context, rate), (n_diseases, weights.shape[1] + 1))
             weights = sums[:, :-1] / sums[:, -1:]
     return {**trainer.unflatten(weights), **context}
@@ -164,7 +168,7 @@ class _ShardTrainer:
 
     def _gradient(self, tensors: Tensors, batch: pa.RecordBatch) -> np.ndarray:
         logits, backward = self.network.forward(tensors, batch)
-        labels = dense(batch["labels"], len(logits)).T[..., None]
+        labels = dense(batch["labels"]).T[..., None]
         d_logits = (labels != NO_LABEL) * (sigmoid(logits + tensors["intercept"]) - labels) / batch.num_rows
         return self.flatten({**backward(d_logits), "intercept": d_logits.sum(axis=1)})
 

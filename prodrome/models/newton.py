@@ -1,0 +1,84 @@
+"""Newton's method for many penalised logistic regressions on the same examples.
+
+One pass over the examples serves every model, and about seven passes reach the optimum.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from prodrome.batches import dense, multi_hot, send_with_tasks, sigmoid, slices
+from prodrome.models.examples import NO_LABEL, LabelCount
+from prodrome.models.shards import Shards
+
+_MAX_PASSES = 100
+_STEP_TOLERANCE = 1e-6
+_ROWS_PER_PRODUCT = 4096
+
+
+def fit_together(
+    examples: DataFrame, n_codes: int, n_static: int, tasks: Sequence[tuple[LabelCount, float]]
+) -> np.ndarray:
+    """For each disease and penalty, a row of the weights of the codes and static values, then the intercept."""
+    counts, penalties = zip(*tasks)
+    objective = _Objective(n_codes, n_static, np.array([count.class_id for count in counts]))
+    sizes, positives = np.array([(count.n_examples, count.n_positive) for count in counts], float).T
+    with Shards(examples.select("eid", "code_ids", "static", "labels"), counts[0].n_rows) as shards:
+        return _minimise(shards, objective, sizes, positives, np.array(penalties))
+
+
+@dataclass(frozen=True)
+class _Objective:
+    n_codes: int
+    n_static: int
+    class_ids: np.ndarray
+
+    def sums(self, batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
+        """Per model, a shard's Hessian, then its gradient as one more row, then its loss in a last row."""
+        n_models, width = weights.shape
+        total = np.zeros((n_models, width + 2, width))
+        for batch in slices(batches, _ROWS_PER_PRODUCT):
+            codes, static = multi_hot(batch["code_ids"], self.n_codes), dense(batch["static"])
+            inputs = np.hstack([codes, static, np.ones((batch.num_rows, 1))])
+            labels = dense(batch["labels"]).T[self.class_ids]
+            counted, logits = labels != NO_LABEL, weights @ inputs.T
+            chances = sigmoid(logits)
+            # The Hessian only steers the steps, so single precision does not move the optimum.
+            coarse = inputs.astype(np.float32)
+            for model, spread in enumerate(np.sqrt(counted * chances * (1 - chances), dtype=np.float32)):
+                scaled = coarse * spread[:, None]
+                total[model, :width] += scaled.T @ scaled
+            total[:, width] += (counted * (chances - labels)) @ inputs
+            total[:, width + 1, 0] += (counted * (np.logaddexp(0, logits) - labels * logits)).sum(axis=1)
+        return total
+
+
+def _minimise(
+    shards: Shards, objective: _Objective, sizes: np.ndarray, positives: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
+    """Newton steps from the best constant model. A step that raises a model's objective is halved instead."""
+    width = objective.n_codes + objective.n_static + 1
+    ridge = np.outer(penalties, np.arange(width) < width - 1)
+    best, step = np.zeros_like(ridge), np.zeros_like(ridge)
+    best[:, -1] = np.log(positives / (sizes - positives))
+    lowest_loss = np.full(len(sizes), np.inf)
+    for _ in range(_MAX_PASSES):
+        trial = best - step
+        means = shards.sum(objective.sums, trial, (len(sizes), width + 2, width)) / sizes[:, None, None]
+        loss = means[:, width + 1, 0] + (ridge * trial**2).sum(axis=1)
+        step /= 2
+        for model in np.flatnonzero(loss <= lowest_loss + 1e-12):
+            best[model], lowest_loss[model] = trial[model], loss[model]
+            hessian = means[model, :width] + np.diag(2 * ridge[model])
+            step[model] = np.linalg.solve(hessian, means[model, width] + 2 * ridge[model] * trial[model])
+        if np.abs(step).max() < _STEP_TOLERANCE:
+            return best - step
+    raise RuntimeError(f"logistic regression did not converge in {_MAX_PASSES} passes")
+
+
+send_with_tasks(__name__)

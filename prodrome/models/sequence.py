@@ -49,7 +49,7 @@ class MinimalGru:
         }
 
     def forward(self, tensors: Tensors, batch: pa.RecordBatch) -> tuple[np.ndarray, Backward]:
-        days, static = multi_hot(batch["days"].flatten(), self.n_codes), dense(batch["static"], self.n_static)
+        days, static = multi_hot(batch["days"].flatten(), self.n_codes), dense(batch["static"])
         lengths = batch["days"].value_lengths().to_numpy()
         patient, last_day = np.repeat(np.arange(batch.num_rows), lengths), np.cumsum(lengths) - 1
         first_day = last_day - lengths + 1

@@ -56,31 +56,36 @@ def append_visits(visits: DataFrame, later: DataFrame) -> DataFrame:
 
 
 class StaticRefresh:
-    """The static values stored on visits, side by side with those of the current population."""
+    """A population's current values of the static features that a merged visit table stores."""
 
-    def __init__(self, visits: DataFrame, population: DataFrame, key: str = POPULATION_KEY):
-        self._columns = visits.columns
-        self._current = {name: f"current_{name}" for name in VisitLayout(visits.columns).static}
-        static = static_features(population, key, list(self._current)).toDF("eid", *self._current.values())
-        self._paired = enrich(visits, static_lookup(static.withColumn("in_population", F.lit(True))))
+    def __init__(self, population: DataFrame, features: Sequence[str], key: str = POPULATION_KEY):
+        self._current = {name: f"current_{name}" for name in features}
+        static = static_features(population, key, features).toDF("eid", *self._current.values())
+        self._static = static_lookup(static.withColumn("in_population", F.lit(True)))
 
-    def refreshed(self) -> DataFrame:
+    def apply(self, visits: DataFrame) -> DataFrame:
         """All visits, with a known patient's static values replaced by the population's, even by null."""
 
         def updated(name: str) -> str:
+            if name not in self._current:
+                return quoted(name)
             return f"if(in_population, {quoted(self._current[name])}, {quoted(name)}) AS {quoted(name)}"
 
-        return self._paired.selectExpr(*(updated(n) if n in self._current else quoted(n) for n in self._columns))
+        return enrich(visits, self._static).selectExpr(*map(updated, visits.columns))
 
-    def changes(self) -> DataFrame:
-        """Per patient and feature, the new value and how many rows change. Missing values are all equal."""
+    def changes(self, visits: DataFrame) -> DataFrame:
+        """Per patient and feature, the new value and how many rows change. Missing values are all equal.
+
+        A patient's visits nearly always agree, so each distinct set of values is compared just once.
+        """
         per_feature = ", ".join(
             f"if({finite_sql(name)} <=> {finite_sql(current)}, NULL,"
             f" struct({text_literal(name)} AS feature, {finite_sql(current)} AS new_value))"
             for name, current in self._current.items()
         )
         differing = F.expr(f"cast(array({per_feature}) AS array<struct<feature: string, new_value: double>>)")
-        changed_cells = self._paired.where("in_population").select("eid", F.inline(F.array_compact(differing)))
-        return changed_cells.groupBy("eid", "feature").agg(
-            F.max("new_value").alias("new_value"), F.count("*").alias("n_rows_changed")
+        variants = enrich(visits.groupBy("eid", *map(quoted, self._current)).count(), self._static)
+        changed = variants.where("in_population").select("eid", "count", F.inline(F.array_compact(differing)))
+        return changed.groupBy("eid", "feature").agg(
+            F.max("new_value").alias("new_value"), F.sum("count").alias("n_rows_changed")
         )

@@ -18,6 +18,8 @@ ROWS_PER_SLICE = "spark.prodrome.hotKeyRowsPerSlice"
 _DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 _DEFAULT_ROWS_PER_SLICE = 25_000
 _SLICES_PER_TASK = 8
+_BYTES_PER_FILTER_WORD = 64
+_MOST_KEYS_PER_FILTER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -28,26 +30,28 @@ class Lookup:
 
     1. The table fits ``spark.prodrome.broadcastLimitBytes`` and is broadcast, so the rows stay put.
     2. The part of it that the rows ask for fits, as with one delivery and a whole population.
-    3. Both sides are shuffled, and every hot key is split over several tasks.
+    3. Both sides are shuffled, and every hot key is split over several tasks. Where rows without a
+       match are not wanted, a Bloom filter of the keys drops most of them before the shuffle.
 
     A session that switches automatic broadcasts off always gets the third.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
+    n_rows: int
     n_bytes: int
 
     @classmethod
     def build(cls, rows: DataFrame, keys: Sequence[str] = ("eid",)) -> Lookup:
         """Compute and store the rows, measuring them as they are written."""
         size = Observation()
-        table = materialize(rows.observe(size, _bytes_in_memory(rows)), "lookup")
-        return cls(table, tuple(keys), size.get["n_bytes"])
+        table = materialize(rows.observe(size, *_measures(rows)), "lookup")
+        return cls(table, tuple(keys), **size.get)
 
     @classmethod
     def of_stored(cls, table: DataFrame, keys: Sequence[str] = ("eid",)) -> Lookup:
         """Measure a table that is read straight from storage and so needs no copy."""
-        return cls(table, tuple(keys), table.agg(_bytes_in_memory(table)).first()["n_bytes"])
+        return cls(table, tuple(keys), **table.agg(*_measures(table)).first().asDict())
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join this table onto the rows; ``how`` is inner, left, left_semi or left_anti."""
@@ -55,11 +59,28 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(self.keys), how)
         demand = Lookup.build(rows.groupBy(*self.keys).agg(F.count("*").alias("_n_rows")), self.keys)
         needed = Lookup.build(demand.attach(self.table, "left_semi"), self.keys) if demand._fits() else self
-        return needed.attach(rows, how) if needed._fits() else needed._attach_in_slices(rows, demand.table, how)
+        if needed._fits():
+            return needed.attach(rows, how)
+        candidates = needed.likely_matches(rows) if how in ("inner", "left_semi") else rows
+        return needed._attach_in_slices(candidates, demand.table, how)
 
     def _fits(self, n_parts: int = 1) -> bool:
         return self.n_bytes < _broadcast_limit(self.table.sparkSession) * n_parts
 
+    def likely_matches(self, rows: DataFrame) -> DataFrame:
+        """Every row whose key is in this table and a few others, found without moving any row.
+
+        Each key sets three bits in one word. There are no more words than can be broadcast.
+        """
+        n_words = min(self.n_rows // 4 + 1, _broadcast_limit(rows.sparkSession) // _BYTES_PER_FILTER_WORD)
+        if self.n_rows >= n_words * _MOST_KEYS_PER_FILTER_WORD:
+            return rows
+        word_no = F.pmod(F.xxhash64(*self.keys), n_words)
+        bits = F.expr(" | ".join(f"shiftleft(1L, hash({', '.join(map(quoted, self.keys))}, {n}))" for n in range(3)))
+        words = self.table.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word"))
+        is_set = (F.col("_word_no") == word_no) & (F.col("_word").bitwiseAND(bits) == bits)
+        return rows.join(F.broadcast(words), is_set, "left_semi")
+
     def _attach_in_slices(self, rows: DataFrame, demand: DataFrame, how: str) -> DataFrame:
         """A shuffle join in which a hot key gets as many slices as its number of rows calls for.
 
@@ -98,12 +119,12 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def _bytes_in_memory(table: DataFrame) -> Column:
-    """Aggregate: a generous estimate of the table's size as a hash relation."""
+def _measures(table: DataFrame) -> tuple[Column, Column]:
+    """Aggregates: the number of rows, and a generous estimate of their size as a hash relation."""
     terms = [f"{48 + 8 * len(table.schema)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             terms.append(f"coalesce(8 + octet_length({quoted(field.name)}), 0)")
         elif isinstance(field.dataType, ArrayType):
             terms.append(f"coalesce(16 + 32 * array_size({quoted(field.name)}), 0)")
-    return F.coalesce(F.sum(sum_of(terms)), F.lit(0)).alias("n_bytes")
+    return F.count("*").alias("n_rows"), F.coalesce(F.sum(sum_of(terms)), F.lit(0)).alias("n_bytes")

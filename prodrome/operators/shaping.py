@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.wide import finite_sql, sum_of, text_array
 from prodrome.layout import VisitLayout
+from prodrome.operators.cleaning import with_numeric_features
 
 
 def combinations(spark: SparkSession, **axes: Sequence[str] | Sequence[int]) -> DataFrame:
@@ -58,4 +59,4 @@ def short_form(rows: DataFrame, *leading: str, with_static: bool = True) -> Data
         weighted = [f"coalesce(abs({value}) * {place}, 0D)" for place, value in enumerate(values, start=1)]
         digest.append(sum_of([f"int({value} IS NOT NULL)" for value in values]).alias("n_static"))
         digest.append(sum_of(weighted).cast("double").alias("static_checksum"))
-    return rows.select(*leading, *digest)
+    return with_numeric_features(rows).select(*leading, *digest)

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.cells import as_standard_csv, count_filled, count_ones, is_one, names_where
 from prodrome.operators import datasets
-from prodrome.operators.cohort import eligible_cohort
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import spread
 from prodrome.plans.case_control import warn_of_ambiguous_patients
-from prodrome.plans.multiclass import report_multiclass
+from prodrome.plans.multiclass import find_cohort, report_multiclass
 from prodrome.quality.datasets import case_control_summary
 from prodrome.reporting import report
 from prodrome.session import run_together
@@ -35,11 +34,11 @@ def build_multiclass_from_files(
     """
     require_apart(spark, output, outcomes, visits)
     study = _DeliveredStudy(spark, outcomes, visits, spec)
-    cohort = Lookup.build(eligible_cohort(study.outcomes, study.visit_lines, spec))
+    assigned, cohort = find_cohort(study.outcomes, study.visit_lines, spec)
     rows = study.with_features(datasets.multiclass_rows(study.visit_lines, cohort, spec))
     leading = [*datasets.MULTICLASS_COLUMNS, *spec.names]
     write_joined_csv(rows.select(*leading, "joined"), storable_names(study.features, leading), output)
-    run_together(spark, lambda: study.quarantine(output), lambda: report_multiclass(cohort.table, rows))
+    run_together(spark, lambda: study.quarantine(output), lambda: report_multiclass(assigned, rows, spec))
 
     indicator_names = [None if is_static_name(name) else name for name in study.features]
     return rows.select(
@@ -71,7 +70,7 @@ def build_case_control_from_files(
 def _written_cell_counts(spark: SparkSession, output: str, features: list[str]) -> DataFrame:
     """Read case/control datasets back as text, which is exact since no delivered cell holds a comma."""
     n_static = sum(map(is_static_name, features))
-    lines = spark.read.text(output).where(~F.col("value").startswith("eid,event_dt,"))
+    lines = spark.read.text(output, lineSep="\n").where(~F.col("value").startswith("eid,event_dt,"))
     values = lines.select("target", F.split("value", ",", 5).alias("values"))
     eid, _, y_label, record_type, joined = (F.get("values", place) for place in range(5))
     return values.select(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prodrome.layout import VisitLayout
 from prodrome.operators.cleaning import with_numeric_features
 from prodrome.operators.enrichment import POPULATION_KEY, StaticRefresh, enrich, static_features, static_lookup
 from prodrome.operators.shaping import spread
@@ -49,7 +50,7 @@ def refresh_static_features(
 ) -> DataFrame:
     """Write a merged visit table anew, as Parquet, with the population's current values. Returns what changed."""
     require_apart(spark, output, visits, population)
-    stored = with_numeric_features(spread(read_visits(spark, visits)))
-    refresh = StaticRefresh(stored, with_numeric_features(read_table(spark, population)), population_key)
-    write_table(refresh.refreshed(), output)
-    return refresh.changes()
+    stored, current = (with_numeric_features(t) for t in (read_visits(spark, visits), read_table(spark, population)))
+    refresh = StaticRefresh(current, VisitLayout(stored.columns).static, population_key)
+    write_table(refresh.apply(spread(stored)), output)
+    return refresh.changes(stored)

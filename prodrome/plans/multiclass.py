@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from prodrome.operators.cohort import eligible_cohort
+from prodrome.layout import VisitLayout
+from prodrome.operators.cohort import assigned_with_first_visit
 from prodrome.operators.datasets import multiclass_rows
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import spread
-from prodrome.operators.summaries import record_type_summary
+from prodrome.operators.summaries import class_counts, record_type_summary
 from prodrome.reporting import report
 from prodrome.session import run_together
 from prodrome.sources.csv_files import write_csv
@@ -19,6 +20,8 @@ from prodrome.sources.tables import read_inputs
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import require_apart
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MulticlassRun:
@@ -44,16 +47,23 @@ def write_multiclass(
     outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec = FIBROSIS_STUDY
 ) -> MulticlassRun:
     """`build_multiclass` for tables that are already open."""
-    cohort = Lookup.build(eligible_cohort(outcomes, visits, spec))
+    assigned, cohort = find_cohort(outcomes, visits, spec)
     dataset = write_csv(spread(multiclass_rows(visits, cohort, spec), visits), output)
-    return MulticlassRun(dataset, *report_multiclass(cohort.table, dataset))
+    layout = VisitLayout(visits.columns, spec)
+    log.info("Kept %d features and removed the target codes [%s]", len(layout.features), ",".join(layout.leaking.codes))
+    return MulticlassRun(dataset, *report_multiclass(assigned, dataset, spec))
+
+
+def find_cohort(outcomes: DataFrame, visits: DataFrame, spec: StudySpec) -> tuple[DataFrame, Lookup]:
+    """All assigned patients as a stored table, and the eligible ones among them, ready to be joined."""
+    assigned = Lookup.build(assigned_with_first_visit(outcomes, visits, spec))
+    return assigned.table, replace(assigned, table=assigned.table.where("eligible").drop("eligible"))
 
 
-def report_multiclass(cohort: DataFrame, dataset: DataFrame) -> list[DataFrame]:
-    """Report the eligible patients per disease, and the dataset's rows and patients per record type."""
-    per_disease = cohort.groupBy("disease").agg(F.count("*").alias("n_patients"))
+def report_multiclass(assigned: DataFrame, dataset: DataFrame, spec: StudySpec) -> list[DataFrame]:
+    """Report the assigned and eligible patients per disease, and the dataset's rows and patients per record type."""
     return run_together(
-        cohort.sparkSession,
-        lambda: report("Eligible patients", per_disease),
+        dataset.sparkSession,
+        lambda: report("Patients per disease", class_counts(assigned, spec).drop("row_no")),
         lambda: report("Multiclass dataset", record_type_summary(dataset)),
     )

@@ -8,12 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.layout import KEYS, flag_sources, require_columns
-from prodrome.operators.cleaning import trim_column_names
+from prodrome.operators.cleaning import trim_column_names, with_numeric_features
 from prodrome.operators.timelines import Timelines
 from prodrome.sources.csv_files import scan_csv
 from prodrome.sources.lines import unpack_lines
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
-from prodrome.storage import join_path, scratch_folder
+from prodrome.storage import exists, join_path, scratch_folder
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
@@ -56,17 +56,18 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 class StudyTables:
-    """A folder with one ``<name>.parquet`` per table. Each is opened when it is first used."""
+    """A folder with one ``<name>.parquet`` or ``<name>.csv`` per table. Each is opened when it is first used."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def path(self, name: str) -> str:
-        return join_path(self.folder, f"{name}.parquet")
+        as_parquet, as_csv = (join_path(self.folder, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
+        return as_csv if not exists(self.spark, as_parquet) and exists(self.spark, as_csv) else as_parquet
 
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name))
+    def table(self, name: str, required: Iterable[str] = ()) -> DataFrame:
+        return with_numeric_features(read_table(self.spark, self.path(name), required))
 
     def unpacked(self, name: str) -> str:
         """Restore an archive of delivered lines as files, in a scratch folder whose path is returned."""
@@ -77,12 +78,12 @@ class StudyTables:
     @cached_property
     def visits(self) -> DataFrame:
         """Coded visits, merged with static features."""
-        return read_visits(self.spark, self.path("visits"))
+        return self.table("visits", KEYS)
 
     @cached_property
     def new_visits(self) -> DataFrame:
         """Later deliveries of visits, without static features."""
-        return read_visits(self.spark, self.path("new_visits"))
+        return self.table("new_visits", KEYS)
 
     @cached_property
     def outcomes(self) -> DataFrame:

@@ -42,6 +42,16 @@ def test_it_lists_and_runs_queries(spark, awkward_study, capsys):
     assert "cohort_attrition" in printed and "with_history" in printed
 
 
+def test_it_runs_queries_on_a_folder_of_csv_files(spark, tmp_path):
+    (tmp_path / "study").mkdir()
+    write_inputs(tmp_path / "study", visits=VISITS.replace("p01,2008-01-01,1,", "p01,2008-01-01,1.0,"))
+
+    run("query", name="dataset_preview", data_dir=tmp_path / "study", output=tmp_path / "preview")
+
+    preview = spark.read.parquet(str(tmp_path / "preview")).orderBy("row_no")
+    assert [row["codes"] for row in preview.take(4)] == ["A010", "I421", "I421", ""]
+
+
 def test_it_labels_visits_that_arrive_as_csv(spark, tmp_path):
     outcomes, visits = write_inputs(tmp_path)
     (tmp_path / "inbox").mkdir()

@@ -37,7 +37,9 @@ def test_multiclass_job_writes_the_worked_example_and_reports_on_it(spark, tmp_p
     assert read_output(tmp_path / "out") == (MULTICLASS_HEADER, MULTICLASS_LINES)
     assert feature_columns(run.dataset) == ["A010", "I421", "K050", "31.0.0"]
     diseases = ["CKD", "Crohns_Disease", "Fibrosis_of_Skin", "Pulmonary_fibrosis"]
-    assert dict(run.patients_per_disease.collect()) == dict.fromkeys(diseases, 1)
+    assert sorted(run.patients_per_disease.collect(), key=lambda row: row["class_id"]) == [
+        (name, class_id, 1, int(name in diseases)) for class_id, name in enumerate(FIBROSIS_STUDY.names)
+    ]
     totals = run.record_types.where("disease = 'all'").drop("disease").collect()
     assert sorted(map(tuple, totals)) == [("all", 10, 4), ("x_row", 6, 4), ("y_row", 4, 3)]
 

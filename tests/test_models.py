@@ -12,7 +12,7 @@ import pytest
 
 from prodrome import FIBROSIS_STUDY, InputError
 from prodrome.catalog import QUERIES
-from prodrome.models import risk
+from prodrome.models import logistic, risk
 from prodrome.models.graphsage import GraphSage, train_graphsage_models
 from prodrome.models.han import Han, train_han_models
 from prodrome.models.sequence import MinimalGru, train_sequence_models
@@ -82,6 +82,15 @@ def test_code_coefficients_are_the_penalised_optimum(spark, study):
     assert found == pytest.approx(expected, rel=1e-8)
 
 
+def test_the_solver_for_wide_tables_finds_the_same_optimum(spark, awkward_study, monkeypatch):
+    def odds_factors() -> dict:
+        return {row[:2]: row[2] for row in QUERIES["code_risk_coefficients"](spark, awkward_study).collect()}
+
+    by_newton = odds_factors()
+    monkeypatch.setattr(logistic, "MAX_HESSIAN_BYTES", 0)
+    assert odds_factors() == pytest.approx(by_newton, rel=1e-5)
+
+
 def test_penalties_are_compared_on_later_patients(spark, study):
     data, expected = Histories(study), {}
     earlier, later = ~data.held_out, data.held_out

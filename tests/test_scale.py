@@ -73,7 +73,10 @@ def test_a_lookup_is_broadcast_only_while_it_fits(spark, skewed_visits, patients
     with setting(spark, BROADCAST_LIMIT, patients.n_bytes + 1):
         assert "BroadcastHashJoin" in plan_of(patients.attach(skewed_visits))
     with setting(spark, BROADCAST_LIMIT, patients.n_bytes - 1):
-        assert "Broadcast" not in plan_of(patients.attach(skewed_visits))
+        assert "Broadcast" not in plan_of(patients.attach(skewed_visits, "left"))
+        inner = plan_of(patients.attach(skewed_visits))
+    assert "ShuffledHashJoin [eid" in inner
+    assert inner.count("BroadcastExchange") == 1 and re.search(r"BroadcastHashJoin .*\[_word_no.*LeftSemi", inner)
 
 
 def test_of_a_large_lookup_the_part_that_a_delivery_needs_is_broadcast(spark, skewed_visits, patients, plan_of):
@@ -84,6 +87,14 @@ def test_of_a_large_lookup_the_part_that_a_delivery_needs_is_broadcast(spark, sk
     assert_same_rows(joined, delivery.join(patients.table, "eid", "left"))
 
 
+def test_rows_of_other_patients_are_dropped_before_a_shuffle(spark, patients):
+    visits = spark.range(N_ROWS, numPartitions=4).selectExpr("string(id % 10000) AS eid")
+    expected = visits.join(patients.table, "eid")
+    with setting(spark, BROADCAST_LIMIT, patients.n_bytes // 10):
+        assert_same_rows(patients.attach(visits), expected)
+        assert patients.likely_matches(visits).count() < expected.count() + N_ROWS / 10
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_slicing_hot_keys_changes_no_row(skewed_visits, patients, without_broadcasts, how):
     assert_same_rows(patients.attach(skewed_visits, how), skewed_visits.join(patients.table, "eid", how))
