@@ -52,6 +52,6 @@ def unparsed(cells: str, parse: Callable[[Column], Column], names: Iterable[str]
 
 
 def as_standard_csv(joined: Column) -> Column:
-    """Quote the cells that hold a quotation mark, which meant nothing in the delivery but would to a CSV reader."""
-    quoted = F.regexp_replace(F.replace(joined, F.lit('"'), F.lit('""')), '(?<![^,])[^,"]*+"[^,]*+', '"$0"')
-    return F.when(joined.contains('"'), quoted).otherwise(joined)
+    """Quote the cells with a quotation mark or carriage return, which a CSV reader would not take literally."""
+    quoted = F.regexp_replace(F.replace(joined, F.lit('"'), F.lit('""')), r'(?<![^,])[^,"\r]*+["\r][^,]*+', '"$0"')
+    return F.when(joined.contains('"') | joined.contains("\r"), quoted).otherwise(joined)

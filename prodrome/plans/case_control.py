@@ -56,7 +56,7 @@ def write_case_control(outcomes: DataFrame, visits: DataFrame, output: str, spec
     )
     assigned = spread(datasets.visits_with_roles(visits, roles, spec), visits)
     rows, layout = datasets.route_to_targets(assigned, spec), VisitLayout(visits.columns, spec)
-    if layout.other or not roles.table.where(F.col("eid").contains("\n")).isEmpty():
+    if layout.other or not roles.table.where(F.col("eid").rlike(r"[\r\n]")).isEmpty():
         return csv_files.write_csv(rows, output, spec.names)
 
     # Without free text no value has a line break, so a visit's features can be spelled once for all its copies.

@@ -70,7 +70,8 @@ def build_case_control_from_files(
 def _written_cell_counts(spark: SparkSession, output: str, features: list[str]) -> DataFrame:
     """Read case/control datasets back as text, which is exact since no delivered cell holds a comma."""
     n_static = sum(map(is_static_name, features))
-    lines = spark.read.text(output, lineSep="\n").where(~F.col("value").startswith("eid,event_dt,"))
+    is_record = (F.col("value") != "") & ~F.col("value").startswith("eid,event_dt,")
+    lines = spark.read.text(output, lineSep="\n").where(is_record)
     values = lines.select("target", F.split("value", ",", 5).alias("values"))
     eid, _, y_label, record_type, joined = (F.get("values", place) for place in range(5))
     return values.select(

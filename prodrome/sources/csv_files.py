@@ -28,8 +28,9 @@ READ_OPTIONS = {**_DIALECT, "nullValue": "NA", "emptyValue": "NA", "enforceSchem
 # With a null token that no cell holds, the reader can tell an empty text ("") from a null (nothing).
 _UNUSED_NULL_TOKEN = "\x00null\x00"
 
-# No line holds this separator or comment mark, so the writer copies a column of lines without quoting any.
-_VERBATIM = {**_DIALECT, "sep": "\n\n", "comment": "\n", "quote": "", "escapeQuotes": False}
+# No line holds a line feed. With that as every special character, the writer copies a column of lines
+# as it is, except that it puts blank lines, which readers skip, around one with a carriage return.
+_VERBATIM = {**_DIALECT, **dict.fromkeys(["sep", "comment", "quote", "escape"], "\n"), "escapeQuotes": False}
 
 # About 100 MB, so that a part can be read back by one task.
 _CELLS_PER_FILE = 40_000_000
@@ -99,12 +100,12 @@ def csv_text(names: Sequence[str]) -> Column:
 def write_joined_csv(rows: DataFrame, names: Sequence[str], path: str, targets: Sequence[str] = ()) -> None:
     """`write_csv` for rows whose last column, ``joined``, already is the CSV text of the named columns.
 
-    Copying a text is several times cheaper than spelling out its values. A line break in a value is an error.
+    Copying a text is several times cheaper than spelling out its values. A line feed in a value is an error.
     """
     partition = ["target"] if targets else []
     leading = rows.drop(*partition, "joined").columns
     line = F.concat_ws(",", csv_text(leading), *(["joined"] if names else []))
-    unbroken = F.expr("if(contains(line, '\\n'), raise_error('a value holds a line break'), line)")
+    unbroken = F.expr("if(contains(line, '\\n'), raise_error('a value holds a line feed'), line)")
     # The one column is named after the whole header, which the writer then puts at the top of every part.
     header = ",".join(_quoted_if_needed(name) for name in [*leading, *names])
     lines = rows.select(*partition, line.alias("line")).select(*partition, unbroken.alias(header))
@@ -112,7 +113,7 @@ def write_joined_csv(rows: DataFrame, names: Sequence[str], path: str, targets:
 
 
 def _quoted_if_needed(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"' if '"' in name else name
+    return '"' + name.replace('"', '""') + '"' if '"' in name or "\r" in name else name
 
 
 def _write(rows: DataFrame, path: str, targets: Sequence[str], options: dict[str, object]) -> None:

@@ -33,7 +33,7 @@ ODD_DATES = [
 ]
 ODD_FLAGS = [
     *(None, "", "NA", "yes", "inf", "nan", "1.0", " 1 ", "+1", "1.", ".9", "1.9", "-0.9", "-1", "2", "1e0", "10E-1"),
-    *("1f", "1d", "0x1", "\t1", "1e400", "2147483647", "2147483648", "-2147483648", "\N{FULLWIDTH DIGIT ONE}"),
+    *("1f", "1d", "0x1", "\t1", "1\r", "1e400", "2147483647", "2147483648", "-2147483648", "\N{FULLWIDTH DIGIT ONE}"),
 ]
 ODD_NUMBERS = [None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0, -1.0, -7.0, 0.1, 1e-7, 12345678.9]
 

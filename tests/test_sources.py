@@ -12,7 +12,7 @@ from prodrome.functions.cells import as_standard_csv
 from prodrome.operators.cohort import assign_disease
 from prodrome.plans.loading import load_visit_files
 from prodrome.session import setting
-from prodrome.sources.csv_files import scan_csv, write_csv, write_joined_csv
+from prodrome.sources.csv_files import csv_text, read_written_csv, scan_csv, write_csv, write_joined_csv
 from prodrome.sources.deliveries import QUARANTINE, Delivery
 from prodrome.sources.lines import read_lines, unpack_lines
 from prodrome.sources.tables import read_outcomes
@@ -115,6 +115,21 @@ def test_joined_text_is_written_as_standard_csv(spark, tmp_path):
     assert read_output(tmp_path) == ('eid,A1,31.0.0,the "note",`', ['"7, 1,,say "x",#', "#8,,,,"])
 
 
+def test_features_spelled_once_are_written_like_columns(spark, tmp_path):
+    ids = [eid for eid in (*ODD_IDS, "\0", "a\0", "\r") if "\n" not in eid]
+    table = spark.createDataFrame([(eid, None, n) for eid in ids for n in ODD_NUMBERS], "eid string, A1 byte, v double")
+
+    write_csv(table, str(tmp_path / "columns"))
+    write_joined_csv(table.select("eid", csv_text(["A1", "v"])), ["A1", "v"], str(tmp_path / "joined"))
+
+    def records(folder: str) -> list[bytes]:
+        parts = (tmp_path / folder).glob("part-*")
+        return sorted(line for part in parts for line in part.read_bytes().split(b"\n") if line)
+
+    assert records("joined") == records("columns")
+    assert_same_rows(read_written_csv(spark, str(tmp_path / "joined"), table.schema), table)
+
+
 def test_loading_types_every_column_loses_no_text_and_names_refused_files(spark, tmp_path, caplog):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()
