@@ -58,6 +58,7 @@ _OPTIONS = {
     "population_key": {"help": "the population's id column (default: %(default)s)"},
     "features": {"help": "the population columns to merge (default: all)", "nargs": "+"},
     "output": {"help": "the folder to write; earlier output in it is replaced"},
+    "folder": {"help": "the output folder of an earlier case/control job"},
     "store": {"help": "the folder that keeps the result between runs"},
     "spec": {"help": "a JSON file with the study's diseases (default: seven fibrotic ones)", "type": _read_spec},
     "rank": {"help": "the delivery's place among all; on a date tie the lower one wins (default: 1)", "type": int},
@@ -179,6 +180,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 _COMMANDS: dict[str, Callable[..., object]] = {
     "multiclass": multiclass.build_multiclass,
     "case-control": case_control.build_case_control,
+    "audit-case-control": case_control.audit_case_control,
     "label-tables": case_control.build_label_tables,
     "enrich": enrichment.enrich_visits,
     "study": study.rebuild_study,
@@ -202,6 +204,7 @@ _COMMANDS: dict[str, Callable[..., object]] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="prodrome", description="Cohorts and training sets from patient records.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in _COMMANDS.items():
@@ -214,6 +217,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Unfit input ends it with a message instead of a traceback."""
     options = vars(build_parser().parse_args(argv))
     command = options.pop("command")
     if command == "list":

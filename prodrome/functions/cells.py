@@ -25,6 +25,7 @@ def indicator_value(cell: Column) -> Column:
 
 
 def count_filled(cells: Column | str) -> Column:
+    """How many cells are not null."""
     return F.size(F.array_remove(cells, ""))
 
 

@@ -21,6 +21,7 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str | None) -> str:
+    """A text as a SQL literal. A dollar sign is escaped so that Spark substitutes no variable."""
     if text is None:
         return "NULL"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -134,6 +134,8 @@ def scores_per_target(scored: DataFrame, spec: StudySpec) -> DataFrame:
 
 
 class LabelCount(NamedTuple):
+    """Of all rows, how many are one disease's examples, and how many of those are positive."""
+
     class_id: int
     n_rows: int
     n_examples: int

@@ -43,6 +43,7 @@ class LogisticModel:
 
 
 def probability(logit: Column) -> Column:
+    """The logistic function."""
     return 1 / (1 + F.exp(-logit))
 
 

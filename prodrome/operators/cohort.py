@@ -47,6 +47,7 @@ def with_diagnosis(index: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFr
 
 
 def marks_one_disease() -> Column:
+    """Whether an index row assigns its patient."""
     return F.col("positive_count") == 1
 
 

@@ -38,22 +38,27 @@ ROLE_COLUMNS = ("diagnosis_event_dt", "disease", "eligible")
 
 
 def before_diagnosis() -> Column:
+    """Whether a visit is history."""
     return F.col("event_dt") < F.col("diagnosis_event_dt")
 
 
 def on_diagnosis_day() -> Column:
+    """Whether a visit is a diagnosis visit."""
     return F.col("event_dt") == F.col("diagnosis_event_dt")
 
 
 def up_to_diagnosis() -> Column:
+    """Whether a visit belongs among a case's rows."""
     return F.col("event_dt") <= F.col("diagnosis_event_dt")
 
 
 def is_own_disease() -> Column:
+    """Whether a row is for the study of its patient's own disease."""
     return F.col("target") == F.col("disease")
 
 
 def is_record(record_type: str) -> Column:
+    """Whether a dataset row has the given record type."""
     return F.col("record_type") == record_type
 
 

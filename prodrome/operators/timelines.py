@@ -25,6 +25,7 @@ HELD_OUT_FROM = datetime.date(2019, 1, 1)
 
 
 def is_held_out(held_out_from: datetime.date = HELD_OUT_FROM) -> Column:
+    """Whether a patient was diagnosed too late to be learned from."""
     return F.col("diagnosis_event_dt") >= F.lit(held_out_from.isoformat()).cast("date")
 
 

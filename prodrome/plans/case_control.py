@@ -8,13 +8,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from prodrome.layout import KEYS, VisitLayout
+from prodrome.layout import KEYS, VisitLayout, require_columns
 from prodrome.operators import datasets
 from prodrome.operators.cohort import ASSIGNMENT_COLUMNS, assign_disease
 from prodrome.operators.joins import Lookup
+from prodrome.operators.ordering import first_rows
 from prodrome.operators.shaping import spread
-from prodrome.quality.datasets import validate_case_control
+from prodrome.quality.datasets import label_overlap, validate_case_control
 from prodrome.quality.labels import ambiguous_patients
 from prodrome.reporting import report
 from prodrome.session import run_concurrently, run_together
@@ -76,7 +78,20 @@ def validate_written(written: DataFrame, output: str, spec: StudySpec, totals: S
     return report("Case/control datasets", validate_case_control(written, headers, spec, totals))
 
 
+def audit_case_control(spark: SparkSession, folder: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
+    """Validate case/control datasets that were written earlier and may have been added to since."""
+    names = csv_files.header_names(spark, folder)
+    require_columns(names, datasets.CASE_CONTROL_COLUMNS[1:], folder)
+    schema = StructType([StructField(name, StringType()) for name in [*names, "target"]])
+    written = csv_files.read_written_csv(spark, folder, schema)
+    verdicts = validate_written(written, folder, spec)
+    if not verdicts.where(F.col("n_both_labels") > 0).isEmpty():
+        report("The first patients with both labels", first_rows(label_overlap(written), ["target", "eid"], 20))
+    return verdicts
+
+
 def warn_of_ambiguous_patients(outcomes: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> None:
+    """Log how many patients are in no dataset for having several first diseases."""
     n_skipped = ambiguous_patients(outcomes, spec).count()
     if n_skipped:
         log.warning("Skipped %d patients whose earliest outcome row marks several diseases", n_skipped)

@@ -23,6 +23,7 @@ _short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=N
 
 
 def join_path(folder: str, *names: str) -> str:
+    """Join with slashes, leaving a scheme such as ``s3a://`` intact."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 

@@ -12,7 +12,7 @@ from prodrome.operators.datasets import feature_columns
 from prodrome.operators.sequences import visit_sequences
 from prodrome.operators.timelines import Timelines
 from prodrome.plans import deliveries, loading
-from prodrome.plans.case_control import build_case_control, build_label_tables
+from prodrome.plans.case_control import audit_case_control, build_case_control, build_label_tables
 from prodrome.plans.enrichment import enrich_visits, refresh_static_features
 from prodrome.plans.multiclass import build_multiclass
 from prodrome.session import setting
@@ -133,6 +133,18 @@ def test_case_control_job_writes_validates_and_warns(spark, tmp_path, caplog):
     ]
 
 
+def test_an_audit_names_a_patient_whom_an_appended_file_gave_both_labels(spark, tmp_path, caplog):
+    build_case_control(spark, *write_inputs(tmp_path), str(tmp_path / "out"))
+    appended = f"{CASE_CONTROL_HEADER}\np01,2008-01-01,0,control,1,0,0,1\n"
+    (tmp_path / "out" / "target=CKD" / "part-appended.csv").write_text(appended)
+
+    with caplog.at_level(logging.INFO, logger="prodrome"):
+        verdicts = audit_case_control(spark, str(tmp_path / "out"))
+
+    assert verdicts.where("n_both_labels > 0").select("disease", "passed").collect() == [("CKD", False)]
+    assert "p01" in caplog.text.partition("patients with both labels")[2]
+
+
 def test_a_dataset_that_has_become_empty_keeps_no_old_rows(spark, tmp_path):
     build_case_control(spark, *write_inputs(tmp_path), str(tmp_path / "out"))
     one_patient_without_history = OUTCOMES.splitlines()[0] + "\np02,2011-03-03,0,0,1,0,0,0,0\n"
