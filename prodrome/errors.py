@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """A table or path is unfit for the job, and nothing has been written."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative method reached its limit before its result was good enough to return."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
@@ -92,10 +92,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, parquet_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once, into a scratch table. Unlike a cache, it outlives any executor."""
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").options(**(parquet_options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
