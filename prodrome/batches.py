@@ -23,12 +23,53 @@ def slices(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Reco
             yield batch.slice(start, end - start)
 
 
-def multi_hot(ids: pa.ListArray, width: int, dtype: type = np.float64) -> np.ndarray:
-    """Lists of ids as a matrix with one row per list, holding 1 at each id."""
-    matrix = np.zeros((len(ids), width), dtype)
-    rows = np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy())
-    matrix[rows, ids.flatten().to_numpy()] = 1
-    return matrix
+def slices_by_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """All rows in order, with each batch halved until a part has at most ``max_bytes`` or is one row."""
+    for batch in batches:
+        if batch.num_rows > 1 and batch.nbytes > max_bytes:
+            yield from slices_by_size([batch[: batch.num_rows // 2], batch[batch.num_rows // 2 :]], max_bytes)
+        elif batch.num_rows:
+            yield batch
+
+
+class Links:
+    """Lists of ids as a sparse 0/1 matrix with a row per list. A product costs only the ids that are there.
+
+    The other operand is a matrix, or a stack of them along leading axes.
+    """
+
+    def __init__(self, lists: pa.ListArray, n_ids: int):
+        self.n_ids = n_ids
+        self.ids = lists.flatten().to_numpy()
+        self.lengths = lists.value_lengths().to_numpy()
+        self.rows = np.repeat(np.arange(len(lists)), self.lengths)
+
+    def of_id(self, per_id: np.ndarray) -> np.ndarray:
+        """For each link, the values of its id."""
+        return per_id.take(self.ids, axis=-2)
+
+    def of_row(self, per_row: np.ndarray) -> np.ndarray:
+        """For each link, the values of its row."""
+        return per_row.take(self.rows, axis=-2)
+
+    def sum_by_row(self, per_link: np.ndarray) -> np.ndarray:
+        return _sum_runs(per_link, self.lengths)
+
+    def sum_by_id(self, per_link: np.ndarray) -> np.ndarray:
+        in_id_order = per_link.take(np.argsort(self.ids, kind="stable"), axis=-2)
+        return _sum_runs(in_id_order, np.bincount(self.ids, minlength=self.n_ids))
+
+    def times(self, per_id: np.ndarray) -> np.ndarray:
+        return self.sum_by_row(self.of_id(per_id))
+
+    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
+        return self.sum_by_id(self.of_row(per_row))
+
+
+def _sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    sums = np.zeros((*values.shape[:-2], len(lengths), values.shape[-1]))
+    sums[..., lengths > 0, :] = np.add.reduceat(values, (np.cumsum(lengths) - lengths)[lengths > 0], axis=-2)
+    return sums
 
 
 def dense(lists: pa.ListArray) -> np.ndarray:
@@ -47,4 +88,10 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(logits / 2))
 
 
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    """Each row of logits as the logarithms of probabilities that sum to 1."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+
+
 send_with_tasks(__name__)

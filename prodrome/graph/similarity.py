@@ -4,14 +4,13 @@ Comparing everyone with everyone is quadratic. Instead, patients are sorted by t
 codes, as in an LSH forest (Bawa et al., 2005), which puts similar sets near each other, and each
 is compared with those nearby. Sorting by range shares even a huge group of equal sets between tasks.
 
-Two exact steps back the search up. Its quality is measured against the true neighbours of a few
-probe patients, and it goes on with new hashes until that is good enough. And whoever is still
-short of neighbours is compared with the holders of their codes directly.
+Two exact steps back the search up. Its quality is measured against the true neighbours of some
+probe patients, and it goes on with new hashes until that is good enough, or else fails. And whoever
+is still short of neighbours is compared with the holders of their codes directly.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,15 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prodrome.batches import multi_hot, send_with_tasks, slices
+from prodrome.batches import Links, send_with_tasks, slices
+from prodrome.errors import ConvergenceError
 from prodrome.functions.wide import text_array
 from prodrome.operators.joins import Lookup
 from prodrome.storage import materialize
 
-log = logging.getLogger(__name__)
-
 _PAIR_SCHEMA = "eid string, neighbour_eid string, jaccard double"
-_N_PROBES = 200
+_STANDARD_ERRORS = 2
 _SORTS_PER_PASS = 4
 _LARGEST_BLOCK = 2048
 
@@ -39,28 +37,38 @@ def similar_patients(
     quality: float = 0.9,
     block_size: int = 512,
     max_passes: int = 32,
+    n_probes: int = 400,
 ) -> DataFrame:
     """Up to ``n_neighbours`` rows of ``(eid, neighbour_eid, jaccard)`` per row of ``(eid, code_ids)``.
 
     Every Jaccard index is exact and above 0, and a patient has fewer neighbours only if no more
-    share a code. ``quality`` is the share of the best possible total similarity to reach.
+    share a code. ``quality`` is the share of the best possible total similarity to reach. It is
+    estimated on ``n_probes`` patients drawn by hash, and counts as reached only with two standard
+    errors to spare. If ``max_passes`` do not reach it, a `ConvergenceError` is raised.
     """
     patients = materialize(histories.select("eid", "code_ids"), "histories").where(F.size("code_ids") > 0)
-    probes = patients.orderBy(F.xxhash64("eid"), "eid").limit(_N_PROBES).toArrow()
+    probes = patients.orderBy(F.xxhash64("eid"), "eid").limit(n_probes).toArrow()
     is_probe = F.array_contains(text_array(probes["eid"].to_pylist()), F.col("eid"))
-    ideal = _total_similarity(_best(_compare_with_probes(patients, probes, n_codes, n_neighbours), n_neighbours))
+    ideal = _similarity_sums(_best(_compare_with_probes(patients, probes, n_codes, n_neighbours), n_neighbours))
 
-    found = None
+    found, assured = None, 0.0
     for pass_no in range(max_passes):
         sorts = range(pass_no * _SORTS_PER_PASS, (pass_no + 1) * _SORTS_PER_PASS)
         nearby = _compare_nearby(patients, sorts, min(block_size << pass_no, _LARGEST_BLOCK), n_codes, n_neighbours)
         found = materialize(_best(nearby if found is None else nearby.union(_pairs(found)), n_neighbours), "neighbours")
-        reached = _total_similarity(found.where(is_probe))
-        if reached >= quality * ideal:
-            break
-    else:
-        log.warning("After %d passes the search reaches only %.2f of the best similarity", max_passes, reached / ideal)
-    return _topped_up(found, patients, n_neighbours)
+        assured = _assured_share(_similarity_sums(found.where(is_probe)), ideal)
+        if assured >= quality:
+            return _topped_up(found, patients, n_neighbours)
+    raise ConvergenceError(f"{max_passes} passes assure only {assured:.2f} of the best similarity, not {quality}")
+
+
+def _assured_share(reached: dict[str, float], ideal: dict[str, float]) -> float:
+    """The probes' share of their ideal total, less a margin for the error of that ratio as an estimate."""
+    if not ideal:
+        return 1.0
+    best, found = np.array([(total, reached.get(eid, 0.0)) for eid, total in ideal.items()]).T
+    share = found.sum() / best.sum()
+    return share - _STANDARD_ERRORS * np.linalg.norm(found - share * best) / best.sum()
 
 
 def _best(pairs: DataFrame, n_neighbours: int) -> DataFrame:
@@ -74,15 +82,23 @@ def _pairs(best: DataFrame) -> DataFrame:
     return best.select("eid", F.inline("neighbours")).select("eid", "neighbour_eid", "jaccard")
 
 
-def _total_similarity(best: DataFrame) -> float:
-    return _pairs(best).agg(F.sum("jaccard")).first()[0] or 0.0
+def _similarity_sums(of_probes: DataFrame) -> dict[str, float]:
+    return dict(_pairs(of_probes).groupBy("eid").sum("jaccard").collect())
+
+
+def _indicator_matrix(links: Links, codes: np.ndarray) -> np.ndarray:
+    """Patients by the given ascending codes, with 1 where a patient has one."""
+    matrix, listed = np.zeros((len(links.lengths), len(codes)), np.float32), np.isin(links.ids, codes)
+    matrix[links.rows[listed], np.searchsorted(codes, links.ids[listed])] = 1
+    return matrix
 
 
 def _closest(patients: pa.RecordBatch, others: pa.RecordBatch, n_codes: int, n_kept: int) -> pa.RecordBatch:
-    """For each patient, the most similar of the others who share a code, from one matrix product."""
-    mine, theirs = (multi_hot(side["code_ids"], n_codes, np.float32) for side in (patients, others))
-    shared = mine @ theirs.T
-    either = mine.sum(axis=1)[:, None] + theirs.sum(axis=1) - shared
+    """For each patient, the most similar of the others who share a code, from one product over the common codes."""
+    mine, theirs = (Links(side["code_ids"], n_codes) for side in (patients, others))
+    common = np.intersect1d(mine.ids, theirs.ids)
+    shared = _indicator_matrix(mine, common) @ _indicator_matrix(theirs, common).T
+    either = np.add.outer(mine.lengths, theirs.lengths, dtype=np.float32) - shared
     n_kept = min(n_kept, others.num_rows)
     columns = np.argpartition(-shared / either, n_kept - 1, axis=1)[:, :n_kept].ravel()
     rows = np.repeat(np.arange(patients.num_rows), n_kept)

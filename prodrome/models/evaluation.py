@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.analysis.ranks import compare_groups
@@ -22,6 +22,11 @@ class ModelRun:
     quality: DataFrame
 
 
+def likeliest_class(scores: str) -> Column:
+    """``predicted_class_id``: the place of the highest in an array of scores, the first on a tie."""
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int").alias("predicted_class_id")
+
+
 def held_out_auc(scores: DataFrame) -> DataFrame:
     """Per target, the share of held-out case/control pairs in which the case scores higher, to five digits of score."""
     groups = compare_groups(scores.where("held_out"), F.round("score", _SCORE_DIGITS))

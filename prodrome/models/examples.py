@@ -7,7 +7,6 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,13 +71,6 @@ def one_vs_rest_labels(spec: StudySpec, own: int = 1, other: int = 0) -> Column:
     return F.array(*labels).alias("labels")
 
 
-def feature_vector(n_codes: int) -> Column:
-    """An example as the MLlib vector ``features``: a 0 or 1 per code, then the static values."""
-    zeros = F.array_repeat(F.lit(0.0), n_codes)
-    has_code = F.transform(zeros, lambda _, code_id: F.array_contains("code_ids", code_id).cast("double"))
-    return array_to_vector(F.concat(has_code, "static")).alias("features")
-
-
 def history_examples(timelines: Timelines, held_out_from: datetime.date) -> DataFrame:
     """One example per eligible patient: the codes and the mean static values of their history."""
     visits = timelines.history(timelines.codes.packed(), static_values(timelines))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from prodrome.batches import dense, multi_hot, send_with_tasks
+from prodrome.batches import Links, dense, send_with_tasks
 from prodrome.models.evaluation import ModelRun
 from prodrome.models.examples import case_control_examples
 from prodrome.models.neighbourhoods import node_means
@@ -39,29 +39,32 @@ class GraphSage:
         return {
             "code_self": (self.n_codes, hidden),
             "code_from_patients": (self.n_static, hidden),
-            "first_layer": (self.n_static + self.n_codes + 1, hidden),
+            "patient_self": (self.n_static + 1, hidden),
+            "patient_from_codes": (self.n_codes, hidden),
             "second_layer": (2 * hidden, hidden),
             "output": (hidden, 1),
         }
 
     def forward(self, tensors: Tensors, batch: pa.RecordBatch) -> tuple[np.ndarray, Backward]:
-        edges = multi_hot(batch["code_ids"], self.n_codes)
-        mean_of_codes = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        inputs = np.hstack([dense(batch["static"]), mean_of_codes, np.ones((batch.num_rows, 1))])
+        edges = Links(batch["code_ids"], self.n_codes)
+        degrees = np.maximum(edges.lengths, 1)[:, None]
+        inputs = np.hstack([dense(batch["static"]), np.ones((batch.num_rows, 1))])
 
         codes = np.tanh(tensors["code_self"] + tensors["code_neighbours"] @ tensors["code_from_patients"])
-        patients = np.tanh(inputs @ tensors["first_layer"])
-        combined = np.concatenate([patients, mean_of_codes @ codes], axis=2)
+        patients = np.tanh(inputs @ tensors["patient_self"] + edges.times(tensors["patient_from_codes"]) / degrees)
+        combined = np.concatenate([patients, edges.times(codes) / degrees], axis=2)
         embeddings = np.tanh(combined @ tensors["second_layer"])
 
         def backward(d_logits: np.ndarray) -> Tensors:
             d_second = d_logits @ tensors["output"].mT * (1 - embeddings**2)
             d_patients, d_messages = np.split(d_second @ tensors["second_layer"].mT, 2, axis=2)
-            d_codes = mean_of_codes.T @ d_messages * (1 - codes**2)
+            d_first = d_patients * (1 - patients**2)
+            d_codes = edges.transposed_times(d_messages / degrees) * (1 - codes**2)
             return {
                 "code_self": d_codes,
                 "code_from_patients": tensors["code_neighbours"].mT @ d_codes,
-                "first_layer": inputs.T @ (d_patients * (1 - patients**2)),
+                "patient_self": inputs.T @ d_first,
+                "patient_from_codes": edges.transposed_times(d_first / degrees),
                 "second_layer": combined.mT @ d_second,
                 "output": embeddings.mT @ d_logits,
             }

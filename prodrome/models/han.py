@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prodrome.analysis.histories import DAYS_PER_YEAR
-from prodrome.batches import dense, multi_hot, send_with_tasks
+from prodrome.batches import Links, dense, send_with_tasks
 from prodrome.functions.codes import code_ids
 from prodrome.functions.wide import mean_by_place
 from prodrome.models.evaluation import ModelRun
@@ -31,6 +31,7 @@ class Han:
     Patients are linked through a shared code, a shared code in the last year, or a shared ICD
     chapter letter. Attending to single patients would need all their pairs, so a patient attends
     to the nodes in the middle of the path, each of which carries the mean of the patients behind it.
+    The meta-paths are weighed per patient, not over the whole graph, so no score depends on who else is scored.
     """
 
     n_diseases: int
@@ -84,23 +85,26 @@ class Han:
         """Each patient's embedding along one meta-path. A patient without links keeps their own features."""
         names = ("neighbours", "projection", "nodes", "own_attention", "node_attention")
         neighbours, projection, identities, own_attention, node_attention = (tensors[f"{path}/{n}"] for n in names)
-        static, linked = dense(batch["static"]), multi_hot(batch[path], self.meta_paths[path])
+        static, links = dense(batch["static"]), Links(batch[path], self.meta_paths[path])
 
         own, nodes = static @ projection, identities + neighbours @ projection
-        affinity = own @ own_attention + (nodes @ node_attention).mT
+        linked_nodes = links.of_id(nodes)
+        affinity = links.of_row(own @ own_attention) + links.of_id(nodes @ node_attention)
         slope = np.where(affinity > 0, 1, _LEAK)
-        scores = slope * affinity
-        attention = linked * np.exp(scores - scores.max(axis=2, keepdims=True))
-        attention /= np.maximum(attention.sum(axis=2, keepdims=True), np.finfo(float).tiny)
-        messages = attention @ nodes
+        highest = np.full((*own.shape[:2], 1), -np.inf)
+        np.maximum.at(highest, (slice(None), links.rows), slope * affinity)
+        attention = np.exp(slope * affinity - links.of_row(highest))
+        attention /= links.of_row(links.sum_by_row(attention))
+        messages = links.sum_by_row(attention * linked_nodes)
         view = np.tanh(own + messages)
 
         def backward(d_view: np.ndarray) -> Tensors:
             d_sum = d_view * (1 - view**2)
-            d_affinity = slope * attention * (d_sum @ nodes.mT - (d_sum * messages).sum(axis=2, keepdims=True))
-            d_own_score, d_node_score = d_affinity.sum(axis=2)[..., None], d_affinity.sum(axis=1)[..., None]
+            d_linked = attention * links.of_row(d_sum)
+            d_affinity = slope * np.vecdot(d_linked, linked_nodes - links.of_row(messages))[..., None]
+            d_own_score, d_node_score = links.sum_by_row(d_affinity), links.sum_by_id(d_affinity)
             d_own = d_sum + d_own_score @ own_attention.mT
-            d_nodes = attention.mT @ d_sum + d_node_score @ node_attention.mT
+            d_nodes = links.sum_by_id(d_linked) + d_node_score @ node_attention.mT
             return {
                 f"{path}/projection": static.T @ d_own + neighbours.mT @ d_nodes,
                 f"{path}/nodes": d_nodes,

@@ -1,25 +1,37 @@
-"""Penalised logistic regressions, one per disease.
+"""Penalised logistic regressions: one per disease, or one multinomial model of them all.
 
 An example has ``code_ids``, ``static`` values and one of ``labels`` per disease: 1, 0, or
-`NO_LABEL` where it is no example for that disease.
+`NO_LABEL` where it is no example for that disease. The codes stay a list of ids throughout, so a
+row costs only the codes that it has. L-BFGS fits all models side by side, each pass over the
+examples serving every one, and raises a `ConvergenceError` rather than stop short of the optimum.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.batches import Links, dense, log_softmax, send_with_tasks, sigmoid, slices
 from prodrome.functions.codes import sum_of_weights
 from prodrome.functions.wide import number_array
-from prodrome.models.examples import NO_LABEL, LabelCount, feature_vector, label_counts
-from prodrome.models.newton import fit_together
-from prodrome.session import run_concurrently
+from prodrome.models.examples import NO_LABEL, LabelCount, label_counts
+from prodrome.models.shards import Shards
+from prodrome.optimisation import minimise
 
-MAX_HESSIAN_BYTES = 32 * 2**20
+# From logits and labels, shaped (example, model), to the loss of each and its derivative.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+MAX_PASSES = 500
+
+_ROWS_AT_A_TIME = 4096
+# The largest gradient that is left. Coefficients are reported to many digits; predicted classes need few.
+_COEFFICIENT_TOLERANCE = 1e-11
+_PREDICTION_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -48,28 +60,103 @@ def probability(logit: Column) -> Column:
 
 
 def fit_logistic(examples: DataFrame, n_codes: int, n_static: int, penalties: Sequence[float]) -> list[LogisticModel]:
-    """One model per penalty and per disease that has both labels among the stored examples.
-
-    With a few hundred features, Newton's method fits them all in a handful of shared passes. Its
-    cost grows with the square of the width, so wider examples go to MLlib, which needs some hundred
-    cheap passes per model to reach the same optimum.
-    """
+    """One model per penalty and per disease that has both labels among the stored examples."""
     counts = [count for count in label_counts(examples) if 0 < count.n_positive < count.n_examples]
     tasks = [(count, penalty) for count in counts for penalty in penalties]
-    if not tasks:
-        return []
-    if 8 * len(tasks) * (n_codes + n_static) ** 2 <= MAX_HESSIAN_BYTES:
-        optima = fit_together(examples, n_codes, n_static, tasks).tolist()
-    else:
-        optima = run_concurrently(examples.sparkSession, lambda task: _fit_alone(examples, n_codes, *task), tasks)
+    return _fit(examples, n_codes, n_static, tasks, _binary_loss, len(tasks), _COEFFICIENT_TOLERANCE) if tasks else []
+
+
+def fit_multinomial(examples: DataFrame, n_codes: int, n_static: int, penalty: float) -> list[LogisticModel]:
+    """The logit of each disease in one model. Every example has exactly one label 1, and every disease an example."""
+    tasks = [(count, penalty) for count in label_counts(examples)]
+    return _fit(examples, n_codes, n_static, tasks, _multinomial_loss, 1, _PREDICTION_TOLERANCE)
+
+
+def _binary_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    counted = labels != NO_LABEL
+    return counted * (np.logaddexp(0, logits) - labels * logits), counted * (sigmoid(logits) - labels)
+
+
+def _multinomial_loss(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    log_chances = log_softmax(logits)
+    return -labels * log_chances, np.exp(log_chances) - labels
+
+
+def _fit(
+    examples: DataFrame,
+    n_codes: int,
+    n_static: int,
+    tasks: Sequence[tuple[LabelCount, float]],
+    loss: Loss,
+    n_problems: int,
+    tolerance: float,
+) -> list[LogisticModel]:
+    """A model per task. The tasks' losses form ``n_problems`` sums, each of which is minimised on its own."""
+    counts, penalties = zip(*tasks)
+    sums = _Sums(n_codes, n_static, [count.class_id for count in counts], loss)
+    sizes, positives = np.array([(count.n_examples, count.n_positive) for count in counts], float).T
+    rates, ridge = (positives + 0.5) / (sizes + 1), np.outer(penalties, np.arange(sums.width) < sums.width - 1)
+    start = np.column_stack([np.zeros((len(tasks), sums.width - 1)), np.log(rates / (1 - rates))])
+
+    with Shards(examples.select("eid", "code_ids", "static", "labels"), counts[0].n_rows) as shards:
+        means, squares = shards.sum(sums.moments, None, (2, sums.width)) / counts[0].n_rows
+        # The search runs in coordinates in which features are centred and the loss is about equally curved.
+        means[-1] = 0
+        scales = (np.outer(rates * (1 - rates), squares - means**2) + 2 * ridge) ** -0.5
+
+        def weights_at(points: np.ndarray) -> np.ndarray:
+            steps = points.reshape(start.shape) * scales
+            steps[:, -1] -= steps @ means
+            return start + steps
+
+        def objective(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            weights = weights_at(points)
+            totals = shards.sum(sums.gradients_and_losses, weights, (len(tasks), sums.width + 1)) / sizes[:, None]
+            losses, gradients = totals[:, -1] + (ridge * weights**2).sum(axis=1), totals[:, :-1] + 2 * ridge * weights
+            gradients = (gradients - gradients[:, -1:] * means) * scales
+            return losses.reshape(n_problems, -1).sum(axis=1), gradients.reshape(n_problems, -1)
+
+        optima = weights_at(minimise(objective, np.zeros_like(start).reshape(n_problems, -1), tolerance, MAX_PASSES))
     return [
         LogisticModel(count.class_id, penalty, count.n_examples, weights[:n_codes], weights[n_codes:-1], weights[-1])
-        for (count, penalty), weights in zip(tasks, optima)
+        for (count, penalty), weights in zip(tasks, optima.tolist())
     ]
 
 
-def _fit_alone(examples: DataFrame, n_codes: int, count: LabelCount, penalty: float) -> list[float]:
-    label = F.col("labels")[count.class_id]
-    learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=1000)
-    model = learner.fit(examples.where(label != NO_LABEL).select(label.alias("label"), feature_vector(n_codes)))
-    return [*model.coefficients.toArray().tolist(), model.intercept]
+@dataclass(frozen=True)
+class _Sums:
+    """What a shard contributes. A model is a row: the weights of the codes and static values, then the intercept."""
+
+    n_codes: int
+    n_static: int
+    class_ids: list[int]
+    loss: Loss
+
+    @property
+    def width(self) -> int:
+        return self.n_codes + self.n_static + 1
+
+    def moments(self, batches: Iterator[pa.RecordBatch], _: None) -> np.ndarray:
+        """The sum of each feature, and of its square."""
+        total = np.zeros((2, self.width))
+        for codes, others, _ in self._parts(batches):
+            total[:, : self.n_codes] += np.bincount(codes.ids, minlength=self.n_codes)
+            total[:, self.n_codes :] += others.sum(axis=0), (others**2).sum(axis=0)
+        return total
+
+    def gradients_and_losses(self, batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
+        """Per model, the summed gradient followed by the summed loss."""
+        total = np.zeros((self.width + 1, len(weights)))
+        of_codes, of_others = np.split(np.ascontiguousarray(weights.T), [self.n_codes])
+        for codes, others, labels in self._parts(batches):
+            losses, slopes = self.loss(codes.times(of_codes) + others @ of_others, labels)
+            total += np.vstack([codes.transposed_times(slopes), others.T @ slopes, losses.sum(axis=0)])
+        return total.T
+
+    def _parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Links, np.ndarray, np.ndarray]]:
+        for batch in slices(batches, _ROWS_AT_A_TIME):
+            others = np.hstack([dense(batch["static"]), np.ones((batch.num_rows, 1))])
+            yield Links(batch["code_ids"], self.n_codes), others, dense(batch["labels"])[:, self.class_ids]
+
+
+send_with_tasks(__name__)

@@ -5,55 +5,49 @@ from __future__ import annotations
 import datetime
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.models.evaluation import ModelRun
-from prodrome.models.examples import ModelInputs, feature_vector, history_examples
+from prodrome.models.evaluation import ModelRun, likeliest_class
+from prodrome.models.examples import ModelInputs, history_examples, one_vs_rest_labels
+from prodrome.models.logistic import LogisticModel, fit_multinomial
 from prodrome.operators.shaping import combinations
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines
 from prodrome.reporting import report
+from prodrome.spec import StudySpec
 from prodrome.storage import join_path, materialize, read_json, write_json, write_table
 
 
 @dataclass(frozen=True)
 class DiseaseClassifier:
-    """A multinomial logistic regression with its feature list."""
+    """A multinomial logistic regression, as the logit of each class, with its feature list."""
 
     inputs: ModelInputs
-    model: LogisticRegressionModel
+    by_class: list[LogisticModel]
 
     @classmethod
-    def fit(cls, training: DataFrame, inputs: ModelInputs, n_classes: int, penalty: float) -> DiseaseClassifier:
+    def fit(cls, training: DataFrame, inputs: ModelInputs, spec: StudySpec, penalty: float) -> DiseaseClassifier:
         # One featureless example per class smooths the priors, and keeps a class that training lacks.
-        smoothing = combinations(training.sparkSession, class_id=range(n_classes)).withColumn(
-            "features", array_to_vector(F.array_repeat(F.lit(0.0), len(inputs.codes) + len(inputs.static)))
+        smoothing = combinations(training.sparkSession, class_id=range(len(spec.diseases))).withColumns(
+            {"code_ids": F.array().cast("array<int>"), "static": F.array_repeat(F.lit(0.0), len(inputs.static))}
         )
-        learner = LogisticRegression(
-            labelCol="class_id", family="multinomial", regParam=2 * penalty, standardization=False, tol=1e-4
-        )
-        return cls(inputs, learner.fit(_with_features(training, inputs).select(*smoothing.columns).union(smoothing)))
+        examples = inputs.scale(training).unionByName(smoothing, allowMissingColumns=True)
+        labelled = examples.select("*", one_vs_rest_labels(spec))
+        return cls(inputs, fit_multinomial(labelled, len(inputs.codes), len(inputs.static), penalty))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.model.write().overwrite().save(join_path(folder, "model"))
-        write_json(spark, join_path(folder, "inputs.json"), asdict(self.inputs))
+        write_json(spark, join_path(folder, "model.json"), asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DiseaseClassifier:
-        inputs = ModelInputs(**read_json(spark, join_path(folder, "inputs.json")))
-        return cls(inputs, LogisticRegressionModel.load(join_path(folder, "model")))
+        saved = read_json(spark, join_path(folder, "model.json"))
+        return cls(ModelInputs(**saved["inputs"]), [LogisticModel(**model) for model in saved["by_class"]])
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The likeliest class of each of `history_examples`, and its probability."""
-        return self.model.transform(_with_features(examples, self.inputs)).select(
-            "eid",
-            "class_id",
-            "held_out",
-            F.col("prediction").cast("int").alias("predicted_class_id"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+        scored = self.inputs.scale(examples).withColumn("logits", F.array(*(model.logit() for model in self.by_class)))
+        odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.array_max("logits")))
+        return scored.select("eid", "class_id", "held_out", likeliest_class("logits"), (1 / odds).alias("confidence"))
 
 
 def train_disease_classifier(
@@ -63,14 +57,10 @@ def train_disease_classifier(
     examples = materialize(history_examples(timelines, held_out_from), "examples")
     training = examples.where(~F.col("held_out"))
     inputs = ModelInputs.learn(training, timelines)
-    DiseaseClassifier.fit(training, inputs, len(timelines.spec.diseases), penalty).save(timelines.spark, output)
+    DiseaseClassifier.fit(training, inputs, timelines.spec, penalty).save(timelines.spark, output)
 
     saved = DiseaseClassifier.load(timelines.spark, output)
     predictions = write_table(saved.predict(examples), join_path(output, "scores"))
     is_right = (F.col("predicted_class_id") == F.col("class_id")).cast("double")
     accuracy = predictions.where("held_out").agg(F.count("*").alias("n_held_out"), F.avg(is_right).alias("accuracy"))
     return ModelRun(predictions, report("Multiclass model, on held-out patients", accuracy))
-
-
-def _with_features(examples: DataFrame, inputs: ModelInputs) -> DataFrame:
-    return inputs.scale(examples).select("*", feature_vector(len(inputs.codes)))

@@ -1,8 +1,9 @@
 """Training small neural networks, one per disease, across the cluster.
 
-In each epoch every shard runs mini-batch Adam from the current weights, and Spark averages the
-results (McMahan et al., 2017). An epoch is one Spark job and no task keeps state between epochs,
-so a lost executor costs only the tasks that it was running.
+A hash of the patient's id deals the examples into a fixed number of mini-batches. For each step
+Spark sums one batch's gradient over all shards, and Adam then moves the weights once. The steps are
+thus the same however the examples are sharded. No task keeps state, so a lost executor costs only
+the tasks that it was running.
 
 The networks of all diseases have the same shape and see the same batches. Their weights are
 stacked along a leading axis and share nothing else.
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.batches import as_lists, dense, send_with_tasks, sigmoid, slices
+from prodrome.batches import as_lists, dense, send_with_tasks, sigmoid, slices_by_size
 from prodrome.models.evaluation import ModelRun, publish_scores
 from prodrome.models.examples import NO_LABEL, ModelInputs, label_counts, scores_per_target
 from prodrome.models.shards import Shards
@@ -31,6 +32,9 @@ from prodrome.storage import join_path, materialize, read_file, read_json, write
 Tensors = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray], Tensors]
 
+# A network's working arrays are about a thousand times as large as the examples that it is given.
+_EXAMPLE_BYTES_AT_A_TIME = 2**16
+
 
 class Network(Protocol):
     """One kind of network: a dataclass of its dimensions, with its arithmetic."""
@@ -47,19 +51,16 @@ class Network(Protocol):
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. A shard too small for ``min_steps`` batches is passed over repeatedly."""
+    """How long and how fast to train, at any size. ``penalty`` is a factor on the sum of squared weights."""
 
-    n_epochs: int = 6
-    batch_size: int = 128
-    min_steps: int = 24
-    learning_rate: float = 0.02
-    weight_decay: float = 0.5
+    n_steps: int = 32
+    n_batches: int = 4
+    learning_rate: float = 0.12
+    penalty: float = 0.0004
     seed: int = 0
 
-    def rates(self, n_batches: int) -> list[float]:
-        """Each epoch's learning rate. Longer shards take smaller steps, so as not to drift too far apart to average."""
-        first = self.learning_rate * min(1.0, math.sqrt(self.min_steps / n_batches))
-        return [first * (1 - epoch / self.n_epochs) for epoch in range(self.n_epochs)]
+    def rate(self, step: int) -> float:
+        return self.learning_rate * (1 - step / self.n_steps)
 
 
 @dataclass(frozen=True)
@@ -88,12 +89,12 @@ class TrainedNetworks:
         tensors = {name: np.stack([model[name] for model in models]) for name in models[0]}
         return cls(kind(**saved["network"]), ModelInputs(**saved["inputs"]), saved["diseases"], tensors)
 
-    def score(self, examples: DataFrame, batch_size: int = 256) -> DataFrame:
+    def score(self, examples: DataFrame) -> DataFrame:
         """Give each unscaled example an array of ``scores``, one per disease."""
         network, tensors = self.network, examples.sparkSession.sparkContext.broadcast(self.tensors)
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, batch_size):
+            for batch in slices_by_size(batches, _EXAMPLE_BYTES_AT_A_TIME):
                 logits = network.forward(tensors.value, batch)[0] + tensors.value["intercept"]
                 scores = as_lists(sigmoid(logits[..., 0].T))
                 yield batch.select(["eid", "held_out", "labels"]).append_column("scores", scores)
@@ -127,24 +128,30 @@ def _train(network: Network, training: DataFrame, n_diseases: int, schedule: Sch
     if not counts:
         return {**start, **context}
 
-    with Shards(training, counts[0].n_rows) as shards:
-        n_batches = math.ceil(shards.mean_size / schedule.batch_size)
-        trainer = _ShardTrainer(network, shapes, schedule, repeats=math.ceil(schedule.min_steps / n_batches))
-        weights = trainer.flatten(start)
-        for rate in schedule.rates(n_batches):
-            sums = shards.sum(trainer.run_epoch, (weights, context, rate), (n_diseases, weights.shape[1] + 1))
-            weights = sums[:, :-1] / sums[:, -1:]
-    return {**trainer.unflatten(weights), **context}
+    objective = _Objective(network, shapes)
+    weights, shared_context = objective.flatten(start), training.sparkSession.sparkContext.broadcast(context)
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    batch_sizes = np.array([[max(count.n_examples, 1) / schedule.n_batches] for count in counts])
+
+    def shard_gradient(batches: Iterator[pa.RecordBatch], point: np.ndarray) -> np.ndarray:
+        return objective.gradient(batches, point, shared_context.value)
+
+    with Shards(training, counts[0].n_rows, schedule.n_batches) as shards:
+        for step in range(schedule.n_steps):
+            total = shards.sum(shard_gradient, weights, weights.shape, batch_no=step % schedule.n_batches)
+            gradient = total / batch_sizes + 2 * schedule.penalty * weights
+            mean, square = 0.8 * mean + 0.2 * gradient, 0.99 * square + 0.01 * gradient**2
+            direction = mean / (1 - 0.8 ** (step + 1)) / (np.sqrt(square / (1 - 0.99 ** (step + 1))) + 1e-4)
+            weights = weights - schedule.rate(step) * direction
+    return {**objective.unflatten(weights), **context}
 
 
 @dataclass(frozen=True)
-class _ShardTrainer:
-    """The part of training that runs in a task. Weights travel as one row of numbers per disease."""
+class _Objective:
+    """The summed log loss of every disease's network. Weights travel as one row of numbers per disease."""
 
     network: Network
     shapes: dict[str, tuple[int, int]]
-    schedule: Schedule
-    repeats: int
 
     def flatten(self, tensors: Tensors) -> np.ndarray:
         return np.hstack([tensors[name].reshape(len(tensors[name]), -1) for name in self.shapes])
@@ -153,24 +160,14 @@ class _ShardTrainer:
         parts = np.split(weights, np.cumsum([math.prod(shape) for shape in self.shapes.values()]), axis=1)
         return {name: part.reshape(len(weights), *shape) for (name, shape), part in zip(self.shapes.items(), parts)}
 
-    def run_epoch(self, batches: Iterator[pa.RecordBatch], state: tuple[np.ndarray, Tensors, float]) -> np.ndarray:
-        """The weights after this shard's batches, times their number of examples, and that number in a last column."""
-        weights, context, rate = state
-        mean, square, n_seen = np.zeros_like(weights), np.zeros_like(weights), 0
-        stream = batches if self.repeats == 1 else list(batches) * self.repeats
-        for step, batch in enumerate(slices(stream, self.schedule.batch_size), start=1):
-            gradient = self._gradient({**self.unflatten(weights), **context}, batch)
-            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-            direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-4)
-            weights = weights - rate * (direction + self.schedule.weight_decay * weights)
-            n_seen += batch.num_rows
-        return n_seen * np.hstack([weights, np.ones((len(weights), 1))])
-
-    def _gradient(self, tensors: Tensors, batch: pa.RecordBatch) -> np.ndarray:
-        logits, backward = self.network.forward(tensors, batch)
-        labels = dense(batch["labels"]).T[..., None]
-        d_logits = (labels != NO_LABEL) * (sigmoid(logits + tensors["intercept"]) - labels) / batch.num_rows
-        return self.flatten({**backward(d_logits), "intercept": d_logits.sum(axis=1)})
+    def gradient(self, batches: Iterator[pa.RecordBatch], weights: np.ndarray, context: Tensors) -> np.ndarray:
+        tensors, total = {**self.unflatten(weights), **context}, np.zeros_like(weights)
+        for batch in slices_by_size(batches, _EXAMPLE_BYTES_AT_A_TIME):
+            logits, backward = self.network.forward(tensors, batch)
+            labels = dense(batch["labels"]).T[..., None]
+            d_logits = (labels != NO_LABEL) * (sigmoid(logits + tensors["intercept"]) - labels)
+            total += self.flatten({**backward(d_logits), "intercept": d_logits.sum(axis=1)})
+        return total
 
 
 send_with_tasks(__name__)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.batches import dense, multi_hot, send_with_tasks
+from prodrome.batches import Links, dense, send_with_tasks
 from prodrome.functions.codes import code_ids
 from prodrome.functions.wide import mean_by_place
 from prodrome.models.evaluation import ModelRun
@@ -49,13 +49,13 @@ class MinimalGru:
         }
 
     def forward(self, tensors: Tensors, batch: pa.RecordBatch) -> tuple[np.ndarray, Backward]:
-        days, static = multi_hot(batch["days"].flatten(), self.n_codes), dense(batch["static"])
+        days, static = Links(batch["days"].flatten(), self.n_codes), dense(batch["static"])
         lengths = batch["days"].value_lengths().to_numpy()
         patient, last_day = np.repeat(np.arange(batch.num_rows), lengths), np.cumsum(lengths) - 1
         first_day = last_day - lengths + 1
 
-        # Values per day are shaped (day, disease, unit), so that one product serves all diseases.
-        openness, today, carried = (np.tensordot(days, tensors[n], (1, 1)) for n in ("gate", "today", "day_before"))
+        # Values per day are shaped (day, disease, unit).
+        openness, today, carried = (days.times(tensors[n]).swapaxes(0, 1) for n in ("gate", "today", "day_before"))
         carried[last_day] = 0
         # The fixed offsets give the units memories from about fifty days down to two.
         odds = np.exp(np.minimum(openness + np.linspace(-4, 0, self.n_hidden), _WIDE_OPEN))
@@ -65,7 +65,7 @@ class MinimalGru:
         states = np.add.reduceat(shares * candidates, first_day).swapaxes(0, 1)
 
         def by_code(per_day: np.ndarray) -> np.ndarray:
-            return np.tensordot(days, per_day, (0, 0)).swapaxes(0, 1)
+            return days.transposed_times(per_day.swapaxes(0, 1))
 
         def backward(d_logits: np.ndarray) -> Tensors:
             d_candidates = (d_logits @ tensors["output"].mT).swapaxes(0, 1)[patient] * shares

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import numpy as np
@@ -15,6 +15,8 @@ from prodrome.batches import send_with_tasks
 
 State = TypeVar("State")
 
+N_SHARDS = "spark.prodrome.trainingShards"
+
 _SMALLEST_SHARD = 1_000
 _LARGEST_SHARD = 1_000_000
 _SUMS_PER_TASK = 32
@@ -24,16 +26,18 @@ _MAX_COLLECTED_BYTES = 256 * 2**20
 class Shards:
     """Stored examples, dealt out by a hash of ``eid`` and cached for the length of a ``with`` block.
 
-    Within a shard they are shuffled by a hash of ``identity``, the columns that tell them apart.
-    A shard and its order thus follow from the data alone, so a lost one is rebuilt as it was.
+    Only sums over all shards are taken, so their number changes no result beyond rounding. It follows
+    the cores and the examples unless ``spark.prodrome.trainingShards`` is set. Another hash of ``eid``
+    deals the examples into ``n_batches`` mini-batches, which every shard holds apart.
     """
 
-    def __init__(self, examples: DataFrame, n_examples: int, identity: Sequence[str] = ("eid", "labels")):
-        n_cores = examples.sparkSession.sparkContext.defaultParallelism
-        self.n_shards = max(1, min(n_cores, n_examples // _SMALLEST_SHARD), math.ceil(n_examples / _LARGEST_SHARD))
-        self.mean_size = n_examples / self.n_shards
-        shuffled = examples.repartition(self.n_shards, "eid").sortWithinPartitions(F.xxhash64(*identity))
-        self._rows = shuffled.drop("eid")
+    def __init__(self, examples: DataFrame, n_examples: int, n_batches: int = 1):
+        spark = examples.sparkSession
+        n_busy_cores = min(spark.sparkContext.defaultParallelism, n_examples // _SMALLEST_SHARD)
+        n_suitable = max(1, n_busy_cores, math.ceil(n_examples / _LARGEST_SHARD))
+        self.n_shards = int(spark.conf.get(N_SHARDS, str(n_suitable)))
+        batched = examples.withColumn("batch_no", F.pmod(F.xxhash64("eid"), F.lit(n_batches)))
+        self._rows = batched.repartition(self.n_shards, "eid").sortWithinPartitions("batch_no", "eid").drop("eid")
 
     def __enter__(self) -> Shards:
         self._rows.persist()
@@ -43,14 +47,19 @@ class Shards:
         self._rows.unpersist()
 
     def sum(
-        self, compute: Callable[[Iterator[pa.RecordBatch], State], np.ndarray], state: State, shape: tuple[int, ...]
+        self,
+        compute: Callable[[Iterator[pa.RecordBatch], State], np.ndarray],
+        state: State,
+        shape: tuple[int, ...],
+        batch_no: int | None = None,
     ) -> np.ndarray:
-        """Add up ``compute(batches, state)``, an array of doubles of the given shape, over all shards.
+        """Add up ``compute(batches, state)``, an array of doubles of the given shape, over all examples or one batch.
 
-        When there are many, the shards' results are first merged in a tree of tasks.
+        When there are many shards, their results are first merged in a tree of tasks.
         """
         shared = self._rows.sparkSession.sparkContext.broadcast(state)
-        sums = self._rows.mapInArrow(lambda batches: _as_row(compute(batches, shared.value)), "sum binary")
+        rows = self._rows if batch_no is None else self._rows.where(f"batch_no = {batch_no}")
+        sums = rows.mapInArrow(lambda batches: _as_row(compute(batches, shared.value)), "sum binary")
         n_sums, n_bytes = self.n_shards, 8 * math.prod(shape)
         while n_sums > 1 and (n_sums > _SUMS_PER_TASK or n_sums * n_bytes > _MAX_COLLECTED_BYTES):
             n_sums = math.ceil(n_sums / _SUMS_PER_TASK)

@@ -7,6 +7,7 @@ patients with one rare code here and leaves subtypes of one or two members.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,18 +15,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.batches import multi_hot, send_with_tasks, slices
+from prodrome.batches import Links, send_with_tasks, slices
 from prodrome.functions.codes import sum_of_weights
 from prodrome.models.shards import Shards
 from prodrome.operators.timelines import Timelines
 from prodrome.storage import materialize
 
+log = logging.getLogger(__name__)
+
 _ROWS_PER_PRODUCT = 4096
 _SETTLED = 1e-3
 
 
 def patient_subtypes(
-    timelines: Timelines, n_subtypes: int = 4, n_starts: int = 8, max_iterations: int = 20, seed: int = 0
+    timelines: Timelines, n_subtypes: int = 4, n_starts: int = 8, max_iterations: int = 50, seed: int = 0
 ) -> DataFrame:
     """Cluster each disease's eligible patients by their history codes, scaled to length 1.
 
@@ -36,7 +39,7 @@ def patient_subtypes(
     shape = (len(timelines.spec.diseases), n_starts, n_subtypes, len(timelines.codes))
     centres, explained = np.random.default_rng(seed).normal(0, 1e-6, shape), np.zeros(shape[:2])
 
-    with Shards(patients.drop("disease"), patients.count(), identity=["eid"]) as shards:
+    with Shards(patients.drop("disease"), patients.count()) as shards:
         for _ in range(max_iterations):
             sums = shards.sum(_members_by_centre, centres, (*shape[:3], shape[3] + 1))
             sizes, best_before = sums[..., -1:], explained.max(axis=1)
@@ -45,6 +48,8 @@ def patient_subtypes(
             explained = (sizes * centres**2).sum(axis=(2, 3))
             if np.all(explained.max(axis=1) <= best_before * (1 + _SETTLED)):
                 break
+        else:
+            log.warning("The subtypes were still changing after %d iterations", max_iterations)
 
     subtype = F.coalesce(
         *(
@@ -60,12 +65,13 @@ def _members_by_centre(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -
     *_, n_subtypes, n_codes = centres.shape
     sums = np.zeros((*centres.shape[:3], n_codes + 1))
     for batch in slices(batches, _ROWS_PER_PRODUCT):
-        codes, class_ids = multi_hot(batch["code_ids"], n_codes), batch["class_id"].to_numpy()
-        vectors = codes / np.linalg.norm(codes, axis=1, keepdims=True)
         for class_id, own in enumerate(centres):
-            members = vectors[class_ids == class_id]
-            nearest = ((own**2).sum(axis=2, keepdims=True) - 2 * own @ members.T).argmin(axis=1)
-            sums[class_id] += np.eye(n_subtypes)[nearest].mT @ np.hstack([members, np.ones((len(members), 1))])
+            members = Links(batch["code_ids"].filter(batch["class_id"].to_numpy() == class_id), n_codes)
+            norms = np.sqrt(members.lengths)[:, None]
+            distances = (own**2).sum(axis=2)[:, None] - 2 * members.times(own.mT) / norms
+            belongs = np.eye(n_subtypes)[distances.argmin(axis=2)]
+            sums[class_id, ..., :-1] += members.transposed_times(belongs / norms).mT
+            sums[class_id, ..., -1] += belongs.sum(axis=1)
     return sums
 
 
