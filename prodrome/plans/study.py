@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 _INVENTORY_COLUMNS = ("dataset", "n_rows", "n_patients", "n_static_cells")
 
 
+@storage.leaving_no_scratch
 def rebuild_study(
     spark: SparkSession,
     outcomes: str,
@@ -72,7 +73,7 @@ def rebuild_study(
         written = write_label_tables(all_outcomes, folder, spec)
         return _inventory(written, F.concat(F.lit("labels_"), "target"), [f"labels_{name}" for name in spec.names])
 
-    fingerprints = [storage.fingerprint(spark, path) for path in inputs]
+    fingerprints = run_concurrently(spark, lambda path: storage.fingerprint(spark, path), inputs)
     stages = _Stages(spark, output, [repr(spec), population_key, *fingerprints])
     counts = [stages.run(ehr), *run_concurrently(spark, stages.run, [multiclass, case_control, labels])]
     inventory = pa.Table.from_pylist([line for lines in counts for line in lines])

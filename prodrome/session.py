@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -22,6 +23,11 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a larger method, so a stage over many columns is far faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stateful streams keep a row per patient, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -47,7 +53,7 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time, so that they share the cluster. Returns their results."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [job.result() for job in running]
 
 

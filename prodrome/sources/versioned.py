@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.wide import select_named
 from prodrome.operators.joins import Lookup
-from prodrome.storage import glob, join_path, replacing, write_file
+from prodrome.storage import glob, join_path, remove_own_folder, replacing, write_file
 
 REMOVED = "_removed"
 
@@ -28,7 +28,11 @@ class VersionedTable:
     A key's current rows are those of the last version that mentions it. A version counts only
     once its marker file is written, so a writer that is stopped leaves the table as it was, and
     committing the same change twice does no harm. After ``max_changes`` changes a new snapshot is
-    taken; older versions are then read only on request. One process writes at a time.
+    taken. One process writes at a time.
+
+    With each snapshot a writer removes those versions from before the previous snapshot that it
+    wrote itself, so a stream that runs for months keeps a bounded number. Readers thus have one
+    whole cycle in which to finish. What earlier runs wrote is never removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "eid", max_changes: int = 16):
@@ -36,6 +40,7 @@ class VersionedTable:
         self.path = path
         self.key = key
         self.max_changes = max_changes
+        self._own_versions: set[int] = set()
 
     @property
     def version(self) -> int | None:
@@ -46,8 +51,8 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or the rows as of an earlier version, with the columns of that version."""
         commits = self._since_snapshot(version)
-        if not commits:
-            raise FileNotFoundError(f"{self.path} holds no committed version")
+        if not commits or version not in (None, commits[-1].version):
+            raise FileNotFoundError(f"{self.path} holds no such committed version")
         folders = [self._folder(commit.version) for commit in commits]
         stored = self.spark.read.schema(self.spark.read.parquet(folders[-1]).schema).parquet(*folders)
         live = stored.where(~F.col(REMOVED))
@@ -60,6 +65,11 @@ class VersionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._commit(rows.withColumn(REMOVED, F.lit(False)), _SNAPSHOT)
+        oldest_kept = [commit.version for commit in self._commits() if commit.is_snapshot][-2:][0]
+        # Newest first, so that a stop half-way leaves no change without the versions that it builds on.
+        for version in sorted((own for own in self._own_versions if own < oldest_kept), reverse=True):
+            remove_own_folder(self.spark, self._folder(version))
+            self._own_versions.remove(version)
 
     def replace(self, rows: DataFrame) -> None:
         """Give every key in the rows exactly these rows, whether it is new or known.
@@ -81,6 +91,7 @@ class VersionedTable:
         folder = self._folder(version)
         replacing(rows.withColumn("_version", F.lit(version)), folder).parquet(folder)
         write_file(self.spark, join_path(folder, marker))
+        self._own_versions.add(version)
 
     def _folder(self, version: int) -> str:
         return join_path(self.path, f"v{version:09d}")

@@ -8,14 +8,19 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from prodrome.errors import InputError
 
+Result = TypeVar("Result")
+
 # All that a job, finished or stopped, leaves at the top of an output folder.
 _EARLIER_OUTPUT = "{part-*,target=*,file_name=*,_*,.*.crc}"
 
@@ -63,7 +68,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that a block makes as soon as it ends, for applications that never do."""
+    """Remove the scratch folders that a block makes as soon as it ends."""
     made: list[str] = []
     outer = _short_lived.set(made)
     try:
@@ -71,9 +76,25 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(outer)
         for path in made:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            remove_own_folder(spark, path)
+
+
+def leaving_no_scratch(job: Callable[..., Result]) -> Callable[..., Result]:
+    """Run a job, whose first argument is the session, in `short_lived_scratch`. Its result must not rest on any."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> Result:
+        with short_lived_scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. The caller must have made it itself, in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
@@ -99,6 +120,15 @@ def materialize(rows: DataFrame, purpose: str, parquet_options: Mapping[str, str
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize` the result of a computation, and remove the scratch tables that it made on the way."""
+    path = scratch_folder(spark, purpose)
+    with short_lived_scratch(spark):
+        rows = compute()
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or any path that matches a Hadoop glob pattern."""
     return count_paths(spark, pattern) > 0
@@ -138,14 +168,20 @@ def read_json(spark: SparkSession, path: str) -> dict:
     return json.loads(read_file(spark, path))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every file that a reader of the path would take in."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).drop("content")
+
+
+def digest(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows in any order, and all but surely differs for others."""
+    n_rows, total = rows.agg(F.count("*"), F.expr("sum(xxhash64(to_csv(struct(*)))::decimal(38))")).first()
+    return f"{n_rows:x}-{int(total or 0) % 2**64:016x}"
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file or folder is rewritten, grows or shrinks. No data is read."""
-    file_system, pattern = _locate(spark, path)
-    parts = []
-    for status in file_system.globStatus(pattern) or ():
-        content = file_system.getContentSummary(status.getPath())
-        parts.append(f"{content.getFileCount()} files, {content.getLength()} bytes, at {status.getModificationTime()}")
-    return f"{pattern.toString()}: {'; '.join(parts)}"
+    """A text that changes when any file at or below a path is added, removed or rewritten. No data is read."""
+    return digest(list_files(spark, path).withColumn("modificationTime", F.unix_millis("modificationTime")))
 
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
