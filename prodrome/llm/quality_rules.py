@@ -5,12 +5,13 @@ Words are runs of anything but ASCII white space. Nothing is shuffled and no row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.functions.wide import evaluated_once
 from prodrome.llm.documents import with_fields
 from prodrome.llm.texts import whole_text
 
@@ -75,19 +76,14 @@ def apply_rules(
     - ``failed_rules``: the measures of the broken rules. A ratio over zero breaks none;
     - ``kept``: neither the base test nor any rule failed.
     """
-    return with_fields(documents, _let(_counts(stop_words), lambda counts: _verdict(counts, rules)))
+    return with_fields(documents, evaluated_once(_counts(stop_words), lambda counts: _verdict(counts, rules)))
 
 
 def keep_by_rules(
     documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
     """The documents, unchanged, that `apply_rules` marks as kept."""
-    return documents.where(_let(_counts(stop_words), lambda counts: _verdict(counts, rules)["kept"]))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once for an expression that uses it often. Spark would otherwise repeat it in each lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return documents.where(evaluated_once(_counts(stop_words), lambda counts: _verdict(counts, rules)["kept"]))
 
 
 def _verdict(counts: Column, rules: Sequence[Rule]) -> Column:
@@ -114,7 +110,7 @@ def _counts(stop_words: Sequence[str]) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _let(_windows(words), _n_covered)).otherwise(0),
+            "n_repeat_words": _n_repeat_words(words),
             "n_lines": F.size(lines),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_exclamations": F.regexp_count(text, F.lit("!")),
@@ -124,15 +120,16 @@ def _counts(stop_words: Sequence[str]) -> Column:
     def of_text(text: Column) -> Column:
         words = F.array_remove(F.split(text, f"[{_SPACE}]"), "")
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-        return _let(words, lambda own_words: _let(lines, lambda own_lines: of_parts(text, own_words, own_lines)))
+        parts = F.struct(words.alias("words"), lines.alias("lines"))
+        return evaluated_once(parts, lambda split: of_parts(text, split["words"], split["lines"]))
 
-    return _let(whole_text(), of_text)
+    return evaluated_once(whole_text(), of_text)
 
 
-def _windows(words: Column) -> Column:
-    """Every run of five words, as one text."""
+def _n_repeat_words(words: Column) -> Column:
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS)))
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, _WINDOW_WORDS)))
+    return F.when(F.size(words) > _WINDOW_WORDS, evaluated_once(windows, _n_covered)).otherwise(0)
 
 
 def _n_covered(windows: Column) -> Column:
@@ -151,4 +148,5 @@ def _n_covered(windows: Column) -> Column:
 
     entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
     has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeat, _let(_let(F.sort_array(entries), repeated_starts), n_words_from)).otherwise(0)
+    repeated = evaluated_once(F.sort_array(entries), repeated_starts)
+    return F.when(has_repeat, evaluated_once(repeated, n_words_from)).otherwise(0)

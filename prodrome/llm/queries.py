@@ -20,6 +20,7 @@ from prodrome.llm.sentence_pieces import encode_and_decode
 from prodrome.llm.simhash import near_duplicate_groups
 from prodrome.llm.token_counts import LengthHistogram
 from prodrome.llm.token_store import TokenStore
+from prodrome.operators.shaping import spread
 from prodrome.storage import scratch_folder
 
 END_OF_DOCUMENT = 2
@@ -27,14 +28,14 @@ END_OF_DOCUMENT = 2
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned from three quarters of them."""
-    documents, held_out = corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
+    documents, held_out = _documents(spark, data_dir), in_fold(2, 4)
     predicted = identify_language(documents, train_language_model(documents.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of SentencePiece ids, and digests of the ids and of the text that they decode to."""
-    return encode_and_decode(corpus_table(spark, data_dir, "documents")).select(
+    return encode_and_decode(_documents(spark, data_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -44,7 +45,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, how many, and the closest one with its edits."""
-    found = find_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    found = find_contamination(_documents(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
     closest = F.get("matches", 0)
     return found.select(
         "doc_id",
@@ -64,14 +65,14 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, learned from the labels of two thirds of them."""
-    documents, held_out = corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
+    documents, held_out = _documents(spark, data_dir), in_fold(1, 3)
     model = train_quality_model(documents, corpus_table(spark, data_dir, "labels").where(~held_out))
     return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near duplicates."""
-    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(_documents(spark, data_dir))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,20 +85,24 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per encoded length, with its quantile and the tokens that are left with it as the context limit."""
-    return LengthHistogram.of_documents(corpus_table(spark, data_dir, "documents")).table
+    return LengthHistogram.of_documents(_documents(spark, data_dir)).table
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a trigram model of nine tenths of them."""
-    return score_documents(corpus_table(spark, data_dir, "documents"), held_out=in_fold(0, 10))
+    return score_documents(_documents(spark, data_dir), held_out=in_fold(0, 10))
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likeliest confirmed licence family, all confirmed families, and its strongest finding."""
-    return scan_licences(corpus_table(spark, data_dir, "documents"), train_licence_model()).select(
+    return scan_licences(_documents(spark, data_dir), train_licence_model()).select(
         "doc_id",
         "licence",
         F.array_join("families", ",").alias("families"),
         F.size("findings").alias("n_findings"),
         F.array_max("findings.probability").alias("probability"),
     )
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(corpus_table(spark, data_dir, "documents"))

@@ -5,6 +5,7 @@ Copies share a fingerprint and are compared as one, so a group of any size costs
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -17,7 +18,7 @@ from prodrome.llm.components import connected_components, with_group_minimum
 from prodrome.llm.documents import unused_name
 from prodrome.llm.hamming_tiles import near_links
 from prodrome.llm.texts import as_list, from_text
-from prodrome.storage import materialize
+from prodrome.storage import materialize, materialize_only
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -79,6 +80,13 @@ def _identity() -> Column:
 
 def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
     """Each document's ``identity`` and ``fingerprint``, and the ``first`` identity of its group."""
+    find_members = partial(_members, documents, shingle_words, radius, tile_size)
+    members = materialize_only(documents.sparkSession, find_members, "members")
+    return with_group_minimum(members, "component", F.col("identity"), "first")
+
+
+def _members(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
+    """Each document's ``identity`` and ``fingerprint``, and as ``component`` the least fingerprint of its group."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
         packed = b"".join(fingerprint(text, shingle_words) for text in as_list(texts.cast(pa.large_binary())))
@@ -97,5 +105,4 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, tile_size: i
         roots.withColumnRenamed("node", "fingerprint"), allowMissingColumns=True
     )
     rooted = with_group_minimum(proposals, "fingerprint", F.col("root"), "component")
-    members = materialize(rooted.where(F.col("serial").isNotNull()).drop("root"), "members")
-    return with_group_minimum(members, "component", F.col("identity"), "first")
+    return rooted.where(F.col("serial").isNotNull()).drop("root")
