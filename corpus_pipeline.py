@@ -10,6 +10,7 @@ empty result. Null and empty texts are gone after the language stage, and repeat
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,9 @@ from prodrome.llm.language import keep_languages, train_language_model
 from prodrome.llm.quality_classifier import keep_quality, train_quality_model
 from prodrome.llm.sentence_pieces import encode_and_decode
 from prodrome.llm.simhash import drop_near_duplicates
+from prodrome.operators.shaping import spread
 from prodrome.session import build_session
-from prodrome.storage import materialize
+from prodrome.storage import materialize_only
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_only(spark, partial(stage, spark, spread(docs), sf_dir), name)
     return docs
 
 
