@@ -97,7 +97,7 @@ def find_contamination(
     word match nothing. A null or empty document is clean, as is every one if the benchmark is empty.
     """
     name = unused_name()
-    searched = documents.withColumn(name, _matches(benchmark, settings))
+    searched = _with_matches(documents, name, benchmark, settings)
     return searched.withColumns({"contaminated": F.size(name) > 0, "matches": F.sort_array(name)}).drop(name)
 
 
@@ -105,12 +105,17 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
     """The documents, unchanged, that `find_contamination` finds clean."""
-    return documents.where(F.size(_matches(benchmark, settings)) == 0)
+    name = unused_name()
+    return _with_matches(documents, name, benchmark, settings).where(F.size(name) == 0).drop(name)
 
 
-def _matches(benchmark: DataFrame, settings: MatchSettings) -> Column:
-    blocks = _blocks(benchmark, settings)
-    return F.concat(*(from_text(benchmark.sparkSession, block.matches, _MATCHES) for block in blocks))
+def _with_matches(documents: DataFrame, name: str, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
+    """Each further block takes a pass of its own, over stored rows, so that no task needs more than one."""
+    searches = (from_text(documents.sparkSession, block.matches, _MATCHES) for block in _blocks(benchmark, settings))
+    searched = documents.withColumn(name, next(searches))
+    for matches in searches:
+        searched = materialize(searched, "searched").withColumn(name, F.concat(name, matches))
+    return searched
 
 
 def _blocks(benchmark: DataFrame, settings: MatchSettings) -> Iterator[BenchmarkBlock]:

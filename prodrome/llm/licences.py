@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.batches import log_softmax
 from prodrome.llm.arrays import as_list_array, as_struct_array, distinct, offsets_of, owners, segment_sums
 from prodrome.llm.documents import unused_name
 from prodrome.llm.licence_notices import CLOSINGS, NEAR_MISSES, OPENINGS, TEMPLATES
@@ -173,8 +174,7 @@ def _variant(text: str, stray_words: Sequence[str], chance: random.Random) -> st
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+    return np.exp(log_softmax(logits))
 
 
 def _fit(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,9 +12,10 @@ WITH texts AS (
         || 'el los las y del se por con no una para es al su lo como', ' ')) AS listed(word)
 ), repeated_windows AS (
     SELECT row_no, start
-    FROM (SELECT row_no, unnest(range(1, len(words) - 3)) AS start,
-                 unnest(list_transform(range(1, len(words) - 3), lambda place: words[place:place + 4])) AS five_words
-          FROM texts)
+    FROM (SELECT row_no, start,
+                 list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five_words
+          FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts))
+    WHERE len(five_words) = 5
     QUALIFY count(*) OVER (PARTITION BY row_no, five_words) > 1
 ), repeats AS (
     SELECT row_no, count(DISTINCT place) AS n_repeated
