@@ -13,6 +13,27 @@ from prodrome.functions.wide import text_array
 _STRETCH_OF_ZEROS = ",0" * 32 + ","
 
 
+def count_cells(line: Column) -> Column:
+    """The number of commas plus one; 0 for a null or empty line."""
+    return F.when(line != "", F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1).otherwise(0)
+
+
+def without_quoted_text(line: Column) -> Column:
+    """A line with nothing between its quotes. Only a quote that begins a cell opens, and an undoubled one closes."""
+    return F.when(line.contains('"'), F.regexp_replace(line, r'(?<![^,])"(?:[^"]++|"")*+("?)', '"$1')).otherwise(line)
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last cell opens a quote and does not close it."""
+    return line.contains('"') & (F.substring_index(without_quoted_text(line), ",", -1) == '"')
+
+
+def unquoted(cell: Column) -> Column:
+    """The value of a cell of standard CSV."""
+    inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+
 def is_one(cell: Column) -> Column:
     """Whether a cell is a number equal to 1."""
     return (cell != "0") & (number(cell) == 1)

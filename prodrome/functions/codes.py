@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from prodrome.functions.wide import number_array, quoted, text_array, text_literal
@@ -60,6 +60,11 @@ class CodeColumns:
         bits = F.col("code_bits") if where is None else F.when(where, F.col("code_bits"))
         return F.array(*(F.coalesce(F.bit_or(bits[word]), F.lit(0)) for word in range(len(self._words))))
 
+    def running(self, window: WindowSpec) -> Column:
+        """The codes set in ``code_bits`` on any row of a window."""
+        words = (F.bit_or(F.col("code_bits")[word]).over(window) for word in range(len(self._words)))
+        return F.array(*(F.coalesce(word, F.lit(0)) for word in words))
+
     def name(self, code_id: Column) -> Column:
         """The code with a given id."""
         return F.get(text_array(self.codes), code_id)

@@ -25,15 +25,18 @@ def trim_column_names(rows: DataFrame) -> DataFrame:
     return rows if names == rows.columns else rows.toDF(*names)
 
 
-def with_typed_keys(rows: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """Make ``eid`` text and ``event_dt`` a date, or a timestamp if the study says so; null if it cannot be read."""
+def event_time(rows: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> Column:
+    """A table's ``event_dt`` as a date, or a timestamp if the study says so; null if it cannot be read."""
     require_columns(rows.columns, KEYS, "the table")
     if dict(rows.dtypes)["event_dt"] in ("date", "timestamp", "timestamp_ntz"):
-        when = F.col("event_dt").cast("timestamp_ntz" if spec.keep_time_of_day else "date")
-    else:
-        parse = parsing.parse_moment if spec.keep_time_of_day else parsing.parse_date
-        when = parse(F.col("event_dt").cast("string"), spec.extra_date_forms)
-    return rows.withColumns({"eid": parsing.patient_id(F.col("eid")), "event_dt": when})
+        return F.col("event_dt").cast("timestamp_ntz" if spec.keep_time_of_day else "date")
+    parse = parsing.parse_moment if spec.keep_time_of_day else parsing.parse_date
+    return parse(F.col("event_dt").cast("string"), spec.extra_date_forms)
+
+
+def with_typed_keys(rows: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
+    """Make ``eid`` text and ``event_dt`` the `event_time`."""
+    return rows.withColumns({"event_dt": event_time(rows, spec), "eid": parsing.patient_id(F.col("eid"))})
 
 
 def has_id() -> Column:

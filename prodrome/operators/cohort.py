@@ -10,6 +10,8 @@ diagnosed strictly after their first visit. Later outcome rows are never tried i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,9 +96,9 @@ def merge_facts(known: DataFrame, further: DataFrame) -> DataFrame:
     return both.agg(F.min("index_row").alias("index_row"), F.min("first_raw_event_dt").alias("first_raw_event_dt"))
 
 
-def dispositions(facts: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
+def dispositions(facts: DataFrame, spec: StudySpec = FIBROSIS_STUDY, kept: Sequence[str] = ()) -> DataFrame:
     """Apply the rules to patient facts. ``status`` is ``eligible``, or else the first rule that the patient fails."""
-    diagnosed = with_diagnosis(facts.select("eid", "index_row.*", "first_raw_event_dt"), spec)
+    diagnosed = with_diagnosis(facts.select("eid", "index_row.*", "first_raw_event_dt", *kept), spec)
     diagnosis, first_visit = F.col("diagnosis_event_dt"), F.col("first_raw_event_dt")
     n_diseases = labels.positive_count(spec)
     status = (
@@ -108,7 +110,8 @@ def dispositions(facts: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFram
         .when(diagnosis == first_visit, "at_first_visit")
         .otherwise("eligible")
     )
-    return diagnosed.select(*COHORT_COLUMNS, *spec.flags, n_diseases.alias("positive_count"), status.alias("status"))
+    verdict = n_diseases.alias("positive_count"), status.alias("status")
+    return diagnosed.select(*COHORT_COLUMNS, *spec.flags, *verdict, *kept)
 
 
 def cohort_from_facts(facts: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:

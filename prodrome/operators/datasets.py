@@ -16,7 +16,7 @@ from prodrome.functions.wide import quoted, select_named
 from prodrome.layout import VisitLayout, require_distinct
 from prodrome.operators.cleaning import drop_leakage_columns, valid_rows
 from prodrome.operators.cohort import assigned_with_first_visit
-from prodrome.operators.joins import Lookup
+from prodrome.operators.joins import Lookup, Shrink
 from prodrome.operators.shaping import short_form
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
@@ -66,9 +66,9 @@ def _case_record_type() -> Column:
     return F.when(before_diagnosis(), X_ROW).otherwise(Y_ROW)
 
 
-def point_in_time_join(visits: DataFrame, cohort: Lookup) -> DataFrame:
+def point_in_time_join(visits: DataFrame, cohort: Lookup, shrink: Shrink | None = None) -> DataFrame:
     """Every valid visit up to its own patient's diagnosis day: ``x_row`` before it, ``y_row`` on it."""
-    return cohort.attach(visits).where(up_to_diagnosis()).withColumn("record_type", _case_record_type())
+    return cohort.attach(visits, shrink=shrink).where(up_to_diagnosis()).withColumn("record_type", _case_record_type())
 
 
 def multiclass_layout(labelled: DataFrame, features: Sequence[str], spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
@@ -77,16 +77,18 @@ def multiclass_layout(labelled: DataFrame, features: Sequence[str], spec: StudyS
     return labelled.selectExpr(*MULTICLASS_COLUMNS, *flags, *map(quoted, features))
 
 
-def multiclass_rows(visits: DataFrame, cohort: Lookup, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
+def multiclass_rows(
+    visits: DataFrame, cohort: Lookup, spec: StudySpec = FIBROSIS_STUDY, pack: Shrink | None = None
+) -> DataFrame:
     """The multiclass dataset: the cohort's visits up to diagnosis, labelled, without target codes.
 
     Every row carries the label, the flags and the diagnosis date. A model must be given only the
-    columns that `feature_columns` names.
+    columns that `feature_columns` names. ``pack`` replaces the features by one column, ``joined``.
     """
     features = VisitLayout(visits.columns, spec).features
     require_distinct([*MULTICLASS_COLUMNS, *spec.names, *features], "the multiclass dataset")
-    labelled = point_in_time_join(drop_leakage_columns(valid_rows(visits, spec), spec), cohort)
-    return multiclass_layout(labelled, features, spec)
+    labelled = point_in_time_join(drop_leakage_columns(valid_rows(visits, spec), spec), cohort, pack)
+    return multiclass_layout(labelled, ["joined"] if pack else features, spec)
 
 
 def feature_columns(dataset: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> list[str]:
@@ -105,11 +107,13 @@ def patient_roles(outcomes: DataFrame, visits: DataFrame, spec: StudySpec = FIBR
     return assigned_with_first_visit(outcomes, visits, spec).select("eid", *ROLE_COLUMNS)
 
 
-def visits_with_roles(visits: DataFrame, roles: Lookup, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """The valid visits of assigned patients, once each, without target codes."""
+def visits_with_roles(
+    visits: DataFrame, roles: Lookup, spec: StudySpec = FIBROSIS_STUDY, pack: Shrink | None = None
+) -> DataFrame:
+    """The valid visits of assigned patients, once each, without target codes. ``pack`` is as in `multiclass_rows`."""
     features = VisitLayout(visits.columns, spec).features
     require_distinct([*CASE_CONTROL_COLUMNS, *ROLE_COLUMNS, *features], "the case/control dataset")
-    return roles.attach(drop_leakage_columns(valid_rows(visits, spec), spec))
+    return roles.attach(drop_leakage_columns(valid_rows(visits, spec), spec), shrink=pack)
 
 
 def route_to_targets(assigned_visits: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:

@@ -26,12 +26,17 @@ def static_features(
     return population.selectExpr(f"string({quoted(key)}) AS eid", *map(quoted, features))
 
 
-def static_lookup(static: DataFrame) -> Lookup:
-    """Prepare `static_features` for joining. A repeated key is an error, since it would multiply visits."""
-    repeated = static.where(F.col("eid").isNotNull()).groupBy("eid").count().where(F.col("count") > 1)
-    n_repeated = repeated.count()
+def require_unique_patients(static: DataFrame) -> None:
+    """Raise an `InputError` if `static_features` have a key twice, since that would multiply visits."""
+    is_repeated = F.col("eid").isNotNull() & (F.col("count") > 1)
+    n_repeated = static.groupBy("eid").count().agg(F.count_if(is_repeated)).first()[0]
     if n_repeated:
         raise InputError(f"the population has {n_repeated} keys that occur more than once")
+
+
+def static_lookup(static: DataFrame) -> Lookup:
+    """Check `static_features` and prepare them for joining."""
+    require_unique_patients(static)
     return Lookup.of_stored(static)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql.types import ArrayType, StringType
 from prodrome.functions.wide import quoted, sum_of
 from prodrome.storage import materialize
 
+Shrink = Callable[[DataFrame], DataFrame]
+
 BROADCAST_LIMIT = "spark.prodrome.broadcastLimitBytes"
 ROWS_PER_SLICE = "spark.prodrome.hotKeyRowsPerSlice"
 
@@ -34,12 +36,16 @@ class Lookup:
        match are not wanted, a Bloom filter of the keys drops most of them before the shuffle.
 
     A session that switches automatic broadcasts off always gets the third.
+
+    The last two need the rows counted by key. If an earlier pass has done that, its stored counts
+    can be given as ``demand``, the keys and ``_n_rows``, and the rows are scanned only for the join.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
     n_rows: int
     n_bytes: int
+    demand: DataFrame | None = None
 
     @classmethod
     def build(cls, rows: DataFrame, keys: Sequence[str] = ("eid",)) -> Lookup:
@@ -53,18 +59,27 @@ class Lookup:
         """Measure a table that is read straight from storage and so needs no copy."""
         return cls(table, tuple(keys), **table.agg(*_measures(table)).first().asDict())
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join this table onto the rows; ``how`` is inner, left, left_semi or left_anti."""
-        if self._fits():
-            return rows.join(F.broadcast(self.table), list(self.keys), how)
-        demand = Lookup.build(rows.groupBy(*self.keys).agg(F.count("*").alias("_n_rows")), self.keys)
-        needed = Lookup.build(demand.attach(self.table, "left_semi"), self.keys) if demand._fits() else self
-        if needed._fits():
-            return needed.attach(rows, how)
+    def attach(self, rows: DataFrame, how: str = "inner", shrink: Shrink | None = None) -> DataFrame:
+        """Join this table onto the rows; ``how`` is inner, left, left_semi or left_anti.
+
+        ``shrink`` is a costly projection that makes the rows smaller. It is applied as late as
+        possible, but before they are shuffled.
+        """
+        shrink = shrink or (lambda unchanged: unchanged)
+        if self.fits():
+            return shrink(rows.join(F.broadcast(self.table), list(self.keys), how))
+        if self.demand is None:
+            demand = Lookup.build(rows.groupBy(*self.keys).agg(F.count("*").alias("_n_rows")), self.keys)
+        else:
+            demand = Lookup.of_stored(self.demand, self.keys)
+        needed = Lookup.build(demand.attach(self.table, "left_semi"), self.keys) if demand.fits() else self
+        if needed.fits():
+            return needed.attach(rows, how, shrink)
         candidates = needed.likely_matches(rows) if how in ("inner", "left_semi") else rows
-        return needed._attach_in_slices(candidates, demand.table, how)
+        return needed._attach_in_slices(shrink(candidates), demand.table, how)
 
-    def _fits(self, n_parts: int = 1) -> bool:
+    def fits(self, n_parts: int = 1) -> bool:
+        """Whether this table, or each of so many equal parts of it, may be held in memory."""
         return self.n_bytes < _broadcast_limit(self.table.sparkSession) * n_parts
 
     def likely_matches(self, rows: DataFrame) -> DataFrame:
@@ -90,7 +105,7 @@ class Lookup:
         settings = rows.sparkSession.conf
         n_tasks = int(settings.get("spark.sql.shuffle.partitions"))
         # Hashing spares the wide side a sort, but a task's share of this table must then fit in memory.
-        strategy = "shuffle_hash" if self._fits(n_tasks) else "merge"
+        strategy = "shuffle_hash" if self.fits(n_tasks) else "merge"
         n_rows, hottest = demand.agg(F.sum("_n_rows"), F.max("_n_rows")).fillna(0).first()
         smallest_slice = int(settings.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
         slice_size = max(smallest_slice, n_rows // (n_tasks * _SLICES_PER_TASK))

@@ -12,30 +12,34 @@ from prodrome.sources.tables import StudyTables
 
 def clean_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid outcome rows, with dates, integer flags and the flags' sum."""
-    return cleaning.clean_outcomes(StudyTables(spark, data_dir).outcomes)
+    tables = StudyTables(spark, data_dir)
+    return cleaning.clean_outcomes(tables.outcomes, tables.spec)
 
 
 def sort_by_patient_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all valid outcome rows by id as text, then date, then file order."""
+    tables = StudyTables(spark, data_dir)
     order = ["eid", "event_dt", "row_seq"]
-    rows = cleaning.valid_rows(StudyTables(spark, data_dir).outcomes.select(*order))
+    rows = cleaning.valid_rows(tables.outcomes.select(*order), tables.spec)
     return number_rows(rows, order).select("row_no", "row_seq", "eid", "event_dt")
 
 
 def assign_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """One disease and diagnosis date for each patient whose earliest outcome row is unambiguous."""
-    return cohort.assign_disease(StudyTables(spark, data_dir).outcomes).select(*cohort.ASSIGNMENT_COLUMNS)
+    tables = StudyTables(spark, data_dir)
+    return cohort.assign_disease(tables.outcomes, tables.spec).select(*cohort.ASSIGNMENT_COLUMNS)
 
 
 def first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's earliest visit date."""
-    return cohort.first_visits(StudyTables(spark, data_dir).visits).drop("n_visits")
+    tables = StudyTables(spark, data_dir)
+    return cohort.first_visits(tables.visits, tables.spec).drop("n_visits")
 
 
 def eligible_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assigned patients who were seen before their diagnosis."""
     tables = StudyTables(spark, data_dir)
-    return cohort.eligible_cohort(tables.outcomes, tables.visits)
+    return cohort.eligible_cohort(tables.outcomes, tables.visits, tables.spec)
 
 
 def one_vs_rest_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +61,8 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per disease before and after the history rule."""
     tables = StudyTables(spark, data_dir)
-    return summaries.class_counts(cohort.assigned_with_first_visit(tables.outcomes, tables.visits))
+    assigned = cohort.assigned_with_first_visit(tables.outcomes, tables.visits, tables.spec)
+    return summaries.class_counts(assigned, tables.spec)
 
 
 def record_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +72,14 @@ def record_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable first ten rows of the multiclass dataset."""
-    return summaries.dataset_preview(_multiclass_rows(StudyTables(spark, data_dir)))
+    tables = StudyTables(spark, data_dir)
+    return summaries.dataset_preview(_multiclass_rows(tables), spec=tables.spec)
 
 
 def multiclass_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of a multiclass run, from rows scanned to rows written."""
     tables = StudyTables(spark, data_dir)
-    return summaries.multiclass_run_report(tables.outcomes, tables.visits)
+    return summaries.multiclass_run_report(tables.outcomes, tables.visits, tables.spec)
 
 
 def visit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +93,9 @@ def patient_day_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dispositions(tables: StudyTables) -> DataFrame:
-    return cohort.dispositions(cohort.patient_facts(tables.outcomes, tables.visits))
+    return cohort.dispositions(cohort.patient_facts(tables.outcomes, tables.visits, tables.spec), tables.spec)
 
 
 def _multiclass_rows(tables: StudyTables) -> DataFrame:
-    return datasets.multiclass_rows(tables.visits, Lookup.build(cohort.eligible_cohort(tables.outcomes, tables.visits)))
+    eligible = Lookup.build(cohort.eligible_cohort(tables.outcomes, tables.visits, tables.spec))
+    return datasets.multiclass_rows(tables.visits, eligible, tables.spec)

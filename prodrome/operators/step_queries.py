@@ -15,7 +15,6 @@ from prodrome.operators.datasets import CASE_CONTROL_COLUMNS, CONTROL, X_ROW, Y_
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import short_form
 from prodrome.sources.tables import StudyTables
-from prodrome.spec import FIBROSIS_STUDY
 
 
 def id_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,33 +31,38 @@ def coerce_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome row's flags as integers, valid row or not."""
-    return _flag_values(spark, data_dir).drop(*KEYS)
+    return _flag_values(StudyTables(spark, data_dir)).drop(*KEYS)
 
 
 def positive_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of every outcome row's flag values."""
-    total = labels.positive_count(FIBROSIS_STUDY)
-    return _flag_values(spark, data_dir).select("row_seq", total.alias("positive_count"))
+    tables = StudyTables(spark, data_dir)
+    total = labels.positive_count(tables.spec)
+    return _flag_values(tables).select("row_seq", total.alias("positive_count"))
 
 
 def argmax_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disease with the largest flag on every outcome row."""
-    return _flag_values(spark, data_dir).select("row_seq", labels.leading_disease(FIBROSIS_STUDY).alias("disease"))
+    tables = StudyTables(spark, data_dir)
+    return _flag_values(tables).select("row_seq", labels.leading_disease(tables.spec).alias("disease"))
 
 
 def encode_class_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """`argmax_disease` with the disease's fixed class id."""
-    return argmax_disease(spark, data_dir).withColumn("class_id", labels.class_id(F.col("disease"), FIBROSIS_STUDY))
+    tables = StudyTables(spark, data_dir)
+    return argmax_disease(spark, data_dir).withColumn("class_id", labels.class_id(F.col("disease"), tables.spec))
 
 
 def drop_invalid_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the visits that have both a patient and a valid date."""
-    return cleaning.valid_rows(StudyTables(spark, data_dir).visits).select(*KEYS)
+    tables = StudyTables(spark, data_dir)
+    return cleaning.valid_rows(tables.visits, tables.spec).select(*KEYS)
 
 
 def drop_leakage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visit, in short form, once the target codes are removed."""
-    return short_form(cleaning.drop_leakage_columns(StudyTables(spark, data_dir).visits), *KEYS)
+    tables = StudyTables(spark, data_dir)
+    return short_form(cleaning.drop_leakage_columns(tables.visits, tables.spec), *KEYS)
 
 
 def distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +72,14 @@ def distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome rows and patients that are left after cleaning."""
-    return summaries.outcome_profile(StudyTables(spark, data_dir).outcomes)
+    tables = StudyTables(spark, data_dir)
+    return summaries.outcome_profile(tables.outcomes, tables.spec)
 
 
 def earliest_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's index row, whatever its flags."""
-    return cohort.index_rows(StudyTables(spark, data_dir).outcomes)
+    tables = StudyTables(spark, data_dir)
+    return cohort.index_rows(tables.outcomes, tables.spec)
 
 
 def single_disease_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +89,15 @@ def single_disease_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assigned patients per disease, in the order of the diseases' names."""
-    assigned = cohort.assign_disease(StudyTables(spark, data_dir).outcomes)
+    tables = StudyTables(spark, data_dir)
+    assigned = cohort.assign_disease(tables.outcomes, tables.spec)
     return assigned.groupBy("disease").agg(F.count("*").alias("n_patients")).orderBy("disease")
 
 
 def join_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every assigned patient with their first visit, null if they have none."""
     tables = StudyTables(spark, data_dir)
-    return cohort.assigned_with_first_visit(tables.outcomes, tables.visits).select(*cohort.COHORT_COLUMNS)
+    return cohort.assigned_with_first_visit(tables.outcomes, tables.visits, tables.spec).select(*cohort.COHORT_COLUMNS)
 
 
 def prior_history_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +119,7 @@ def cohort_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_cohort_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of `cohort_semi_join`, each with its patient's label and dates."""
     tables = StudyTables(spark, data_dir)
-    return _cohort(tables).attach(_coded_visits(tables)).drop(*FIBROSIS_STUDY.flags)
+    return _cohort(tables).attach(_coded_visits(tables)).drop(*tables.spec.flags)
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,29 +147,29 @@ def union_xy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multiclass dataset at full width, as it goes to the writer."""
     tables = StudyTables(spark, data_dir)
-    return datasets.multiclass_rows(tables.visits, _cohort(tables))
+    return datasets.multiclass_rows(tables.visits, _cohort(tables), tables.spec)
 
 
 def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns that go into and come out of the multiclass job."""
     tables = StudyTables(spark, data_dir)
-    figures = summaries.multiclass_run_report(tables.outcomes, tables.visits)
+    figures = summaries.multiclass_run_report(tables.outcomes, tables.visits, tables.spec)
     return figures.select("visit_rows_scanned", "output_rows", "columns_removed", "columns_kept")
 
 
 def binary_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case/control datasets at full width, as they go to the writer."""
     tables = StudyTables(spark, data_dir)
-    roles = Lookup.build(datasets.patient_roles(tables.outcomes, tables.visits))
-    return datasets.case_control_rows(tables.visits, roles)
+    roles = Lookup.build(datasets.patient_roles(tables.outcomes, tables.visits, tables.spec))
+    return datasets.case_control_rows(tables.visits, roles, tables.spec)
 
 
 def binary_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case/control datasets in short form, without writing them. A visit is digested before it is copied."""
     tables = StudyTables(spark, data_dir)
-    roles = Lookup.build(datasets.patient_roles(tables.outcomes, tables.visits))
-    visits = datasets.visits_with_roles(tables.visits, roles)
-    return datasets.route_to_targets(short_form(visits, *KEYS, *datasets.ROLE_COLUMNS))
+    roles = Lookup.build(datasets.patient_roles(tables.outcomes, tables.visits, tables.spec))
+    visits = datasets.visits_with_roles(tables.visits, roles, tables.spec)
+    return datasets.route_to_targets(short_form(visits, *KEYS, *datasets.ROLE_COLUMNS), tables.spec)
 
 
 def union_cases_controls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,14 +182,14 @@ def control_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_cases_controls(spark, data_dir).where(is_record(CONTROL))
 
 
-def _flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.with_flag_values(StudyTables(spark, data_dir).outcomes)
+def _flag_values(tables: StudyTables) -> DataFrame:
+    return cleaning.with_flag_values(tables.outcomes, tables.spec)
 
 
 def _cohort(tables: StudyTables) -> Lookup:
-    return Lookup.build(cohort.eligible_cohort(tables.outcomes, tables.visits))
+    return Lookup.build(cohort.eligible_cohort(tables.outcomes, tables.visits, tables.spec))
 
 
 def _coded_visits(tables: StudyTables) -> DataFrame:
-    codes = VisitLayout(tables.visits.columns).kept.listed()
-    return cleaning.valid_rows(tables.visits).select(*KEYS, codes.alias("codes"))
+    codes = VisitLayout(tables.visits.columns, tables.spec).kept.listed()
+    return cleaning.valid_rows(tables.visits, tables.spec).select(*KEYS, codes.alias("codes"))

@@ -70,9 +70,13 @@ def class_counts(assigned: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataF
 
 def record_type_summary(dataset: DataFrame) -> DataFrame:
     """Rows and patients of a multiclass dataset by disease and record type, with totals under ``all``."""
-    patients = dataset.groupBy("disease", "eid").agg(
-        F.count_if(is_record(X_ROW)).alias(X_ROW), F.count_if(is_record(Y_ROW)).alias(Y_ROW), F.count("*").alias(ALL)
-    )
+    counts = F.count_if(is_record(X_ROW)).alias("n_x"), F.count_if(is_record(Y_ROW)).alias("n_y")
+    return record_type_totals(dataset.groupBy("disease", "eid").agg(*counts))
+
+
+def record_type_totals(cases: DataFrame) -> DataFrame:
+    """`record_type_summary` from each case's ``disease`` and numbers of rows, ``n_x`` and ``n_y``."""
+    patients = cases.selectExpr("disease", f"n_x AS {X_ROW}", f"n_y AS {Y_ROW}", f"n_x + n_y AS `{ALL}`")
     shares = (
         patients.unpivot("disease", [X_ROW, Y_ROW, ALL], "record_type", "n_rows")
         .where(F.col("n_rows") > 0)

@@ -8,25 +8,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from prodrome.layout import KEYS, VisitLayout, require_columns
+from prodrome.layout import require_columns
 from prodrome.operators import datasets
+from prodrome.operators.census import CASE_CONTROL, Census
 from prodrome.operators.cohort import ASSIGNMENT_COLUMNS, assign_disease
-from prodrome.operators.joins import Lookup
-from prodrome.operators.ordering import first_rows
-from prodrome.operators.shaping import spread
+from prodrome.plans.writing import report_fates, write_labelled_visits
 from prodrome.quality.datasets import label_overlap, validate_case_control
-from prodrome.quality.labels import ambiguous_patients
 from prodrome.reporting import report
 from prodrome.session import run_concurrently, run_together
 from prodrome.sources import csv_files
 from prodrome.sources.tables import read_inputs, read_outcomes
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
-from prodrome.storage import materialize, require_apart
+from prodrome.storage import exists, join_path, leaving_no_scratch, materialize, require_apart, write_table
 
 log = logging.getLogger(__name__)
 
+BOTH_LABELS = "_both_labels"
+
 
 @dataclass(frozen=True)
 class CaseControlRun:
@@ -36,6 +35,7 @@ class CaseControlRun:
     validation: DataFrame
 
 
+@leaving_no_scratch
 def build_case_control(
     spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY
 ) -> CaseControlRun:
@@ -50,53 +50,65 @@ def build_case_control(
 
 def write_case_control(outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec) -> DataFrame:
     """Write all case/control datasets in one scan of the visits. Returns what was written."""
-    spark = visits.sparkSession
-    roles, _ = run_together(
-        spark,
-        lambda: Lookup.build(datasets.patient_roles(outcomes, visits, spec)),
-        lambda: warn_of_ambiguous_patients(outcomes, spec),
+    census = Census.take(outcomes, visits, spec)
+    written, _ = run_together(
+        visits.sparkSession,
+        lambda: write_labelled_visits(visits, census.roles(), datasets.visits_with_roles, output, spec, spec.names),
+        lambda: report_case_control_inputs(census),
     )
-    assigned = spread(datasets.visits_with_roles(visits, roles, spec), visits)
-    rows, layout = datasets.route_to_targets(assigned, spec), VisitLayout(visits.columns, spec)
-    if layout.other or not roles.table.where(F.col("eid").rlike(r"[\r\n]")).isEmpty():
-        return csv_files.write_csv(rows, output, spec.names)
+    return written
+
 
-    # Without free text no value has a line break, so a visit's features can be spelled once for all its copies.
-    spelled = assigned.select(*KEYS, *datasets.ROLE_COLUMNS, csv_files.csv_text(layout.features))
-    csv_files.write_joined_csv(datasets.route_to_targets(spelled, spec), layout.features, output, spec.names)
-    return csv_files.read_written_csv(spark, output, rows.schema)
+def report_case_control_inputs(census: Census) -> None:
+    """Report what became of every input row, and warn of patients who have several first diseases."""
+    report_fates(census, CASE_CONTROL)
+    n_skipped = census.table.where(F.col("status") == "ambiguous").count()
+    if n_skipped:
+        log.warning("Skipped %d patients whose earliest outcome row marks several diseases", n_skipped)
 
 
-def validate_written(written: DataFrame, output: str, spec: StudySpec, totals: Sequence[str] = ()) -> DataFrame:
-    """Check the rows and headers of written datasets and report the verdicts; ``totals`` are columns to add up."""
-    spark = written.sparkSession
+def report_datasets(summary: DataFrame) -> DataFrame:
+    """Report a summary of the case/control datasets, and warn of those that have no rows."""
+    reported = report("Case/control datasets", summary)
+    if empty := [line["disease"] for line in reported.collect() if not line["n_total_rows"]]:
+        log.warning("These datasets have no rows: %s", ", ".join(empty))
+    return reported
 
-    def header_of(target: str) -> list[str]:
-        return csv_files.header_names(spark, csv_files.target_folder(output, target))
 
-    headers = dict(zip(spec.names, run_concurrently(spark, header_of, spec.names)))
-    return report("Case/control datasets", validate_case_control(written, headers, spec, totals))
+def validate_written(written: DataFrame, output: str, spec: StudySpec, totals: Sequence[str] = ()) -> DataFrame:
+    """Check the rows of written datasets and the header of every part; ``totals`` are columns to add up."""
+    return _validate(written, csv_files.parts_by_header(written.sparkSession, output, "record_type"), spec, totals)
 
 
 def audit_case_control(spark: SparkSession, folder: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
-    """Validate case/control datasets that were written earlier and may have been added to since."""
-    names = csv_files.header_names(spark, folder)
-    require_columns(names, datasets.CASE_CONTROL_COLUMNS[1:], folder)
-    schema = StructType([StructField(name, StringType()) for name in [*names, "target"]])
-    written = csv_files.read_written_csv(spark, folder, schema)
-    verdicts = validate_written(written, folder, spec)
-    if not verdicts.where(F.col("n_both_labels") > 0).isEmpty():
-        report("The first patients with both labels", first_rows(label_overlap(written), ["target", "eid"], 20))
+    """Validate case/control datasets that were written earlier and may have been added to since.
+
+    Every part is read by its own header. All patients with both labels are listed in ``<folder>/_both_labels``.
+    """
+    parts = csv_files.parts_by_header(spark, folder, "record_type")
+    for names, paths in parts.items():
+        require_columns(names, datasets.CASE_CONTROL_COLUMNS[1:], min(paths))
+    written = csv_files.read_parts(spark, folder, parts)
+    verdicts = _validate(written, parts, spec)
+    n_both, listing = sum(verdict["n_both_labels"] for verdict in verdicts.collect()), join_path(folder, BOTH_LABELS)
+    if n_both or exists(spark, listing):
+        write_table(label_overlap(written), listing)
+    if n_both:
+        log.warning("%d patients have both labels in a dataset; they are listed in %s", n_both, listing)
     return verdicts
 
 
-def warn_of_ambiguous_patients(outcomes: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> None:
-    """Log how many patients are in no dataset for having several first diseases."""
-    n_skipped = ambiguous_patients(outcomes, spec).count()
-    if n_skipped:
-        log.warning("Skipped %d patients whose earliest outcome row marks several diseases", n_skipped)
+def _validate(
+    written: DataFrame, parts: dict[tuple[str, ...], list[str]], spec: StudySpec, totals: Sequence[str] = ()
+) -> DataFrame:
+    def names_in(target: str) -> list[str]:
+        headers = (names for names, paths in parts.items() if any(f"/target={target}/" in path for path in paths))
+        return sorted({name.upper() for names in headers for name in names})
+
+    return report_datasets(validate_case_control(written, {name: names_in(name) for name in spec.names}, spec, totals))
 
 
+@leaving_no_scratch
 def build_label_tables(spark: SparkSession, outcomes: str, output: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     """Write one CSV table per disease, ``eid, event_dt, <disease>``, that labels every assigned patient."""
     require_apart(spark, output, outcomes)

@@ -6,110 +6,107 @@ the text of its line, from which the real features are cut out just before they
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodrome.functions.cells import as_standard_csv, count_filled, count_ones, is_one, names_where
+from prodrome.functions.cells import count_filled, count_ones, is_one, names_where, unquoted
 from prodrome.operators import datasets
-from prodrome.operators.joins import Lookup
+from prodrome.operators.census import Census
 from prodrome.operators.shaping import spread
-from prodrome.plans.case_control import warn_of_ambiguous_patients
-from prodrome.plans.multiclass import find_cohort, report_multiclass
+from prodrome.plans.case_control import report_case_control_inputs, report_datasets
+from prodrome.plans.multiclass import report_multiclass
 from prodrome.quality.datasets import case_control_summary
-from prodrome.reporting import report
 from prodrome.session import run_together
 from prodrome.sources.csv_files import write_joined_csv
-from prodrome.sources.deliveries import Delivery, is_static_name, quarantine_beside, storable_names
-from prodrome.sources.lines import read_lines
+from prodrome.sources.deliveries import NOT_DELIVERED, Delivery, is_static_name, land_lines, quarantine_beside
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
-from prodrome.storage import materialize, require_apart
+from prodrome.storage import leaving_no_scratch, materialize, require_apart
 
 
+@leaving_no_scratch
 def build_multiclass_from_files(
     spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY
 ) -> DataFrame:
     """Build the multiclass dataset from folders of delivered files; features keep their names and their text.
 
-    Returns the written rows in short form: the set codes, and how many features the row's file has and fills.
+    Returns the rows as read back, in short form: the set codes, and how many features the row's file has and fills.
     """
     require_apart(spark, output, outcomes, visits)
     study = _DeliveredStudy(spark, outcomes, visits, spec)
-    assigned, cohort = find_cohort(study.outcomes, study.visit_lines, spec)
-    rows = study.with_features(datasets.multiclass_rows(study.visit_lines, cohort, spec))
-    leading = [*datasets.MULTICLASS_COLUMNS, *spec.names]
-    write_joined_csv(rows.select(*leading, "joined"), storable_names(study.features, leading), output)
-    run_together(spark, lambda: study.quarantine(output), lambda: report_multiclass(assigned, rows, spec))
+    rows = study.with_features(datasets.multiclass_rows(study.visit_lines, study.census.cohort(), spec))
+    run_together(spark, lambda: study.write(rows, output), lambda: report_multiclass(study.census))
 
+    written = _read_back(spark, output, rows).withColumn("cells", F.split("joined", ","))
+    delivered = F.array_remove("cells", NOT_DELIVERED)
     indicator_names = [None if is_static_name(name) else name for name in study.features]
-    return rows.select(
+    return written.select(
         *datasets.MULTICLASS_COLUMNS,
         names_where("cells", is_one, indicator_names).alias("codes"),
-        (len(study.features) - F.size("absent")).alias("n_features"),
-        count_filled("cells").alias("n_filled"),
+        F.size(delivered).alias("n_features"),
+        count_filled(delivered).alias("n_filled"),
     )
 
 
+@leaving_no_scratch
 def build_case_control_from_files(
     spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY
 ) -> DataFrame:
     """Build the case/control datasets from folders of delivered files, and summarise what was written."""
     require_apart(spark, output, outcomes, visits)
     study = _DeliveredStudy(spark, outcomes, visits, spec)
-    warn_of_ambiguous_patients(study.outcomes, spec)
-    roles = Lookup.build(datasets.patient_roles(study.outcomes, study.visit_lines, spec))
-    assigned = study.with_features(datasets.visits_with_roles(study.visit_lines, roles, spec))
-    rows = datasets.route_to_targets(assigned.drop("cells", "absent"), spec)
-    write_joined_csv(rows, storable_names(study.features, datasets.CASE_CONTROL_COLUMNS), output, spec.names)
-    study.quarantine(output)
-
-    totals = ["n_codes_set", "n_static_cells"]
-    summary = case_control_summary(_written_cell_counts(spark, output, study.features), spec, totals)
-    return report("Case/control datasets", summary).select("disease", "n_cases", "n_controls", "n_total_rows", *totals)
-
-
-def _written_cell_counts(spark: SparkSession, output: str, features: list[str]) -> DataFrame:
-    """Read case/control datasets back as text, which is exact since no delivered cell holds a comma."""
-    n_static = sum(map(is_static_name, features))
+    assigned = study.with_features(datasets.visits_with_roles(study.visit_lines, study.census.roles(), spec))
+    rows = datasets.route_to_targets(assigned, spec)
+    run_together(spark, lambda: study.write(rows, output, spec.names), lambda: report_case_control_inputs(study.census))
+
+    n_static = sum(map(is_static_name, study.features))
+    static_cells = F.split(F.substring_index("joined", ",", -n_static), ",")
+    totals = {
+        "n_codes_set": count_ones(F.substring_index("joined", ",", len(study.features) - n_static)),
+        "n_static_cells": count_filled(F.array_remove(static_cells, NOT_DELIVERED)),
+    }
+    summary = case_control_summary(_read_back(spark, output, rows).withColumns(totals), spec, totals)
+    return report_datasets(summary).select("disease", "n_cases", "n_controls", "n_total_rows", *totals)
+
+
+def _read_back(spark: SparkSession, output: str, like: DataFrame) -> DataFrame:
+    """Written rows, with the features still ``joined``. No delivered cell holds a comma, so splitting is exact."""
+    leading = like.drop("target", "joined").schema
     is_record = (F.col("value") != "") & ~F.col("value").startswith("eid,event_dt,")
     lines = spark.read.text(output, lineSep="\n").where(is_record)
-    values = lines.select("target", F.split("value", ",", 5).alias("values"))
-    eid, _, y_label, record_type, joined = (F.get("values", place) for place in range(5))
-    return values.select(
-        "target",
-        eid.alias("eid"),
-        y_label.cast("int").alias("y_label"),
-        record_type.alias("record_type"),
-        count_ones(F.substring_index(joined, ",", len(features) - n_static)).alias("n_codes_set"),
-        count_filled(F.split(F.substring_index(joined, ",", -n_static), ",")).alias("n_static_cells"),
-    )
+    values = lines.withColumn("value", F.split("value", ",", len(leading) + 1))
+    typed = {field.name: unquoted(F.get("value", place)).cast(field.dataType) for place, field in enumerate(leading)}
+    joined = F.coalesce(F.get("value", len(leading)), F.lit(NOT_DELIVERED))
+    return values.withColumns({**typed, "joined": joined}).drop("value")
 
 
 class _DeliveredStudy:
-    """Outcome files and visit files, opened side by side.
+    """Outcome files and visit files, opened side by side. The visits' text is copied, and its cells counted, once.
 
     Attributes:
-        outcomes: the accepted outcome lines as a stored table.
-        visit_lines: the accepted lines, still unsplit, of the patients who have an outcome; also stored.
+        visit_lines: the accepted visit lines, still unsplit.
         features: the delivered names that a dataset keeps, indicators first.
+        census: what the accepted lines say of each patient.
     """
 
     def __init__(self, spark: SparkSession, outcomes: str, visits: str, spec: StudySpec):
-        def open_outcomes() -> Lookup:
-            self._outcome_files = Delivery.of_outcomes(read_lines(spark, outcomes), spec)
-            self.outcomes = materialize(self._outcome_files.table(spec.names), "outcomes")
-            return Lookup.build(self.outcomes.select("eid").distinct())
+        def open_outcomes() -> DataFrame:
+            self._outcome_files = Delivery.of_outcomes(land_lines(spark, outcomes), spec)
+            return materialize(self._outcome_files.table(spec.names), "outcomes")
 
         def open_visits() -> DataFrame:
-            self._visit_files = Delivery.of_visits(read_lines(spark, visits))
+            self._visit_files = Delivery.of_visits(land_lines(spark, visits))
             self.features = sorted(self._visit_files.feature_names(spec), key=is_static_name)
             return self._visit_files.accepted()
 
-        patients, lines = run_together(spark, open_outcomes, open_visits)
-        needed = spread(patients.attach(lines, "left_semi"), self._visit_files.lines)
-        self.visit_lines = materialize(needed, "visit-lines")
+        outcome_rows, self.visit_lines = run_together(spark, open_outcomes, open_visits)
+        self.census = Census.take(outcome_rows, self.visit_lines, spec)
 
     def with_features(self, lines: DataFrame) -> DataFrame:
-        return self._visit_files.with_cells(lines, self.features).withColumn("joined", as_standard_csv(F.col("joined")))
+        return self._visit_files.with_csv_text(spread(lines, self._visit_files.lines), self.features)
 
-    def quarantine(self, output: str) -> None:
-        quarantine_beside(self.outcomes.sparkSession, output, outcomes=self._outcome_files, visits=self._visit_files)
+    def write(self, rows: DataFrame, output: str, targets: Sequence[str] = ()) -> None:
+        """Write the rows, and beside them the refused files and rejected lines."""
+        write_joined_csv(rows, self.features, output, targets)
+        quarantine_beside(rows.sparkSession, output, outcomes=self._outcome_files, visits=self._visit_files)

@@ -15,7 +15,7 @@ from prodrome.quality.inputs import patient_coverage
 from prodrome.reporting import report
 from prodrome.sources.csv_files import write_csv
 from prodrome.sources.tables import read_table, read_visits
-from prodrome.storage import require_apart, write_table
+from prodrome.storage import leaving_no_scratch, require_apart, write_table
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,7 @@ class EnrichmentRun:
     coverage: DataFrame
 
 
+@leaving_no_scratch
 def enrich_visits(
     spark: SparkSession,
     visits: str,

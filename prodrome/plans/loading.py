@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,23 +12,50 @@ from prodrome.functions.cells import count_filled, indicator_value, names_where,
 from prodrome.functions.parsing import number
 from prodrome.functions.wide import array_of, quoted
 from prodrome.layout import KEYS, PROVENANCE
-from prodrome.operators.cleaning import clean_outcomes, with_typed_keys
+from prodrome.operators.cleaning import clean_outcomes, with_numeric_features, with_typed_keys
+from prodrome.operators.enrichment import POPULATION_KEY, require_unique_patients, static_features
 from prodrome.operators.shaping import spread
-from prodrome.sources.deliveries import ROW_COLUMNS, Delivery, is_static_name, quarantine_beside, storable_names
-from prodrome.sources.lines import read_lines
+from prodrome.sources.csv_files import scan_csv
+from prodrome.sources.deliveries import (
+    ROW_COLUMNS,
+    Delivery,
+    is_static_name,
+    land_lines,
+    quarantine_beside,
+    storable_names,
+)
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
-from prodrome.storage import require_apart, write_table
+from prodrome.storage import leaving_no_scratch, require_apart, write_table
 
 
+@leaving_no_scratch
 def load_outcome_files(spark: SparkSession, outcomes: str, output: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     """Load outcome files into one clean Parquet table that remembers each row's file and line."""
     require_apart(spark, output, outcomes)
-    delivery = Delivery.of_outcomes(read_lines(spark, outcomes), spec)
+    delivery = Delivery.of_outcomes(land_lines(spark, outcomes), spec)
     written = write_table(clean_outcomes(delivery.table(spec.names), spec).drop("positive_count"), output)
     quarantine_beside(spark, output, outcomes=delivery)
     return written
 
 
+def load_population(
+    spark: SparkSession,
+    population: str,
+    output: str,
+    population_key: str = POPULATION_KEY,
+    null_tokens: Sequence[str] | None = None,
+) -> DataFrame:
+    """Load a CSV export of the population into one Parquet table, with the key named ``population_id``.
+
+    All other columns keep their names, and static features become double. A record with too few or
+    too many cells, or a key that occurs twice, stops the job before anything is written.
+    """
+    require_apart(spark, output, population)
+    rows = scan_csv(spark, population, [population_key], null_tokens=null_tokens)
+    require_unique_patients(static_features(rows, population_key, features=[]))
+    return write_table(with_numeric_features(rows.withColumnRenamed(population_key, POPULATION_KEY)), output)
+
+
 @dataclass(frozen=True)
 class LoadedVisits:
     """A typed visit table as it was written, and the column of each delivered name."""
@@ -53,6 +81,7 @@ class LoadedVisits:
         )
 
 
+@leaving_no_scratch
 def load_visit_files(spark: SparkSession, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY) -> LoadedVisits:
     """Load visit files, valid rows or not, into one Parquet table with a typed column per delivered name.
 
@@ -60,7 +89,7 @@ def load_visit_files(spark: SparkSession, visits: str, output: str, spec: StudyS
     cannot say: how many indicator cells were delivered as null, and the text of cells that did not fit.
     """
     require_apart(spark, output, visits)
-    delivery = Delivery.of_visits(read_lines(spark, visits))
+    delivery = Delivery.of_visits(land_lines(spark, visits))
     stored = dict(zip(delivery.value_names, storable_names(delivery.value_names, [*KEYS, *PROVENANCE])))
     indicators = {name: column for name, column in stored.items() if not is_static_name(name)}
     static = {name: column for name, column in stored.items() if is_static_name(name)}

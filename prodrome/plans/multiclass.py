@@ -3,41 +3,41 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.layout import VisitLayout
-from prodrome.operators.cohort import assigned_with_first_visit
+from prodrome.operators.census import MULTICLASS, Census
 from prodrome.operators.datasets import multiclass_rows
-from prodrome.operators.joins import Lookup
-from prodrome.operators.shaping import spread
-from prodrome.operators.summaries import class_counts, record_type_summary
+from prodrome.operators.summaries import class_counts, record_type_totals
+from prodrome.plans.writing import report_fates, write_labelled_visits
 from prodrome.reporting import report
 from prodrome.session import run_together
-from prodrome.sources.csv_files import write_csv
 from prodrome.sources.tables import read_inputs
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
-from prodrome.storage import require_apart
+from prodrome.storage import leaving_no_scratch, require_apart
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class MulticlassRun:
-    """The dataset as it was written, and the two tables that the job reported."""
+    """The dataset as it was written, and the tables that the job reported."""
 
     dataset: DataFrame
     patients_per_disease: DataFrame
     record_types: DataFrame
+    row_fates: DataFrame
 
 
+@leaving_no_scratch
 def build_multiclass(
     spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY
 ) -> MulticlassRun:
     """Build the multiclass dataset from an outcome and a visit table and write it as CSV.
 
-    The visits are read twice: their two key columns to find the cohort, then in full.
+    The visits are read twice: their two key columns for the cohort and the reports, then in full.
     """
     require_apart(spark, output, outcomes, visits)
     return write_multiclass(*read_inputs(spark, outcomes, visits, spec), output, spec)
@@ -47,23 +47,26 @@ def write_multiclass(
     outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec = FIBROSIS_STUDY
 ) -> MulticlassRun:
     """`build_multiclass` for tables that are already open."""
-    assigned, cohort = find_cohort(outcomes, visits, spec)
-    dataset = write_csv(spread(multiclass_rows(visits, cohort, spec), visits), output)
+    census = Census.take(outcomes, visits, spec)
+    cohort = census.cohort()
+    dataset, reports = run_together(
+        visits.sparkSession,
+        lambda: write_labelled_visits(visits, cohort, multiclass_rows, output, spec),
+        lambda: report_multiclass(census),
+    )
     layout = VisitLayout(visits.columns, spec)
     log.info("Kept %d features and removed the target codes [%s]", len(layout.features), ",".join(layout.leaking.codes))
-    return MulticlassRun(dataset, *report_multiclass(assigned, dataset, spec))
-
-
-def find_cohort(outcomes: DataFrame, visits: DataFrame, spec: StudySpec) -> tuple[DataFrame, Lookup]:
-    """All assigned patients as a stored table, and the eligible ones among them, ready to be joined."""
-    assigned = Lookup.build(assigned_with_first_visit(outcomes, visits, spec))
-    return assigned.table, replace(assigned, table=assigned.table.where("eligible").drop("eligible"))
+    return MulticlassRun(dataset, *reports)
 
 
-def report_multiclass(assigned: DataFrame, dataset: DataFrame, spec: StudySpec) -> list[DataFrame]:
-    """Report the assigned and eligible patients per disease, and the dataset's rows and patients per record type."""
-    return run_together(
-        dataset.sparkSession,
-        lambda: report("Patients per disease", class_counts(assigned, spec).drop("row_no")),
-        lambda: report("Multiclass dataset", record_type_summary(dataset)),
+def report_multiclass(census: Census) -> list[DataFrame]:
+    """Report the patients per disease, the dataset's rows per record type, and what became of every input row."""
+    reports = run_together(
+        census.table.sparkSession,
+        lambda: report("Patients per disease", class_counts(census.assigned(), census.spec).drop("row_no")),
+        lambda: report("Multiclass dataset", record_type_totals(census.assigned().where("eligible"))),
+        lambda: report_fates(census, MULTICLASS),
     )
+    if not any(disease["n_eligible"] for disease in reports[0].collect()):
+        log.warning("No patient is eligible, so the multiclass dataset has no rows")
+    return reports

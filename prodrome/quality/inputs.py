@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.functions.parsing import OTHER_DATE_FORMS, date_in_form, iso_date
+from prodrome.functions.parsing import OTHER_DATE_FORMS, date_in_form
 from prodrome.functions.wide import each_feature, each_item, finite_sql, quoted
 from prodrome.layout import VisitLayout
-from prodrome.operators.cleaning import has_id, is_valid, valid_rows, with_numeric_features, with_typed_keys
+from prodrome.operators.cleaning import event_time, has_id, is_valid, valid_rows, with_numeric_features, with_typed_keys
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import with_every
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
@@ -44,10 +44,10 @@ def key_profile(rows: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     ).fillna(0)
 
 
-def recoverable_dates(rows: DataFrame) -> DataFrame:
+def recoverable_dates(rows: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
     """Each ``event_dt`` text that is no valid date, with the optional format that would save its rows."""
     text = F.col("raw_text")
-    rejected = rows.select(F.col("event_dt").alias("raw_text")).where(text.isNotNull() & iso_date(text).isNull())
+    rejected = rows.where(event_time(rows, spec).isNull()).select(F.col("event_dt").alias("raw_text")).dropna()
     readings = {form: date_in_form(text, form) for form in OTHER_DATE_FORMS}
     form = F.coalesce(*(F.when(day.isNotNull(), name) for name, day in readings.items()), F.lit("unreadable"))
     return (

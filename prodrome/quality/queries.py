@@ -19,12 +19,13 @@ _DATED_TABLES = ("outcomes", "new_outcomes", *_VISIT_TABLES)
 def input_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dated table, the rows lost to cleaning, its patients and days, its date range and its skew."""
     tables = StudyTables(spark, data_dir)
-    return stacked({name: inputs.key_profile(tables.table(name)) for name in _DATED_TABLES})
+    return stacked({name: inputs.key_profile(tables.table(name), tables.spec) for name in _DATED_TABLES})
 
 
 def recover_visit_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit dates that the default format rejects, and which optional format would read each."""
-    return inputs.recoverable_dates(StudyTables(spark, data_dir).visits)
+    tables = StudyTables(spark, data_dir)
+    return inputs.recoverable_dates(tables.visits, tables.spec)
 
 
 def check_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def check_indicator_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_static_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The static features that vary between the visits of one patient."""
-    return inputs.varying_static_features(StudyTables(spark, data_dir).visits)
+    tables = StudyTables(spark, data_dir)
+    return inputs.varying_static_features(tables.visits, tables.spec)
 
 
 def check_patient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,31 +50,34 @@ def check_patient_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_no_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label-revealing columns of each visit table, and the rows and patients that they affect."""
     tables = StudyTables(spark, data_dir)
-    return stacked({name: datasets.leaked_codes(tables.table(name)) for name in _VISIT_TABLES})
+    return stacked({name: datasets.leaked_codes(tables.table(name), tables.spec) for name in _VISIT_TABLES})
 
 
 def check_case_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases whose rows in the multiclass dataset lack history, lack a diagnosis visit or have several."""
     tables = StudyTables(spark, data_dir)
-    cohort = Lookup.build(eligible_cohort(tables.outcomes, tables.visits))
-    return datasets.incomplete_cases(multiclass_rows(tables.visits, cohort), cohort.table)
+    cohort = Lookup.build(eligible_cohort(tables.outcomes, tables.visits, tables.spec))
+    return datasets.incomplete_cases(multiclass_rows(tables.visits, cohort, tables.spec), cohort.table)
 
 
 def binary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases, controls and rows that each case/control dataset will have, from the key columns alone."""
     tables = StudyTables(spark, data_dir)
-    rows = case_control_rows(tables.visits, Lookup.build(patient_roles(tables.outcomes, tables.visits)))
-    return datasets.case_control_summary(rows).select("disease", "n_cases", "n_controls", "n_total_rows")
+    roles = Lookup.build(patient_roles(tables.outcomes, tables.visits, tables.spec))
+    rows = case_control_rows(tables.visits, roles, tables.spec)
+    return datasets.case_control_summary(rows, tables.spec).select("disease", "n_cases", "n_controls", "n_total_rows")
 
 
 def ambiguous_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients skipped because their earliest outcome row marks several diseases."""
-    return labels.ambiguous_patients(StudyTables(spark, data_dir).outcomes)
+    tables = StudyTables(spark, data_dir)
+    return labels.ambiguous_patients(tables.outcomes, tables.spec)
 
 
 def same_day_outcome_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients whose earliest outcome day has conflicting rows."""
-    return labels.same_day_conflicts(StudyTables(spark, data_dir).outcomes)
+    tables = StudyTables(spark, data_dir)
+    return labels.same_day_conflicts(tables.outcomes, tables.spec)
 
 
 def early_target_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,26 +4,34 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from prodrome.errors import InputError
-from prodrome.functions.wide import quoted, select_named
+from prodrome.functions.cells import ends_inside_quotes
+from prodrome.functions.wide import quoted, select_named, text_literal
 from prodrome.layout import require_columns, require_distinct
 from prodrome.operators.cleaning import trim_column_names
 from prodrome.operators.ordering import number_rows
 from prodrome.session import setting
-from prodrome.storage import exists, join_path, replacing
+from prodrome.storage import exists, join_path, list_files, replacing
 
 COMPRESSION = "spark.prodrome.csvCompression"
+MULTI_LINE = "spark.prodrome.csvMultiLine"
+NULL_TOKENS = "spark.prodrome.csvNullTokens"
 
 # Spark trims text by default when it writes, which would merge " 7" and "7" into one patient.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Empty and NA cells are null, and a file whose header is not the schema's is an error.
-READ_OPTIONS = {**_DIALECT, "nullValue": "NA", "emptyValue": "NA", "enforceSchema": False}
+# A file whose header is not the schema's is an error, and so is a record with too few or too many cells.
+# Spark notices those only if it does not skip the columns that a query leaves unused.
+_STRICT = {**_DIALECT, "enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+
+# The mark, in a column's metadata, of text that is known to hold no line break.
+_SINGLE_LINE = "single_line"
 
 # With a null token that no cell holds, the reader can tell an empty text ("") from a null (nothing).
 _UNUSED_NULL_TOKEN = "\x00null\x00"
@@ -42,20 +50,28 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
     return next(csv.reader([first_line["value"]])) if first_line else []
 
 
+def null_spellings(spark: SparkSession) -> list[str]:
+    """The cells, besides the empty one, that are null: those listed in ``spark.prodrome.csvNullTokens``."""
+    return [token for token in spark.conf.get(NULL_TOKENS, "NA").split(",") if token]
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
     required: Iterable[str] = (),
     columns: Sequence[str] | None = None,
-    multi_line: bool = False,
     keep_order: bool = False,
+    null_tokens: Sequence[str] | None = None,
 ) -> DataFrame:
     """Scan CSV files that share a header, or only the named columns of them, as text.
 
-    Only the header is read ahead: a missing or repeated name raises an `InputError` before any work.
-    Names are trimmed, and empty and ``NA`` cells are null. A file with another header fails the
-    scan; files whose headers differ or whose lines may be ragged are read as a `Delivery`.
-    ``multi_line`` allows line breaks within quotes, at the price of one task per file.
+    Names are trimmed, and a missing or repeated one raises an `InputError` before any work. Empty
+    cells and the ``null_tokens``, by default the session's, are null. A file with another header or
+    a record with another number of cells fails every scan, whichever columns it reads. Files like
+    that can be read as a `Delivery`.
+
+    Quoted cells may hold line breaks, but a file is then read by a single task. A quick pass over
+    the text finds out, unless ``spark.prodrome.csvMultiLine`` says ``true`` or ``false``.
     ``keep_order`` adds a ``row_seq``, unless there is one, that rises by file name and then by line.
     """
     names = header_names(spark, path)
@@ -64,14 +80,54 @@ def scan_csv(
     require_columns(trimmed, [*required, *(columns or ())], path)
     if "" in trimmed:
         raise InputError(f"{path} has a column without a name")
-    schema = StructType([StructField(name, StringType()) for name in names])
-    rows = spark.read.csv(path, schema, multiLine=multi_line, **READ_OPTIONS)
+    multi_line = _declared_multi_line(spark)
+    if multi_line is None:
+        multi_line = spark.read.text(path).where(ends_inside_quotes(F.col("value"))).count() > 0
+    tokens = null_spellings(spark) if null_tokens is None else null_tokens
+    schema = StructType([StructField(name, StringType(), metadata={_SINGLE_LINE: not multi_line}) for name in names])
+    rows = spark.read.options(**_strict_options(multi_line, tokens)).csv(path, schema)
     if keep_order and "row_seq" not in trimmed:
         rows = _with_row_seq(rows)
-    rows = trim_column_names(rows)
+    rows = _with_further_nulls(trim_column_names(rows), tokens[1:])
     return rows if columns is None else select_named(rows, columns)
 
 
+def stream_csv(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """`scan_csv` for files that have yet to arrive. They may have quoted line breaks unless the setting denies it."""
+    tokens = null_spellings(spark)
+    reader = spark.readStream.options(**_strict_options(_declared_multi_line(spark) is not False, tokens))
+    return _with_further_nulls(reader.option("maxFilesPerTrigger", files_per_batch).csv(folder, schema), tokens[1:])
+
+
+def may_hold_line_breaks(rows: DataFrame, names: Iterable[str]) -> bool:
+    """Whether any of the named columns is text, other than from a scan that found every record on one line."""
+    wanted = set(names)
+    texts = (field for field in rows.schema if field.name in wanted and isinstance(field.dataType, StringType))
+    return not all(field.metadata.get(_SINGLE_LINE) for field in texts)
+
+
+def _declared_multi_line(spark: SparkSession) -> bool | None:
+    choices = {"auto": None, "true": True, "false": False}
+    if (declared := spark.conf.get(MULTI_LINE, "auto").lower()) not in choices:
+        raise InputError(f"{MULTI_LINE} must be one of {', '.join(choices)}")
+    return choices[declared]
+
+
+def _strict_options(multi_line: bool, null_tokens: Sequence[str]) -> dict[str, object]:
+    """Spark's reader knows one null token, and is given the first."""
+    token = null_tokens[0] if null_tokens else _UNUSED_NULL_TOKEN
+    return {**_STRICT, "multiLine": multi_line, "nullValue": token, "emptyValue": token}
+
+
+def _with_further_nulls(rows: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    def cleared(field: StructField) -> Column:
+        cell = quoted(field.name)
+        value = f"if(string({cell}) IN ({', '.join(map(text_literal, tokens))}), NULL, {cell})"
+        return F.expr(value).alias(field.name, metadata=field.metadata)
+
+    return rows.select(*map(cleared, rows.schema)) if tokens else rows
+
+
 def _with_row_seq(scan: DataFrame) -> DataFrame:
     place = {
         "_file": F.col("_metadata.file_path"),
@@ -139,3 +195,33 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     """Read back this module's output with its types. Line breaks, padding and nulls come back unchanged."""
     rows = spark.read.csv(path, schema, nullValue=_UNUSED_NULL_TOKEN, multiLine=True, lineSep="\n", **_DIALECT)
     return rows if rows.columns == schema.names else select_named(rows, schema.names)
+
+
+def parts_by_header(spark: SparkSession, folder: str, telling_name: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a written dataset, by the trimmed names in their own headers. Spark reads those of all parts.
+
+    A header is the first line that holds the ``telling_name``. A part without one raises an `InputError`.
+    """
+    file = F.col("_metadata.file_path").alias("file")
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
+    candidates = lines.where(F.col("value").contains(telling_name)).withColumn("place", F.monotonically_increasing_id())
+    headers = candidates.groupBy(file).agg(F.min_by("value", "place").alias("header"))
+    parts = list_files(spark, folder).select(file, "path").join(headers, "file", "left")
+    found: dict[tuple[str, ...], list[str]] = {}
+    for header, paths in parts.groupBy("header").agg(F.collect_list("path")).collect():
+        if header is None:
+            raise InputError(f"{len(paths)} files, such as {min(paths)}, have no header with {telling_name}")
+        found.setdefault(tuple(name.strip() for name in next(csv.reader([header]))), []).extend(paths)
+    return found
+
+
+def read_parts(spark: SparkSession, folder: str, parts: dict[tuple[str, ...], list[str]]) -> DataFrame:
+    """The rows, as text, of `parts_by_header`. Cells go by their own file's names, and are null where it lacks one."""
+    if not parts:
+        raise InputError(f"{folder} holds no dataset")
+    tables = []
+    for names, paths in sorted(parts.items()):
+        require_distinct(names, min(paths))
+        reader = spark.read.options(basePath=folder, nullValue=_UNUSED_NULL_TOKEN, multiLine=True, **_DIALECT)
+        tables.append(reader.csv(paths, StructType([StructField(name, StringType()) for name in names])))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

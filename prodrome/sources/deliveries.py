@@ -1,7 +1,7 @@
 """Raw CSV deliveries: files whose headers differ or are wrong, and whose lines may be malformed.
 
 A line splits into cells at every comma; quotes mean nothing. Cells go by the names in their own
-file's header, and an empty or ``NA`` cell is null. A file is *admitted* if its header has every
+file's header, and empty cells and null tokens are null. A file is *admitted* if its header has every
 required name and none twice. A line of it is *accepted* if it has as many cells as the header.
 
 Splitting a line of thousands of cells costs far more than reading it, so a line stays one text for
@@ -17,10 +17,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from prodrome.functions.cells import as_standard_csv, count_cells, ends_inside_quotes, without_quoted_text
 from prodrome.functions.wide import evaluated_once, quoted, text_array
 from prodrome.layout import KEYS
 from prodrome.operators.joins import Lookup
 from prodrome.session import run_concurrently
+from prodrome.sources.csv_files import null_spellings
+from prodrome.sources.lines import read_lines
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import join_path, materialize, write_table
 
@@ -29,6 +32,9 @@ log = logging.getLogger(__name__)
 QUARANTINE = "_quarantine"
 ROW_COLUMNS = ("file_name", "line_no", *KEYS)
 
+# How a dataset spells the cell of a name that the row's own file lacked. To a CSV reader it is empty.
+NOT_DELIVERED = '""'
+
 _REFUSALS_TO_LOG = 20
 _FEW_RUNS = 24
 
@@ -52,6 +58,11 @@ def storable_names(names: Iterable[str], taken: Iterable[str]) -> list[str]:
     return stored
 
 
+def land_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` for a `Delivery`: the one copy of the text also gets each line's number of cells."""
+    return read_lines(spark, path, n_cells=count_cells(F.col("line_text")))
+
+
 def _cut(line: Column, end: Column, length: Column) -> Column:
     """The text of some neighbouring cells, the last of which is the line's ``end``-th."""
     up_to_end = F.call_function("substring_index", line, F.lit(","), end)
@@ -62,8 +73,10 @@ class Delivery:
     """The numbered lines of some CSV files, checked against the names that their headers must have."""
 
     def __init__(self, lines: DataFrame, required: Sequence[str]):
-        self.lines = lines
+        is_counted = "n_cells" in lines.columns
+        self.lines = lines if is_counted else lines.withColumn("n_cells", count_cells(F.col("line_text")))
         self.required = required
+        self._null_tokens = null_spellings(lines.sparkSession)
 
     @classmethod
     def of_visits(cls, lines: DataFrame) -> Delivery:
@@ -94,6 +107,7 @@ class Delivery:
             {
                 "layout": F.md5(F.array_join("names", ",")),
                 "n_columns": F.size("names"),
+                "n_quoted_columns": count_cells(without_quoted_text(F.array_join("raw_names", ","))),
                 "missing_columns": F.array_join(missing, ","),
                 "repeated_columns": F.array_join(repeated, ","),
                 "admitted": F.size(missing) + F.size(repeated) == 0,
@@ -110,34 +124,37 @@ class Delivery:
         )
 
     @cached_property
-    def checked(self) -> DataFrame:
-        """Every line but the headers, with ``n_cells`` and the ``reason`` to reject it, null if there is none."""
-        files = self.headers.select("file_name", "layout", "n_columns", "admitted", "eid_place", "event_dt_place")
-        text = F.col("line_text")
-        n_commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    def _records(self) -> DataFrame:
+        """Every line but the headers, with what its file's header says."""
+        files = self.headers.drop("raw_names", "names", "missing_columns", "repeated_columns")
+        return Lookup.of_stored(files, ["file_name"]).attach(self.lines.where(F.col("line_no") != 1))
+
+    def rejected(self, honour_quotes: bool = False) -> DataFrame:
+        """The lines that are not accepted, in full, each with its reason.
+
+        With ``honour_quotes`` they are those that a standard CSV reader could not take as one record
+        either: a comma within quotes parts no cells, and a line must not end within quotes.
+        """
+        records, text = self._records, F.col("line_text")
+        if honour_quotes:
+            recounted = {"n_cells": count_cells(without_quoted_text(text)), "n_columns": F.col("n_quoted_columns")}
+            records = records.withColumns(recounted)
         reason = (
             F.when(~F.col("admitted"), "refused_file")
             .when(F.col("n_cells") == 0, "blank")
+            .when(F.lit(honour_quotes) & ends_inside_quotes(text), "open_quote")
             .when(F.col("n_cells") < F.col("n_columns"), "short")
             .when(F.col("n_cells") > F.col("n_columns"), "long")
         )
-        return (
-            Lookup.of_stored(files, ["file_name"])
-            .attach(self.lines.where(F.col("line_no") != 1))
-            .withColumn("n_cells", F.when(text != "", n_commas + 1).otherwise(0))
-            .withColumns({"accepted": F.col("admitted") & (F.col("n_cells") == F.col("n_columns")), "reason": reason})
-        )
-
-    def rejected(self) -> DataFrame:
-        """The lines that cannot be loaded, in full, each with its reason."""
-        return self.checked.where(~F.col("accepted")).select("file_name", "line_no", "reason", "n_cells", "line_text")
+        judged = records.select("file_name", "line_no", reason.alias("reason"), "n_cells", "line_text")
+        return judged.where(F.col("reason").isNotNull())
 
     def accepted(self) -> DataFrame:
         """The accepted lines with their two key cells, which are cut out without splitting the line."""
         cells = F.struct(*(_cut(F.col("line_text"), F.col(f"{key}_place"), F.lit(1)).alias(key) for key in KEYS))
         # Coming from a generator, the cells are not cut out again by every later filter on them.
-        keyed = self.checked.where("accepted").select("*", F.inline(F.array(cells)))
-        keys = (F.when(~F.col(key).isin("", "NA"), F.col(key)).alias(key) for key in KEYS)
+        keyed = self._records.where("admitted AND n_cells = n_columns").select("*", F.inline(F.array(cells)))
+        keys = (F.when(~F.col(key).isin("", *self._null_tokens), F.col(key)).alias(key) for key in KEYS)
         return keyed.select("file_name", "line_no", *keys, "layout", "line_text")
 
     @cached_property
@@ -156,16 +173,26 @@ class Delivery:
     def with_cells(self, accepted: DataFrame, names: Sequence[str]) -> DataFrame:
         """Replace the text of accepted lines by the named cells, in the order of the names whatever the file's.
 
-        They come both ``joined`` by commas and as an array of ``cells``. A null cell is empty there.
-        So is that of a name which the file lacks; ``absent`` lists the places of those.
+        They come as an array of ``cells``. A null cell is empty there. So is that of a name which
+        the file lacks; ``absent`` lists the places of those.
         """
-        # The leading comma makes an empty cell 0, the place of an absent name. Adjacent NAs need two passes.
-        padded = F.expr("replace(replace(concat(',', line_text, ','), ',NA,', ',,'), ',NA,', ',,')")
-        by_runs = evaluated_once(padded, lambda line: F.transform("runs", lambda run: _cut(line, run.end, run.length)))
+        aligned = self._aligned(accepted, names, F.col("line_text"), absent_cell="")
+        return aligned.withColumn("cells", F.split("joined", ",")).drop("joined")
+
+    def with_csv_text(self, accepted: DataFrame, names: Sequence[str]) -> DataFrame:
+        """`with_cells` as one text of standard CSV named ``joined``, in which an absent cell is `NOT_DELIVERED`."""
+        return self._aligned(accepted, names, as_standard_csv(F.col("line_text")), NOT_DELIVERED).drop("absent")
+
+    def _aligned(self, accepted: DataFrame, names: Sequence[str], line: Column, absent_cell: str) -> DataFrame:
+        # Cell 0 is the place of an absent name. Null tokens next to each other need two passes.
+        padded = F.concat(F.lit(f"{absent_cell},"), line, F.lit(","))
+        for token in self._null_tokens * 2:
+            padded = F.replace(padded, F.lit(f",{token},"), F.lit(",,"))
+        by_runs = evaluated_once(padded, lambda text: F.transform("runs", lambda run: _cut(text, run.end, run.length)))
         by_cells = evaluated_once(F.split(padded, ","), lambda cells: F.transform("places", lambda at: cells[at]))
         joined = F.array_join(F.when(F.col("places").isNull(), by_runs).otherwise(by_cells), ",")
         aligned = self._alignment(names).attach(accepted).withColumn("joined", joined)
-        return aligned.withColumn("cells", F.split("joined", ",")).drop("layout", "line_text", "places", "runs")
+        return aligned.drop("layout", "line_text", "places", "runs")
 
     def table(self, names: Sequence[str]) -> DataFrame:
         """The accepted lines as rows of text: where each stood, its keys and the named cells."""
@@ -173,14 +200,14 @@ class Delivery:
         cells = (f"nullif(cells[{place}], '') AS {quoted(column)}" for place, column in columns)
         return self.with_cells(self.accepted(), names).selectExpr(*ROW_COLUMNS, *cells)
 
-    def quarantine(self, folder: str) -> DataFrame:
+    def quarantine(self, folder: str, honour_quotes: bool = False) -> DataFrame:
         """Write the refused files and the rejected lines to a folder and log them. Returns the lines as written."""
         refused = self.headers.where(~F.col("admitted")).select("file_name", "missing_columns", "repeated_columns")
         write_table(refused, join_path(folder, "refused_files"))
         for file in refused.orderBy("file_name").take(_REFUSALS_TO_LOG):
             log.warning("Refused %s: missing columns [%s], repeated columns [%s]", *file)
         tally = Observation()
-        counted = self.rejected().observe(tally, F.count("*").alias("n_lines"))
+        counted = self.rejected(honour_quotes).observe(tally, F.count("*").alias("n_lines"))
         rejected = write_table(counted, join_path(folder, "rejected_lines"))
         log.info("Set %d lines aside; they and all refused files are listed in %s", tally.get["n_lines"], folder)
         return rejected

@@ -5,29 +5,31 @@ Deliveries are archived in this form, and everything that checks or parses them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodrome.operators.joins import Lookup
 from prodrome.storage import exists, join_path, materialize, replacing
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, **measures: Column) -> DataFrame:
     """Number the lines of a file, of a folder of files, or of the volumes that `unpack_lines` wrote.
 
     A large file is read by many tasks, and a line's number is its place in its block plus the
     sizes of the earlier blocks. The text is scanned once, into a compressed copy: later passes
     read a fraction of the bytes, and do not depend on the files being cut into the same blocks
-    again after the cluster has grown or shrunk.
+    again after the cluster has grown or shrunk. ``measures`` of ``line_text`` are taken in that
+    scan, and come back as further columns.
     """
     parts = _volumes(spark, path) if exists(spark, join_path(path, "file_name=*")) else _whole_files(spark, path)
-    landed = materialize(parts.withColumn("serial", F.monotonically_increasing_id()), "lines")
+    landed = materialize(parts.withColumns({"serial": F.monotonically_increasing_id(), **measures}), "lines")
     block = ["file_name", "first_line", "block_start"]
     blocks = landed.groupBy(*block).agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
     in_file_order = Window.partitionBy("file_name", "first_line").orderBy("block_start")
     starts_at = F.col("first_line") + F.sum("n_lines").over(in_file_order) - F.col("n_lines")
     shifts = Lookup.build(blocks.select(*block, (starts_at - F.col("first_serial")).alias("shift")), block)
-    return shifts.attach(landed).select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return shifts.attach(landed).select("file_name", line_no, "line_text", *measures)
 
 
 def unpack_lines(lines: DataFrame, folder: str, lines_per_volume: int = 25_000) -> None:

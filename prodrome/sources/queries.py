@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +13,22 @@ from prodrome.operators import cohort, summaries
 from prodrome.operators.shaping import stacked
 from prodrome.session import run_concurrently
 from prodrome.sources.csv_files import scan_csv, write_csv
-from prodrome.sources.deliveries import Delivery
-from prodrome.sources.lines import read_lines
-from prodrome.sources.tables import StudyTables
-from prodrome.spec import FIBROSIS_STUDY
+from prodrome.sources.deliveries import Delivery, land_lines
+from prodrome.sources.tables import StudyTables, read_table
 from prodrome.storage import scratch_folder
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit or refuse each delivered file by its header, naming what is wrong."""
-    return _for_both_deliveries(StudyTables(spark, data_dir), Delivery.header_report)
+    tables = StudyTables(spark, data_dir)
+    return _for_both_deliveries(tables, lambda delivery: delivery.header_report(tables.spec))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every delivered line that cannot be loaded, and list each with its reason."""
+    """Quarantine every delivered line that is no CSV record of its file, quotes honoured, and list the reasons."""
 
     def set_aside(delivery: Delivery) -> DataFrame:
-        return delivery.quarantine(scratch_folder(spark, "quarantine")).drop("line_text")
+        return delivery.quarantine(scratch_folder(spark, "quarantine"), honour_quotes=True).drop("line_text")
 
     return _for_both_deliveries(StudyTables(spark, data_dir), set_aside)
 
@@ -45,45 +45,50 @@ def trim_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first visit, from the two key cells of the very wide visit lines."""
-    return cohort.first_visits(Delivery.of_visits(StudyTables(spark, data_dir).table("visit_csv")).accepted())
+    tables = StudyTables(spark, data_dir)
+    return cohort.first_visits(Delivery.of_visits(tables.table("visit_csv")).accepted(), tables.spec)
 
 
 def csv_scan_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells, as text, of every well-formed line of the outcome files; the other lines are passed over."""
-    files = StudyTables(spark, data_dir).unpacked("outcome_csv")
-    return Delivery.of_outcomes(read_lines(spark, files)).table(FIBROSIS_STUDY.names)
+    tables = StudyTables(spark, data_dir)
+    files = tables.unpacked("outcome_csv")
+    return Delivery.of_outcomes(land_lines(spark, files), tables.spec).table(tables.spec.names)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome table as a recipient of its CSV export reads it: all text, with empty and NA cells null."""
-    return scan_csv(spark, _exported(StudyTables(spark, data_dir).outcomes), multi_line=True)
+    return read_table(spark, _exported(StudyTables(spark, data_dir).outcomes))
 
 
 def csv_scan_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV export of the later outcomes, scanned only once its header is found to have the keys and flags."""
-    export = _exported(StudyTables(spark, data_dir).new_outcomes)
-    return scan_csv(spark, export, required=[*KEYS, *FIBROSIS_STUDY.flags], multi_line=True)
+    tables = StudyTables(spark, data_dir)
+    export = _exported(tables.new_outcomes)
+    return read_table(spark, export, required=[*KEYS, *tables.spec.flags])
 
 
 def csv_scan_projected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key columns of the CSV export of the later visits; no other cell is converted."""
-    return scan_csv(spark, _exported(StudyTables(spark, data_dir).new_visits), columns=KEYS, multi_line=True)
+    return scan_csv(spark, _exported(StudyTables(spark, data_dir).new_visits), columns=KEYS)
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eligible cohort as CSV, and return it as read back."""
     tables = StudyTables(spark, data_dir)
-    return write_csv(cohort.eligible_cohort(tables.outcomes, tables.visits), scratch_folder(spark, "cohort"))
+    eligible = cohort.eligible_cohort(tables.outcomes, tables.visits, tables.spec)
+    return write_csv(eligible, scratch_folder(spark, "cohort"))
 
 
 def csv_sink_per_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each study's list of patients and roles as its own CSV dataset, and return them as read back."""
-    roles = summaries.one_vs_rest_roles(StudyTables(spark, data_dir).timelines)
-    return write_csv(roles, scratch_folder(spark, "roles"), FIBROSIS_STUDY.names)
+    tables = StudyTables(spark, data_dir)
+    roles = summaries.one_vs_rest_roles(tables.timelines)
+    return write_csv(roles, scratch_folder(spark, "roles"), tables.spec.names)
 
 
 def _for_both_deliveries(tables: StudyTables, inspect: Callable[[Delivery], DataFrame]) -> DataFrame:
-    readers = {"outcome_csv": Delivery.of_outcomes, "visit_csv": Delivery.of_visits}
+    readers = {"outcome_csv": partial(Delivery.of_outcomes, spec=tables.spec), "visit_csv": Delivery.of_visits}
     results = run_concurrently(tables.spark, lambda name: inspect(readers[name](tables.table(name))), readers)
     return stacked(dict(zip(readers, results)))
 

@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.layout import KEYS, flag_sources, require_columns
 from prodrome.operators.cleaning import trim_column_names, with_numeric_features
+from prodrome.operators.enrichment import POPULATION_KEY
 from prodrome.operators.timelines import Timelines
 from prodrome.sources.csv_files import scan_csv
 from prodrome.sources.lines import unpack_lines
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import exists, join_path, scratch_folder
 
+STUDY_SPEC = "spark.prodrome.studySpec"
+STUDY_POPULATION_KEY = "spark.prodrome.populationKey"
 
-def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
+
+def read_table(spark: SparkSession, path: str, required: Iterable[str] = (), keep_order: bool = False) -> DataFrame:
     """Open a file or folder of Parquet, or else of CSV. An `InputError` names missing required columns."""
     if not is_parquet(spark, path):
-        return scan_csv(spark, path, required)
+        return scan_csv(spark, path, required, keep_order=keep_order)
     rows = trim_column_names(spark.read.parquet(path))
     require_columns(rows.columns, required, path)
     return rows
@@ -35,15 +39,14 @@ def read_outcomes(spark: SparkSession, path: str, spec: StudySpec = FIBROSIS_STU
 
     Date ties go by ``row_seq``. CSV files without one are numbered in the order of their lines.
     """
-    rows = read_table(spark, path)
+    rows = read_table(spark, path, keep_order=True)
     flag_sources(rows.columns, spec, path)
-    return rows if is_parquet(spark, path) else scan_csv(spark, path, keep_order=True)
+    return rows
 
 
 def read_inputs(spark: SparkSession, outcomes: str, visits: str, spec: StudySpec) -> tuple[DataFrame, DataFrame]:
-    """Open an outcome and a visit table, checking the columns of both before any of their rows is read."""
-    visit_table = read_visits(spark, visits)
-    return read_outcomes(spark, outcomes, spec), visit_table
+    """Open an outcome and a visit table, checking the columns of both before any visit is read."""
+    return read_outcomes(spark, outcomes, spec), read_visits(spark, visits)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -56,11 +59,16 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 class StudyTables:
-    """A folder with one ``<name>.parquet`` or ``<name>.csv`` per table. Each is opened when it is first used."""
+    """A folder with one ``<name>.parquet`` or ``<name>.csv`` per table. Each is opened when it is first used.
+
+    The session's ``spark.prodrome.studySpec``, in JSON, and ``spark.prodrome.populationKey`` describe the study.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.spec = StudySpec.from_json(spark.conf.get(STUDY_SPEC, FIBROSIS_STUDY.to_json()))
+        self.population_key = spark.conf.get(STUDY_POPULATION_KEY, POPULATION_KEY)
 
     def path(self, name: str) -> str:
         as_parquet, as_csv = (join_path(self.folder, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
@@ -88,18 +96,18 @@ class StudyTables:
     @cached_property
     def outcomes(self) -> DataFrame:
         """The days on which a patient had one of the diseases."""
-        return read_outcomes(self.spark, self.path("outcomes"))
+        return read_outcomes(self.spark, self.path("outcomes"), self.spec)
 
     @cached_property
     def new_outcomes(self) -> DataFrame:
         """Later deliveries of outcomes."""
-        return read_outcomes(self.spark, self.path("new_outcomes"))
+        return read_outcomes(self.spark, self.path("new_outcomes"), self.spec)
 
     @cached_property
     def population(self) -> DataFrame:
-        """Static features, one row per patient."""
-        return self.table("population")
+        """Static features, one row per patient, with the key under its usual name."""
+        return self.table("population", [self.population_key]).withColumnRenamed(self.population_key, POPULATION_KEY)
 
     @cached_property
     def timelines(self) -> Timelines:
-        return Timelines(self.outcomes, self.visits)
+        return Timelines(self.outcomes, self.visits, self.spec)

@@ -58,6 +58,9 @@ class StudySpec:
         )
         return cls(diseases, tuple(settings.get("extra_date_forms", ())), settings.get("keep_time_of_day", False))
 
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "diseases": {disease.name: disease.codes for disease in self.diseases}})
+
     def in_whole_days(self) -> StudySpec:
         """This study with any time of day still accepted, but dropped."""
         if not self.keep_time_of_day:

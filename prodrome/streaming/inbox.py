@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from prodrome.operators.shaping import spread
-from prodrome.sources.csv_files import READ_OPTIONS
+from prodrome.sources.csv_files import stream_csv
 from prodrome.storage import count_paths, join_path, scratch_folder
 
 _SMALL_FILE = 8_000
@@ -22,8 +22,9 @@ def read_inbox(
     file_format: str = "parquet",
 ) -> DataFrame:
     """A stream of the Parquet or well-formed CSV files that arrive in a folder, read with a declared schema."""
-    options = READ_OPTIONS if file_format == "csv" else {}
-    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
+    if file_format == "csv":
+        return stream_csv(spark, folder, schema, files_per_batch)
+    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)
 
 
 def replay(table: DataFrame, n_deliveries: int = 3) -> DataFrame:

@@ -17,31 +17,36 @@ from prodrome.streaming.store import StreamStore
 
 def stream_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's first visit date, kept current as the visits arrive."""
-    return jobs.track_first_visits(replay(StudyTables(spark, data_dir).visits.select(*KEYS)), _new_store(spark))
+    tables = StudyTables(spark, data_dir)
+    return jobs.track_first_visits(replay(tables.visits.select(*KEYS)), _new_store(spark), tables.spec)
 
 
 def stream_assign_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disease assignments, kept current as the outcomes arrive out of order."""
-    return jobs.track_assignments(replay(StudyTables(spark, data_dir).outcomes), _new_store(spark))
+    tables = StudyTables(spark, data_dir)
+    return jobs.track_assignments(replay(tables.outcomes), _new_store(spark), tables.spec)
 
 
 def stream_eligible_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eligible cohort, kept current as outcomes and visits arrive independently."""
     tables = StudyTables(spark, data_dir)
-    return jobs.track_cohort(replay(tables.outcomes), replay(tables.visits.select(*KEYS)), _new_store(spark))
+    arriving = replay(tables.outcomes), replay(tables.visits.select(*KEYS))
+    return jobs.track_cohort(*arriving, _new_store(spark), tables.spec)
 
 
 def stream_xy_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multiclass dataset, appended to as the visits arrive and returned in short form."""
     tables = StudyTables(spark, data_dir)
-    stored = jobs.append_multiclass_rows(replay(tables.visits), tables.outcomes, tables.visits, _new_store(spark))
-    return multiclass_short_form(stored)
+    arriving = replay(tables.visits)
+    stored = jobs.append_multiclass_rows(arriving, tables.outcomes, tables.visits, _new_store(spark), tables.spec)
+    return multiclass_short_form(stored, tables.spec)
 
 
 def stream_case_control_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the later visits add to the case/control datasets, in short form."""
     tables = StudyTables(spark, data_dir)
-    stored = jobs.append_case_control_rows(replay(tables.new_visits), tables.outcomes, tables.visits, _new_store(spark))
+    arriving = replay(tables.new_visits)
+    stored = jobs.append_case_control_rows(arriving, tables.outcomes, tables.visits, _new_store(spark), tables.spec)
     return short_form(stored, *CASE_CONTROL_COLUMNS, with_static=False)
 
 
@@ -49,14 +54,15 @@ def stream_enrich_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later visits, cleaned and merged with one static column per field as they arrive, in short form."""
     tables = StudyTables(spark, data_dir)
     static = static_features(tables.population, features=first_of_each_field(tables.population.columns))
-    return short_form(jobs.append_enriched_visits(replay(tables.new_visits), static, _new_store(spark)), *KEYS)
+    stored = jobs.append_enriched_visits(replay(tables.new_visits), static, _new_store(spark), tables.spec)
+    return short_form(stored, *KEYS)
 
 
 def stream_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery of later visits, the rows scanned and kept and those that make the cohort stale."""
     tables = StudyTables(spark, data_dir)
     arriving = replay(tables.new_visits.select("batch_no", *KEYS))
-    return jobs.track_deliveries(arriving, tables.outcomes, tables.visits, _new_store(spark))
+    return jobs.track_deliveries(arriving, tables.outcomes, tables.visits, _new_store(spark), tables.spec)
 
 
 def _new_store(spark: SparkSession) -> StreamStore:

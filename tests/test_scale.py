@@ -22,7 +22,11 @@ from prodrome.models.shards import Shards
 from prodrome.operators.joins import BROADCAST_LIMIT, ROWS_PER_SLICE, Lookup
 from prodrome.operators.ordering import number_rows
 from prodrome.operators.shaping import spread
+from prodrome.plans.case_control import write_case_control
+from prodrome.plans.multiclass import write_multiclass
 from prodrome.session import setting
+from prodrome.sources import csv_files
+from prodrome.sources.tables import StudyTables
 from tests.comparison import assert_same_rows
 
 N_ROWS = 24_000
@@ -63,6 +67,29 @@ def test_wide_rows_are_scanned_once_and_never_shuffled_or_sent_to_python(spark,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("write", [write_multiclass, write_case_control])
+def test_a_cohort_too_large_to_broadcast_costs_two_scans_and_a_shuffle_of_packed_rows(
+    spark, small_study, without_broadcasts, plan_of, monkeypatch, tmp_path, write
+):
+    tables, n_scanned, plans = StudyTables(spark, small_study), spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            n_scanned.add(batch.num_rows)
+            yield batch
+
+    def noting_the_plan(rows: DataFrame, path: str):
+        plans.append(plan_of(rows, "formatted"))
+        return storage.replacing(rows, path)
+
+    monkeypatch.setattr(csv_files, "replacing", noting_the_plan)
+    write(tables.outcomes, tables.visits.mapInArrow(counted, tables.visits.schema), str(tmp_path), tables.spec)
+
+    assert n_scanned.value == 2 * tables.visits.count()
+    shuffled = [re.sub(r"#\w+", "", row).split(", ") for row in re.findall(r"\) Exchange\nInput .*: \[(.*)]", plans[0])]
+    assert any("joined" in columns for columns in shuffled) and max(map(len, shuffled)) < 20
+
+
 @pytest.mark.parametrize("name", ["code_transitions", "code_list_comparison", "code_cooccurrence_edges"])
 def test_no_filter_unpacks_the_codes_again(spark, awkward_study, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_study), "formatted")

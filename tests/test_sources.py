@@ -7,16 +7,19 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from prodrome import FIBROSIS_STUDY
+from prodrome import FIBROSIS_STUDY, InputError
 from prodrome.functions.cells import as_standard_csv
 from prodrome.operators.cohort import assign_disease
-from prodrome.plans.loading import load_visit_files
+from prodrome.plans.loading import load_population, load_visit_files
 from prodrome.session import setting
+from prodrome.sources import csv_files
 from prodrome.sources.csv_files import csv_text, read_written_csv, scan_csv, write_csv, write_joined_csv
 from prodrome.sources.deliveries import QUARANTINE, Delivery
 from prodrome.sources.lines import read_lines, unpack_lines
 from prodrome.sources.tables import read_outcomes
 from prodrome.sources.versioned import REMOVED, VersionedTable
+from prodrome.streaming.inbox import read_inbox
+from prodrome.streaming.store import StreamStore
 from tests.comparison import assert_same_rows
 from tests.studies import ODD_IDS, ODD_NUMBERS
 from tests.worked_example import read_output
@@ -40,6 +43,60 @@ def test_scan_fails_rather_than_mix_up_files_with_other_headers(spark, tmp_path)
         scan_csv(spark, str(tmp_path)).collect()
 
 
+def test_a_file_is_split_between_tasks_only_if_no_cell_holds_a_line_break(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("eid,note\n" + '1,"a,b"\n' * 100)
+    (tmp_path / "broken.csv").write_text("eid,note\n" + '1,"a\nb"\n' * 100)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 200):
+        assert scan_csv(spark, str(tmp_path / "plain.csv")).rdd.getNumPartitions() > 1
+        assert rows_of(scan_csv(spark, str(tmp_path / "broken.csv"))) == [("1", "a\nb")] * 100
+    with setting(spark, csv_files.MULTI_LINE, False), pytest.raises(Exception, match="Malformed CSV record"):
+        scan_csv(spark, str(tmp_path / "broken.csv"), columns=["eid"]).collect()
+
+
+def test_an_inbox_reads_csv_as_a_scan_does(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('eid,note\n1,"a\nb"\n2,NaN\n3,N/A\n4,NA\n')
+    store = StreamStore(spark, str(tmp_path / "store"))
+    expected = [("1", "a\nb"), ("2", None), ("3", None), ("4", "NA")]
+    with setting(spark, csv_files.NULL_TOKENS, "NaN,N/A"):
+        assert rows_of(scan_csv(spark, str(tmp_path / "in"))) == expected
+        inbox = read_inbox(spark, str(tmp_path / "in"), "eid string, note string", file_format="csv")
+    assert rows_of(store.append(inbox, lambda batch: batch)) == expected
+
+    (tmp_path / "in" / "b.csv").write_text("eid,note\n5\n")
+    with pytest.raises(Exception, match="Malformed CSV record"):
+        store.append(inbox, lambda batch: batch)
+
+
+def test_a_population_is_loaded_with_its_own_key_and_null_spellings(spark, tmp_path):
+    export, options = tmp_path / "population.csv", {"population_key": "ID", "null_tokens": ["null", "N/A"]}
+    records = 'ID,note,31.0.0\n007,"two\nlines",1.5\n8,,N/A\nnull,x,2\nnull,y,\n'
+    export.write_text(records)
+    loaded = load_population(spark, str(export), str(tmp_path / "out"), **options)
+    assert loaded.dtypes == [("population_id", "string"), ("note", "string"), ("31.0.0", "double")]
+
+    for fault, message in {"8,again,1\n": "more than once", "9,short\n": "Malformed CSV record"}.items():
+        export.write_text(records + fault)
+        with pytest.raises(Exception, match=message):
+            load_population(spark, str(export), str(tmp_path / "out"), **options)
+    assert rows_of(loaded) == [("007", "two\nlines", 1.5), ("8", None, None), (None, "x", 2), (None, "y", None)]
+
+
+def test_lines_are_judged_with_quotes_honoured_on_request(spark):
+    texts = ["eid,event_dt,note", '1,2,"a,""b"",c"', '1,2,5" nail', '1,2,"open,""', '1,"2,3"', '1,2,x"y,z"']
+    lines = [("a", line_no, text) for line_no, text in enumerate(texts, start=1)]
+    delivery = Delivery.of_visits(spark.createDataFrame(lines, "file_name string, line_no long, line_text string"))
+    rejected = delivery.rejected(honour_quotes=True).select("line_no", "reason", "n_cells")
+    assert rows_of(rejected) == [(4, "open_quote", 3), (5, "short", 2), (6, "long", 4)]
+
+
+def test_a_part_without_a_header_is_refused(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("eid,record_type\n1,x_row\n")
+    (tmp_path / "part-1.csv").write_text("2,x_row\n")
+    with pytest.raises(InputError, match="part-1.csv"):
+        csv_files.parts_by_header(spark, str(tmp_path), "record_type")
+
+
 def test_written_csv_reads_back_exactly(spark, tmp_path):
     rows = [(text, number) for text in (*ODD_IDS, "", None) for number in ODD_NUMBERS]
     table = spark.createDataFrame(rows, "eid string, `31.0.0` double")
@@ -130,6 +187,19 @@ def test_features_spelled_once_are_written_like_columns(spark, tmp_path):
     assert_same_rows(read_written_csv(spark, str(tmp_path / "joined"), table.schema), table)
 
 
+def test_features_spelled_once_give_the_same_bytes_at_full_width(spark, tmp_path):
+    indicators = [f"tinyint(nullif(pmod(hash(id, {n}), 3), 2)) AS A{n}" for n in range(1801)]
+    static = [f"(id - 9) / {n + 1} AS `{n}.0.0`" for n in range(204)]
+    table = spark.range(20, numPartitions=1).selectExpr("""concat(' "#,', id) AS eid""", *indicators, *static)
+
+    with setting(spark, "spark.sql.codegen.factoryMode", "NO_CODEGEN"):
+        write_csv(table, str(tmp_path / "columns"))
+        write_joined_csv(table.select("eid", csv_text(table.columns[1:])), table.columns[1:], str(tmp_path / "joined"))
+
+    [as_columns], [as_text] = ((tmp_path / folder).glob("part-*") for folder in ("columns", "joined"))
+    assert as_text.read_bytes() == as_columns.read_bytes()
+
+
 def test_loading_types_every_column_loses_no_text_and_names_refused_files(spark, tmp_path, caplog):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
     inbox.mkdir()
@@ -182,3 +252,13 @@ class TestVersionedTable:
             table.replace(spark.createDataFrame([change], self.SCHEMA))
         assert rows_of(table.read()) == [("a", 8), ("b", 7), ("c", 4)]
         assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 1
+
+    def test_a_writer_expires_its_own_old_versions_and_no_others(self, spark, table, tmp_path):
+        later_run = VersionedTable(spark, table.path, max_changes=2)
+        for value in range(7):
+            later_run.replace(spark.sql(f"SELECT 'a' AS eid, {value} AS value"))
+            assert len(list(tmp_path.iterdir())) <= 1 + 2 * (1 + later_run.max_changes)
+        assert rows_of(table.read()) == [("a", 6), ("b", 3), ("c", 4)]
+        assert len(rows_of(table.read(version=0))) == 4
+        with pytest.raises(FileNotFoundError):
+            table.read(version=2)
