@@ -6,18 +6,23 @@ two facts that decide this for everyone, so that only the patients in a delivery
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prodrome import storage
 from prodrome.errors import InputError
+from prodrome.layout import KEYS
 from prodrome.operators import cohort
 from prodrome.operators.cleaning import ranked_delivery
 from prodrome.operators.datasets import multiclass_rows, up_to_diagnosis
 from prodrome.operators.enrichment import POPULATION_KEY, append_visits, in_layout_of
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import spread
+from prodrome.session import run_concurrently
 from prodrome.sources.tables import read_outcomes, read_table, read_visits
 from prodrome.sources.versioned import REMOVED, VersionedTable
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
@@ -32,48 +37,109 @@ class CohortChange:
     cohort: DataFrame
 
 
+def delivery_id_of(outcomes: DataFrame, visits: DataFrame) -> str:
+    """An id that follows from a delivery's rows, so that one which is sent again is recognised under any path."""
+    return "-".join(run_concurrently(visits.sparkSession, storage.digest, [outcomes, visits]))
+
+
+class DeliveryLog:
+    """The later deliveries that a store has taken in: a folder ``<number>-<id>`` each, in order of arrival."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def begin(self, delivery_id: str, visits: DataFrame | None) -> int:
+        """Enter a delivery, with its visits if they are to be kept, unless it is known. Returns its number, from 1."""
+        if not re.fullmatch(r"[\w.-]+", delivery_id):
+            raise InputError("a delivery id may have only letters, digits, dots, hyphens and underscores")
+        known = self._ids("_RECEIVED")
+        if delivery_id in known:
+            return known.index(delivery_id) + 1
+        if known != self._ids("_APPLIED"):
+            raise InputError(f"delivery {known[-1]} was stopped half-way; apply it again before any other")
+        folder = self._folder(len(known) + 1, delivery_id)
+        if visits is not None:
+            storage.write_table(visits, folder)
+        storage.write_file(self._spark, join_path(folder, "_RECEIVED"))
+        return len(known) + 1
+
+    def finish(self, number: int, delivery_id: str) -> None:
+        storage.write_file(self._spark, join_path(self._folder(number, delivery_id), "_APPLIED"))
+
+    def visits(self) -> list[DataFrame]:
+        """The kept visits of each delivery."""
+        return [self._spark.read.parquet(self._folder(*entry)) for entry in enumerate(self._ids("_RECEIVED"), 1)]
+
+    def _folder(self, number: int, delivery_id: str) -> str:
+        return join_path(self._path, f"{number:09d}-{delivery_id}")
+
+    def _ids(self, marker: str) -> list[str]:
+        markers = storage.glob(self._spark, join_path(self._path, "*", marker))
+        return [path.split("/")[-2].partition("-")[2] for path in markers]
+
+
 class CohortStore:
     """A folder with the eligible cohort, the patient facts behind it and, if wanted, its multiclass dataset.
 
     The facts are always committed last. A delivery that was stopped half-way is therefore still
     seen as new and is done again, while one that was finished moves no fact and changes nothing.
+    A store with a dataset also keeps the visits of every later delivery, once each.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: StudySpec = FIBROSIS_STUDY):
+        self.spark = spark
         self.spec = spec
         self.facts = VersionedTable(spark, join_path(path, "facts"))
         self.cohort = VersionedTable(spark, join_path(path, "cohort"))
         self.dataset = VersionedTable(spark, join_path(path, "dataset"))
+        self.deliveries = DeliveryLog(spark, join_path(path, "deliveries"))
+        self._origin = join_path(path, "origin.json")
 
     def exists(self) -> bool:
         return self.facts.version is not None
 
     def create(self, outcomes: DataFrame, visits: DataFrame, with_dataset: bool = False) -> None:
         """Build the store from the first delivery."""
-        facts = materialize(cohort.patient_facts(ranked_delivery(outcomes, 0, self.spec), visits, self.spec), "facts")
-        self.cohort.overwrite(cohort.cohort_from_facts(facts, self.spec))
-        if with_dataset:
-            members = Lookup.of_stored(self.cohort.read())
-            self.dataset.overwrite(spread(multiclass_rows(visits, members, self.spec), visits))
-        self.facts.overwrite(facts)
+        with storage.short_lived_scratch(self.spark):
+            ranked = ranked_delivery(outcomes, 0, self.spec)
+            facts = materialize(cohort.patient_facts(ranked, visits, self.spec), "facts")
+            self.cohort.overwrite(cohort.cohort_from_facts(facts, self.spec))
+            if with_dataset:
+                members = Lookup.of_stored(self.cohort.read())
+                self.dataset.overwrite(spread(multiclass_rows(visits, members, self.spec), visits))
+                storage.write_json(self.spark, self._origin, {"n_visits": visits.count()})
+            self.facts.overwrite(facts)
 
     def apply(
-        self, outcomes: DataFrame, visits: DataFrame, earlier_visits: DataFrame | None = None, rank: int = 1
+        self,
+        outcomes: DataFrame,
+        visits: DataFrame,
+        first_visits: DataFrame | None = None,
+        rank: int | None = None,
+        delivery_id: str | None = None,
     ) -> None:
-        """Merge a later delivery as inserts, updates and deletes.
+        """Merge a later delivery as inserts, updates and deletes. One with a known id adds no visit again.
 
-        On a date tie, outcomes of a lower ``rank`` win; the first delivery has rank 0. A store with
-        a dataset also needs ``earlier_visits``, all that came before this delivery, because a
-        patient who joins the cohort brings their old visits with them.
+        On a date tie, outcomes of a lower ``rank`` win; by default deliveries rank in order of
+        arrival. A store with a dataset also needs ``first_visits``, those that it was created from,
+        because a patient who joins the cohort brings their old visits with them.
         """
         has_dataset = self.dataset.version is not None
-        if has_dataset and earlier_visits is None:
-            raise InputError("this store holds a dataset, which cannot be refreshed without the earlier visits")
-        change = self._change(ranked_delivery(outcomes, rank, self.spec), visits)
-        if has_dataset:
-            self._refresh_dataset(change, earlier_visits, visits)
-        self.cohort.replace(change.cohort)
-        self.facts.replace(change.facts)
+        if has_dataset and not self._is_origin(first_visits):
+            raise InputError("a stored dataset is refreshed with the visits that it was created from, and no others")
+        delivery_id = delivery_id or delivery_id_of(outcomes, visits if has_dataset else visits.select(*KEYS))
+        number = self.deliveries.begin(delivery_id, visits if has_dataset else None)
+        with storage.short_lived_scratch(self.spark):
+            change = self._change(ranked_delivery(outcomes, number if rank is None else rank, self.spec), visits)
+            if has_dataset:
+                self._refresh_dataset(change, reduce(append_visits, self.deliveries.visits(), first_visits), visits)
+            self.cohort.replace(change.cohort)
+            self.facts.replace(change.facts)
+        self.deliveries.finish(number, delivery_id)
+
+    def _is_origin(self, visits: DataFrame | None) -> bool:
+        return visits is not None and visits.count() == storage.read_json(self.spark, self._origin)["n_visits"]
 
     def changes_since(self, version: int) -> DataFrame:
         """The net change to every patient who is in the cohort now or was in it at an earlier version."""
@@ -107,14 +173,14 @@ class CohortStore:
         members_before = cohort.cohort_from_facts(before, self.spec)
         return CohortChange(now, _instead_of(cohort.cohort_from_facts(now, self.spec), members_before))
 
-    def _refresh_dataset(self, change: CohortChange, earlier_visits: DataFrame, visits: DataFrame) -> None:
+    def _refresh_dataset(self, change: CohortChange, all_visits: DataFrame, visits: DataFrame) -> None:
         """Rebuild the rows of the patients whose label or dates moved, or who have a new visit up to diagnosis."""
         earliest_new = cohort.first_visits(visits, self.spec).selectExpr("eid", "first_raw_event_dt AS event_dt")
         steady = self.cohort.read().join(change.cohort, "eid", "left_anti")
         grown = steady.join(earliest_new, "eid").where(up_to_diagnosis()).drop("event_dt")
         affected = Lookup.build(change.cohort.where(F.col(REMOVED).isNull()).drop(REMOVED).unionByName(grown))
-        rows = multiclass_rows(append_visits(earlier_visits, visits), affected, self.spec)
-        self.dataset.replace(_instead_of(spread(rows, earlier_visits), change.cohort.where(REMOVED)))
+        rows = multiclass_rows(all_visits, affected, self.spec)
+        self.dataset.replace(_instead_of(spread(rows, all_visits), change.cohort.where(REMOVED)))
 
 
 def _instead_of(rows: DataFrame, patients: DataFrame) -> DataFrame:
@@ -129,8 +195,9 @@ def upsert_cohort(
     new_outcomes: str,
     new_visits: str,
     store: str,
-    rank: int = 1,
+    rank: int | None = None,
     spec: StudySpec = FIBROSIS_STUDY,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Merge later outcomes and visits into a stored cohort, and report what this run changed for each patient.
 
@@ -142,7 +209,7 @@ def upsert_cohort(
     if not stored.exists():
         stored.create(read_outcomes(spark, outcomes, spec), read_visits(spark, visits))
     before = stored.cohort.version
-    stored.apply(*delivery, rank=rank)
+    stored.apply(*delivery, rank=rank, delivery_id=delivery_id)
     return stored.changes_since(before)
 
 
@@ -155,21 +222,24 @@ def refresh_multiclass(
     population: str,
     store: str,
     population_key: str = POPULATION_KEY,
-    rank: int = 1,
+    rank: int | None = None,
     spec: StudySpec = FIBROSIS_STUDY,
+    delivery_id: str | None = None,
 ) -> DataFrame:
     """Bring a stored multiclass dataset up to date by replacing the affected patients' rows, and return it.
 
-    ``visits`` holds all visits before this delivery. The store is built from it and ``outcomes``
-    if it does not exist yet. New visits take their static features from the population.
+    The store is built from ``outcomes`` and ``visits`` if it does not exist yet, and every later run
+    is given those same two; it keeps the deliveries itself. New visits take their static features
+    from the population.
     """
     require_apart(spark, store, outcomes, visits, new_outcomes, new_visits, population)
     earlier, later_outcomes = read_visits(spark, visits), read_outcomes(spark, new_outcomes, spec)
-    later = in_layout_of(earlier, read_visits(spark, new_visits), read_table(spark, population), population_key)
+    delivered = read_visits(spark, new_visits)
+    later = in_layout_of(earlier, delivered, read_table(spark, population), population_key)
     stored = CohortStore(spark, store, spec)
     if not stored.exists():
         stored.create(read_outcomes(spark, outcomes, spec), earlier, with_dataset=True)
     elif stored.dataset.version is None:
         raise InputError(f"{store} holds a cohort without a dataset; choose a new folder")
-    stored.apply(later_outcomes, later, earlier, rank)
+    stored.apply(later_outcomes, later, earlier, rank, delivery_id or delivery_id_of(later_outcomes, delivered))
     return stored.dataset.read()

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from prodrome import InputError, storage
 from prodrome.catalog import QUERIES
 from prodrome.definitions import sql_definition
 from prodrome.layout import KEYS
@@ -18,7 +19,8 @@ from prodrome.operators.datasets import CASE_CONTROL_COLUMNS, multiclass_short_f
 from prodrome.operators.enrichment import static_features
 from prodrome.operators.shaping import short_form
 from prodrome.plans import study
-from prodrome.plans.incremental import CohortStore, refresh_multiclass
+from prodrome.plans.incremental import CohortStore, DeliveryLog, refresh_multiclass
+from prodrome.plans.multiclass import build_multiclass
 from prodrome.sources import versioned
 from prodrome.sources.tables import StudyTables
 from prodrome.streaming import jobs
@@ -26,6 +28,7 @@ from prodrome.streaming.inbox import read_inbox, replay
 from prodrome.streaming.store import StreamStore
 from tests.comparison import assert_same_rows, run_sql
 from tests.studies import STATIC_COLUMNS, write_awkward_study
+from tests.worked_example import OUTCOMES, VISITS, write_inputs
 
 
 @pytest.fixture
@@ -151,7 +154,7 @@ def test_deliveries_applied_one_by_one_and_twice_give_the_same_cohort(spark, tab
 
     for batches in ([3, 4], [1, 2], [3, 4]):
         delivered = F.col("batch_no").isin(batches)
-        store.apply(tables.new_outcomes.where(delivered), tables.new_visits.where(delivered))
+        store.apply(tables.new_outcomes.where(delivered), tables.new_visits.where(delivered), rank=1)
 
     assert_same_rows(store.changes_since(0), defined_result(tables, "cohort_upsert"))
     assert {row["change_type"] for row in store.changes_since(store.cohort.version - 1).collect()} == {"unchanged"}
@@ -170,6 +173,46 @@ def test_a_refresh_stopped_between_its_commits_leaves_no_old_or_doubled_rows(spa
         assert_same_rows(multiclass_short_form(refresh_multiclass(spark, *paths)), expected)
 
 
+def test_three_deliveries_in_turn_and_one_again_equal_a_fresh_build(spark, tmp_path):
+    header = OUTCOMES.splitlines()[0]
+    # Each delivery touches p01, and the last two tie on p11's diagnosis.
+    deliveries = [
+        ("", "p01,2007-01-01,1,0,0,0,0\np02,2001-01-01,0,0,0,1,0\n"),
+        ("p11,2030-01-01,1,0,0,0,0,0,0\n", "p01,2006-01-01,0,0,0,0,1\n"),
+        ("p11,2030-01-01,0,0,1,0,0,0,0\np01,2008-06-01,0,1,0,0,0,0,0\n", "p01,2007-01-01,1,0,0,0,0\n"),
+    ]
+    first, population, store = write_inputs(tmp_path), tmp_path / "population.csv", str(tmp_path / "store")
+    population.write_text("population_id,31.0.0\np01,5\np02,5\n")
+    for turn, (outcomes, visits) in enumerate([*deliveries, deliveries[0]]):
+        (folder := tmp_path / f"turn {turn}").mkdir()
+        later = write_inputs(folder, f"{header}\n{outcomes}", f"{VISITS.splitlines()[0].rpartition(',')[0]}\n{visits}")
+        refreshed = refresh_multiclass(spark, *first, *later, str(population), store)
+
+    outcomes, visits = map("".join, zip(*deliveries))
+    (tmp_path / "all").mkdir()
+    combined = write_inputs(tmp_path / "all", OUTCOMES + outcomes, VISITS + visits.replace("\n", ",5\n"))
+    assert_same_rows(refreshed, build_multiclass(spark, *combined, str(tmp_path / "fresh")).dataset)
+    with pytest.raises(InputError, match="created from"):
+        refresh_multiclass(spark, *combined, *later, str(population), store)
+
+
+def test_a_delivery_that_was_stopped_must_be_finished_before_the_next(spark, tmp_path):
+    log = DeliveryLog(spark, str(tmp_path))
+    assert log.begin("march", None) == log.begin("march", None) == 1
+    with pytest.raises(InputError, match="march"):
+        log.begin("april", None)
+    log.finish(1, "march")
+    assert log.begin("april", None) == 2
+
+
+def test_an_edit_of_the_same_size_within_a_folder_changes_its_fingerprint(spark, tmp_path):
+    (part := tmp_path / "part-0.csv").write_text("p01,1,0")
+    before = storage.fingerprint(spark, str(tmp_path))
+    assert storage.fingerprint(spark, str(tmp_path)) == before
+    part.write_text("p01,0,1")
+    assert storage.fingerprint(spark, str(tmp_path)) != before
+
+
 def test_the_study_resumes_after_its_finished_stages_and_redoes_them_for_new_inputs(spark, tmp_path):
     inputs, output = tmp_path / "in", tmp_path / "out"
     inputs.mkdir()
