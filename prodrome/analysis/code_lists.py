@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.codes import CodeColumns, code_ids, each_id
 from prodrome.functions.parsing import icd_column_form
-from prodrome.functions.wide import text_array
+from prodrome.functions.wide import each_item, text_array
+from prodrome.layout import VisitLayout
+from prodrome.operators.cleaning import with_numeric_features
+from prodrome.operators.datasets import X_ROW, Y_ROW, is_record
 from prodrome.operators.joins import Lookup
 from prodrome.operators.timelines import Timelines
 
@@ -43,3 +46,25 @@ def compare_code_lists(code_lists: DataFrame, timelines: Timelines) -> DataFrame
     )
     sizes = lists.select("list_name", "n_codes", F.size("listed").alias("n_columns"))
     return sizes.join(changed, "list_name", "left").fillna(0)
+
+
+def leaks_by_code_list(code_lists: DataFrame, dataset: DataFrame) -> DataFrame:
+    """The entries of each list that have a column in a multiclass dataset, with the rows and patients it is set on.
+
+    ``n_own_patients`` are those assigned the very disease that the list says the code reveals.
+    """
+    indicators = VisitLayout(dataset.columns).indicators
+    listed = with_numeric_features(dataset).select("eid", "disease", "record_type", indicators.listed().alias("codes"))
+    counts = (
+        listed.withColumn("code", each_item("codes"))
+        .groupBy("code", F.col("disease").alias("assigned"))
+        .agg(
+            F.count_if(is_record(X_ROW)).alias("n_x_rows"),
+            F.count_if(is_record(Y_ROW)).alias("n_y_rows"),
+            F.count_distinct("eid").alias("n_patients"),
+        )
+    )
+    entries = normalize_code_lists(code_lists, indicators).where("has_column").join(counts, "code", "left")
+    entries = entries.withColumn("n_own_patients", F.when(F.col("assigned") == F.col("disease"), F.col("n_patients")))
+    totals = (F.sum(name).alias(name) for name in ("n_x_rows", "n_y_rows", "n_patients", "n_own_patients"))
+    return entries.groupBy("list_name", "disease", "code").agg(*totals).fillna(0)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prodrome.analysis.histories import DAYS_PER_YEAR
 from prodrome.functions.labels import flagged_diseases
 from prodrome.operators.cleaning import clean_outcomes
-from prodrome.operators.cohort import assign_disease
+from prodrome.operators.cohort import assign_disease, index_rows, with_diagnosis
 from prodrome.operators.joins import Lookup
+from prodrome.operators.shaping import with_every
+from prodrome.operators.timelines import Timelines
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
 
@@ -57,3 +60,41 @@ def incidence_by_year(dispositions: DataFrame) -> DataFrame:
     )
     rate = (1000 * F.col("n_new") / F.col("n_at_risk")).alias("rate_per_1000")
     return years.where(F.col("disease").isNotNull()).select("calendar_year", "disease", "n_new", "n_at_risk", rate)
+
+
+def cumulative_incidence(timelines: Timelines, n_years: int = 30) -> DataFrame:
+    """The Aalen-Johansen estimate of the chance of each first outcome, by whole years since the first visit.
+
+    A patient is followed to their index row, whose ``cause`` is their disease or ``unassigned``, or
+    else to their last visit. One whose index row is not after the first visit is left out. Patients
+    are counted per day and cause, so the running sums and products see at most one row for each.
+    """
+    horizons = range(DAYS_PER_YEAR, DAYS_PER_YEAR * n_years + 1, DAYS_PER_YEAR)
+    seen = timelines.valid_visits.groupBy("eid").agg(F.min("event_dt").alias("first"), F.max("event_dt").alias("last"))
+    index = with_diagnosis(index_rows(timelines.outcomes, timelines.spec), timelines.spec)
+    ended = index.select("eid", "diagnosis_event_dt", F.coalesce("disease", F.lit("unassigned")).alias("cause"))
+    followed = seen.join(ended, "eid", "left").where("cause IS NULL OR diagnosis_event_dt > first")
+    exit_day = F.least(F.datediff(F.coalesce("diagnosis_event_dt", "last"), "first"), F.lit(horizons[-1] + 1))
+    exits = followed.select("eid", exit_day.alias("day"), "cause")
+    days = with_every(exits, day=horizons, cause=[*timelines.spec.names, "unassigned"]).groupBy("day", "cause")
+
+    # Taken one after the other, a day's events multiply to its whole fall in survival. Censoring comes last.
+    n_remaining = F.sum("n").over(Window.orderBy(F.desc("day"), F.col("cause").desc_nulls_first()))
+    staying = F.when(F.col("cause").isNotNull(), 1 - F.try_divide("n", n_remaining))
+    survival = F.product("staying").over(Window.orderBy("day").rangeBetween(Window.unboundedPreceding, -1))
+    so_far = Window.partitionBy("cause").orderBy("day")
+    return (
+        days.agg(F.count("eid").alias("n"))
+        .withColumns({"staying": staying, "n_at_risk": F.sum("n").over(Window.orderBy(F.desc("day")))})
+        .withColumn("rise", F.coalesce(survival, F.lit(1.0)) * F.try_divide("n", "n_at_risk"))
+        .select(
+            "cause",
+            "day",
+            "n_at_risk",
+            F.sum("n").over(so_far).alias("n_events"),
+            F.coalesce(F.sum("rise").over(so_far), F.lit(0.0)).alias("incidence"),
+        )
+        .where(F.col("cause").isNotNull() & F.col("day").isin(*horizons))
+        .withColumn("day", (F.col("day") / DAYS_PER_YEAR).cast("int"))
+        .withColumnRenamed("day", "follow_up_years")
+    )

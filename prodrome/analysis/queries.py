@@ -49,13 +49,20 @@ def sequence_length_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def disease_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which other diseases follow the assigned one, and how soon."""
-    return diseases.disease_transitions(StudyTables(spark, data_dir).outcomes)
+    tables = StudyTables(spark, data_dir)
+    return diseases.disease_transitions(tables.outcomes, tables.spec)
 
 
 def incidence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly first diagnoses per disease among patients under observation and still undiagnosed."""
     tables = StudyTables(spark, data_dir)
-    return diseases.incidence_by_year(dispositions(patient_facts(tables.outcomes, tables.visits)))
+    facts = patient_facts(tables.outcomes, tables.visits, tables.spec)
+    return diseases.incidence_by_year(dispositions(facts, tables.spec))
+
+
+def cumulative_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of getting each disease first, by years since the first visit, allowing for the other diseases."""
+    return diseases.cumulative_incidence(StudyTables(spark, data_dir).timelines)
 
 
 def code_disease_association(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +82,8 @@ def code_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_code_patient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of patients with each code, per year and overall."""
-    return codes.approx_patients_per_code(StudyTables(spark, data_dir).visits)
+    tables = StudyTables(spark, data_dir)
+    return codes.approx_patients_per_code(tables.visits, tables.spec)
 
 
 def frequent_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:

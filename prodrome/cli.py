@@ -8,23 +8,36 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.catalog import QUERIES
 from prodrome.errors import InputError
 from prodrome.graph.bipartite import write_graph
-from prodrome.models import graphsage, han, risk, sequence
+from prodrome.models import comparison, risk
 from prodrome.models.multiclass import train_disease_classifier
 from prodrome.operators.enrichment import POPULATION_KEY, static_features
 from prodrome.operators.timelines import Timelines
-from prodrome.plans import case_control, deliveries, enrichment, incremental, loading, multiclass, study
-from prodrome.session import build_session
-from prodrome.sources.tables import is_parquet, read_inputs, read_table
+from prodrome.plans import (
+    audits,
+    case_control,
+    deliveries,
+    enrichment,
+    incremental,
+    loading,
+    matching,
+    multiclass,
+    study,
+)
+from prodrome.session import build_session, setting
+from prodrome.sources.tables import STUDY_POPULATION_KEY, STUDY_SPEC, is_parquet, read_inputs, read_table
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
-from prodrome.storage import require_apart, write_table
+from prodrome.storage import require_apart, short_lived_scratch, write_table
 from prodrome.streaming import jobs
 from prodrome.streaming.inbox import read_inbox
 from prodrome.streaming.store import StreamStore
@@ -32,9 +45,7 @@ from prodrome.streaming.store import StreamStore
 _MODELS = {
     "multiclass": train_disease_classifier,
     "logistic": risk.train_case_control_models,
-    "graphsage": graphsage.train_graphsage_models,
-    "han": han.train_han_models,
-    "sequence": sequence.train_sequence_models,
+    **comparison.TRAINERS,
     "screening": risk.screen_undiagnosed,
 }
 
@@ -58,10 +69,16 @@ _OPTIONS = {
     "population_key": {"help": "the population's id column (default: %(default)s)"},
     "features": {"help": "the population columns to merge (default: all)", "nargs": "+"},
     "output": {"help": "the folder to write; earlier output in it is replaced"},
-    "folder": {"help": "the output folder of an earlier case/control job"},
+    "folder": {"help": "the output folder of an earlier dataset job"},
+    "code_lists": {"help": "candidate lists of revealing codes: a table of list_name, disease and icd_code"},
+    "null_tokens": {"help": "the cells, besides empty ones, that are null (default: NA)", "nargs": "*"},
+    "match_on": {"help": "the population columns that a control must share (default: sex and age)", "nargs": "+"},
+    "n_controls": {"help": "the most controls per case (default: %(default)s)", "type": int},
+    "delivery_id": {"help": "a name by which the delivery is recognised if sent again (default: a digest of it)"},
+    "families": {"help": "a folder with the outputs of 'train' as graphsage, han and sequence"},
     "store": {"help": "the folder that keeps the result between runs"},
     "spec": {"help": "a JSON file with the study's diseases (default: seven fibrotic ones)", "type": _read_spec},
-    "rank": {"help": "the delivery's place among all; on a date tie the lower one wins (default: 1)", "type": int},
+    "rank": {"help": "on a date tie, the delivery of lower rank wins (default: the order of arrival)", "type": int},
     "models": {"help": "the output folder of 'train --model screening'"},
     "model": {"help": "the kind of model", "choices": list(_MODELS)},
     "result": {"help": "what to keep current", "choices": list(_FROZEN_STREAMS)},
@@ -90,6 +107,13 @@ def screen(
     write_table(risk.score_undiagnosed(_timelines(spark, outcomes, visits, output, spec), saved), output)
 
 
+def compare_models(
+    spark: SparkSession, families: str, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY
+) -> None:
+    """Have the graph and sequence models that were trained earlier name each held-out patient's disease."""
+    comparison.compare_families(_timelines(spark, outcomes, visits, output, spec), families, output)
+
+
 def graph(spark: SparkSession, outcomes: str, visits: str, output: str, spec: StudySpec = FIBROSIS_STUDY) -> None:
     """Write the graph of eligible patients and their history codes."""
     write_graph(_timelines(spark, outcomes, visits, output, spec), output)
@@ -168,13 +192,21 @@ def stream_enrich(
     jobs.append_enriched_visits(arriving, static, StreamStore(spark, store, interval), spec)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    output: str | None = None,
+    spec: StudySpec = FIBROSIS_STUDY,
+    population_key: str = POPULATION_KEY,
+) -> None:
     """Run one query on a folder of study tables, and show its first rows or write it as Parquet."""
-    if output is None:
-        QUERIES[name](spark, data_dir).show(50, truncate=60)
-    else:
-        require_apart(spark, output, data_dir)
-        write_table(QUERIES[name](spark, data_dir), output)
+    with setting(spark, STUDY_SPEC, spec.to_json()), setting(spark, STUDY_POPULATION_KEY, population_key):
+        if output is None:
+            QUERIES[name](spark, data_dir).show(50, truncate=60)
+        else:
+            require_apart(spark, output, data_dir)
+            write_table(QUERIES[name](spark, data_dir), output)
 
 
 _COMMANDS: dict[str, Callable[..., object]] = {
@@ -182,10 +214,14 @@ _COMMANDS: dict[str, Callable[..., object]] = {
     "case-control": case_control.build_case_control,
     "audit-case-control": case_control.audit_case_control,
     "label-tables": case_control.build_label_tables,
+    "matched-sets": matching.build_matched_sets,
+    "dropped-rows": audits.account_for_rows,
+    "audit-code-lists": audits.audit_code_lists,
     "enrich": enrichment.enrich_visits,
     "study": study.rebuild_study,
     "load-outcomes": loading.load_outcome_files,
     "load-visits": loading.load_visit_files,
+    "load-population": loading.load_population,
     "multiclass-from-deliveries": deliveries.build_multiclass_from_files,
     "case-control-from-deliveries": deliveries.build_case_control_from_files,
     "upsert-cohort": incremental.upsert_cohort,
@@ -199,6 +235,7 @@ _COMMANDS: dict[str, Callable[..., object]] = {
     "graph": graph,
     "train": train,
     "screen": screen,
+    "compare-models": compare_models,
     "query": query,
 }
 
@@ -225,10 +262,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("prodrome").setLevel(logging.INFO)
+    spark = build_session(f"prodrome {command}")
     try:
-        _COMMANDS[command](build_session(f"prodrome {command}"), **options)
+        with short_lived_scratch(spark):
+            _COMMANDS[command](spark, **options)
     except InputError as error:
         raise SystemExit(f"prodrome {command}: {error}") from error
+    except (Py4JJavaError, PySparkException) as error:
+        if record := re.search("Malformed CSV record: (.{0,200})", str(error)):
+            raise SystemExit(f"prodrome {command}: a record has too few or too many cells: {record[1]}") from error
+        raise
 
 
 def _summary(function: Callable) -> str:

@@ -129,6 +129,7 @@ def labelled_patients(timelines: Timelines, held_out_from: datetime.date) -> Dat
     patients = timelines.assigned.table.join(histories, "eid", "left").select(
         "eid",
         is_held_out(held_out_from).alias("held_out"),
+        F.col("code_ids").isNotNull().alias("eligible"),
         *(F.coalesce(links, F.array().cast("array<int>")).alias(links) for links in ("code_ids", "recent_code_ids")),
         F.coalesce("static", F.array_repeat(F.lit(None).cast("double"), n_static)).alias("static"),
         one_vs_rest_labels(timelines.spec),

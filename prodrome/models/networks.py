@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodrome.batches import as_lists, dense, send_with_tasks, sigmoid, slices_by_size
+from prodrome.errors import InputError
 from prodrome.models.evaluation import ModelRun, publish_scores
 from prodrome.models.examples import NO_LABEL, ModelInputs, label_counts, scores_per_target
 from prodrome.models.shards import Shards
 from prodrome.operators.timelines import Timelines
-from prodrome.storage import join_path, materialize, read_file, read_json, write_file, write_json
+from prodrome.storage import join_path, materialize, read_file, read_json, short_lived_scratch, write_file, write_json
 
 Tensors = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray], Tensors]
@@ -89,6 +90,13 @@ class TrainedNetworks:
         tensors = {name: np.stack([model[name] for model in models]) for name in models[0]}
         return cls(kind(**saved["network"]), ModelInputs(**saved["inputs"]), saved["diseases"], tensors)
 
+    def for_visits_of(self, timelines: Timelines) -> TrainedNetworks:
+        """These networks, if they were trained on the study's diseases and feature columns; else an `InputError`."""
+        trained_on = self.diseases, self.inputs.codes, self.inputs.static
+        if trained_on != (timelines.spec.names, timelines.codes.codes, timelines.layout.static):
+            raise InputError("the models were trained on other diseases or feature columns")
+        return self
+
     def score(self, examples: DataFrame) -> DataFrame:
         """Give each unscaled example an array of ``scores``, one per disease."""
         network, tensors = self.network, examples.sparkSession.sparkContext.broadcast(self.tensors)
@@ -107,13 +115,14 @@ def train_and_score(
     network: Network, examples: DataFrame, timelines: Timelines, output: str, schedule: Schedule
 ) -> ModelRun:
     """Train on the examples that are not held out, save the networks, and score all examples with the saved ones."""
-    examples = materialize(examples, "examples")
-    training = examples.where(~F.col("held_out"))
-    inputs = ModelInputs.learn_from_histories(training, timelines)
-    tensors = _train(network, inputs.scale(training), len(timelines.spec.diseases), schedule)
-    TrainedNetworks(network, inputs, timelines.spec.names, tensors).save(timelines.spark, output)
-    scored = TrainedNetworks.load(timelines.spark, output, type(network)).score(examples)
-    return publish_scores(scores_per_target(scored, timelines.spec), output, type(network).__name__)
+    with short_lived_scratch(timelines.spark):
+        examples = materialize(examples, "examples")
+        training = examples.where(~F.col("held_out"))
+        inputs = ModelInputs.learn_from_histories(training, timelines)
+        tensors = _train(network, inputs.scale(training), len(timelines.spec.diseases), schedule)
+        TrainedNetworks(network, inputs, timelines.spec.names, tensors).save(timelines.spark, output)
+        scored = TrainedNetworks.load(timelines.spark, output, type(network)).score(examples)
+        return publish_scores(scores_per_target(scored, timelines.spec), output, type(network).__name__)
 
 
 def _train(network: Network, training: DataFrame, n_diseases: int, schedule: Schedule) -> Tensors:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prodrome.models import graphsage, han, multiclass, risk, sequence, subtypes
+from prodrome.models import comparison, graphsage, han, multiclass, risk, sequence, subtypes
 from prodrome.operators.timelines import Timelines
+from prodrome.session import run_concurrently
 from prodrome.sources.tables import StudyTables
-from prodrome.storage import scratch_folder
+from prodrome.storage import join_path, scratch_folder
 
 
 def multiclass_disease_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +56,13 @@ def visit_sequence_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence.train_sequence_models(*_timelines_and_output(spark, data_dir)).scores
 
 
+def disease_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The disease that each family of networks names for each held-out eligible patient, from their history."""
+    timelines, models = _timelines_and_output(spark, data_dir)
+    trainers = comparison.TRAINERS
+    run_concurrently(spark, lambda family: trainers[family](timelines, join_path(models, family)), trainers)
+    return comparison.compare_families(timelines, models, scratch_folder(spark, "predictions")).scores
+
+
 def _timelines_and_output(spark: SparkSession, data_dir: str) -> tuple[Timelines, str]:
     return StudyTables(spark, data_dir).timelines, scratch_folder(spark, "models")

@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prodrome.operators.datasets import CASE_CONTROL_COLUMNS, multiclass_short_form
 from prodrome.operators.shaping import short_form
-from prodrome.plans import case_control, deliveries, enrichment, incremental, loading, multiclass, study
+from prodrome.plans import (
+    audits,
+    case_control,
+    deliveries,
+    enrichment,
+    incremental,
+    loading,
+    matching,
+    multiclass,
+    study,
+)
 from prodrome.session import run_concurrently
 from prodrome.sources.tables import StudyTables
 from prodrome.storage import scratch_folder
@@ -17,80 +27,124 @@ from prodrome.storage import scratch_folder
 
 def multiclass_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the multiclass dataset: each eligible patient's labelled visits up to diagnosis."""
-    run = multiclass.build_multiclass(spark, *_inputs_and_output(spark, data_dir, "outcomes", "visits"))
-    return multiclass_short_form(run.dataset)
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes", "visits")
+    run = multiclass.build_multiclass(spark, *paths, spec=tables.spec)
+    return multiclass_short_form(run.dataset, tables.spec)
 
 
 def case_control_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and validate one case/control dataset per disease."""
-    run = case_control.build_case_control(spark, *_inputs_and_output(spark, data_dir, "outcomes", "visits"))
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes", "visits")
+    run = case_control.build_case_control(spark, *paths, spec=tables.spec)
     return short_form(run.datasets, *CASE_CONTROL_COLUMNS)
 
 
 def case_control_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the case/control datasets, and give each one's summary and verdict as it is read back."""
-    return case_control.build_case_control(spark, *_inputs_and_output(spark, data_dir, "outcomes", "visits")).validation
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes", "visits")
+    return case_control.build_case_control(spark, *paths, spec=tables.spec).validation
 
 
 def disease_label_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one table of 0/1 labels per disease."""
-    return case_control.build_label_tables(spark, *_inputs_and_output(spark, data_dir, "outcomes"))
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes")
+    return case_control.build_label_tables(spark, *paths, spec=tables.spec)
+
+
+def matched_control_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each case with up to four controls of the same sex and age, all cut off on the case's diagnosis day."""
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes", "visits", "population")
+    return matching.build_matched_sets(spark, *paths, population_key=tables.population_key, spec=tables.spec)
+
+
+def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every input row under both dataset jobs, and quarantine those with a bad id or date."""
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes", "visits")
+    return audits.account_for_rows(spark, *paths, spec=tables.spec)
+
+
+def code_list_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the multiclass dataset, and find the features in it that each candidate code list would have removed."""
+    tables = StudyTables(spark, data_dir)
+    *inputs, dataset = _inputs_and_output(tables, "outcomes", "visits")
+    multiclass.build_multiclass(spark, *inputs, dataset, spec=tables.spec)
+    return audits.audit_code_lists(spark, dataset, tables.path("disease_codes"))
 
 
 def enrich_static_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every static population feature onto the indicator-only visits and write them."""
-    run = enrichment.enrich_visits(spark, *_inputs_and_output(spark, data_dir, "new_visits", "population"))
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "new_visits", "population")
+    run = enrichment.enrich_visits(spark, *paths, population_key=tables.population_key)
     return short_form(run.visits, "eid", "event_dt", "batch_no")
 
 
 def static_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the merged visits with the population's current static values, and list what changed."""
-    return enrichment.refresh_static_features(spark, *_inputs_and_output(spark, data_dir, "visits", "population"))
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "visits", "population")
+    return enrichment.refresh_static_features(spark, *paths, population_key=tables.population_key)
 
 
 def study_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on everything delivered, and count each output."""
-    tables = ("outcomes", "new_outcomes", "visits", "new_visits", "population")
-    return study.rebuild_study(spark, *_inputs_and_output(spark, data_dir, *tables))
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes", "new_outcomes", "visits", "new_visits", "population")
+    return study.rebuild_study(spark, *paths, population_key=tables.population_key, spec=tables.spec)
 
 
 def cohort_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cohort, merge the later deliveries into it, and report what changed."""
-    tables = ("outcomes", "visits", "new_outcomes", "new_visits")
-    return incremental.upsert_cohort(spark, *_inputs_and_output(spark, data_dir, *tables))
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes", "visits", "new_outcomes", "new_visits")
+    return incremental.upsert_cohort(spark, *paths, spec=tables.spec)
 
 
 def multiclass_dataset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the multiclass dataset, and replace the rows of the patients whom the later deliveries affect."""
-    tables = ("outcomes", "visits", "new_outcomes", "new_visits", "population")
-    return multiclass_short_form(incremental.refresh_multiclass(spark, *_inputs_and_output(spark, data_dir, *tables)))
+    tables = StudyTables(spark, data_dir)
+    paths = _inputs_and_output(tables, "outcomes", "visits", "new_outcomes", "new_visits", "population")
+    refreshed = incremental.refresh_multiclass(spark, *paths, population_key=tables.population_key, spec=tables.spec)
+    return multiclass_short_form(refreshed, tables.spec)
 
 
 def csv_outcomes_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered outcome files into one clean, typed table."""
-    return loading.load_outcome_files(spark, *_files_and_output(spark, data_dir, "outcome_csv"))
+    tables = StudyTables(spark, data_dir)
+    paths = _files_and_output(tables, "outcome_csv")
+    return loading.load_outcome_files(spark, *paths, spec=tables.spec)
 
 
 def csv_visits_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the full-width visit files into one typed table."""
-    return loading.load_visit_files(spark, *_files_and_output(spark, data_dir, "visit_csv")).short_form()
+    tables = StudyTables(spark, data_dir)
+    paths = _files_and_output(tables, "visit_csv")
+    return loading.load_visit_files(spark, *paths, spec=tables.spec).short_form()
 
 
 def multiclass_dataset_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the multiclass job from delivered files to a full-width CSV dataset."""
-    paths = _files_and_output(spark, data_dir, "outcome_csv", "visit_csv")
-    return deliveries.build_multiclass_from_files(spark, *paths)
+    tables = StudyTables(spark, data_dir)
+    paths = _files_and_output(tables, "outcome_csv", "visit_csv")
+    return deliveries.build_multiclass_from_files(spark, *paths, spec=tables.spec)
 
 
 def case_control_datasets_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the case/control job from delivered files to full-width CSV datasets, and summarise them."""
-    paths = _files_and_output(spark, data_dir, "outcome_csv", "visit_csv")
-    return deliveries.build_case_control_from_files(spark, *paths)
+    tables = StudyTables(spark, data_dir)
+    paths = _files_and_output(tables, "outcome_csv", "visit_csv")
+    return deliveries.build_case_control_from_files(spark, *paths, spec=tables.spec)
 
 
-def _inputs_and_output(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
-    return [*map(StudyTables(spark, data_dir).path, tables), scratch_folder(spark, "output")]
+def _inputs_and_output(tables: StudyTables, *names: str) -> list[str]:
+    return [*map(tables.path, names), scratch_folder(tables.spark, "output")]
 
 
-def _files_and_output(spark: SparkSession, data_dir: str, *archives: str) -> list[str]:
-    return [*run_concurrently(spark, StudyTables(spark, data_dir).unpacked, archives), scratch_folder(spark, "output")]
+def _files_and_output(tables: StudyTables, *archives: str) -> list[str]:
+    return [*run_concurrently(tables.spark, tables.unpacked, archives), scratch_folder(tables.spark, "output")]

@@ -23,6 +23,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a larger method, so a stage over many columns is far faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job generates far more than the default hundred classes, and would compile the same ones over and over.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Stateful streams keep a row per patient, which must not have to fit the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -16,8 +16,8 @@ TARGET_COLUMNS = "i420 j841 j849 k501 k509 k746 k758 l905 l910 m349 n182 n183 n1
 # Out of order, of several lengths, and more than fit in one word of bits.
 KEPT_COLUMNS = ["z9", "n19", "n180", "i421", "k050", *(f"{letter}{n:03d}" for letter in "dcba" for n in range(1, 17))]
 INDICATORS = KEPT_COLUMNS[:30] + TARGET_COLUMNS + KEPT_COLUMNS[30:]
-POPULATION_COLUMNS = "f_31_0_0 f_48_0_0 f_48_10_0 f_48_2_0 f_6142_0_1 f_6142_0_10 f_6142_0_2 f_7_0_0".split()
-STATIC_COLUMNS = ["f_31_0_0", "f_48_0_0", "f_6142_0_1", "f_7_0_0"]
+POPULATION_COLUMNS = "f_31_0_0 f_21022_0_0 f_21022_10_0 f_21022_2_0 f_6142_0_1 f_6142_0_10 f_6142_0_2 f_7_0_0".split()
+STATIC_COLUMNS = ["f_31_0_0", "f_21022_0_0", "f_6142_0_1", "f_7_0_0"]
 
 HOT_PATIENT = "100"
 ODD_IDS = [

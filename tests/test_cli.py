@@ -99,3 +99,25 @@ def test_it_screens_later_patients_with_saved_models(spark, tmp_path):
 
     at_training = spark.read.parquet(str(tmp_path / "models" / "scores")).replace("p11", "p12").collect()
     assert sorted(spark.read.parquet(str(tmp_path / "later")).collect()) == sorted(at_training) != []
+
+
+def test_it_runs_queries_on_another_study_with_its_own_population_key(spark, tmp_path):
+    (study := tmp_path / "study").mkdir()
+    write_inputs(study, "eid,event_dt,Gout,Asthma\np01,2010-01-01,1,0\np02,2015-01-01,0,1\n")
+    (study / "population.csv").write_text("Population_ID,31.0.0\np01,1\np02,4\n")
+    (tmp_path / "spec.json").write_text(json.dumps({"diseases": {"Gout": ["A01.0"], "Asthma": ["J45.9"]}}))
+    settings = {"data_dir": study, "spec": tmp_path / "spec.json", "population_key": "Population_ID"}
+
+    def result(name: str, *columns: str) -> list:
+        run("query", name=name, output=tmp_path / name, **settings)
+        return sorted(spark.read.parquet(str(tmp_path / name)).select(*columns).collect())
+
+    assert result("early_target_codes", "eid", "code_disease") == [("p01", "Gout"), ("p02", "Gout")]
+    assert result("static_feature_balance", "target", "case_mean") == [("Asthma", 4), ("Gout", 1)]
+    assert result("case_control_validation", "disease", "n_cases") == [("Asthma", 1), ("Gout", 1)]
+
+
+def test_it_names_a_ragged_record(spark, tmp_path):
+    outcomes, visits = write_inputs(tmp_path, visits=VISITS + "p02,2009-12-2\n")
+    with pytest.raises(SystemExit, match="too few or too many cells: p02,2009-12-2"):
+        run("multiclass", outcomes=outcomes, visits=visits, output=tmp_path / "out")

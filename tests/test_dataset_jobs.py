@@ -7,12 +7,19 @@ import logging
 
 import pytest
 
-from prodrome import FIBROSIS_STUDY, InputError
+from prodrome import FIBROSIS_STUDY, InputError, storage
 from prodrome.operators.datasets import feature_columns
 from prodrome.operators.sequences import visit_sequences
 from prodrome.operators.timelines import Timelines
 from prodrome.plans import deliveries, loading
-from prodrome.plans.case_control import audit_case_control, build_case_control, build_label_tables
+from prodrome.plans.audits import audit_code_lists
+from prodrome.plans.case_control import (
+    BOTH_LABELS,
+    audit_case_control,
+    build_case_control,
+    build_label_tables,
+    validate_written,
+)
 from prodrome.plans.enrichment import enrich_visits, refresh_static_features
 from prodrome.plans.multiclass import build_multiclass
 from prodrome.session import setting
@@ -133,16 +140,77 @@ def test_case_control_job_writes_validates_and_warns(spark, tmp_path, caplog):
     ]
 
 
-def test_an_audit_names_a_patient_whom_an_appended_file_gave_both_labels(spark, tmp_path, caplog):
-    build_case_control(spark, *write_inputs(tmp_path), str(tmp_path / "out"))
-    appended = f"{CASE_CONTROL_HEADER}\np01,2008-01-01,0,control,1,0,0,1\n"
-    (tmp_path / "out" / "target=CKD" / "part-appended.csv").write_text(appended)
+def test_an_audit_reads_every_part_by_its_own_header_and_stores_all_patients_with_both_labels(spark, tmp_path):
+    output = tmp_path / "out"
+    run = build_case_control(spark, *write_inputs(tmp_path), str(output))
+    both_ways = "".join(f"control,q{n},2008-01-01,0\nx_row,q{n},2008-01-01,1\n" for n in range(30))
+    appended = {
+        "CKD": f"record_type,eid,event_dt,y_label\ncontrol,p01,2008-01-01,0\n{both_ways}",
+        "MASH": f"{CASE_CONTROL_HEADER},N182\np01,2008-01-01,0,control,1,0,0,1,1\n",
+    }
+    for target, text in appended.items():
+        (output / f"target={target}" / "part-appended.csv").write_text(text)
+
+    verdicts = audit_case_control(spark, str(output))
+
+    faulty = verdicts.where("n_both_labels + n_leaked_columns > 0").select("disease", "n_leaked_columns", "passed")
+    assert sorted(faulty.collect()) == [("CKD", 0, False), ("MASH", 1, False)]
+    listed = spark.read.parquet(str(output / BOTH_LABELS / "part-*")).select("target", "eid")
+    assert set(listed.collect()) == {("CKD", "p01"), *(("CKD", f"q{n}") for n in range(30))}
+    assert validate_written(run.datasets, str(output), FIBROSIS_STUDY).where("n_leaked_columns > 0").count() == 1
+
+
+def test_a_code_list_audit_finds_a_column_that_only_one_part_has(spark, tmp_path):
+    build_multiclass(spark, *write_inputs(tmp_path), str(tmp_path / "out"))
+    (tmp_path / "out" / "part-appended.csv").write_text(f"N19,{MULTICLASS_HEADER}\n1,{MULTICLASS_LINES[0]}\n")
+    (tmp_path / "lists.csv").write_text("list_name,disease,icd_code\nbroad,CKD,N19\nbroad,CKD,N18.2\n")
+    leaks = audit_code_lists(spark, str(tmp_path / "out"), str(tmp_path / "lists.csv"))
+    assert leaks.collect() == [("broad", "CKD", "N19", 1, 0, 1, 1)]
+
+
+# These cut-off and overlong records are made up for the test.
+@pytest.mark.parametrize("record", ["p02,2009-12-2", "p01,2008-02-02,1,0,0,0,0,1,5"], ids=["short", "long"])
+def test_a_ragged_record_stops_a_job_before_it_writes(spark, tmp_path, record):
+    with pytest.raises(Exception, match=f"Malformed CSV record: {record}"):
+        build_multiclass(spark, *write_inputs(tmp_path, visits=f"{VISITS}{record}\n"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_quoted_line_break_survives_enrichment_and_labelling(spark, tmp_path):
+    note = "moved\np02,2001-01-01,1,0,0,0,0,0,x"
+    (tmp_path / "population.csv").write_text(f'population_id,note\np01,"{note}"\n')
+    outcomes, visits = write_inputs(tmp_path)
+    enrich_visits(spark, visits, str(tmp_path / "population.csv"), str(tmp_path / "merged"))
+
+    build_multiclass(spark, outcomes, str(tmp_path / "merged"), str(tmp_path / "out"))
+
+    expected = [f"{line},{note if line.startswith('p01') else ''}" for line in MULTICLASS_LINES]
+    assert read_output(tmp_path / "out") == (f"{MULTICLASS_HEADER},note", expected)
+
+
+@pytest.mark.parametrize("job", [build_multiclass, build_case_control])
+def test_a_job_says_what_it_lost_and_leaves_no_scratch_table(spark, tmp_path, caplog, job):
+    visits = "eid,event_dt\np01,2005-01-01 00:00:00\np01,2006-01-01 00:00:00\np01,soon\n,2005-01-01\n"
+    scratch = f"{storage.shared_folder(spark)}/*"
+    before = storage.glob(spark, scratch)
+    with caplog.at_level(logging.WARNING):
+        job(spark, *write_inputs(tmp_path, visits=visits), str(tmp_path / "out"))
+    assert "Scanned 4 rows of visits and lost 4" in caplog.text and "no rows" in caplog.text
+    assert "extra_date_forms (timestamp, day_first, compact) would keep 2" in caplog.text
+    assert storage.glob(spark, scratch) == before
+
+
+def test_delivered_names_that_differ_only_in_case_are_written_as_they_came(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("eid,event_dt,A010\np01,2008-01-01,1\n")
+    (tmp_path / "in" / "b.csv").write_text("eid,event_dt,a010,31.0.0\np01,2009-01-01,1,NA\n")
+    inputs = write_inputs(tmp_path)[0], str(tmp_path / "in")
 
-    with caplog.at_level(logging.INFO, logger="prodrome"):
-        verdicts = audit_case_control(spark, str(tmp_path / "out"))
+    result = deliveries.build_multiclass_from_files(spark, *inputs, str(tmp_path / "out"))
 
-    assert verdicts.where("n_both_labels > 0").select("disease", "passed").collect() == [("CKD", False)]
-    assert "p01" in caplog.text.partition("patients with both labels")[2]
+    assert read_output(tmp_path / "out")[0].endswith(",Fibrosis_of_Skin,A010,a010,31.0.0")
+    assert sorted(result.select("codes", "n_features", "n_filled").collect()) == [("A010", 1, 1), ("a010", 2, 1)]
+    assert all("/out/part-" in file for file in result.inputFiles())
 
 
 def test_a_dataset_that_has_become_empty_keeps_no_old_rows(spark, tmp_path):

@@ -25,6 +25,8 @@ AT_FULL_WIDTH = [
     "case_control_datasets_from_csv",
     "check_indicator_values",
     "patient_day_sequences",
+    "matched_control_sets",
+    "csv_rejected_lines",
     "code_communities",
 ]
 
@@ -34,6 +36,10 @@ WITHOUT_DATA = [
     "case_control_datasets_from_csv",
     "multiclass_dataset_refresh",
     "multiclass_run_report",
+    "matched_control_sets",
+    "dropped_rows_report",
+    "code_list_leak_audit",
+    "cumulative_incidence",
     "cohort_attrition",
     "record_type_summary",
     "input_profile",
@@ -54,6 +60,7 @@ WITHOUT_DATA = [
 
 # Between them, these join a lookup in every way: inner, left and semi, on ids, codes and lists, batch and stream.
 WITH_SHUFFLE_JOINS = [
+    "matched_control_sets",
     "case_control_datasets",
     "enrich_static_features",
     "multiclass_dataset_refresh",

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from prodrome.catalog import QUERIES
+from prodrome.errors import ConvergenceError
 from prodrome.graph.similarity import similar_patients
 from tests.comparison import select
 
@@ -78,6 +79,8 @@ def test_the_search_goes_on_until_it_is_good_and_leaves_nobody_short(spark):
     neighbours = similar_patients(table, n_codes=62, block_size=8, quality=0.95).collect()
 
     assert share_of_best_similarity(neighbours, histories) >= 0.92
+    with pytest.raises(ConvergenceError, match="assure only"):
+        similar_patients(table, n_codes=62, block_size=8, quality=0.95, max_passes=1)
 
 
 @pytest.mark.parametrize("name", ["approx_code_patient_counts", "approx_history_quantiles", "similar_patients"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +13,19 @@ import pytest
 
 from prodrome import FIBROSIS_STUDY, InputError
 from prodrome.catalog import QUERIES
-from prodrome.models import logistic, risk
+from prodrome.errors import ConvergenceError
+from prodrome.models import comparison, logistic, risk
 from prodrome.models.graphsage import GraphSage, train_graphsage_models
 from prodrome.models.han import Han, train_han_models
+from prodrome.models.networks import Schedule
 from prodrome.models.sequence import MinimalGru, train_sequence_models
+from prodrome.models.shards import N_SHARDS
 from prodrome.operators.timelines import Timelines
+from prodrome.session import run_concurrently, setting
 from prodrome.sources.tables import StudyTables
 from tests.comparison import select
 
+REAL_WIDTH = 1786
 HELD_OUT = "diagnosis_event_dt >= '2019-01-01'"
 CASE_CONTROL_MEMBERS = f"SELECT DISTINCT target, eid, y_label, {HELD_OUT} FROM case_control"
 LABEL_TABLE_MEMBERS = f"SELECT target, eid, (target = disease)::INT, {HELD_OUT} FROM assigned, targets"
@@ -82,13 +88,27 @@ def test_code_coefficients_are_the_penalised_optimum(spark, study):
     assert found == pytest.approx(expected, rel=1e-8)
 
 
-def test_the_solver_for_wide_tables_finds_the_same_optimum(spark, awkward_study, monkeypatch):
-    def odds_factors() -> dict:
-        return {row[:2]: row[2] for row in QUERIES["code_risk_coefficients"](spark, awkward_study).collect()}
+def test_a_fit_that_does_not_converge_is_an_error(spark, awkward_study, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 3)
+    with pytest.raises(ConvergenceError):
+        QUERIES["code_risk_coefficients"](spark, awkward_study)
 
-    by_newton = odds_factors()
-    monkeypatch.setattr(logistic, "MAX_HESSIAN_BYTES", 0)
-    assert odds_factors() == pytest.approx(by_newton, rel=1e-5)
+
+def test_the_solver_finds_the_optimum_at_full_width(spark):
+    random = np.random.default_rng(0)
+    common, rare = random.integers(0, 10, (600, 2)), random.integers(10, REAL_WIDTH, (600, 6))
+    code_ids = [sorted(set(row)) for row in np.hstack([common, rare]).tolist()]
+    labels = (common.min(axis=1) + random.integers(3, size=600) < 4).astype(int)
+    rows = [(str(n), ids, [], [int(label), 1 - int(label)]) for n, (ids, label) in enumerate(zip(code_ids, labels))]
+    examples = spark.createDataFrame(rows, "eid string, code_ids array<int>, static array<double>, labels array<int>")
+    inputs = np.array([np.isin(range(REAL_WIDTH + 1), [*ids, REAL_WIDTH]) for ids in code_ids], float)
+    optimum = descend(inputs, labels, 0.005)
+
+    model, _ = logistic.fit_logistic(examples, REAL_WIDTH, 0, [0.005])
+    np.testing.assert_allclose([*model.code_weights, model.intercept], optimum, atol=1e-8)
+    # With two classes each takes half of the binary weights, so twice the penalty gives the same model.
+    first, second = logistic.fit_multinomial(examples, REAL_WIDTH, 0, 0.01)
+    np.testing.assert_allclose(np.subtract(first.code_weights, second.code_weights), optimum[:-1], atol=5e-3)
 
 
 def test_penalties_are_compared_on_later_patients(spark, study):
@@ -137,10 +157,47 @@ def test_the_multiclass_model_beats_the_commonest_class(spark, large_study):
     assert held_out.confidence.mean() == pytest.approx(accuracy, abs=0.1)
 
 
+@pytest.fixture(scope="module")
+def trained(spark, large_study, tmp_path_factory) -> tuple[Path, dict]:
+    """The folder with every kind of per-disease model of the large study, and each kind's run."""
+    folder, timelines = tmp_path_factory.mktemp("models"), StudyTables(spark, large_study).timelines
+    runs = run_concurrently(spark, lambda kind: TRAINERS[kind][0](timelines, str(folder / kind)), TRAINERS)
+    return folder, dict(zip(TRAINERS, runs))
+
+
+def test_every_family_names_the_disease_far_better_than_the_commonest_class(spark, large_study, trained, tmp_path):
+    folder, runs = trained
+    run = comparison.compare_families(StudyTables(spark, large_study).timelines, str(folder), str(tmp_path))
+
+    predictions, reported = run.scores.toPandas(), dict(run.quality.select("model", "accuracy").collect())
+    patients = select(large_study, f"SELECT eid, class_id FROM cohort WHERE {HELD_OUT}")
+    [(commonest,)] = select(large_study, f"SELECT mode(class_id) FROM cohort WHERE NOT {HELD_OUT}")
+    for family in comparison.TRAINERS:
+        own = predictions[predictions.model == family]
+        assert sorted(zip(own.eid, own.class_id)) == sorted(patients)
+        assert reported[family] == pytest.approx(np.mean(own.predicted_class_id == own.class_id))
+        assert reported[family] >= np.mean(own.class_id == commonest) + 0.2
+    by_han, highest = predictions[predictions.model == "han"], runs["han"].scores.toPandas().groupby("eid").score.max()
+    np.testing.assert_allclose(by_han.score, highest[by_han.eid], atol=1e-9)
+
+
+def test_networks_do_not_depend_on_the_number_of_shards(spark, awkward_study, tmp_path):
+    timelines = StudyTables(spark, awkward_study).timelines
+
+    def scores(family: str) -> np.ndarray:
+        run = comparison.TRAINERS[family](timelines, str(tmp_path / family), Schedule(n_steps=5))
+        return run.scores.toPandas().sort_values(["target", "eid"]).score.to_numpy()
+
+    results = []
+    for n_shards in (1, 4, 32):
+        with setting(spark, N_SHARDS, n_shards):
+            results.append(np.concatenate(run_concurrently(spark, scores, comparison.TRAINERS)))
+    np.testing.assert_allclose(results[1:], results[:-1], atol=1e-6, rtol=0)
+
+
 @pytest.mark.parametrize("kind", TRAINERS)
-def test_per_disease_models_rank_held_out_cases_above_controls(spark, large_study, tmp_path, kind):
-    train, members, least_auc = TRAINERS[kind]
-    run = train(StudyTables(spark, large_study).timelines, str(tmp_path))
+def test_per_disease_models_rank_held_out_cases_above_controls(large_study, trained, kind):
+    run, (_, members, least_auc) = trained[1][kind], TRAINERS[kind]
 
     scores, reported = run.scores.toPandas(), dict(run.quality.select("target", "auc").collect())
     assert sorted(scores.iloc[:, :4].itertuples(index=False)) == sorted(select(large_study, members))
@@ -217,7 +274,7 @@ class TestNetworkArithmetic:
     )
 
     def tensors(self, network) -> dict[str, np.ndarray]:
-        shapes = {"code_neighbours": (self.N_CODES, self.N_STATIC), **network.shapes()}
+        shapes = {"code_neighbours": (network.n_codes, self.N_STATIC), **network.shapes()}
         shapes |= {f"{path}/neighbours": (n, self.N_STATIC) for path, n in getattr(network, "meta_paths", {}).items()}
         random = np.random.default_rng(0)
         return {name: random.normal(0, 0.5, (self.N_DISEASES, *shape)) for name, shape in shapes.items()}
@@ -239,6 +296,20 @@ class TestNetworkArithmetic:
             up, down = (network.forward({**tensors, name: tensors[name] + by}, self.BATCH)[0] for by in (nudge, -nudge))
             assert np.sum(gradients[name] * nudge) == pytest.approx(np.sum(d_logits * (up - down)) / 2, rel=1e-5), name
 
+    @pytest.mark.parametrize("kind", [GraphSage, Han, MinimalGru])
+    def test_a_patient_costs_no_more_memory_at_full_width(self, kind):
+        def bytes_per_patient(n_codes: int) -> float:
+            network = kind(*[self.N_DISEASES] * (kind is not MinimalGru), n_codes, self.N_STATIC)
+            tensors, batch = self.tensors(network), pa.concat_batches([self.BATCH] * 2000)
+            tracemalloc.start()
+            logits, backward = network.forward(tensors, batch)
+            backward(logits)
+            peak = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            return peak / batch.num_rows
+
+        assert bytes_per_patient(REAL_WIDTH) < 1.2 * bytes_per_patient(self.N_CODES)
+
     def test_the_sequence_model_equals_its_recurrence_run_day_by_day(self):
         network = MinimalGru(self.N_CODES, self.N_STATIC, 4)
         tensors = self.tensors(network)
