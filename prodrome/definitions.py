@@ -6,9 +6,11 @@ named after the study's tables, and may use the terms in this package's own ``sq
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 _LEADING_WITH = re.compile(r"\AWITH\s")
 
@@ -21,6 +23,5 @@ def with_terms(statement: str) -> str:
 
 def sql_definition(query: Callable) -> str | None:
     """The SQL that states a query's result, or None where that is approximate or learned."""
-    package = query.__module__.rpartition(".")[0]
-    definition = files(package).joinpath("sql", f"{query.__name__}.sql")
+    definition = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
     return with_terms(definition.read_text(encoding="utf-8")) if definition.is_file() else None

@@ -1,5 +1,5 @@
 WITH input_rows AS (
-    SELECT source_table, eid, raw_dt, event_dt, NULL AS row_seq FROM visit_rows WHERE source_table = 'visits'
+    SELECT source_table, eid, raw_dt, event_dt, NULL::BIGINT AS row_seq FROM visit_rows WHERE source_table = 'visits'
     UNION ALL
     SELECT source_table, parsed.eid, outcomes.event_dt, parsed.event_dt, row_seq
     FROM outcome_rows AS parsed JOIN outcomes USING (row_seq) WHERE source_table = 'outcomes'

@@ -35,19 +35,25 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def _sample_study(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_study() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_study("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_study() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_study("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_study() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_study("sf0.1")
 
 
 @pytest.fixture(scope="session")
