@@ -12,6 +12,7 @@ what was learned over to words and languages that the training texts lack.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,13 +51,14 @@ class QualityModel:
     bias: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, offsets: np.ndarray, is_good: np.ndarray, cost: float) -> QualityModel:
+    def fit(cls, rows: Sequence[np.ndarray], is_good: np.ndarray, cost: float) -> QualityModel:
         """Fit to the `ngram_indicators` of labelled texts. ``cost`` weighs the hinge loss against the norm."""
-        in_good = np.repeat(is_good, np.diff(offsets))
-        good, bad = (1 + np.bincount(features[chosen], minlength=2**FEATURE_BITS) for chosen in (in_good, ~in_good))
+        bad, good = counts = np.ones((2, 2**FEATURE_BITS), np.int32)
+        for row, label in zip(rows, is_good):
+            counts[int(label), row] += 1
         # An n-gram that no labelled text has is no evidence either way.
-        ratios = np.where(good + bad > 2, np.log(good / good.sum()) - np.log(bad / bad.sum()), 0).astype(np.float32)
-        rows = [features[start:stop] for start, stop in zip(offsets, offsets[1:])]
+        ratios, seen = np.zeros(2**FEATURE_BITS, np.float32), (good > 1) | (bad > 1)
+        ratios[seen] = np.log(np.divide(good[seen], bad[seen], dtype=np.float32) * float(bad.sum() / good.sum()))
         vectors = [(row, ratios[row] / (np.linalg.norm(ratios[row]) or 1)) for row in rows]
         weights, bias = dual_coordinate_descent(vectors, np.where(is_good, 1, -1), len(ratios), cost)
         return cls(ratios, weights.astype(np.float32), bias)
@@ -145,16 +147,16 @@ def train_quality_model(
     by_id = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
     agreed = by_id.agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
     drawn = agreed.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_documents)
-    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct()
     indicators = from_text(spark, ngram_indicators, "array<int>").alias("features")
     with short_lived_scratch(spark):
-        examples = materialize(sample.select("draw", "quality", indicators), "examples")
+        examples = materialize(sample.select("draw", F.xxhash64("text").alias("tie"), "quality", indicators), "sample")
         sizes = examples.groupBy("draw").agg(F.sum(F.size("features")).alias("n")).toArrow().sort_by("draw")
         beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) > max_indicators]
-        fitting = examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples
-        rows = fitting.distinct().withColumn("tie", F.xxhash64("features")).toArrow()
-    rows = rows.sort_by([("draw", "ascending"), ("tie", "ascending")])
-    return QualityModel.fit(*from_list_array(rows["features"].combine_chunks()), rows["quality"].to_numpy() == 1, cost)
+        fitting = (examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples).toArrow()
+    order = np.lexsort([fitting["tie"].to_numpy(), fitting["draw"].to_numpy()])
+    rows = [fitting["features"][place].values.to_numpy() for place in order]
+    return QualityModel.fit(rows, fitting["quality"].to_numpy()[order] == 1, cost)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from prodrome.llm.arrays import from_list_array
 from prodrome.llm.quality_classifier import (
     QualityModel,
     dual_coordinate_descent,
@@ -89,7 +88,8 @@ class TestClassifier:
         assert indicators[2] == ngram_indicators(pa.array(["elm oak elm"]))[0] and len(indicators[4]) == 0
         of_oak, of_elm = set(indicators[0].as_py()), set(indicators[3].as_py())
         [oak], [elm] = of_oak - of_elm, of_elm - of_oak
-        model = QualityModel.fit(*from_list_array(indicators), np.array([True, True, True, False, False]), cost=1)
+        rows = [row.values.to_numpy() for row in indicators]
+        model = QualityModel.fit(rows, np.array([True, True, True, False, False]), cost=1)
         assert model.ratios[oak] - model.ratios[elm] == pytest.approx(np.log((1 + 3) / (1 + 0)) - np.log(2 / 2))
 
     def test_new_junk_is_told_from_new_prose_and_odd_rows_get_a_score(self, spark, odd_documents):
