@@ -12,7 +12,7 @@ from prodrome.functions.wide import finite_sql, mean_by_place, text_array
 from prodrome.operators.joins import Lookup
 from prodrome.operators.shaping import with_every
 from prodrome.operators.timelines import Timelines
-from prodrome.storage import join_path, materialize, write_table
+from prodrome.storage import join_path, materialize, materialized, write_table
 
 
 @dataclass(frozen=True)
@@ -27,22 +27,22 @@ class PatientCodeGraph:
 def write_graph(timelines: Timelines, output: str) -> PatientCodeGraph:
     """Write ``edges``, ``patients`` and ``codes`` as Parquet. Patients and codes without an edge are still nodes."""
     codes = timelines.codes
-    links = materialize(
+    counted = (
         timelines.history(codes.packed())
         .withColumn("code_id", F.explode_outer(code_ids("code_bits")))
         .groupBy("eid", "disease", "class_id", "code_id")
-        .agg(F.count("*").alias("n_visits"), F.min("event_dt").alias("first_dt"), F.max("event_dt").alias("last_dt")),
-        "links",
+        .agg(F.count("*").alias("n_visits"), F.min("event_dt").alias("first_dt"), F.max("event_dt").alias("last_dt"))
     )
     code = codes.name(F.col("code_id")).alias("code")
-    edges = links.where(F.col("code_id").isNotNull())
-    code_nodes = with_every(edges, code_id=range(len(codes)))
-    tables = {
-        "edges": edges.select("eid", code, "n_visits", "first_dt", "last_dt"),
-        "patients": links.groupBy("eid", "disease", "class_id").agg(F.count("code_id").alias("n_codes")),
-        "codes": code_nodes.groupBy("code_id", code).agg(F.count("eid").alias("n_patients")),
-    }
-    return PatientCodeGraph(**{name: write_table(table, join_path(output, name)) for name, table in tables.items()})
+    with materialized(counted, "links") as links:
+        edges = links.where(F.col("code_id").isNotNull())
+        code_nodes = with_every(edges, code_id=range(len(codes)))
+        tables = {
+            "edges": edges.select("eid", code, "n_visits", "first_dt", "last_dt"),
+            "patients": links.groupBy("eid", "disease", "class_id").agg(F.count("code_id").alias("n_codes")),
+            "codes": code_nodes.groupBy("code_id", code).agg(F.count("eid").alias("n_patients")),
+        }
+        return PatientCodeGraph(**{name: write_table(table, join_path(output, name)) for name, table in tables.items()})
 
 
 def neighbour_feature_means(timelines: Timelines, static: DataFrame) -> DataFrame:

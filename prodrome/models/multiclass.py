@@ -15,7 +15,7 @@ from prodrome.operators.shaping import combinations
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines
 from prodrome.reporting import report
 from prodrome.spec import StudySpec
-from prodrome.storage import join_path, materialize, read_json, write_json, write_table
+from prodrome.storage import join_path, materialized, read_json, write_json, write_table
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,13 @@ def train_disease_classifier(
     timelines: Timelines, output: str, penalty: float = 0.002, held_out_from: datetime.date = HELD_OUT_FROM
 ) -> ModelRun:
     """Train on the earlier patients, save the model, and predict every eligible patient with the saved one."""
-    examples = materialize(history_examples(timelines, held_out_from), "examples")
-    training = examples.where(~F.col("held_out"))
-    inputs = ModelInputs.learn(training, timelines)
-    DiseaseClassifier.fit(training, inputs, timelines.spec, penalty).save(timelines.spark, output)
+    with materialized(history_examples(timelines, held_out_from), "examples") as examples:
+        training = examples.where(~F.col("held_out"))
+        inputs = ModelInputs.learn(training, timelines)
+        DiseaseClassifier.fit(training, inputs, timelines.spec, penalty).save(timelines.spark, output)
 
-    saved = DiseaseClassifier.load(timelines.spark, output)
-    predictions = write_table(saved.predict(examples), join_path(output, "scores"))
+        saved = DiseaseClassifier.load(timelines.spark, output)
+        predictions = write_table(saved.predict(examples), join_path(output, "scores"))
     is_right = (F.col("predicted_class_id") == F.col("class_id")).cast("double")
     accuracy = predictions.where("held_out").agg(F.count("*").alias("n_held_out"), F.avg(is_right).alias("accuracy"))
     return ModelRun(predictions, report("Multiclass model, on held-out patients", accuracy))

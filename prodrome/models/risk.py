@@ -19,7 +19,7 @@ from prodrome.models.examples import ModelInputs, case_control_examples, one_vs_
 from prodrome.models.logistic import LogisticModel, fit_logistic, probability
 from prodrome.operators.cleaning import valid_rows
 from prodrome.operators.timelines import HELD_OUT_FROM, Timelines, is_held_out
-from prodrome.storage import join_path, materialize, read_json, write_json, write_table
+from prodrome.storage import join_path, materialize, materialized, read_json, write_json, write_table
 
 # Factors on the sum of squared coefficients, which is added to the mean log loss.
 PENALTIES = {"weak": 0.0005, "medium": 0.005, "strong": 0.05}
@@ -61,14 +61,16 @@ class RiskModels:
 def fit_code_models(timelines: Timelines, penalty: float = PENALTIES["medium"]) -> RiskModels:
     """Tell each disease's eligible patients from all other eligible patients by their history codes."""
     inputs = ModelInputs(timelines.codes.codes, static=[], means=[], deviations=[])
-    return RiskModels.fit(_code_examples(timelines), inputs, timelines.spec.names, penalty)
+    with materialized(timelines.history_codes(), "histories") as histories:
+        return RiskModels.fit(_code_examples(histories, timelines), inputs, timelines.spec.names, penalty)
 
 
 def compare_penalties(
     timelines: Timelines, penalties: Mapping[str, float] = PENALTIES, held_out_from: datetime.date = HELD_OUT_FROM
 ) -> DataFrame:
     """Fit the code models on the earlier patients under each penalty, and measure them on the later ones."""
-    examples, held_out = _code_examples(timelines), is_held_out(held_out_from)
+    examples = _code_examples(materialize(timelines.history_codes(), "histories"), timelines)
+    held_out = is_held_out(held_out_from)
     models = fit_logistic(examples.where(~held_out), len(timelines.codes), 0, sorted(set(penalties.values())))
     trials = [
         F.struct(
@@ -121,15 +123,15 @@ def train_case_control_models(
     A disease that lacks a label in training has no model, and its patients score one half.
     """
     spec = timelines.spec
-    examples = materialize(case_control_examples(timelines, held_out_from), "examples")
-    training = examples.where(~F.col("held_out"))
-    inputs = ModelInputs.learn_from_histories(training, timelines)
-    RiskModels.fit(inputs.scale(training), inputs, spec.names, penalty).save(timelines.spark, output)
+    with materialized(case_control_examples(timelines, held_out_from), "examples") as examples:
+        training = examples.where(~F.col("held_out"))
+        inputs = ModelInputs.learn_from_histories(training, timelines)
+        RiskModels.fit(inputs.scale(training), inputs, spec.names, penalty).save(timelines.spark, output)
 
-    saved = RiskModels.load(timelines.spark, output)
-    logits = (saved.by_disease[name].logit() if name in saved.by_disease else F.lit(0.0) for name in spec.names)
-    scored = saved.inputs.scale(examples).withColumn("scores", F.array(*map(probability, logits)))
-    return publish_scores(scores_per_target(scored, spec), output, "Case/control models")
+        saved = RiskModels.load(timelines.spark, output)
+        logits = (saved.by_disease[name].logit() if name in saved.by_disease else F.lit(0.0) for name in spec.names)
+        scored = saved.inputs.scale(examples).withColumn("scores", F.array(*map(probability, logits)))
+        return publish_scores(scores_per_target(scored, spec), output, "Case/control models")
 
 
 def _each_of(structs: Iterable[Column], fields: str) -> Column:
@@ -137,6 +139,5 @@ def _each_of(structs: Iterable[Column], fields: str) -> Column:
     return F.inline(F.array(*structs).cast(f"array<struct<{fields}>>"))
 
 
-def _code_examples(timelines: Timelines) -> DataFrame:
-    histories = materialize(timelines.history_codes(), "histories")
+def _code_examples(histories: DataFrame, timelines: Timelines) -> DataFrame:
     return histories.select("*", number_array([]).alias("static"), one_vs_rest_labels(timelines.spec))

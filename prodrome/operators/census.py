@@ -6,8 +6,6 @@ the wide visits are read only once more and the output is not read again to be c
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +15,7 @@ from prodrome.functions.parsing import OTHER_DATE_FORMS, parse_date, patient_id
 from prodrome.layout import KEYS
 from prodrome.operators.cleaning import event_time, file_order, with_flag_values
 from prodrome.operators.cohort import COHORT_COLUMNS, dispositions
-from prodrome.operators.datasets import ROLE_COLUMNS
+from prodrome.operators.datasets import ROLE_COLUMNS, before_diagnosis, on_diagnosis_day
 from prodrome.operators.joins import Lookup
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 from prodrome.storage import materialize
@@ -27,12 +25,12 @@ CASE_CONTROL = "case_control"
 KEY_FAULTS = ("no_eid", "other_date_form", "bad_date")
 
 
-def key_fault(rows: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> Column:
-    """Which of the `KEY_FAULTS` makes a raw row invalid; null for a valid one."""
+def key_fault(parsed_date: Column) -> Column:
+    """Which of the `KEY_FAULTS` makes a raw row invalid, given its `event_time`; null for a valid one."""
     in_any_form = parse_date(F.col("event_dt").cast("string"), OTHER_DATE_FORMS)
     return (
         F.when(_id_or_null().isNull(), "no_eid")
-        .when(event_time(rows, spec).isNotNull(), None)
+        .when(parsed_date.isNotNull(), None)
         .when(in_any_form.isNotNull(), "other_date_form")
         .otherwise("bad_date")
     )
@@ -51,12 +49,9 @@ class Census:
 
     @classmethod
     def take(cls, outcomes: DataFrame, visits: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> Census:
-        def n_visits_where(test: Callable[[Column, Column], Column]) -> Column:
-            counted = F.filter("days", lambda day: test(day["event_dt"], F.col("index_row.event_dt")))
-            return F.aggregate(counted, F.lit(0).cast("long"), lambda total, day: total + day["n"])
-
-        facts = _outcome_facts(outcomes, spec).join(_visit_facts(visits, spec), "eid", "full")
-        facts = facts.withColumns({"n_x": n_visits_where(operator.lt), "n_y": n_visits_where(operator.eq)})
+        of_outcomes = _outcome_facts(outcomes, spec)
+        index_dates = of_outcomes.select("eid", F.col("index_row.event_dt").alias("diagnosis_event_dt"))
+        facts = of_outcomes.join(_visit_facts(visits, index_dates, spec), "eid", "full")
         counts = [name for name, kind in facts.dtypes if kind == "bigint"]
         return cls(materialize(dispositions(facts.fillna(0, counts), spec, counts), "census"), spec)
 
@@ -110,9 +105,10 @@ def _id_or_null() -> Column:
 
 
 def _with_fault(rows: DataFrame, spec: StudySpec) -> DataFrame:
-    """Type the keys and add ``fault``. Only a valid row keeps its date."""
-    event_dt = F.when(_id_or_null().isNotNull(), event_time(rows, spec))
-    return rows.withColumns({"eid": _id_or_null(), "event_dt": event_dt, "fault": key_fault(rows, spec)})
+    """Type the keys and add ``fault``. Only a valid row keeps its date, which is parsed once."""
+    parsed = F.col("parsed_date")
+    dated = rows.withColumn("parsed_date", F.when(_id_or_null().isNotNull(), event_time(rows, spec)))
+    return dated.withColumns({"eid": _id_or_null(), "event_dt": parsed, "fault": key_fault(parsed)})
 
 
 def _tallies(table: str, n_rows: Column) -> list[Column]:
@@ -126,11 +122,13 @@ def _outcome_facts(outcomes: DataFrame, spec: StudySpec) -> DataFrame:
     return rows.groupBy("eid").agg(F.min(candidate).alias("index_row"), *_tallies("outcomes", F.lit(1)))
 
 
-def _visit_facts(visits: DataFrame, spec: StudySpec) -> DataFrame:
-    """Visits are first counted by date, so the calendar bounds a patient's list of ``days``."""
+def _visit_facts(visits: DataFrame, index_dates: DataFrame, spec: StudySpec) -> DataFrame:
+    """Visits are counted by date before they meet the index row, so a patient brings one row per date."""
     days = _with_fault(visits.select(*KEYS), spec).groupBy(*KEYS, "fault").agg(F.count("*").alias("n"))
-    return days.groupBy("eid").agg(
+    patients = days.join(index_dates, "eid", "left").groupBy("eid")
+    return patients.agg(
         F.min("event_dt").alias("first_raw_event_dt"),
-        F.collect_list(F.struct("event_dt", "n")).alias("days"),
+        F.sum(F.when(before_diagnosis(), F.col("n"))).alias("n_x"),
+        F.sum(F.when(on_diagnosis_day(), F.col("n"))).alias("n_y"),
         *_tallies("visits", F.col("n")),
     )

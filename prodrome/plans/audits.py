@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from prodrome.analysis.code_lists import leaks_by_code_list
 from prodrome.layout import require_columns, require_distinct
 from prodrome.operators.census import Census, key_fault
+from prodrome.operators.cleaning import event_time
 from prodrome.operators.datasets import MULTICLASS_COLUMNS
 from prodrome.reporting import report
 from prodrome.session import run_together
@@ -30,7 +31,7 @@ def account_for_rows(
 
     def set_aside(rows: DataFrame, name: str) -> None:
         require_distinct([*rows.columns, "fate"], f"the quarantine of the {name}")
-        lost = rows.withColumn("fate", key_fault(rows, spec)).where(F.col("fate").isNotNull())
+        lost = rows.withColumn("fate", key_fault(event_time(rows, spec))).where(F.col("fate").isNotNull())
         write_table(lost, join_path(output, name))
 
     return run_together(

@@ -120,6 +120,13 @@ def materialize(rows: DataFrame, purpose: str, parquet_options: Mapping[str, str
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block. Any other scratch table of the block ends with it too."""
+    with short_lived_scratch(rows.sparkSession):
+        yield materialize(rows, purpose)
+
+
 def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """`materialize` the result of a computation, and remove the scratch tables that it made on the way."""
     path = scratch_folder(spark, purpose)
