@@ -109,12 +109,14 @@ def _closest(patients: pa.RecordBatch, others: pa.RecordBatch, n_codes: int, n_k
 
 def _compare_nearby(patients: DataFrame, sorts: range, block_size: int, n_codes: int, n_neighbours: int) -> DataFrame:
     def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in slices(batches, block_size):
+        # A block that spanned two sorts could hold a patient twice, who would then take up two places in a list.
+        by_sort = (batch.filter(batch["sort_no"].to_numpy() == sort_no) for batch in batches for sort_no in sorts)
+        for block in slices(by_sort, block_size):
             yield _closest(block, block, n_codes, n_neighbours + 1)
 
     copies = patients.withColumn("sort_no", F.explode(F.lit(list(sorts))))
     signed = copies.withColumn("signature", F.sort_array(F.transform("code_ids", lambda code: F.hash(code, "sort_no"))))
-    in_order = signed.orderBy("sort_no", "signature", F.hash("eid", "sort_no")).select("eid", "code_ids")
+    in_order = signed.orderBy("sort_no", "signature", F.hash("eid", "sort_no")).select("sort_no", "eid", "code_ids")
     return in_order.mapInArrow(search_blocks, _PAIR_SCHEMA)
 
 
