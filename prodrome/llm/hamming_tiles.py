@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prodrome.operators.joins import Lookup
 from prodrome.storage import materialize
 
 _MAX_PARTS = 16
@@ -38,8 +39,8 @@ def near_links(values: DataFrame, radius: int, tile_size: int) -> DataFrame:
     steps = sorted({step for step in _steps(len(widths), radius, base) if step >= 0})
 
     placed = values.select("value", _cell(widths, base).alias("cell"))
-    cells = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    dealt = placed.join(cells, "cell").groupBy("cell", F.pmod(F.xxhash64("value"), F.col("n_tiles")).alias("tile_no"))
+    cells = Lookup.build(placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")), ["cell"])
+    dealt = cells.attach(placed).groupBy("cell", F.pmod(F.xxhash64("value"), F.col("n_tiles")).alias("tile_no"))
     tiles = materialize(dealt.agg(F.collect_list("value").alias("hosts")), "tiles")
 
     # A tile visits every tile of the near cells above its own, and in its own cell those from itself onwards.
@@ -48,7 +49,7 @@ def near_links(values: DataFrame, radius: int, tile_size: int) -> DataFrame:
         F.when(F.col("step") == 0, F.col("tile_no")).otherwise(0).alias("first_tile"),
         F.col("hosts").alias("guests"),
     )
-    visits = stepped.join(cells.hint("shuffle_hash"), "cell").select(
+    visits = cells.attach(stepped).select(
         "cell", F.explode(F.sequence("first_tile", F.col("n_tiles") - 1)).alias("tile_no"), "guests"
     )
 
