@@ -5,6 +5,9 @@ word insertions, deletions and substitutions of the item. Case, punctuation and
 count, and in scripts without spaces each character is a word. Every reported match is verified
 exactly. Unedited items are always found, and edited ones with at least the target recall.
 
+Walks drift apart over long stretches, so a long item is looked for by its equal parts. Wherever the
+whole is within the edit rate, one of its parts is too, and the whole is then verified around that part.
+
 The benchmark goes to the documents, in blocks of bounded size, so no text is shuffled.
 """
 
@@ -21,14 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prodrome.llm.arrays import as_list_array, as_struct_array, distinct, ranges, run_offsets
+from prodrome.llm.arrays import as_list_array, as_struct_array, distinct, offsets_of, owners, ranges, run_offsets
 from prodrome.llm.documents import unused_name
-from prodrome.llm.edit_search import EditIndex
+from prodrome.llm.edit_search import EditIndex, infix_distances
 from prodrome.llm.texts import NOT_ALPHANUMERIC, Words, folded, from_text, hash_texts, whole_text
 from prodrome.storage import materialize
 
 _MATCHES = "array<struct<edits: long, item_id: long>>"
 _UNSPACED_SCRIPTS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
+_LONGEST_WINDOW = 62
 
 
 @dataclass(frozen=True)
@@ -45,24 +49,31 @@ class MatchSettings:
 
 
 class BenchmarkBlock:
-    """The items of one block, with an `EditIndex` for each length that they have."""
+    """The items of one block, as parts of at most one window each, with an `EditIndex` per length of part."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, settings: MatchSettings):
         words = _words(texts)
-        numbers, lengths = words.ids.astype(np.int64) + 1, np.diff(words.offsets)
-        self._item_ids = item_ids
+        self._item_ids, self._max_edit_rate = item_ids, settings.max_edit_rate
         self._word_hashes = hash_texts(words.vocabulary)
+        self._numbers, self._item_offsets = words.ids + 1, words.offsets
+
+        item_lengths = np.diff(words.offsets)
+        n_parts = -(-item_lengths // _LONGEST_WINDOW)
+        item, part_no = owners(offsets_of(n_parts)), ranges(np.zeros_like(n_parts), n_parts)
+        part_offsets = np.append(words.offsets[item] + item_lengths[item] * part_no // n_parts[item], len(words.ids))
+        lengths = np.diff(part_offsets)
         self._indexes: list[tuple[np.ndarray, EditIndex]] = []
-        for length in distinct(lengths[lengths > 0]).tolist():
+        for length in distinct(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
-            items = numbers[words.offsets[rows, None] + np.arange(length)].astype(np.int32)
-            index = EditIndex.for_recall(items, int(settings.max_edit_rate * length), settings.target_recall)
-            self._indexes.append((rows, index))
+            parts = self._numbers[part_offsets[rows, None] + np.arange(length)]
+            index = EditIndex.for_recall(parts, self._max_edits(length), settings.target_recall)
+            self._indexes.append((item[rows], index))
 
-        in_item = np.flatnonzero(words.n_left() > 1)
-        self._pairs, pair_numbers = np.unique(numbers[in_item] << 32 | numbers[in_item + 1], return_inverse=True)
+        # For each word pair, a bit for every length of the parts that have it.
+        firsts = np.setdiff1d(np.arange(len(words.ids)), part_offsets - 1)
+        self._pairs, pair_numbers = np.unique(_pairs_at(self._numbers, firsts), return_inverse=True)
         self._lengths_with_pair = np.zeros(len(self._pairs), np.int64)
-        np.bitwise_or.at(self._lengths_with_pair, pair_numbers, _length_bit(np.repeat(lengths, lengths)[in_item]))
+        np.bitwise_or.at(self._lengths_with_pair, pair_numbers, 1 << np.repeat(lengths, lengths)[firsts])
 
     @cached_property
     def _lookups(self) -> tuple[pd.Index, pd.Index]:
@@ -71,22 +82,33 @@ class BenchmarkBlock:
     def matches(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the items that it holds, each with its fewest edits."""
         words = _words(texts)
-        known_words, known_pairs = self._lookups
-        numbers = (known_words.get_indexer(hash_texts(words.vocabulary)) + 1)[words.ids]
+        numbers = (self._lookups[0].get_indexer(hash_texts(words.vocabulary)) + 1)[words.ids]
+        found = _merged(np.concatenate([np.empty((0, 5), np.int64), *self._part_matches(numbers, words.offsets)]))
+        text_numbers, items, edits, first_starts, last_starts = found.T
+        lengths = np.diff(self._item_offsets)[items]
+        for row in np.flatnonzero(lengths > _LONGEST_WINDOW):
+            around = [first_starts[row] - 2 * lengths[row], last_starts[row] + 2 * lengths[row]]
+            region = numbers[slice(*np.clip(around, *words.offsets[text_numbers[row] : text_numbers[row] + 2]))]
+            item = self._numbers[slice(*self._item_offsets[items[row] : items[row] + 2])]
+            edits[row] = infix_distances(item[None], region[None])[0]
+        held = edits <= self._max_edits(lengths)
+        matches = as_struct_array(edits=edits[held], item_id=self._item_ids.take(items[held]))
+        return as_list_array(matches, np.searchsorted(text_numbers[held], np.arange(len(texts) + 1)))
+
+    def _part_matches(self, numbers: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of text, item, the edits of a part of it, and the first and last start of such a part."""
         places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-        pair_numbers = known_pairs.get_indexer(numbers[places] << 32 | numbers[places + 1])
+        pair_numbers = self._lookups[1].get_indexer(_pairs_at(numbers, places))
         places, length_bits = places[pair_numbers >= 0], self._lengths_with_pair[pair_numbers[pair_numbers >= 0]]
+        for item_of_part, index in self._indexes:
+            own_places = places.compress(length_bits & (1 << index.items.shape[1]) != 0)
+            starts, texts = _possible_windows(own_places, offsets, index)
+            bounds = np.column_stack([offsets[texts], offsets[texts + 1]])
+            for windows, parts, edits in (hits.T for hits in index.search(numbers, starts, bounds)):
+                yield _merged(np.column_stack([texts[windows], item_of_part[parts], edits, *[starts[windows]] * 2]))
 
-        found = [np.empty((0, 3), np.int64)]
-        for rows, index in self._indexes:
-            own_places = places.compress(length_bits & _length_bit(index.items.shape[1]) != 0)
-            starts, text_numbers = _possible_windows(own_places, words.offsets, index)
-            bounds = np.column_stack([words.offsets[text_numbers], words.offsets[text_numbers + 1]])
-            for windows, items, edits in (hits.T for hits in index.search(numbers, starts, bounds)):
-                found.append(_fewest_edits(np.column_stack([text_numbers[windows], rows[items], edits])))
-        text_numbers, items, edits = _fewest_edits(np.concatenate(found)).T
-        matches = as_struct_array(edits=edits, item_id=self._item_ids.take(items))
-        return as_list_array(matches, np.searchsorted(text_numbers, np.arange(len(texts) + 1)))
+    def _max_edits(self, length: int | np.ndarray) -> np.ndarray:
+        return np.int64(self._max_edit_rate * length)
 
 
 def find_contamination(
@@ -133,8 +155,8 @@ def _words(texts: pa.Array) -> Words:
     return Words.split(pc.replace_substring_regex(folded(texts), _UNSPACED_SCRIPTS, r" \1 "), NOT_ALPHANUMERIC)
 
 
-def _length_bit(length: int | np.ndarray) -> int | np.ndarray:
-    return 1 << length % 63
+def _pairs_at(numbers: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    return numbers[firsts].astype(np.int64) << 32 | numbers[firsts + 1]
 
 
 def _possible_windows(places: np.ndarray, offsets: np.ndarray, index: EditIndex) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +180,8 @@ def _possible_windows(places: np.ndarray, offsets: np.ndarray, index: EditIndex)
     return starts[within_text], texts[within_text]
 
 
-def _fewest_edits(found: np.ndarray) -> np.ndarray:
-    """Of rows of text, item and edits, the best for each text and item, in ascending order."""
-    ordered = found[np.lexsort(found.T[::-1])]
-    return ordered[run_offsets(ordered[:, 0] << 32 | ordered[:, 1])[:-1]]
+def _merged(found: np.ndarray) -> np.ndarray:
+    """Part matches as one row per text and item, in ascending order, with the fewest edits and the outermost starts."""
+    ordered = found[np.lexsort([found[:, 1], found[:, 0]])]
+    firsts = run_offsets(ordered[:, 0] << 32 | ordered[:, 1])[:-1]
+    return np.column_stack([np.minimum.reduceat(ordered[:, :-1], firsts), np.maximum.reduceat(ordered[:, -1], firsts)])

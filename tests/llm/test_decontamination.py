@@ -48,7 +48,7 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else_is():
     def words(n_words: int) -> list[str]:
         return [f"w{int(chance.paretovariate(0.3)) % 5000}" for _ in range(n_words)]
 
-    items = [words(length) for length in (3, 5, 10, 10, 16, 25, 40, 73)]
+    items = [words(length) for length in (3, 5, 10, 10, 16, 25, 62, 73)]
     texts = []
     for item in items * 40:
         copy = list(item)
@@ -71,6 +71,14 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else_is():
     assert matches[:40] == [block.matches(pa.array([" ".join(text)]))[0].as_py() for text in texts[:40]]
 
 
+def test_a_long_item_is_found_when_edited_throughout_but_not_by_a_part_alone():
+    item = [f"w{number}" for number in random.Random(0).choices(range(500), k=3000)]
+    edited = ["other" if place % 5 == 0 else word for place, word in enumerate(item)]
+    block = BenchmarkBlock(pa.array([7]), pa.array([" ".join(item)]), MatchSettings())
+    matches = block.matches(pa.array([f"{prose(50, 1)} {' '.join(edited)}", " ".join(item[:2000])]))
+    assert matches.to_pylist() == [[{"edits": 600, "item_id": 7}], []]
+
+
 def test_odd_rows_against_an_odd_benchmark_in_several_blocks(spark):
     items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, "渡し船が沈んだ夜"), (4, None), (5, ""), (6, "?!")]
     leaks = [
