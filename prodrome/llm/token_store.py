@@ -118,7 +118,10 @@ class TokenStore:
                     yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
         overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-        return self.shards().where(overlaps).select("start", "grammar").mapInArrow(expand, "start long, ids binary")
+        wanted = self.shards().where(overlaps)
+        # The small columns alone tell which ranges are needed, and Parquet then skips the grammars of all others.
+        in_ranges = F.col("range_no").between(*wanted.agg(F.min("range_no"), F.max("range_no")).first())
+        return wanted.where(in_ranges).select("start", "grammar").mapInArrow(expand, "start long, ids binary")
 
     def _unplaced_shards(self) -> DataFrame:
         return self.spark.read.schema(_SHARDS).parquet(join_path(self.path, "shards"))
