@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from prodrome.llm.arrays import GOLDEN, as_list_array, from_list_array, pack, run_offsets, segment_sums, unpack
 from prodrome.llm.automaton import END, BackoffAutomaton, TokenStream, unigram_probabilities
 from prodrome.llm.documents import LARGE_ROWS
-from prodrome.llm.texts import BATCH_BYTES, Words, hash_texts, text_blocks, whole_text
+from prodrome.llm.texts import BATCH_BYTES, Words, as_bytes, from_bytes, hash_texts, text_blocks, whole_text
 from prodrome.session import setting
 from prodrome.storage import materialize
 
@@ -33,7 +33,9 @@ _BLOCKS = (
     " doc_ids array<long>, held_out array<boolean>, tokens binary, word_hashes binary"
 )
 _REQUESTS = "bucket long, block long, hashes array<long>, counts array<int>"
-_ANSWERS = "bucket long, block long, n_seen long, counts array<long>"
+# Nearly all totals fit one byte. The others are marked there, and listed in full.
+_ANSWERS = "bucket long, block long, n_seen long, small binary, large array<long>"
+_LARGE = 255
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -70,10 +72,7 @@ def score_documents(
 
     def score(block: pa.Table, own_answers: pa.Table) -> pa.Table:
         ordered = own_answers.sort_by("bucket")
-        counts = [
-            from_list_array(ordered["counts"].filter(pc.equal(ordered["n"], n)).combine_chunks())[0]
-            for n in range(1, order + 1)
-        ]
+        counts = [_answered_counts(ordered.filter(pc.equal(ordered["n"], n))) for n in range(1, order + 1)]
         return _score_block(block, counts, n_tokens, n_types)
 
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
@@ -140,8 +139,23 @@ def _answers(requests: pa.Table) -> pa.Table:
     totals = np.bincount(numbers, from_list_array(requests["counts"].combine_chunks())[0]).astype(np.int64)
     n_seen = np.zeros(len(requests), np.int64)
     n_seen[0] = np.count_nonzero(totals)
-    counts = as_list_array(totals[numbers], offsets)
-    return pa.table({"bucket": requests["bucket"], "block": requests["block"], "n_seen": n_seen, "counts": counts})
+    counts = totals[numbers]
+    large = np.flatnonzero(counts >= _LARGE)
+    return pa.table(
+        {
+            "bucket": requests["bucket"],
+            "block": requests["block"],
+            "n_seen": n_seen,
+            "small": from_bytes(np.minimum(counts, _LARGE).astype(np.uint8), offsets).cast(pa.binary()),
+            "large": as_list_array(counts[large], np.searchsorted(large, offsets)),
+        }
+    )
+
+
+def _answered_counts(answers: pa.Table) -> np.ndarray:
+    counts = as_bytes(answers["small"].combine_chunks())[0].astype(np.int64)
+    counts[counts == _LARGE] = from_list_array(answers["large"].combine_chunks())[0]
+    return counts
 
 
 def _score_block(block: pa.Table, counts: list[np.ndarray], n_tokens: int, n_types: int) -> pa.Table:
