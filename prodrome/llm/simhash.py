@@ -64,9 +64,9 @@ def drop_near_duplicates(
     """
     key, copy_no = unused_name(), unused_name()
     grouped = _grouped(documents, shingle_words, radius, tile_size)
-    firsts = grouped.where(F.col("identity") == F.col("first")).select(F.col("first").alias(key)).distinct()
-    # Spark applies this rank filter before the shuffle too, and the join reuses that shuffle.
-    copies = documents.withColumn(key, _identity()).withColumn(
+    firsts = grouped.where("identity = first").select(F.col("first").cast("string").alias(key)).distinct()
+    # Spark applies this rank filter before the shuffle too. With a key of text, the join reuses that shuffle.
+    copies = documents.withColumn(key, _identity().cast("string")).withColumn(
         copy_no, F.row_number().over(Window.partitionBy(key).orderBy(key))
     )
     kept = copies.where(F.col(copy_no) == 1).join(firsts.hint("merge"), key, "left_semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable
 
 import pytest
@@ -55,12 +56,14 @@ def test_groups_of_odd_rows_and_near_copies(spark, expected_groups):
     assert len({value for _, value, first in expected if first == 10}) > 1
 
 
-def test_exactly_one_row_of_each_group_stays(spark, expected_groups):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(spark, expected_groups, capsys):
     documents = with_clashing_columns(table(spark, ROWS), "first", "_slice")
     kept = drop_near_duplicates(documents)
     group_of = {row: group for row, (_, _, group, _) in zip(ROWS, expected_groups)}
     assert kept.columns == documents.columns
     assert bag((group_of[row[:2]], row[0]) for row in kept.collect()) == bag({row[2:] for row in expected_groups})
+    kept.select("text").explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
 
 
 @pytest.mark.parametrize(("radius", "tile_size"), [(2, 2048), (2, 8), (3, 1), (0, 8)])
