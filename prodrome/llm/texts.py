@@ -32,7 +32,7 @@ class PerWorker:
     def get(self):
         box = self._box.value
         if "value" not in box:
-            box["value"] = pickle.loads(box["pickled"])
+            box["value"] = pickle.loads(box.pop("pickled"))
         return box["value"]
 
 
@@ -52,6 +52,7 @@ def from_text(spark: SparkSession, function: Callable[[pa.Array], pa.Array], res
         for texts in batches:
             for part in bounded_slices(byte_lengths(texts), BATCH_BYTES):
                 yield shipped.get()(texts[part])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(whole_text())
 

@@ -20,7 +20,8 @@ ID_TYPE = np.dtype(np.int32)
 
 # The bytes that can end a white-space character in UTF-8. The last such character is U+3000.
 _ENDS_OF_SPACE = bytes({chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()})
-_CACHED_WORDS = 1_000_000
+# About 100 MB in each Python worker.
+_CACHED_WORDS = 640_000
 _WORDS_PER_CALL = 256
 
 
