@@ -1,9 +1,7 @@
 """Encoding and decoding with a merge-type (BPE) SentencePiece model.
 
-A word starts as single characters. Every adjacent pair that spells a piece goes on an agenda,
-ordered by the piece's score and then from left to right. The best pair is merged, the pairs that it
-forms with its neighbours are added, and so on until the agenda is empty. A character that is no
-piece is spelled by its UTF-8 bytes.
+Each word's characters are merged into pieces in the order of the pieces' scores, by `MergeRules`. A
+character that is no piece is spelled by its UTF-8 bytes.
 
 The ``sentencepiece`` library reads the model file and normalises the text. It also encodes and
 decodes each Arrow batch itself, as a check.
@@ -14,7 +12,6 @@ from __future__ import annotations
 import re
 from array import array
 from functools import cached_property, partial
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from prodrome.errors import InputError
 from prodrome.llm.arrays import as_struct_array, from_list_array
 from prodrome.llm.documents import with_fields
+from prodrome.llm.merges import MergeRules
 from prodrome.llm.texts import PerWorker, as_bytes, as_list, from_bytes, from_text
 from prodrome.llm.vocabularies import WordwiseEncoder, read_vocabulary
 
@@ -32,29 +30,6 @@ _SPACE_MARK = "▁"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def merge_pieces(word: str, costs: dict[str, float]) -> list[str]:
-    """The symbols that are left when no two neighbours spell a piece. A piece's cost is its score, negated."""
-    n_chars, cost_of = len(word), costs.get
-    # The symbol at `start` ends at `ends[start]`, which is 0 once it has been merged into the one before.
-    ends, starts_before = list(range(1, n_chars + 1)), list(range(-1, n_chars))
-    agenda = [
-        (cost, start, start + 1, start + 2)
-        for start in range(n_chars - 1)
-        if (cost := cost_of(word[start : start + 2])) is not None
-    ]
-    heapify(agenda)
-    while agenda:
-        _, start, middle, end = heappop(agenda)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], starts_before[end] = end, 0, start
-        if start and (cost := cost_of(word[starts_before[start] : end])) is not None:
-            heappush(agenda, (cost, starts_before[start], start, end))
-        if end < n_chars and (cost := cost_of(word[start : ends[end]])) is not None:
-            heappush(agenda, (cost, start, end, ends[end]))
-    return [word[start:end] for start, end in enumerate(ends) if end]
-
-
 class PieceCodec(WordwiseEncoder):
     """A BPE model with byte fallback that keeps white space. Spaces stand for the model's space mark throughout."""
 
@@ -68,7 +43,7 @@ class PieceCodec(WordwiseEncoder):
         pieces = [model.id_to_piece(piece_id).replace(_SPACE_MARK, " ") for piece_id in range(len(model))]
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         self._ids = {piece: n for n, piece in enumerate(pieces) if not any(test(n) for test in special)}
-        self._costs = {piece: -model.get_score(piece_id) for piece, piece_id in self._ids.items()}
+        self._rules = MergeRules({piece: -model.get_score(piece_id) for piece, piece_id in self._ids.items()})
         self._spellings = pa.array([_spelling(model, n, piece) for n, piece in enumerate(pieces)], pa.large_binary())
         adds_space = model.normalize("a").startswith(_SPACE_MARK)
         self._opens_with_added_space = np.array([adds_space and piece.startswith(" ") for piece in pieces])
@@ -80,16 +55,14 @@ class PieceCodec(WordwiseEncoder):
         return SentencePieceProcessor(model_proto=self._model)
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for word in words:
-            ids = array("i")
-            for symbol in merge_pieces(word.decode(), self._costs):
-                if symbol in self._ids:
-                    ids.append(self._ids[symbol])
-                else:
-                    ids.extend(self._byte_ids[byte] for byte in symbol.encode())
-            encoded.append(ids.tobytes())
-        return encoded
+        symbols = self._rules.apply(words)
+        of_symbol = pa.array(map(self._encode_symbol, as_list(symbols.vocabulary)), pa.large_binary())
+        data, offsets = as_bytes(of_symbol.take(symbols.ids))
+        return as_list(from_bytes(data, offsets[symbols.offsets]))
+
+    def _encode_symbol(self, symbol: bytes) -> bytes:
+        piece_id = self._ids.get(symbol.decode())
+        return array("i", [self._byte_ids[byte] for byte in symbol] if piece_id is None else [piece_id]).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without begin and end ids."""

@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from prodrome import InputError
 from prodrome.llm import sentence_pieces, vocabularies
 from prodrome.llm.grammar import Grammar
-from prodrome.llm.sentence_pieces import PieceCodec, encode_and_decode, merge_pieces
+from prodrome.llm.merges import MergeRules, merge_pieces
+from prodrome.llm.sentence_pieces import PieceCodec, encode_and_decode
 from prodrome.llm.texts import Words, text_blocks
 from prodrome.llm.token_counts import LengthHistogram
 from prodrome.llm.token_store import TokenStore
@@ -73,6 +74,23 @@ class TestSentencePieces:
         assert merge_pieces("aaa", {"aa": 1}) == ["aa", "a"]
         assert merge_pieces("abcd", {"ab": 1, "bc": 2, "cd": 3, "abcd": 4}) == ["abcd"]
 
+    @settings(deadline=None, max_examples=300)
+    @given(
+        st.dictionaries(st.text("ab\0😀", min_size=1, max_size=4), st.integers(0, 3), max_size=40),
+        st.lists(st.tuples(st.text("ab\0😀é", max_size=17), st.sampled_from([1, 1, 2, 8, 16])), max_size=8),
+    )
+    def test_words_that_step_together_merge_as_they_do_alone(self, costs, repeated):
+        words = [word * n_times for word, n_times in repeated]
+        merged = MergeRules(costs).apply([word.encode() for word in words])
+        symbols = [symbol.decode() for symbol in merged.vocabulary.take(merged.ids).to_pylist()]
+        by_word = [symbols[start:stop] for start, stop in zip(merged.offsets, merged.offsets[1:])]
+        assert by_word == [merge_pieces(word, costs) for word in words]
+
+    def test_words_of_every_length_come_out_as_in_the_library(self, codec, piece_library):
+        unspaced = prose(100, 7).replace(" ", "")
+        texts = [run[:length] for run in (unspaced, " " * 200, "=" * 200, "漢字" * 100) for length in range(200)]
+        assert codec.encode(pa.array(texts)).to_pylist() == list(map(piece_library.encode, texts))
+
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999), max_size=8), min_size=1, max_size=4))
     def test_any_ids_decode_as_in_the_library(self, codec, piece_library, id_lists):
@@ -87,7 +105,7 @@ class TestSentencePieces:
             assert bag(result.select("doc_id", "ids", "n_tokens", "decoded")) == expected
 
     def test_a_difference_from_the_library_is_an_error(self, monkeypatch):
-        monkeypatch.setattr(sentence_pieces, "merge_pieces", lambda word, _: list(word))
+        monkeypatch.setattr(sentence_pieces, "MergeRules", lambda _: MergeRules({}))
         with pytest.raises(RuntimeError, match="differs"):
             PieceCodec().round_trip(pa.array(["the river"]), check=True)
 
