@@ -72,9 +72,9 @@ class MergeRules:
     def _index(self) -> pd.Index:
         return pd.Index(self._pairs)
 
-    def apply(self, words: list[bytes]) -> Words:
+    def apply(self, words: pa.LargeBinaryArray) -> Words:
         """What `merge_pieces` leaves of each of the words, which are in UTF-8."""
-        data, byte_offsets = as_bytes(pa.array(words, pa.large_binary()))
+        data, byte_offsets = as_bytes(words)
         chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         first_bytes = np.flatnonzero((data & 0xC0) != 0x80)
         offsets = np.searchsorted(first_bytes, byte_offsets)
@@ -89,7 +89,7 @@ class MergeRules:
                 rows[is_filled] = chars[places]
                 opens_symbol[places] = self._merge_rows(rows)[is_filled] != _GAP
         for word in np.flatnonzero(lengths >= _ROW_WIDTHS[-1]):
-            sizes = list(map(len, merge_pieces(words[word].decode(), self._costs)))
+            sizes = list(map(len, merge_pieces(words[word].as_py().decode(), self._costs)))
             opens_symbol[offsets[word] + offsets_of(sizes)[:-1]] = True
 
         cuts = np.append(first_bytes[opens_symbol], len(data))

@@ -47,18 +47,17 @@ class PieceCodec(WordwiseEncoder):
         self._spellings = pa.array([_spelling(model, n, piece) for n, piece in enumerate(pieces)], pa.large_binary())
         adds_space = model.normalize("a").startswith(_SPACE_MARK)
         self._opens_with_added_space = np.array([adds_space and piece.startswith(" ") for piece in pieces])
-        inside_pieces = {space for piece in self._ids for space in re.findall(r"(?<=\S)[ \n]", piece)}
-        super().__init__(cut_before="".join({" ", "\n"} - inside_pieces).encode())
+        super().__init__(self._ids)
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
+    def encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         symbols = self._rules.apply(words)
         of_symbol = pa.array(map(self._encode_symbol, as_list(symbols.vocabulary)), pa.large_binary())
         data, offsets = as_bytes(of_symbol.take(symbols.ids))
-        return as_list(from_bytes(data, offsets[symbols.offsets]))
+        return from_bytes(data, offsets[symbols.offsets])
 
     def _encode_symbol(self, symbol: bytes) -> bytes:
         piece_id = self._ids.get(symbol.decode())

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from prodrome.errors import InputError
@@ -20,8 +24,8 @@ ID_TYPE = np.dtype(np.int32)
 
 # The bytes that can end a white-space character in UTF-8. The last such character is U+3000.
 _ENDS_OF_SPACE = bytes({chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()})
-# About 100 MB in each Python worker.
-_CACHED_WORDS = 640_000
+_SPACES, _SIGNS = b" \n", b",.;:!?"
+_CACHE_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 256
 
 
@@ -33,38 +37,56 @@ def read_vocabulary(path: str | None, default_name: str) -> bytes:
 
 
 class WordwiseEncoder(ABC):
-    """An encoder for a vocabulary in which no token runs on from a word into the white space behind it.
+    """An encoder that cuts texts into words, at places that no token spans, and encodes each distinct word once.
 
-    A text can then be cut at those places, and its ids are those of its words, each with the space
-    before it. Words are remembered, up to a fixed number, so only new ones reach `encode_words`.
+    A text is cut where white space begins, and between a letter and a punctuation mark, unless one of
+    ``tokens`` has those two bytes side by side. The words that were used last are remembered, up to a
+    fixed number of bytes, so only new ones reach `encode_words`.
     """
 
-    def __init__(self, cut_before: bytes):
-        self.cut_before = cut_before
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, tokens: Iterable[str]):
+        self._cuts_between = np.zeros((256, 256), bool)
+        self._cuts_between[:, list(_SPACES)] = True
+        self._cuts_between[list(_ENDS_OF_SPACE)] = False
+        self._cuts_between[np.ix_(list(string.ascii_letters.encode()), list(_SIGNS))] = True
+        for pair in {pair for token in tokens for pair in pairwise(token.encode())}:
+            self._cuts_between[pair] = False
+        self._known = pa.record_batch(dict.fromkeys(["word", "ids"], pa.array([], pa.large_binary())))
 
     @abstractmethod
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
+    def encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of each word, as the bytes of an array of `ID_TYPE`."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         words = self._cut(texts)
-        spellings = as_list(words.vocabulary)
-        encoded = list(map(self._known.get, spellings))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(new, self.encode_words([spellings[place] for place in new]), strict=True):
-            encoded[place] = self._known[spellings[place]] = ids
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-            self._known.update(zip(spellings, encoded))
-        data, offsets = as_bytes(pa.array(encoded, pa.large_binary()).take(words.ids))
+        data, offsets = as_bytes(self._recall_or_encode(words.vocabulary).take(words.ids))
         return as_list_array(data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize)
 
+    def _recall_or_encode(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """`encode_words` for distinct words, which then move to the front of those remembered."""
+        places = pc.index_in(self._known["word"], words)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), recalled)
+        found = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), self.encode_words(words.take(new))])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([recalled, new])] = np.arange(len(words))
+        encoded = found.take(order)
+
+        self._known = self._known.filter(places.is_null())
+        self._known = pa.concat_batches([pa.record_batch({"word": words, "ids": encoded}), self._known])
+        while self._known.nbytes > _CACHE_BYTES:
+            self._known = self._known[: len(self._known) * 7 // 8]
+        return encoded
+
+    def _can_cut(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return self._cuts_between[data[places - 1], data[places]]
+
     def _cut(self, texts: pa.Array) -> Words:
         data, text_offsets = as_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        np.greater(is_among(data[1:], self.cut_before), is_among(data[:-1], _ENDS_OF_SPACE), out=is_cut[1:-1])
+        places = np.flatnonzero(is_among(data, _SPACES + _SIGNS))
+        is_cut[places] = self._can_cut(data, places)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         return Words.of(from_bytes(data, cuts), np.searchsorted(cuts, text_offsets))
@@ -74,10 +96,11 @@ class ByteBpe(WordwiseEncoder):
     """A byte-level BPE tokenizer of the ``tokenizers`` library. It adds no special tokens."""
 
     def __init__(self, path: str | None = None):
-        super().__init__(cut_before=b" \n")
         self._definition = read_vocabulary(path, "byte_bpe_50k.json").decode()
-        if not _is_plain_byte_level(json.loads(self._definition)):
+        definition = json.loads(self._definition)
+        if not _is_plain_byte_level(definition):
             raise InputError("the tokenizer must be byte-level, and must not normalise, pad or truncate")
+        super().__init__(token["content"] for token in definition.get("added_tokens", ()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -91,21 +114,17 @@ class ByteBpe(WordwiseEncoder):
         sizes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
         return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
+    def encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """A call costs more than a word, so words that the tokenizer will part again are handed over joined."""
-        inner, outer = [], []
-        for word in words:
-            (inner if word[0] in self.cut_before and word[-1] not in _ENDS_OF_SPACE else outer).append(word)
-        joined = [b"".join(inner[start : start + _WORDS_PER_CALL]) for start in range(0, len(inner), _WORDS_PER_CALL)]
-        found: list[int] = []
-        for text in joined + outer:
-            found += self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
-        ids, ordered = np.array(found, ID_TYPE), inner + outer
-        word_offsets = offsets_of(np.fromiter(map(len, ordered), np.int64, len(ordered)))
-        cuts = (np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets) * ID_TYPE.itemsize).tolist()
-        packed = ids.tobytes()
-        by_word = {word: packed[start:stop] for word, start, stop in zip(ordered, cuts, cuts[1:])}
-        return [by_word[word] for word in words]
+        data, offsets = as_bytes(words)
+        opens_call = np.ones(len(offsets), bool)
+        opens_call[1:-1] = ~self._can_cut(data, offsets[1:-1])
+        opens_call[::_WORDS_PER_CALL] = True
+        joined = as_list(from_bytes(data, offsets[opens_call]))
+        found = (self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids for text in joined)
+        ids = np.fromiter(chain.from_iterable(found), ID_TYPE)
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return from_bytes(ids.view(np.uint8), cuts * ID_TYPE.itemsize)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from prodrome import InputError
 from prodrome.llm import sentence_pieces, vocabularies
@@ -58,11 +59,30 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(byte_bpe, codec, byte
 
 
 def test_forgetting_words_changes_no_id(byte_bpe, byte_tokenizer, monkeypatch):
-    monkeypatch.setattr(vocabularies, "_CACHED_WORDS", 10)
+    monkeypatch.setattr(vocabularies, "_CACHE_BYTES", 300)
     for text in (prose(30, seed) for seed in range(4)):
         assert byte_bpe.encode(pa.array([text])).to_pylist() == [byte_tokenizer.encode(text).ids]
 
 
+def test_the_latest_words_are_remembered_within_a_bound_on_their_bytes(monkeypatch):
+    monkeypatch.setattr(vocabularies, "_CACHE_BYTES", 2000)
+    encoder, asked = ByteBpe(), []
+    encode_words = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: asked.extend(words.to_pylist()) or encode_words(words))
+    for letter in "abcdea":
+        encoder.encode(pa.array([f"river, {letter * 400}."]))
+    assert asked.count(b"river") == 1 and asked.count(b" " + b"a" * 400) == 2
+
+
+def test_a_text_is_not_cut_inside_an_added_token(byte_tokenizer, tmp_path):
+    extended = Tokenizer.from_str(byte_tokenizer.to_str())
+    extended.add_tokens(["e.g."])
+    extended.save(str(tmp_path / "extended.json"))
+    text = "bread, e.g. rye. it's, isn't.'s a?!b"
+    encoded = ByteBpe(str(tmp_path / "extended.json")).encode(pa.array([text]))
+    assert encoded.to_pylist() == [extended.encode(text).ids]
+
+
 def test_a_tokenizer_that_cannot_go_word_by_word_is_refused():
     with pytest.raises(InputError, match="byte-level"):
         ByteBpe(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
@@ -81,7 +101,7 @@ class TestSentencePieces:
     )
     def test_words_that_step_together_merge_as_they_do_alone(self, costs, repeated):
         words = [word * n_times for word, n_times in repeated]
-        merged = MergeRules(costs).apply([word.encode() for word in words])
+        merged = MergeRules(costs).apply(pa.array(words, pa.large_binary()))
         symbols = [symbol.decode() for symbol in merged.vocabulary.take(merged.ids).to_pylist()]
         by_word = [symbols[start:stop] for start, stop in zip(merged.offsets, merged.offsets[1:])]
         assert by_word == [merge_pieces(word, costs) for word in words]
