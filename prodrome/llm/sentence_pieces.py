@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from array import array
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,10 +75,13 @@ class PieceCodec(WordwiseEncoder):
         data, piece_offsets = as_bytes(self._spellings.take(ids))
         text_offsets = piece_offsets[offsets]
         first_spelled = np.searchsorted(piece_offsets, text_offsets[:-1], "right") - 1
+        # A control id spells nothing, but no character's bytes run across it.
+        cuts = np.union1d(text_offsets, piece_offsets[1:][np.diff(piece_offsets) == 0])
+        runs = list(map(_as_text, as_list(from_bytes(data, cuts))))
         texts = []
-        for spelled, first in zip(as_list(from_bytes(data, text_offsets)), first_spelled):
-            has_added_space = spelled and self._opens_with_added_space[ids[first]]
-            texts.append(_as_text(spelled[1:] if has_added_space else spelled))
+        for (start, stop), first in zip(pairwise(np.searchsorted(cuts, text_offsets)), first_spelled):
+            text = "".join(runs[start:stop])
+            texts.append(text[1:] if text and self._opens_with_added_space[ids[first]] else text)
         return pa.array(texts, pa.string())
 
     def round_trip(self, texts: pa.Array, check: bool) -> pa.StructArray:

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -113,6 +113,7 @@ class TestSentencePieces:
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 31_999), max_size=8), min_size=1, max_size=4))
+    @example([[197, 1, 131], [], [1, 2], [197, 131]])
     def test_any_ids_decode_as_in_the_library(self, codec, piece_library, id_lists):
         decoded = codec.decode(pa.array(id_lists, pa.list_(pa.int32())))
         assert decoded.to_pylist() == [piece_library.decode(ids) for ids in id_lists]
