@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,10 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Per session and key: the earlier value, and then that of each `setting` block that is still open.
+_held_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_held_values_lock = Lock()
+
 
 def build_session(app_name: str = "prodrome", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The master, its size and ``spark.checkpoint.dir`` come from the cluster."""
@@ -40,16 +45,29 @@ def build_session(app_name: str = "prodrome", settings: Mapping[str, str] | None
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change one runtime setting for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
+    """Change one runtime setting for the length of a ``with`` block.
+
+    The threads of a session share its settings, and their blocks may end in any order. The latest
+    block that is still open decides, so one job never resets a value that another is relying on.
+    """
+    block = object()
+    with _held_values_lock:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, str(value))
+        values = _held_values.setdefault((spark, key), {None: before})
+        values[block] = str(value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _held_values_lock:
+            del values[block]
+            *earlier, latest = values.values()
+            if not earlier:
+                del _held_values[spark, key]
+            if latest is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, latest)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
