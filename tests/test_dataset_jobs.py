@@ -189,15 +189,15 @@ def test_a_quoted_line_break_survives_enrichment_and_labelling(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", [build_multiclass, build_case_control])
-def test_a_job_says_what_it_lost_and_leaves_no_scratch_table(spark, tmp_path, caplog, job):
+def test_a_job_says_what_it_lost_and_leaves_no_scratch_table(spark, tmp_path, caplog, monkeypatch, job):
     visits = "eid,event_dt\np01,2005-01-01 00:00:00\np01,2006-01-01 00:00:00\np01,soon\n,2005-01-01\n"
-    scratch = f"{storage.shared_folder(spark)}/*"
-    before = storage.glob(spark, scratch)
+    # Other applications may be writing to the session's own shared folder.
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
     with caplog.at_level(logging.WARNING):
         job(spark, *write_inputs(tmp_path, visits=visits), str(tmp_path / "out"))
     assert "Scanned 4 rows of visits and lost 4" in caplog.text and "no rows" in caplog.text
     assert "extra_date_forms (timestamp, day_first, compact) would keep 2" in caplog.text
-    assert storage.glob(spark, scratch) == before
+    assert list((tmp_path / "shared").iterdir()) == []
 
 
 def test_delivered_names_that_differ_only_in_case_are_written_as_they_came(spark, tmp_path):
