@@ -14,8 +14,8 @@ from prodrome.operators import datasets
 from prodrome.operators.census import CASE_CONTROL, Census
 from prodrome.operators.cohort import ASSIGNMENT_COLUMNS, assign_disease
 from prodrome.plans.writing import report_fates, write_labelled_visits
-from prodrome.quality.datasets import label_overlap, validate_case_control
-from prodrome.reporting import report
+from prodrome.quality.datasets import case_control_summary, case_control_verdicts, label_overlap
+from prodrome.reporting import computed, report
 from prodrome.session import run_concurrently, run_together
 from prodrome.sources import csv_files
 from prodrome.sources.tables import read_inputs, read_outcomes
@@ -77,7 +77,13 @@ def report_datasets(summary: DataFrame) -> DataFrame:
 
 def validate_written(written: DataFrame, output: str, spec: StudySpec, totals: Sequence[str] = ()) -> DataFrame:
     """Check the rows of written datasets and the header of every part; ``totals`` are columns to add up."""
-    return _validate(written, csv_files.parts_by_header(written.sparkSession, output, "record_type"), spec, totals)
+    spark = written.sparkSession
+    summary, parts = run_together(
+        spark,
+        lambda: computed(case_control_summary(written, spec, totals)),
+        lambda: csv_files.parts_by_header(spark, output, "record_type"),
+    )
+    return _report_verdicts(summary, parts, spec, totals)
 
 
 def audit_case_control(spark: SparkSession, folder: str, spec: StudySpec = FIBROSIS_STUDY) -> DataFrame:
@@ -89,7 +95,7 @@ def audit_case_control(spark: SparkSession, folder: str, spec: StudySpec = FIBRO
     for names, paths in parts.items():
         require_columns(names, datasets.CASE_CONTROL_COLUMNS[1:], min(paths))
     written = csv_files.read_parts(spark, folder, parts)
-    verdicts = _validate(written, parts, spec)
+    verdicts = _report_verdicts(case_control_summary(written, spec), parts, spec)
     n_both, listing = sum(verdict["n_both_labels"] for verdict in verdicts.collect()), join_path(folder, BOTH_LABELS)
     if n_both or exists(spark, listing):
         write_table(label_overlap(written), listing)
@@ -98,14 +104,14 @@ def audit_case_control(spark: SparkSession, folder: str, spec: StudySpec = FIBRO
     return verdicts
 
 
-def _validate(
-    written: DataFrame, parts: dict[tuple[str, ...], list[str]], spec: StudySpec, totals: Sequence[str] = ()
+def _report_verdicts(
+    summary: DataFrame, parts: dict[tuple[str, ...], list[str]], spec: StudySpec, totals: Sequence[str] = ()
 ) -> DataFrame:
     def names_in(target: str) -> list[str]:
         headers = (names for names, paths in parts.items() if any(f"/target={target}/" in path for path in paths))
         return sorted({name.upper() for names in headers for name in names})
 
-    return report_datasets(validate_case_control(written, {name: names_in(name) for name in spec.names}, spec, totals))
+    return report_datasets(case_control_verdicts(summary, {name: names_in(name) for name in spec.names}, spec, totals))
 
 
 @leaving_no_scratch

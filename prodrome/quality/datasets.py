@@ -85,13 +85,13 @@ def case_control_summary(
     )
 
 
-def validate_case_control(
-    datasets: DataFrame,
+def case_control_verdicts(
+    summary: DataFrame,
     headers: Mapping[str, list[str]],
     spec: StudySpec = FIBROSIS_STUDY,
     totals: Collection[str] = (),
 ) -> DataFrame:
-    """The summary of each disease's dataset with a verdict; ``headers`` holds each dataset's column names.
+    """A `case_control_summary` with a verdict on each dataset; ``headers`` holds each dataset's column names.
 
     A dataset passes if no target code has a column, nobody has both labels, and every case has
     history and a diagnosis visit. Several visits on the diagnosis day are reported but allowed.
@@ -99,6 +99,6 @@ def validate_case_control(
     n_leaked = [len(VisitLayout(headers[name], spec).leaking) for name in spec.names]
     leaked = F.map_from_arrays(text_array(spec.names), F.lit(n_leaked))[F.col("disease")]
     faults = ["n_leaked_columns", "n_both_labels", "n_without_x", "n_without_y"]
-    summary = case_control_summary(datasets, spec, totals).withColumn("n_leaked_columns", leaked)
+    checked = summary.withColumn("n_leaked_columns", leaked)
     passed = (F.greatest(*faults) == 0).alias("passed")
-    return summary.select("disease", "n_cases", "n_controls", "n_total_rows", *faults, "n_several_y", passed, *totals)
+    return checked.select("disease", "n_cases", "n_controls", "n_total_rows", *faults, "n_several_y", passed, *totals)

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("prodrome.report")
 
 
+def computed(table: DataFrame) -> DataFrame:
+    """Compute a table of a few lines per disease now, and return it as a finished DataFrame."""
+    return table.sparkSession.createDataFrame(table.toArrow(), table.schema)
+
+
 def report(title: str, table: DataFrame) -> DataFrame:
     """Compute a table of a few lines per disease once, log it, and return it as a finished DataFrame."""
     lines = table.toArrow().sort_by([(name, "ascending") for name in table.columns[:2]])

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from prodrome import FIBROSIS_STUDY
 from prodrome.operators.cleaning import drop_leakage_columns
-from prodrome.quality.datasets import incomplete_cases, label_overlap, leaked_codes, validate_case_control
+from prodrome.quality.datasets import (
+    case_control_summary,
+    case_control_verdicts,
+    incomplete_cases,
+    label_overlap,
+    leaked_codes,
+)
 from prodrome.quality.inputs import varying_static_features
 
 FAULTY_ROWS = [
@@ -48,7 +54,7 @@ def test_incomplete_cases_include_those_without_any_row(spark):
 
 def test_validation_fails_each_dataset_for_its_own_fault(spark):
     headers = {**dict.fromkeys(FIBROSIS_STUDY.names, ["eid", "I421"]), "Cardiac_Fibrosis": ["eid", "I420", "N18"]}
-    verdicts = validate_case_control(spark.createDataFrame(FAULTY_ROWS, SCHEMA), headers)
+    verdicts = case_control_verdicts(case_control_summary(spark.createDataFrame(FAULTY_ROWS, SCHEMA)), headers)
     assert {row["disease"]: tuple(row[4:]) for row in verdicts.collect()} == {
         "CKD": (0, 1, 0, 0, 0, False),
         "Cardiac_Fibrosis": (2, 0, 0, 0, 0, False),
