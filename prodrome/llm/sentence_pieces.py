@@ -93,9 +93,10 @@ class PieceCodec(WordwiseEncoder):
         return as_struct_array(ids=ids, n_tokens=ids.value_lengths().cast(pa.int64()), decoded=decoded)
 
     def _confirm(self, texts: list[str], id_lists: list[np.ndarray], decoded_texts: list[str]) -> None:
-        for text, ids, decoded in zip(texts, id_lists, decoded_texts):
-            expected = self._library.encode(text)
-            if ids.tolist() != expected or decoded != self._library.decode(expected):
+        expected_ids = self._library.encode_as_numpy(texts, num_threads=1)
+        expected_texts = self._library.decode(expected_ids, num_threads=1)
+        for row, text in enumerate(texts):
+            if not np.array_equal(id_lists[row], expected_ids[row]) or decoded_texts[row] != expected_texts[row]:
                 raise RuntimeError(f"sentencepiece differs on the text that begins {text[:80]!r}; is the model BPE?")
 
 
@@ -116,7 +117,7 @@ def encode_and_decode(documents: DataFrame, model_path: str | None = None, check
     """Add ``ids``, ``n_tokens`` and ``decoded``, the text that the ids give back. Nothing is shuffled.
 
     A null or empty text has no ids and decodes to the empty text. With ``check``, which about
-    doubles the cost, any difference from the ``sentencepiece`` library fails the job.
+    triples the cost, any difference from the ``sentencepiece`` library fails the job.
     """
     round_trip = partial(PieceCodec(model_path).round_trip, check=check)
     fields = "ids array<int>, n_tokens long, decoded string"

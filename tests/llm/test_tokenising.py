@@ -130,6 +130,15 @@ class TestSentencePieces:
         with pytest.raises(RuntimeError, match="differs"):
             PieceCodec().round_trip(pa.array(["the river"]), check=True)
 
+    @pytest.mark.parametrize("texts", [[""], ["", ""], ["", "a"], ["a"]])
+    def test_the_library_confirms_batches_of_one_text_and_of_empty_ones(self, codec, texts):
+        assert codec.round_trip(pa.array(texts), check=True).field("decoded").to_pylist() == texts
+
+    def test_a_text_that_decodes_differently_is_an_error(self, codec, monkeypatch):
+        monkeypatch.setattr(codec, "decode", lambda _: pa.array(["the stone"]))
+        with pytest.raises(RuntimeError, match="differs"):
+            codec.round_trip(pa.array(["the river"]), check=True)
+
     def test_malformed_utf8_is_read_with_replacement_characters(self, spark):
         corrupted = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
         assert encode_and_decode(corrupted).select("decoded").first()[0] == "a�b"
@@ -152,6 +161,12 @@ class TestGrammar:
         grammar = Grammar.of(np.array([[1, 2, 3, 10 + n, 2, 3, 20 + n] for n in range(5)]).ravel())
         assert (grammar.left[0], grammar.right[0]) == (2, 3)
 
+    @pytest.mark.parametrize(("n_uses", "rules"), [(3, []), (4, [(1, 2)])])
+    def test_a_pair_among_many_unique_ones_gets_a_rule_once_that_pays(self, n_uses, rules):
+        stretches = np.array_split(np.arange(10, 20_000), n_uses)
+        grammar = Grammar.of(np.concatenate([[1, 2, *stretch] for stretch in stretches]))
+        assert list(zip(grammar.left, grammar.right)) == rules
+
     def test_cut_off_bytes_are_refused(self):
         with pytest.raises(ValueError, match="whole grammar"):
             Grammar.from_bytes(Grammar.of(np.arange(10)).to_bytes()[:-1])
