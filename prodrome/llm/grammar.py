@@ -112,7 +112,9 @@ def _replace_pairs(sequence: np.ndarray, threshold: int, first_symbol: int) -> t
 
 def _frequent_pairs(pairs: np.ndarray, threshold: int) -> np.ndarray:
     """The pairs that occur at least so often, from the rarest to the most frequent."""
-    ordered = np.sort(pairs)
+    # A pair occurs no more often than its hash does, and counting hashes is far cheaper than sorting.
+    slots = _slots(pairs, max(1, len(pairs) // threshold).bit_length() + 2)
+    ordered = np.sort(pairs.compress((np.bincount(slots) >= threshold).take(slots)))
     # Of each run of equal pairs this leaves all but the first `threshold - 1`.
     later = ordered[threshold - 1 :]
     surplus = later.compress(later == ordered[: len(later)])
@@ -127,14 +129,19 @@ def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """
     n_bits = len(frequent).bit_length() + 5
     table = np.zeros(1 << n_bits, np.int32)
-    np.maximum.at(table, (frequent * GOLDEN) >> (64 - n_bits), np.arange(1, len(frequent) + 1, dtype=np.int32))
-    slots = pairs * GOLDEN
-    slots >>= 64 - n_bits
-    ranks = table.take(slots.view(np.int64))
+    np.maximum.at(table, _slots(frequent, n_bits), np.arange(1, len(frequent) + 1, dtype=np.int32))
+    ranks = table.take(_slots(pairs, n_bits))
     ranks *= np.insert(frequent, 0, 0).take(ranks) == pairs
     return ranks
 
 
+def _slots(pairs: np.ndarray, n_bits: int) -> np.ndarray:
+    """A hash of so many bits for each pair."""
+    slots = pairs * GOLDEN
+    slots >>= 64 - n_bits
+    return slots.view(np.int64)
+
+
 def _winning_places(ranks: np.ndarray) -> np.ndarray:
     """The places of pairs that outrank both pairs they overlap. In a run of one symbol every second pair competes."""
     repeats = np.flatnonzero((ranks[1:] == ranks[:-1]) & (ranks[1:] > 0)) + 1
