@@ -67,6 +67,12 @@ class Census:
         """The assigned patients as the case/control datasets need them, ready to be joined onto the visits."""
         return self._lookup(self.assigned().select("eid", *ROLE_COLUMNS))
 
+    def n_dataset_rows(self, job: str) -> int:
+        """How many rows a job writes, to all its datasets together."""
+        n_times_control = len(self.spec.diseases) - 1 if job == CASE_CONTROL else 0
+        as_case = F.when(F.col("eligible"), F.col("n_x") + F.col("n_y")).otherwise(0)
+        return self.assigned().agg(F.sum(as_case + n_times_control * F.col("n_visits"))).first()[0] or 0
+
     def row_fates(self) -> DataFrame:
         """Per ``job`` and ``source_table``, the rows and patients of each ``fate``. Every input row has one fate."""
         n_outcomes, n_visits, status = F.col("n_outcomes"), F.col("n_visits"), F.col("status")

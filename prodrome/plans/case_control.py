@@ -51,9 +51,10 @@ def build_case_control(
 def write_case_control(outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec) -> DataFrame:
     """Write all case/control datasets in one scan of the visits. Returns what was written."""
     census = Census.take(outcomes, visits, spec)
+    roles, n_rows = census.roles(), census.n_dataset_rows(CASE_CONTROL)
     written, _ = run_together(
         visits.sparkSession,
-        lambda: write_labelled_visits(visits, census.roles(), datasets.visits_with_roles, output, spec, spec.names),
+        lambda: write_labelled_visits(visits, roles, datasets.visits_with_roles, output, spec, spec.names, n_rows),
         lambda: report_case_control_inputs(census),
     )
     return written

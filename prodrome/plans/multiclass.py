@@ -48,10 +48,10 @@ def write_multiclass(
 ) -> MulticlassRun:
     """`build_multiclass` for tables that are already open."""
     census = Census.take(outcomes, visits, spec)
-    cohort = census.cohort()
+    cohort, n_rows = census.cohort(), census.n_dataset_rows(MULTICLASS)
     dataset, reports = run_together(
         visits.sparkSession,
-        lambda: write_labelled_visits(visits, cohort, multiclass_rows, output, spec),
+        lambda: write_labelled_visits(visits, cohort, multiclass_rows, output, spec, n_rows=n_rows),
         lambda: report_multiclass(census),
     )
     layout = VisitLayout(visits.columns, spec)

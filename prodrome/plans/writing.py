@@ -25,12 +25,19 @@ Label = Callable[[DataFrame, Lookup, StudySpec, Shrink | None], DataFrame]
 
 
 def write_labelled_visits(
-    visits: DataFrame, patients: Lookup, label: Label, output: str, spec: StudySpec, targets: Sequence[str] = ()
+    visits: DataFrame,
+    patients: Lookup,
+    label: Label,
+    output: str,
+    spec: StudySpec,
+    targets: Sequence[str] = (),
+    n_rows: int = 0,
 ) -> DataFrame:
     """Write the visits that ``label`` joins to the patients as CSV, or a dataset per target. Returns them as read back.
 
     A visit's features are spelled as one text before it is shuffled or copied to its targets, which
     is a small fraction of their size as columns. Only values that may hold a line break stay columns.
+    ``n_rows`` is as in `write_csv`.
     """
     features = VisitLayout(visits.columns, spec).features
 
@@ -43,9 +50,9 @@ def write_labelled_visits(
 
     ids_with_breaks = patients.table.where(F.col("eid").rlike(r"[\r\n]"))
     if not features or csv_files.may_hold_line_breaks(visits, features) or not ids_with_breaks.isEmpty():
-        return csv_files.write_csv(routed(spread(label(visits, patients, spec, None), visits)), output, targets)
+        return csv_files.write_csv(routed(spread(label(visits, patients, spec, None), visits)), output, targets, n_rows)
     rows = routed(label(visits, patients, spec, pack))
-    csv_files.write_joined_csv(rows, features, output, targets)
+    csv_files.write_joined_csv(rows, features, output, targets, n_rows)
     fields = {field.name: field for field in visits.schema}
     schema = StructType([*rows.drop("joined").schema, *map(fields.get, features)])
     return csv_files.read_written_csv(visits.sparkSession, output, schema)

@@ -43,6 +43,12 @@ _VERBATIM = {**_DIALECT, **dict.fromkeys(["sep", "comment", "quote", "escape"],
 # About 100 MB, so that a part can be read back by one task.
 _CELLS_PER_FILE = 40_000_000
 
+# As plain text, indicators take some twenty times the room that they do in Parquet. Beyond about 100 MB that matters.
+_MOST_PLAIN_CELLS = 40_000_000
+
+# Higher levels spend most of their time comparing runs of zeros.
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """The names in the header of a CSV file, or of the first file in a folder, exactly as written."""
@@ -137,13 +143,16 @@ def _with_row_seq(scan: DataFrame) -> DataFrame:
     return number_rows(scan.withColumns(place), list(place)).drop(*place).withColumnRenamed("row_no", "row_seq")
 
 
-def write_csv(rows: DataFrame, path: str, targets: Sequence[str] = ()) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, targets: Sequence[str] = (), n_rows: int = 0) -> DataFrame:
     """Write the rows as CSV parts, each with a header, in place of earlier output. Returns what was written.
 
     With ``targets``, the ``target`` column sends each row to that disease's own dataset, all in
     one pass. A target without rows gets a dataset with a header only.
+
+    ``n_rows`` is the expected number of rows, if it is known. Where that makes a large output, the
+    parts are gzipped, unless ``spark.prodrome.csvCompression`` names another codec or ``none``.
     """
-    _write(rows, path, targets, {**_DIALECT, "maxRecordsPerFile": _CELLS_PER_FILE // len(rows.columns)})
+    _write(rows, path, targets, {**_DIALECT, **_part_options(rows.sparkSession, n_rows, len(rows.columns))})
     return read_written_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -153,7 +162,9 @@ def csv_text(names: Sequence[str]) -> Column:
     return F.to_csv(F.expr(f"struct({', '.join(map(quoted, names))})"), options).alias("joined")
 
 
-def write_joined_csv(rows: DataFrame, names: Sequence[str], path: str, targets: Sequence[str] = ()) -> None:
+def write_joined_csv(
+    rows: DataFrame, names: Sequence[str], path: str, targets: Sequence[str] = (), n_rows: int = 0
+) -> None:
     """`write_csv` for rows whose last column, ``joined``, already is the CSV text of the named columns.
 
     Copying a text is several times cheaper than spelling out its values. A line feed in a value is an error.
@@ -165,7 +176,15 @@ def write_joined_csv(rows: DataFrame, names: Sequence[str], path: str, targets:
     # The one column is named after the whole header, which the writer then puts at the top of every part.
     header = ",".join(_quoted_if_needed(name) for name in [*leading, *names])
     lines = rows.select(*partition, line.alias("line")).select(*partition, unbroken.alias(header))
-    _write(lines, path, targets, {**_VERBATIM, "maxRecordsPerFile": _CELLS_PER_FILE // (len(leading) + len(names))})
+    _write(lines, path, targets, {**_VERBATIM, **_part_options(rows.sparkSession, n_rows, len(leading) + len(names))})
+
+
+def _part_options(spark: SparkSession, n_rows: int, n_columns: int) -> dict[str, object]:
+    """How long the parts of an output of this shape are, and how they are compressed."""
+    length = {"maxRecordsPerFile": _CELLS_PER_FILE // n_columns}
+    if (codec := spark.conf.get(COMPRESSION, "auto")).lower() != "auto":
+        return {**length, "compression": codec}
+    return {**length, **(_QUICK_GZIP if n_rows * n_columns > _MOST_PLAIN_CELLS else {"compression": "none"})}
 
 
 def _quoted_if_needed(name: str) -> str:
@@ -174,7 +193,7 @@ def _quoted_if_needed(name: str) -> str:
 
 def _write(rows: DataFrame, path: str, targets: Sequence[str], options: dict[str, object]) -> None:
     spark = rows.sparkSession
-    writer = replacing(rows, path).options(**options, compression=spark.conf.get(COMPRESSION, "none"))
+    writer = replacing(rows, path).options(**options)
     if not targets:
         writer.csv(path)
         return
