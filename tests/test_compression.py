@@ -9,7 +9,7 @@ import pytest
 from prodrome.catalog import QUERIES
 from prodrome.definitions import sql_definition
 from prodrome.operators.census import CASE_CONTROL, MULTICLASS, Census
-from prodrome.plans import study
+from prodrome.plans import case_control, study
 from prodrome.session import setting
 from prodrome.sources import csv_files
 from prodrome.sources.tables import StudyTables, read_inputs
@@ -46,3 +46,16 @@ def test_a_chosen_codec_holds_at_any_size(spark, every_dataset_is_large, tmp_pat
     with setting(spark, csv_files.COMPRESSION, "none"):
         csv_files.write_csv(spark.range(100), str(tmp_path), n_rows=100)
     assert suffixes(tmp_path) == {".csv"}
+
+
+def test_large_case_control_datasets_take_far_less_than_a_byte_per_cell(spark, tmp_path):
+    n_visits, n_codes = 60_000, 100
+    outcomes, _ = read_inputs(spark, *write_inputs(tmp_path), FIBROSIS_STUDY)
+    codes = (f"tinyint(id % {n_codes} = {code}) AS A{code:03d}" for code in range(n_codes))
+    visits = spark.range(n_visits).selectExpr("'p01' AS eid", "'2008-01-01' AS event_dt", *codes)
+
+    written = case_control.write_case_control(outcomes, visits, str(tmp_path / "out"), FIBROSIS_STUDY)
+
+    n_rows = n_visits * len(FIBROSIS_STUDY.names)
+    assert written.selectExpr("count(*)", "sum(A099)").first() == (n_rows, n_rows // n_codes)
+    assert sum(part.stat().st_size for part in (tmp_path / "out").rglob("part-*")) < n_rows * n_codes / 5
