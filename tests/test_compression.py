@@ -59,3 +59,16 @@ def test_large_case_control_datasets_take_far_less_than_a_byte_per_cell(spark, t
     n_rows = n_visits * len(FIBROSIS_STUDY.names)
     assert written.selectExpr("count(*)", "sum(A099)").first() == (n_rows, n_rows // n_codes)
     assert sum(part.stat().st_size for part in (tmp_path / "out").rglob("part-*")) < n_rows * n_codes / 5
+
+
+def test_validation_sees_the_rows_and_headers_of_compressed_parts(spark, every_dataset_is_large, tmp_path):
+    output = tmp_path / "out"
+    run = case_control.build_case_control(spark, *write_inputs(tmp_path), str(output))
+    assert suffixes(output) == {".gz"}
+    assert {row["disease"]: row[1:4] for row in run.validation.collect()} == CASE_CONTROL_SUMMARY
+
+    stray = spark.sql("SELECT 'p01' eid, '2008-01-01' event_dt, 0 y_label, 'control' record_type, 1 N182")
+    stray.write.csv(str(output / "target=CKD"), "append", compression="gzip", header=True)
+
+    verdict = case_control.audit_case_control(spark, str(output)).where("disease = 'CKD'")
+    assert verdict.select("n_leaked_columns", "n_both_labels", "passed").first() == (1, 1, False)
