@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.cells import count_filled, count_ones, is_one, names_where, unquoted
 from prodrome.operators import datasets
-from prodrome.operators.census import Census
+from prodrome.operators.census import CASE_CONTROL, MULTICLASS, Census
 from prodrome.operators.shaping import spread
 from prodrome.plans.case_control import report_case_control_inputs, report_datasets
 from prodrome.plans.multiclass import report_multiclass
@@ -108,5 +108,6 @@ class _DeliveredStudy:
 
     def write(self, rows: DataFrame, output: str, targets: Sequence[str] = ()) -> None:
         """Write the rows, and beside them the refused files and rejected lines."""
-        write_joined_csv(rows, self.features, output, targets)
+        n_rows = self.census.n_dataset_rows(CASE_CONTROL if targets else MULTICLASS)
+        write_joined_csv(rows, self.features, output, targets, n_rows)
         quarantine_beside(rows.sparkSession, output, outcomes=self._outcome_files, visits=self._visit_files)

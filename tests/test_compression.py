@@ -9,7 +9,7 @@ import pytest
 from prodrome.catalog import QUERIES
 from prodrome.definitions import sql_definition
 from prodrome.operators.census import CASE_CONTROL, MULTICLASS, Census
-from prodrome.plans import case_control, study
+from prodrome.plans import case_control, deliveries, study
 from prodrome.session import setting
 from prodrome.sources import csv_files
 from prodrome.sources.tables import StudyTables, read_inputs
@@ -72,3 +72,14 @@ def test_validation_sees_the_rows_and_headers_of_compressed_parts(spark, every_d
 
     verdict = case_control.audit_case_control(spark, str(output)).where("disease = 'CKD'")
     assert verdict.select("n_leaked_columns", "n_both_labels", "passed").first() == (1, 1, False)
+
+
+def test_large_datasets_from_deliveries_are_compressed(spark, every_dataset_is_large, tmp_path):
+    inputs = write_inputs(tmp_path)
+
+    summary = deliveries.build_case_control_from_files(spark, *inputs, str(tmp_path / "case_control"))
+    rows = deliveries.build_multiclass_from_files(spark, *inputs, str(tmp_path / "multiclass"))
+
+    assert suffixes(tmp_path / "multiclass") == suffixes(tmp_path / "case_control") == {".gz"}
+    assert {row["disease"]: row[1:4] for row in summary.collect()} == CASE_CONTROL_SUMMARY
+    assert rows.count() == len(MULTICLASS_LINES)
