@@ -9,6 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# Rows, or ids, with equally many links; those links, a line for each; and what is at their other ends.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def send_with_tasks(module_name: str) -> None:
     """Ship a module's functions with the tasks that use them, so that executors need not have this package."""
@@ -43,6 +46,7 @@ class Links:
         self.ids = lists.flatten().to_numpy()
         self.lengths = lists.value_lengths().to_numpy()
         self.rows = np.repeat(np.arange(len(lists)), self.lengths)
+        self._known_blocks: dict[str, list[Block]] = {}
 
     def of_id(self, per_id: np.ndarray) -> np.ndarray:
         """For each link, the values of its id."""
@@ -56,14 +60,58 @@ class Links:
         return _sum_runs(per_link, self.lengths)
 
     def sum_by_id(self, per_link: np.ndarray) -> np.ndarray:
-        in_id_order = per_link.take(np.argsort(self.ids, kind="stable"), axis=-2)
-        return _sum_runs(in_id_order, np.bincount(self.ids, minlength=self.n_ids))
-
-    def times(self, per_id: np.ndarray) -> np.ndarray:
-        return self.sum_by_row(self.of_id(per_id))
-
-    def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return self.sum_by_id(self.of_row(per_row))
+        return _sum_runs(per_link.take(self._id_order(), axis=-2), np.bincount(self.ids, minlength=self.n_ids))
+
+    def times(self, per_id: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """The matrix product. ``weights``, a column of one value per link, stand in for the ones."""
+        return _sum_blocks(self._blocks("rows"), len(self.lengths), per_id, weights)
+
+    def transposed_times(self, per_row: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        return _sum_blocks(self._blocks("ids"), self.n_ids, per_row, weights)
+
+    def dots(self, per_row: np.ndarray, per_id: np.ndarray) -> np.ndarray:
+        """For each link, the dot product of the values of its row and of its id, as a column."""
+        products = np.empty((*per_row.shape[:-2], len(self.ids), 1))
+        for rows, links, ids in self._blocks("rows"):
+            products[..., links, :] = per_id.take(ids, axis=-2) @ per_row[..., rows, :, None]
+        return products
+
+    def _id_order(self) -> np.ndarray:
+        # NumPy sorts short integers in linear time.
+        return np.argsort(self.ids.astype(np.min_scalar_type(self.n_ids)), kind="stable")
+
+    def _blocks(self, of: str) -> list[Block]:
+        if of not in self._known_blocks:
+            self._known_blocks[of] = (
+                _blocks(self.lengths, np.arange(len(self.ids)), self.ids)
+                if of == "rows"
+                else _blocks(np.bincount(self.ids, minlength=self.n_ids), self._id_order(), self.rows)
+            )
+        return self._known_blocks[of]
+
+
+def _blocks(lengths: np.ndarray, links: np.ndarray, far_ends: np.ndarray) -> list[Block]:
+    """Runs of links, with those of equal length as one rectangle, which NumPy adds up far faster than single runs."""
+    starts, blocks = np.cumsum(lengths) - lengths, []
+    for length in np.unique(lengths[lengths > 0]):
+        owners = np.flatnonzero(lengths == length)
+        own_links = links[starts[owners, None] + np.arange(length)]
+        blocks.append((owners, own_links, far_ends[own_links]))
+    return blocks
+
+
+def _sum_blocks(blocks: list[Block], n_sums: int, values: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+    if weights is not None:
+        values, sums = np.ascontiguousarray(values), np.zeros((*values.shape[:-2], n_sums, values.shape[-1]))
+        for owners, links, far_ends in blocks:
+            sums[..., owners, None, :] = weights.take(links, axis=-2).mT @ values.take(far_ends, axis=-2)
+        return sums
+    # With the stack's axes last, all values of a link lie side by side in memory.
+    values = np.ascontiguousarray(np.moveaxis(values, -2, 0))
+    sums = np.zeros((n_sums, *values.shape[1:]))
+    for owners, _, far_ends in blocks:
+        sums[owners] = np.add.reduce(values.take(far_ends.T, axis=0))
+    return np.moveaxis(sums, 0, -2)
 
 
 def _sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -32,9 +32,9 @@ def compare_families(
     """
     is_case = F.array_contains("labels", 1)
     histories = {
-        "graphsage": (graphsage.GraphSage, case_control_examples(timelines, held_out_from).where(is_case)),
-        "han": (han.Han, han.labelled_patients(timelines, held_out_from).where("eligible")),
-        "sequence": (sequence.MinimalGru, sequence.sequence_examples(timelines, held_out_from).where(is_case)),
+        "graphsage": (graphsage.GraphSage, timelines.stored(case_control_examples, held_out_from).where(is_case)),
+        "han": (han.Han, timelines.stored(han.labelled_patients, held_out_from).where("eligible")),
+        "sequence": (sequence.MinimalGru, timelines.stored(sequence.sequence_examples, held_out_from).where(is_case)),
     }
     scored = {
         family: TrainedNetworks.load(timelines.spark, join_path(models, family), kind)

@@ -77,7 +77,7 @@ def train_graphsage_models(
 ) -> ModelRun:
     """Train and save a GraphSAGE model per case/control dataset, and score every patient of each."""
     network = GraphSage(len(timelines.spec.diseases), len(timelines.codes), len(timelines.layout.static))
-    return train_and_score(network, case_control_examples(timelines, held_out_from), timelines, output, schedule)
+    return train_and_score(network, timelines.stored(case_control_examples, held_out_from), timelines, output, schedule)
 
 
 send_with_tasks(__name__)

@@ -88,23 +88,22 @@ class Han:
         static, links = dense(batch["static"]), Links(batch[path], self.meta_paths[path])
 
         own, nodes = static @ projection, identities + neighbours @ projection
-        linked_nodes = links.of_id(nodes)
         affinity = links.of_row(own @ own_attention) + links.of_id(nodes @ node_attention)
         slope = np.where(affinity > 0, 1, _LEAK)
         highest = np.full((*own.shape[:2], 1), -np.inf)
         np.maximum.at(highest, (slice(None), links.rows), slope * affinity)
         attention = np.exp(slope * affinity - links.of_row(highest))
         attention /= links.of_row(links.sum_by_row(attention))
-        messages = links.sum_by_row(attention * linked_nodes)
+        messages = links.times(nodes, attention)
         view = np.tanh(own + messages)
 
         def backward(d_view: np.ndarray) -> Tensors:
             d_sum = d_view * (1 - view**2)
-            d_linked = attention * links.of_row(d_sum)
-            d_affinity = slope * np.vecdot(d_linked, linked_nodes - links.of_row(messages))[..., None]
+            d_attention = links.dots(d_sum, nodes) - links.of_row(np.vecdot(d_sum, messages)[..., None])
+            d_affinity = slope * attention * d_attention
             d_own_score, d_node_score = links.sum_by_row(d_affinity), links.sum_by_id(d_affinity)
             d_own = d_sum + d_own_score @ own_attention.mT
-            d_nodes = links.sum_by_id(d_linked) + d_node_score @ node_attention.mT
+            d_nodes = links.transposed_times(d_sum, attention) + d_node_score @ node_attention.mT
             return {
                 f"{path}/projection": static.T @ d_own + neighbours.mT @ d_nodes,
                 f"{path}/nodes": d_nodes,
@@ -143,7 +142,7 @@ def train_han_models(
 ) -> ModelRun:
     """Train and save an attention model per label table, and score every assigned patient with each."""
     network = Han(len(timelines.spec.diseases), len(timelines.codes), len(timelines.layout.static))
-    return train_and_score(network, labelled_patients(timelines, held_out_from), timelines, output, schedule)
+    return train_and_score(network, timelines.stored(labelled_patients, held_out_from), timelines, output, schedule)
 
 
 send_with_tasks(__name__)

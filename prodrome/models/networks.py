@@ -28,7 +28,7 @@ from prodrome.models.evaluation import ModelRun, publish_scores
 from prodrome.models.examples import NO_LABEL, ModelInputs, label_counts, scores_per_target
 from prodrome.models.shards import Shards
 from prodrome.operators.timelines import Timelines
-from prodrome.storage import join_path, materialized, read_file, read_json, write_file, write_json
+from prodrome.storage import join_path, read_file, read_json, write_file, write_json
 
 Tensors = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray], Tensors]
@@ -114,14 +114,16 @@ class TrainedNetworks:
 def train_and_score(
     network: Network, examples: DataFrame, timelines: Timelines, output: str, schedule: Schedule
 ) -> ModelRun:
-    """Train on the examples that are not held out, save the networks, and score all examples with the saved ones."""
-    with materialized(examples, "examples") as stored:
-        training = stored.where(~F.col("held_out"))
-        inputs = ModelInputs.learn_from_histories(training, timelines)
-        tensors = _train(network, inputs.scale(training), len(timelines.spec.diseases), schedule)
-        TrainedNetworks(network, inputs, timelines.spec.names, tensors).save(timelines.spark, output)
-        scored = TrainedNetworks.load(timelines.spark, output, type(network)).score(stored)
-        return publish_scores(scores_per_target(scored, timelines.spec), output, type(network).__name__)
+    """Train on the examples that are not held out, save the networks, and score all examples with the saved ones.
+
+    The examples are read several times, so they should be a stored table.
+    """
+    training = examples.where(~F.col("held_out"))
+    inputs = ModelInputs.learn_from_histories(training, timelines)
+    tensors = _train(network, inputs.scale(training), len(timelines.spec.diseases), schedule)
+    TrainedNetworks(network, inputs, timelines.spec.names, tensors).save(timelines.spark, output)
+    scored = TrainedNetworks.load(timelines.spark, output, type(network)).score(examples)
+    return publish_scores(scores_per_target(scored, timelines.spec), output, type(network).__name__)
 
 
 def _train(network: Network, training: DataFrame, n_diseases: int, schedule: Schedule) -> Tensors:

@@ -109,7 +109,7 @@ def train_sequence_models(
 ) -> ModelRun:
     """Train and save a sequence model per case/control dataset, and score every patient of each."""
     network = MinimalGru(len(timelines.codes), len(timelines.layout.static))
-    return train_and_score(network, sequence_examples(timelines, held_out_from), timelines, output, schedule)
+    return train_and_score(network, timelines.stored(sequence_examples, held_out_from), timelines, output, schedule)
 
 
 send_with_tasks(__name__)

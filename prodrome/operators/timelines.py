@@ -7,7 +7,8 @@ cut down to the few values that a job needs before anything is joined or shuffle
 from __future__ import annotations
 
 import datetime
-from functools import cached_property
+from collections.abc import Callable, Hashable
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from prodrome.operators.cohort import ASSIGNMENT_COLUMNS, assign_disease
 from prodrome.operators.datasets import before_diagnosis
 from prodrome.operators.joins import Lookup
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
+from prodrome.storage import materialize
 
 # Models are measured on the patients diagnosed from this day on, and learn only from earlier ones.
 HELD_OUT_FROM = datetime.date(2019, 1, 1)
@@ -48,10 +50,23 @@ class Timelines:
         self.valid_visits = valid_rows(with_numeric_features(visits), self.spec)
         self.layout = VisitLayout(visits.columns, spec)
         self.codes = self.layout.kept
+        self._assigned: Lookup | None = None
+        self._assigning = Lock()
+        self._stored: dict[Hashable, DataFrame] = {}
 
-    @cached_property
+    @property
     def assigned(self) -> Lookup:
-        return Lookup.build(assign_disease(self.outcomes, self.spec).select(*ASSIGNMENT_COLUMNS))
+        """Each assigned patient's disease and diagnosis date, found once even if several jobs ask at the same time."""
+        with self._assigning:
+            if self._assigned is None:
+                self._assigned = Lookup.build(assign_disease(self.outcomes, self.spec).select(*ASSIGNMENT_COLUMNS))
+            return self._assigned
+
+    def stored(self, derive: Callable[..., DataFrame], *arguments: Hashable) -> DataFrame:
+        """``derive(self, *arguments)`` as a scratch table, which later jobs read instead of the wide visits."""
+        if (derive, arguments) not in self._stored:
+            self._stored[derive, arguments] = materialize(derive(self, *arguments), "derived")
+        return self._stored[derive, arguments]
 
     def visits(self, *values: Column) -> DataFrame:
         """All valid visits of assigned patients: the keys, the given values and the assignment."""

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from prodrome import FIBROSIS_STUDY, InputError
+from prodrome.batches import Links
 from prodrome.catalog import QUERIES
 from prodrome.errors import ConvergenceError
 from prodrome.models import comparison, logistic, risk
@@ -181,6 +182,38 @@ def test_every_family_names_the_disease_far_better_than_the_commonest_class(spar
     np.testing.assert_allclose(by_han.score, highest[by_han.eid], atol=1e-9)
 
 
+def test_a_comparison_after_training_reads_no_visit_again(spark, awkward_study, tmp_path):
+    tables, n_scanned = StudyTables(spark, awkward_study), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_scanned.add(batch.num_rows)
+            yield batch
+
+    def train(family: str) -> None:
+        comparison.TRAINERS[family](timelines, str(tmp_path / family), Schedule(n_steps=1))
+
+    timelines = Timelines(tables.outcomes, tables.visits.mapInArrow(counted, tables.visits.schema))
+    run_concurrently(spark, train, comparison.TRAINERS)
+    run = comparison.compare_families(timelines, str(tmp_path), str(tmp_path / "predictions"))
+
+    assert not run.scores.isEmpty()
+    assert n_scanned.value == len(comparison.TRAINERS) * tables.visits.count()
+
+
+@pytest.mark.parametrize("lists", [[[0, 299], [], [7], [299, 7], [1, 7, 256]], [[], []]], ids=["ragged", "no links"])
+@pytest.mark.parametrize("stack", [(), (3,)], ids=["matrix", "stack"])
+def test_sparse_products_equal_dense_ones(lists, stack):
+    links, random = Links(pa.array(lists, pa.list_(pa.int32())), 300), np.random.default_rng(0)
+    per_id, per_row = (random.normal(size=(*stack, n, 4)) for n in (links.n_ids, len(lists)))
+    for weights in (None, random.normal(size=(*stack, len(links.ids), 1))):
+        matrix = np.zeros((*stack, len(lists), links.n_ids))
+        matrix[..., links.rows, links.ids] = 1 if weights is None else weights[..., 0]
+        np.testing.assert_allclose(links.times(per_id, weights), matrix @ per_id)
+        np.testing.assert_allclose(links.transposed_times(per_row, weights), matrix.mT @ per_row)
+    np.testing.assert_allclose(links.dots(per_row, per_id)[..., 0], (per_row @ per_id.mT)[..., links.rows, links.ids])
+
+
 def test_networks_do_not_depend_on_the_number_of_shards(spark, awkward_study, tmp_path):
     timelines = StudyTables(spark, awkward_study).timelines
 
