@@ -65,7 +65,9 @@ def append_case_control_rows(
 ) -> DataFrame:
     """Route arriving visits into the case/control datasets, with every patient's role frozen."""
     frozen = store.frozen(datasets.patient_roles(outcomes, visits, spec))
-    return store.append(arriving_visits, lambda batch: datasets.case_control_rows(batch, frozen, spec), ["target"])
+    return store.append(
+        arriving_visits, lambda batch: datasets.case_control_rows(batch, frozen, spec), ["target"], len(spec.diseases)
+    )
 
 
 def append_enriched_visits(

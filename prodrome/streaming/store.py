@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from prodrome.functions.wide import quoted, select_named
 from prodrome.operators.joins import Lookup
+from prodrome.session import setting
 from prodrome.sources.versioned import VersionedTable
 from prodrome.storage import exists, join_path, replacing, short_lived_scratch
 
 Step = Callable[[DataFrame], DataFrame]
 
+# The files that a task has open share the room of one usual row group.
+_BUFFERED_BYTES_PER_TASK = 128 * 2**20
+
 
 class StreamStore:
     """The folder of one streaming job. Run again on the same folder, the job resumes where it stopped.
@@ -38,15 +42,19 @@ class StreamStore:
             table.overwrite(rows)
         return Lookup.of_stored(table.read())
 
-    def append(self, arriving: DataFrame, step: Step, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, arriving: DataFrame, step: Step, partition_by: Sequence[str] = (), n_values: int = 1) -> DataFrame:
         """Append what a step makes of each batch to a Parquet table, in which every batch has a partition.
 
         The step sees a finished batch, so its joins can count that batch's patients and hot keys.
+        ``n_values`` is how many values ``partition_by`` takes. With a file open for each, a task
+        writes its rows as they come instead of holding them all to sort them.
         """
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            folder = join_path(self.result_path, f"micro_batch={batch_id}")
-            replacing(step(batch), folder).partitionBy(*partition_by).parquet(folder)
+            rows, folder = step(batch), join_path(self.result_path, f"micro_batch={batch_id}")
+            writer = replacing(rows, folder).option("parquet.block.size", _BUFFERED_BYTES_PER_TASK // n_values)
+            with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", n_values + 1):
+                writer.partitionBy(*partition_by).parquet(folder)
 
         nothing = step(self._no_rows(arriving))
         self._run(arriving, "append", write)

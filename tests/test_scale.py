@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from prodrome import storage
@@ -90,6 +90,21 @@ def test_a_cohort_too_large_to_broadcast_costs_two_scans_and_a_shuffle_of_packed
     assert any("joined" in columns for columns in shuffled) and max(map(len, shuffled)) < 20
 
 
+def test_a_stream_keeps_a_file_open_per_disease_so_that_no_batch_is_sorted(spark, awkward_study, monkeypatch):
+    write_parquet, n_open_files = DataFrameWriter.parquet, []
+
+    def noting_the_open_files(writer: DataFrameWriter, path: str) -> None:
+        if "micro_batch=" in path:
+            n_open_files.append(int(writer._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write_parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_open_files)
+    QUERIES["stream_case_control_rows"](spark, awkward_study)
+
+    # Spark falls back to sorting as soon as the limit is reached.
+    assert min(n_open_files) > len(StudyTables(spark, awkward_study).spec.diseases)
+
+
 @pytest.mark.parametrize("name", ["code_transitions", "code_list_comparison", "code_cooccurrence_edges"])
 def test_no_filter_unpacks_the_codes_again(spark, awkward_study, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_study), "formatted")
