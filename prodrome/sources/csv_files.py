@@ -6,7 +6,7 @@ import csv
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -49,6 +49,13 @@ _MOST_PLAIN_CELLS = 40_000_000
 # Higher levels spend most of their time comparing runs of zeros.
 _QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
+# With these settings a scan neither splits a file nor gives two files to one task.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.minPartitionNum": str(2**31 - 1),
+}
+
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """The names in the header of a CSV file, or of the first file in a folder, exactly as written."""
@@ -220,20 +227,42 @@ def parts_by_header(spark: SparkSession, folder: str, telling_name: str) -> dict
     """The files of a written dataset, by the trimmed names in their own headers. Spark reads those of all parts.
 
     A header is the first line that holds the ``telling_name``. A part without one raises an `InputError`.
+    Parts that all have the same header, as those of one write do, are read no further than that.
     """
-    file = F.col("_metadata.file_path").alias("file")
-    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
-    candidates = lines.where(F.col("value").contains(telling_name)).withColumn("place", F.monotonically_increasing_id())
-    headers = candidates.groupBy(file).agg(F.min_by("value", "place").alias("header"))
-    parts = list_files(spark, folder).select(file, "path").join(headers, "file", "left")
+    parts = list_files(spark, folder).select(F.col("_metadata.file_path").alias("file"), "path")
+    all_paths = [part["path"] for part in parts.select("path").collect()]
+    if common := _common_header(spark, folder, telling_name, len(all_paths)):
+        groups = [(common, all_paths)]
+    else:
+        candidates = _lines_holding(spark, folder, telling_name).withColumn("place", F.monotonically_increasing_id())
+        headers = candidates.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+        groups = parts.join(headers, "file", "left").groupBy("header").agg(F.collect_list("path")).collect()
     found: dict[tuple[str, ...], list[str]] = {}
-    for header, paths in parts.groupBy("header").agg(F.collect_list("path")).collect():
+    for header, paths in groups:
         if header is None:
             raise InputError(f"{len(paths)} files, such as {min(paths)}, have no header with {telling_name}")
         found.setdefault(tuple(name.strip() for name in next(csv.reader([header]))), []).extend(paths)
     return found
 
 
+def _lines_holding(spark: SparkSession, folder: str, text: str) -> DataFrame:
+    lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("_metadata.file_block_start") == 0)
+    return lines.where(F.col("value").contains(text)).select(F.col("_metadata.file_path").alias("file"), "value")
+
+
+def _common_header(spark: SparkSession, folder: str, telling_name: str, n_parts: int) -> str | None:
+    """The header of a folder's parts, if a look at the top of each shows that they all have the same one."""
+    # A separate session keeps the settings away from scans that run at the same time.
+    session, seen = spark.newSession(), Observation()
+    for key, value in _TASK_PER_FILE.items():
+        session.conf.set(key, value)
+    found = F.collect_set("value").alias("headers"), F.size(F.collect_set("file")).alias("n_parts")
+    # The limit stops every task at its first header, which is observed before all but one are dropped.
+    _lines_holding(session, folder, telling_name).observe(seen, *found).limit(1).count()
+    headers = seen.get["headers"]
+    return headers[0] if len(headers) == 1 and seen.get["n_parts"] == n_parts else None
+
+
 def read_parts(spark: SparkSession, folder: str, parts: dict[tuple[str, ...], list[str]]) -> DataFrame:
     """The rows, as text, of `parts_by_header`. Cells go by their own file's names, and are null where it lacks one."""
     if not parts:
