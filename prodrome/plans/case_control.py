@@ -48,9 +48,14 @@ def build_case_control(
     return CaseControlRun(written, validate_written(written, output, spec))
 
 
-def write_case_control(outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec) -> DataFrame:
-    """Write all case/control datasets in one scan of the visits. Returns what was written."""
-    census = Census.take(outcomes, visits, spec)
+def write_case_control(
+    outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec, census: Census | None = None
+) -> DataFrame:
+    """Write all case/control datasets in one scan of the visits. Returns what was written.
+
+    ``census`` is that of these two tables, if it has already been taken.
+    """
+    census = census or Census.take(outcomes, visits, spec)
     roles, n_rows = census.roles(), census.n_dataset_rows(CASE_CONTROL)
     written, _ = run_together(
         visits.sparkSession,

@@ -44,10 +44,10 @@ def build_multiclass(
 
 
 def write_multiclass(
-    outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec = FIBROSIS_STUDY
+    outcomes: DataFrame, visits: DataFrame, output: str, spec: StudySpec = FIBROSIS_STUDY, census: Census | None = None
 ) -> MulticlassRun:
-    """`build_multiclass` for tables that are already open."""
-    census = Census.take(outcomes, visits, spec)
+    """`build_multiclass` for tables that are already open, and whose ``census`` may already have been taken."""
+    census = census or Census.take(outcomes, visits, spec)
     cohort, n_rows = census.cohort(), census.n_dataset_rows(MULTICLASS)
     dataset, reports = run_together(
         visits.sparkSession,

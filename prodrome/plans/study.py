@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from prodrome import storage
 from prodrome.functions.wide import quoted, sum_of
 from prodrome.layout import VisitLayout
+from prodrome.operators.census import Census
 from prodrome.operators.cleaning import append_outcomes, has_id
 from prodrome.operators.enrichment import POPULATION_KEY, append_visits, in_layout_of
 from prodrome.operators.shaping import spread, with_every
 from prodrome.plans.case_control import validate_written, write_case_control, write_label_tables
 from prodrome.plans.multiclass import write_multiclass
 from prodrome.reporting import report
-from prodrome.session import run_concurrently
+from prodrome.session import run_concurrently, run_once
 from prodrome.sources.tables import read_outcomes, read_table, read_visits
 from prodrome.spec import FIBROSIS_STUDY, StudySpec
 
@@ -54,17 +55,21 @@ def rebuild_study(
     def merged_visits() -> DataFrame:
         return spark.read.parquet(storage.join_path(output, "ehr"))
 
+    @run_once
+    def census() -> Census:
+        return Census.take(all_outcomes, merged_visits(), spec)
+
     def ehr(folder: str) -> DataFrame:
         merged = append_visits(spread(earlier), in_layout_of(earlier, later, people, population_key))
         return _inventory(storage.write_table(merged, folder), F.lit("ehr"), ["ehr"])
 
     def multiclass(folder: str) -> DataFrame:
-        written = write_multiclass(all_outcomes, merged_visits(), folder, spec).dataset
+        written = write_multiclass(all_outcomes, merged_visits(), folder, spec, census()).dataset
         return _inventory(written, F.lit("multiclass"), ["multiclass"])
 
     def case_control(folder: str) -> DataFrame:
         # These are by far the largest outputs, so one pass over them both validates and counts.
-        written = write_case_control(all_outcomes, merged_visits(), folder, spec)
+        written = write_case_control(all_outcomes, merged_visits(), folder, spec, census())
         return validate_written(_with_static_count(written), folder, spec, ["n_static_cells"]).selectExpr(
             "concat('dataset_', disease)", "n_total_rows", "n_cases + n_controls - n_both_labels", "n_static_cells"
         )

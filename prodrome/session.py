@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from functools import partial
+from functools import cache, partial
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -80,3 +80,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """`run_together` the same action on each item."""
     return run_together(spark, *(partial(action, item) for item in items))
+
+
+def run_once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Put an action off until its result is first asked for, and give that result to every thread that asks."""
+    lock, remembered = Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -5,12 +5,19 @@ from __future__ import annotations
 import bz2
 import gzip
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from prodrome import InputError
+from prodrome.catalog import QUERIES
+from prodrome.definitions import sql_definition
+from prodrome.operators.census import Census
+from prodrome.plans.study import rebuild_study
 from prodrome.sources import csv_files
+from prodrome.sources.tables import StudyTables
+from tests.comparison import assert_same_rows, run_sql
 
 HEADER = b"eid,record_type\n"
 
@@ -79,3 +86,14 @@ def test_no_header_is_missed_when_parts_share_a_task(spark, tmp_path, monkeypatc
 def test_a_folder_without_parts_has_no_headers(spark, tmp_path):
     (tmp_path / "_SUCCESS").touch()
     assert names_by_header(spark, tmp_path) == {}
+
+
+def test_a_study_takes_one_census_and_none_when_it_is_already_finished(spark, awkward_study, tmp_path):
+    names = "outcomes", "new_outcomes", "visits", "new_visits", "population"
+    paths = *map(StudyTables(spark, awkward_study).path, names), str(tmp_path)
+    expected = run_sql(awkward_study, sql_definition(QUERIES["study_rebuild"]))
+
+    for n_censuses in (1, 0):
+        with patch.object(Census, "take", wraps=Census.take) as take:
+            assert_same_rows(rebuild_study(spark, *paths), expected)
+        assert take.call_count == n_censuses
