case_control_datasets: add up the census while writing it

Symptom: The stored per-patient census was scanned six times, three of them for one figure each: the size of the output, the patients skipped, and whether an id holds a line break.
Evidence: On 1.6 million visits each of those three read 138,206 rows in two stages.
Fix: The figures are added up during the write of the census. The ids are searched again only if one of them does hold a line break.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3293 -> 2514 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.62 GB, longest task 99 -> 64 s, peak JVM execution memory of a task 283 -> 283 MB; at 6 GB of input CPU 16605 -> 10653 s, shuffle 5.59 -> 5.59 GB, spill 0.00 -> 0.00 GB, read 29.72 -> 20.87 GB, longest task 130 -> 60 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2894 -> 3540 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 4.38 GB, longest task 64 -> 84 s, peak JVM execution memory of a task 283 -> 283 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from prodrome.functions.parsing import OTHER_DATE_FORMS, parse_date, patient_id
@@ -36,16 +36,26 @@ def key_fault(parsed_date: Column) -> Column:
     )
 
 
+def id_has_line_break() -> Column:
+    """Whether a patient's id would take more than one line of a CSV file."""
+    return F.col("eid").rlike(r"[\r\n]")
+
+
 @dataclass(frozen=True)
 class Census:
     """A stored table with the `dispositions` of every id in either input, and a null id for the rows without one.
 
     It counts each patient's valid rows (``n_outcomes``, ``n_visits``), their visits before and on
     the day of the index row (``n_x``, ``n_y``), and their invalid rows (``<table>_<fault>``).
+    The totals over all patients are added up as the table is written, so they cost no scan of it.
     """
 
     table: DataFrame
     spec: StudySpec
+    n_case_rows: int
+    n_assigned_visits: int
+    n_ambiguous: int
+    single_line_ids: bool
 
     @classmethod
     def take(cls, outcomes: DataFrame, visits: DataFrame, spec: StudySpec = FIBROSIS_STUDY) -> Census:
@@ -53,7 +63,9 @@ class Census:
         index_dates = of_outcomes.select("eid", F.col("index_row.event_dt").alias("diagnosis_event_dt"))
         facts = of_outcomes.join(_visit_facts(visits, index_dates, spec), "eid", "full")
         counts = [name for name, kind in facts.dtypes if kind == "bigint"]
-        return cls(materialize(dispositions(facts.fillna(0, counts), spec, counts), "census"), spec)
+        patients, totals = dispositions(facts.fillna(0, counts), spec, counts), Observation()
+        table = materialize(patients.observe(totals, *_totals()), "census")
+        return cls(table, spec, **totals.get)
 
     def assigned(self) -> DataFrame:
         """The assigned patients, and whether each is ``eligible``."""
@@ -70,8 +82,7 @@ class Census:
     def n_dataset_rows(self, job: str) -> int:
         """How many rows a job writes, to all its datasets together."""
         n_times_control = len(self.spec.diseases) - 1 if job == CASE_CONTROL else 0
-        as_case = F.when(F.col("eligible"), F.col("n_x") + F.col("n_y")).otherwise(0)
-        return self.assigned().agg(F.sum(as_case + n_times_control * F.col("n_visits"))).first()[0] or 0
+        return self.n_case_rows + n_times_control * self.n_assigned_visits
 
     def row_fates(self) -> DataFrame:
         """Per ``job`` and ``source_table``, the rows and patients of each ``fate``. Every input row has one fate."""
@@ -106,6 +117,18 @@ class Census:
         return replace(Lookup.of_stored(patients), demand=demand)
 
 
+def _totals() -> list[Column]:
+    def total(n_rows: Column, of_patients: Column) -> Column:
+        return F.coalesce(F.sum(F.when(of_patients, n_rows)), F.lit(0))
+
+    return [
+        total(F.col("n_x") + F.col("n_y"), F.col("status") == "eligible").alias("n_case_rows"),
+        total(F.col("n_visits"), F.col("disease").isNotNull()).alias("n_assigned_visits"),
+        F.count_if(F.col("status") == "ambiguous").alias("n_ambiguous"),
+        (F.count_if(id_has_line_break()) == 0).alias("single_line_ids"),
+    ]
+
+
 def _id_or_null() -> Column:
     return F.nullif(patient_id(F.col("eid")), F.lit(""))
 

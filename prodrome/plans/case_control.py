@@ -59,7 +59,9 @@ def write_case_control(
     roles, n_rows = census.roles(), census.n_dataset_rows(CASE_CONTROL)
     written, _ = run_together(
         visits.sparkSession,
-        lambda: write_labelled_visits(visits, roles, datasets.visits_with_roles, output, spec, spec.names, n_rows),
+        lambda: write_labelled_visits(
+            visits, roles, datasets.visits_with_roles, output, spec, spec.names, n_rows, census.single_line_ids
+        ),
         lambda: report_case_control_inputs(census),
     )
     return written
@@ -68,9 +70,8 @@ def write_case_control(
 def report_case_control_inputs(census: Census) -> None:
     """Report what became of every input row, and warn of patients who have several first diseases."""
     report_fates(census, CASE_CONTROL)
-    n_skipped = census.table.where(F.col("status") == "ambiguous").count()
-    if n_skipped:
-        log.warning("Skipped %d patients whose earliest outcome row marks several diseases", n_skipped)
+    if census.n_ambiguous:
+        log.warning("Skipped %d patients whose earliest outcome row marks several diseases", census.n_ambiguous)
 
 
 def report_datasets(summary: DataFrame) -> DataFrame:

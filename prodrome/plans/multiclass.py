@@ -51,7 +51,9 @@ def write_multiclass(
     cohort, n_rows = census.cohort(), census.n_dataset_rows(MULTICLASS)
     dataset, reports = run_together(
         visits.sparkSession,
-        lambda: write_labelled_visits(visits, cohort, multiclass_rows, output, spec, n_rows=n_rows),
+        lambda: write_labelled_visits(
+            visits, cohort, multiclass_rows, output, spec, n_rows=n_rows, single_line_ids=census.single_line_ids
+        ),
         lambda: report_multiclass(census),
     )
     layout = VisitLayout(visits.columns, spec)

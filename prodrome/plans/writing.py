@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from prodrome.functions.parsing import OTHER_DATE_FORMS
 from prodrome.layout import VisitLayout
-from prodrome.operators.census import KEY_FAULTS, Census
+from prodrome.operators.census import KEY_FAULTS, Census, id_has_line_break
 from prodrome.operators.datasets import route_to_targets
 from prodrome.operators.joins import Lookup, Shrink
 from prodrome.operators.shaping import spread
@@ -32,12 +32,13 @@ def write_labelled_visits(
     spec: StudySpec,
     targets: Sequence[str] = (),
     n_rows: int = 0,
+    single_line_ids: bool = False,
 ) -> DataFrame:
     """Write the visits that ``label`` joins to the patients as CSV, or a dataset per target. Returns them as read back.
 
     A visit's features are spelled as one text before it is shuffled or copied to its targets, which
     is a small fraction of their size as columns. Only values that may hold a line break stay columns.
-    ``n_rows`` is as in `write_csv`.
+    ``n_rows`` is as in `write_csv`. ``single_line_ids`` says that the ids need not be searched for line breaks.
     """
     features = VisitLayout(visits.columns, spec).features
 
@@ -48,8 +49,10 @@ def write_labelled_visits(
         shared_out = spread(rows, visits) if patients.fits() else rows
         return shared_out.select(*sorted(set(rows.columns) - set(features)), csv_files.csv_text(features))
 
-    ids_with_breaks = patients.table.where(F.col("eid").rlike(r"[\r\n]"))
-    if not features or csv_files.may_hold_line_breaks(visits, features) or not ids_with_breaks.isEmpty():
+    def has_ids_with_breaks() -> bool:
+        return not (single_line_ids or patients.table.where(id_has_line_break()).isEmpty())
+
+    if not features or csv_files.may_hold_line_breaks(visits, features) or has_ids_with_breaks():
         return csv_files.write_csv(routed(spread(label(visits, patients, spec, None), visits)), output, targets, n_rows)
     rows = routed(label(visits, patients, spec, pack))
     csv_files.write_joined_csv(rows, features, output, targets, n_rows)

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import bz2
 import gzip
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
-from prodrome import InputError
+from prodrome import FIBROSIS_STUDY, InputError
 from prodrome.catalog import QUERIES
 from prodrome.definitions import sql_definition
-from prodrome.operators.census import Census
+from prodrome.operators.census import CASE_CONTROL, MULTICLASS, Census
+from prodrome.plans.case_control import write_case_control
 from prodrome.plans.study import rebuild_study
 from prodrome.sources import csv_files
-from prodrome.sources.tables import StudyTables
+from prodrome.sources.tables import StudyTables, read_inputs
 from tests.comparison import assert_same_rows, run_sql
+from tests.worked_example import write_inputs
 
 HEADER = b"eid,record_type\n"
 
@@ -97,3 +100,42 @@ def test_a_study_takes_one_census_and_none_when_it_is_already_finished(spark, aw
         with patch.object(Census, "take", wraps=Census.take) as take:
             assert_same_rows(rebuild_study(spark, *paths), expected)
         assert take.call_count == n_censuses
+
+
+def test_the_census_is_scanned_only_to_measure_and_join_the_roles_and_to_report(spark, small_study, tmp_path):
+    tables, n_scanned = StudyTables(spark, small_study), spark.sparkContext.accumulator(0)
+    census = Census.take(tables.outcomes, tables.visits)
+
+    def counted(batches):
+        for batch in batches:
+            n_scanned.add(batch.num_rows)
+            yield batch
+
+    watched = replace(census, table=census.table.mapInArrow(counted, census.table.schema))
+    write_case_control(tables.outcomes, tables.visits, str(tmp_path), tables.spec, watched)
+
+    assert n_scanned.value == 3 * census.table.count()
+
+
+@pytest.mark.parametrize("study", ["awkward_study", "empty_study"])
+def test_the_totals_of_a_census_hold_for_null_repeated_and_no_rows(spark, request, study):
+    tables = StudyTables(spark, request.getfixturevalue(study))
+    census = Census.take(tables.outcomes, tables.visits)
+    totals = {
+        "multiclass_dataset": census.n_dataset_rows(MULTICLASS),
+        "case_control_datasets": census.n_dataset_rows(CASE_CONTROL),
+        "ambiguous_patients": census.n_ambiguous,
+    }
+    assert totals == {name: run_sql(tables.folder, sql_definition(QUERIES[name])).num_rows for name in totals}
+
+
+# These broken ids are made up for the test.
+@pytest.mark.parametrize("eid", ["p\n01", "p\r01"])
+def test_an_id_with_a_line_break_is_written_whole(spark, tmp_path, eid):
+    outcomes = read_inputs(spark, *write_inputs(tmp_path), FIBROSIS_STUDY)[0].replace("p01", eid)
+    rows = [(patient, "2008-01-01", 1) for patient in (eid, eid, "", None)]
+    visits = spark.createDataFrame(rows, "eid string, event_dt string, A010 int")
+
+    written = write_case_control(outcomes, visits, str(tmp_path / "out"), FIBROSIS_STUDY)
+
+    assert written.select("eid", "A010").collect() == [(eid, 1)] * 2 * len(FIBROSIS_STUDY.names)
